@@ -5,6 +5,8 @@ can say that a line is broken. All repetition in the patterns is possessive, whi
 linear in time and flat on the stack however long a field is.
 """
 
+from collections.abc import Iterable
+
 from crashlens.functions.codes import finite
 from crashlens.functions.sql import literal
 
@@ -18,6 +20,14 @@ _INTEGER = r"\A-?[0-9]++\z"
 _DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 _SCIENTIFIC = r"\A-?[0-9]++(?:\.[0-9]++)?(?:[Ee][+-]?[0-9]++)?\z"
 
+# Fields that fit their type on sight: empty, or with too few digits to leave its range.
+_PLAIN_FIELD = {
+    "int": r"(?:-?[0-9]{1,9}+)?+",
+    "bigint": r"(?:-?[0-9]{1,18}+)?+",
+    "double": r"(?:-?[0-9]{1,308}+(?:\.[0-9]++)?+)?+",
+    "string": _FIELD,
+}
+
 # The types that a column can be inferred to have, from narrowest to widest.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
@@ -34,20 +44,39 @@ def split_fields(line: str) -> str:
         END"""
 
 
+def plainly_fits(line: str, sql_types: Iterable[str]) -> str:
+    """One match that clears nearly all good lines. A line that fails it may still be good."""
+    fields = ",".join(_PLAIN_FIELD[sql_type] for sql_type in sql_types)
+    pattern = rf"\A{fields}\z"
+    return f"{line} RLIKE {literal(pattern)}"
+
+
+def fits(field: str, sql_type: str) -> str:
+    """Whether a field is empty, or a value of the type that the expression `sql_type` names.
+
+    A number is an optional minus and ASCII digits within its type's range; a double may go on
+    with a point and digits.
+    """
+    integer, decimal = (f"{field} RLIKE {literal(shape)}" for shape in (_INTEGER, _DECIMAL))
+    return f"""({field} = '' OR CASE {sql_type}
+        WHEN 'int' THEN {integer} AND try_cast({field} AS int) IS NOT NULL
+        WHEN 'bigint' THEN {integer} AND try_cast({field} AS bigint) IS NOT NULL
+        WHEN 'double' THEN {decimal} AND {finite(f"try_cast({field} AS double)")} IS NOT NULL
+        ELSE true END)"""
+
+
 def parse_field(field: str, sql_type: str) -> str:
-    """An element of `split_fields` as a typed value; null if it is empty or does not fit."""
-    if sql_type == "string":
-        return f"""IF({field} = '', NULL, replace({field}, '""', '"'))"""
-    number = f"try_cast({field} AS {sql_type})"
-    if sql_type == "double":
-        return f"IF({field} RLIKE {literal(_DECIMAL)}, {finite(number)}, NULL)"
-    return f"IF({field} RLIKE {literal(_INTEGER)}, {number}, NULL)"
+    """An element of `split_fields` that `fits` its type, as a value; null if it is empty."""
+    text = f"""replace({field}, '""', '"')"""
+    value = text if sql_type == "string" else f"try_cast({field} AS {sql_type})"
+    return f"IF({field} = '', NULL, {value})"
 
 
 def type_rank(field: str) -> str:
     """The position in `INFERRED_TYPES` of the narrowest type that fits; null for an empty field."""
     return f"""
-        CASE WHEN {field} RLIKE {literal(_INTEGER)} THEN
+        CASE WHEN octet_length({field}) = 1 AND {field} >= '0' AND {field} <= '9' THEN 0
+             WHEN {field} RLIKE {literal(_INTEGER)} THEN
                   CASE WHEN try_cast({field} AS int) IS NOT NULL THEN 0
                        WHEN try_cast({field} AS bigint) IS NOT NULL THEN 1
                        ELSE 2 END

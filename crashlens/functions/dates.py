@@ -16,7 +16,6 @@ def month_text(moment: str) -> str:
     return f"substr(string(date({moment})), 1, 7)"
 
 
-def as_instant(local_time: str) -> str:
-    """A timestamp without zone read as UTC, so that no clock change distorts an interval."""
-    epoch = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-    return f"timestamp_micros(timestampdiff(MICROSECOND, {epoch}, {local_time}))"
+def epoch_micros(local_time: str) -> str:
+    """A timestamp without zone as microseconds since 1970, which no clock change distorts."""
+    return f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {local_time})"

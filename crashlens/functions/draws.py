@@ -4,17 +4,28 @@ Spark's seeded `sample` and `randomSplit` pick other rows when the partitioning
 a hash of the key is the same on every cluster, in every retry and in any other engine with MD5.
 """
 
+import math
 from collections.abc import Sequence
 
 from crashlens.functions.sql import literal, quote
 
+_DRAW_DIGITS = 8
 
-def key_number(salt: str, keys: Sequence[str]) -> str:
-    """A uniform integer below 2^32. Different salts give independent numbers."""
+
+def key_digest(salt: str, keys: Sequence[str]) -> str:
+    """The MD5 of a salt and a row's keys. Different salts give independent digests."""
     parts = ", ".join(f"string({quote(key)})" for key in keys)
-    return f"bigint(conv(substr(md5(concat_ws('|', {literal(salt)}, {parts})), 1, 8), 16, 10))"
+    return f"md5(concat_ws('|', {literal(salt)}, {parts}))"
+
+
+def draw_number(digest: str) -> str:
+    """The digest's first eight hex digits: a uniform integer below 2^32."""
+    return f"bigint(conv(substr({digest}, 1, {_DRAW_DIGITS}), 16, 10))"
 
 
-def key_draw(salt: str, keys: Sequence[str]) -> str:
-    """A uniform double in [0, 1)."""
-    return f"({key_number(salt, keys)} / {literal(2.0**32)})"
+def draw_below(digest: str, share: float) -> str:
+    """Whether `draw_number` / 2^32 is below `share`, decided on the hex text to save converting."""
+    if not 0 <= share <= 1:
+        raise ValueError(f"a share must lie between 0 and 1, not {share}")
+    limit = math.ceil(share * 16**_DRAW_DIGITS)
+    return "true" if limit == 16**_DRAW_DIGITS else f"{digest} < '{limit:0{_DRAW_DIGITS}x}'"

@@ -42,6 +42,14 @@ def name_at(names: Iterable[str], position: str) -> str:
     return f"{array(map(literal, names))}[{position}]"
 
 
+def once(expression: str) -> str:
+    """A generator of just this value, for a costly column that later steps use many times.
+
+    The optimizer copies a plain column's expression into every filter that mentions it.
+    """
+    return f"explode(array({expression}))"
+
+
 def unfold(columns: Iterable[str], rows: Iterable[Iterable[str]]) -> str:
     """A generator that turns each input row into the given rows of expressions."""
     names = [literal(column) for column in columns]

@@ -12,21 +12,24 @@ def most_frequent(value: str, count: str, where: str = "true") -> str:
     return f"(min({ranked}) FILTER (WHERE {where})).value"
 
 
-def pearson(x: str, y: str) -> str:
-    """Aggregate: Pearson's r over the rows where both sides are known; null if one is constant.
+def point_biserial(rows: str, mean: str, scatter: str) -> str:
+    """Aggregate: Pearson's r of a column with a 0/1 `label`, from one summary row per label.
 
-    The built-in `corr` fails on a constant column under ANSI mode. Constancy is decided from the
-    extremes, because merged running variances can leave a trace of floating-point error.
+    A summary gives the label's rows, the column's mean in them and its sum of squared deviations.
     """
-    paired = f"FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL)"
-    varies = " AND ".join(f"min({side}) {paired} < max({side}) {paired}" for side in (x, y))
-    r = _correlation(f"regr_sxy({y}, {x})", f"regr_sxx({y}, {x})", f"regr_syy({y}, {x})")
-    return f"IF({varies}, {r}, NULL)"
+    rows_0, rows_1, mean_0, mean_1 = (
+        f"max(double({figure})) FILTER (WHERE label = {label})"
+        for figure in (rows, mean)
+        for label in (0, 1)
+    )
+    between = f"({mean_1} - {mean_0}) * sqrt(try_divide({rows_0} * {rows_1}, {rows_0} + {rows_1}))"
+    return f"try_divide({between}, hypot({between}, sqrt(sum({scatter}))))"
 
 
 def counted_pearson(x: str, y: str, count: str) -> str:
     """Aggregate over a frequency table of integer pairs: Pearson's r; null if one is constant."""
-    return _correlation(_comoment(x, y, count), _comoment(x, x, count), _comoment(y, y, count))
+    xy, xx, yy = (_comoment(a, b, count) for a, b in ((x, y), (x, x), (y, y)))
+    return f"try_divide({xy}, greatest(abs({xy}), sqrt({xx}) * sqrt({yy})))"
 
 
 def _comoment(a: str, b: str, count: str) -> str:
@@ -38,10 +41,6 @@ def _comoment(a: str, b: str, count: str) -> str:
     return f"coalesce(double({exact}), double({rows}) * {sum_ab} - double({sum_a}) * {sum_b})"
 
 
-def _correlation(xy: str, xx: str, yy: str) -> str:
-    return f"try_divide({xy}, greatest(abs({xy}), sqrt({xx}) * sqrt({yy})))"
-
-
 def entropy_mass(a: str, b: str) -> str:
     """The entropy in bits of two class weights, times their sum, taking 0 log 0 as 0."""
     terms = (f"IF(({w}) > 0, ({w}) * log2((({a}) + ({b})) / ({w})), 0D)" for w in (a, b))

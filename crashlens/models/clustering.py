@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
-from crashlens.functions.sql import array, literal, name_at, quote
+from crashlens.functions.sql import array, literal, name_at, once, quote
 from crashlens.functions.vectors import squared_distance
 from crashlens.models.training import VECTOR, WEIGHT, TrainingSet
 from crashlens.operators.frames import local_table, summarize
@@ -32,7 +32,7 @@ class Centers:
         distances = array(squared_distance(self.features, point) for point in self.points)
         rows = df if self.points else df.limit(0)
         return (
-            rows.selectExpr("*", f"CAST({distances} AS array<double>) AS _distances")
+            rows.selectExpr("*", f"{once(f'CAST({distances} AS array<double>)')} AS _distances")
             .selectExpr(
                 "*",
                 "int(array_position(_distances, array_min(_distances))) - 1 AS cluster_id",

@@ -54,16 +54,6 @@ def find_hot_keys(
     ]
 
 
-def deal_into_lanes(child: DataFrame, keys: Sequence[str], hot: HotKeys, by: str) -> DataFrame:
-    """Add `_lane`, chosen by the integer expression `by`. It is 0 for ordinary keys."""
-    return child.selectExpr("*", f"int(pmod({by}, {_lane_count(keys, hot)})) AS _lane")
-
-
-def copy_into_lanes(parent: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
-    """Add `_lane`, repeating the rows of a hot key once for each of its lanes."""
-    return parent.selectExpr("*", f"explode(sequence(0, {_lane_count(keys, hot)} - 1)) AS _lane")
-
-
 def join_to_parent(
     child: DataFrame,
     parent: DataFrame,
@@ -82,10 +72,12 @@ def join_to_parent(
         (hot,) = find_hot_keys(child, keys)
     if not hot:
         return child.join(parent, list(keys), how)
+    lanes = _lane_count(keys, hot)
     # A lane per input partition separates even identical rows, and unlike a random or running
     # number it is the same when a lost task is run again and meets its rows in another order.
-    dealt = deal_into_lanes(child, keys, hot, by="spark_partition_id()")
-    return dealt.join(copy_into_lanes(parent, keys, hot), [*keys, "_lane"], how).drop("_lane")
+    dealt = child.selectExpr("*", f"spark_partition_id() % {lanes} AS _lane")
+    copied = parent.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
+    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
 def join_lookup(
@@ -117,8 +109,6 @@ def _complete(keys: Sequence[str]) -> str:
 
 
 def _lane_count(keys: Sequence[str], hot: HotKeys) -> str:
-    if not hot:
-        return "1"
     key_hash = _key_hash(keys)
     lanes = f"map_from_arrays({array(f'{h}L' for h in hot)}, {array(map(str, hot.values()))})"
     return f"IF({is_in(key_hash, hot)}, {lanes}[{key_hash}], 1)"

@@ -9,27 +9,24 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from crashlens.functions.draws import key_draw, key_number
+from crashlens.functions.draws import draw_below, draw_number, key_digest
 from crashlens.functions.sql import literal, quote
 
 IS_TRAIN = "split = 'train'"
 IS_TEST = "split = 'test'"
 
 
-def sample_draw(keys: Sequence[str], seed: int) -> str:
-    """The number in [0, 1) that `stratified_sample` compares with a row's fraction."""
-    return key_draw(f"sample:{seed}", keys)
+def sample_digest(keys: Sequence[str], seed: int) -> str:
+    """The digest that `stratified_sample` draws from."""
+    return key_digest(f"sample:{seed}", keys)
 
 
 def stratified_sample(
     df: DataFrame, label: str, fractions: Mapping[int, float], keys: Sequence[str], seed: int = 0
 ) -> DataFrame:
     """Keep each row with the probability given for its class. Unlisted classes are dropped."""
-    if not all(0 <= fraction <= 1 for fraction in fractions.values()):
-        raise ValueError(f"fractions must lie between 0 and 1: {fractions}")
     kept = (
-        f"{quote(label)} = {literal(value)}"
-        + (f" AND {sample_draw(keys, seed)} < {literal(float(fraction))}" if fraction < 1 else "")
+        f"{quote(label)} = {literal(value)} AND {draw_below(sample_digest(keys, seed), fraction)}"
         for value, fraction in fractions.items()
     )
     return df.where(" OR ".join(kept) or "false")
@@ -39,12 +36,11 @@ def train_test_split(
     df: DataFrame, keys: Sequence[str], train_share: float = 0.7, seed: int = 123
 ) -> DataFrame:
     """Add `split`, which is 'train' for about `train_share` of the keys and else 'test'."""
-    if not 0 <= train_share <= 1:
-        raise ValueError(f"train_share must lie between 0 and 1: {train_share}")
-    in_train = f"{key_draw(f'split:{seed}', keys)} < {literal(float(train_share))}"
+    in_train = draw_below(key_digest(f"split:{seed}", keys), train_share)
     return df.selectExpr("*", f"IF({in_train}, 'train', 'test') AS split")
 
 
 def assign_folds(df: DataFrame, keys: Sequence[str], folds: int = 5, seed: int = 123) -> DataFrame:
     """Add `fold`, from 0 to `folds` - 1."""
-    return df.selectExpr("*", f"int({key_number(f'fold:{seed}', keys)} % {folds}) AS fold")
+    number = draw_number(key_digest(f"fold:{seed}", keys))
+    return df.selectExpr("*", f"int({number} % {folds}) AS fold")

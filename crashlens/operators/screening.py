@@ -7,45 +7,69 @@ from pyspark.sql import DataFrame
 
 from crashlens.functions.codes import finite
 from crashlens.functions.sql import array, literal, name_at, quote
-from crashlens.functions.statistics import counted_pearson, entropy_mass, pearson
+from crashlens.functions.statistics import counted_pearson, entropy_mass, point_biserial, total
 from crashlens.functions.vectors import pack
-from crashlens.operators.frames import compress, numeric_columns, summarize
+from crashlens.operators.frames import compress, local_table, numeric_columns, summarize
 from crashlens.operators.profiling import label_counts, with_every_feature
 
 
 def target_correlation(
-    df: DataFrame,
-    columns: Sequence[str] | None = None,
-    label: str = "label",
-    by: Sequence[str] = (),
+    df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Pearson's r of each column (by default each numeric one) with the label, per group.
+    """Pearson's r of each column (by default each numeric one) with a 0/1 `label`, per group.
 
     `correlation` takes null, NaN and the infinities as 0. `correlation_pairwise` leaves those rows
-    out and uses the other `n_pairs`. Both are null if either side is constant. `n_rows` counts the
-    labelled rows and `fatal_rows` those of label 0. Spark computes only the figures that the
-    caller goes on to select. `df` may be a stream.
+    out and uses the other `n_pairs`. Both are null if either side is constant. `n_rows` counts all
+    rows and `fatal_rows` those of label 0. Without groups, even an empty input lists every column.
     """
     if columns is None:
-        columns = [name for name in numeric_columns(df) if name not in (label, *by)]
-    groups = [quote(name) for name in by]
-    rows = df.selectExpr(*groups, f"double({quote(label)}) AS y", f"{pack(columns)} AS xs")
-    if not by and not df.isStreaming:
-        # An unlabelled row changes no figure, but lists every column even for an empty input.
-        blank = f"SELECT double(NULL) AS y, array_repeat(0D, {len(columns)}) AS xs"
-        rows = rows.unionByName(df.sparkSession.sql(blank))
-    cells = rows.selectExpr(*groups, "y", "posexplode(xs) AS (slot, x)").selectExpr(
-        *groups, "y", "slot", f"{finite('x')} AS x"
+        columns = [name for name in numeric_columns(df) if name not in ("label", *by)]
+    moments = label_moments(df, columns, by)
+    if not by:
+        listed = local_table(df.sparkSession, zip(columns), "feature string")
+        moments = moments.unionByName(listed, allowMissingColumns=True)
+    return correlate_moments(moments, by)
+
+
+def label_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The running sums behind `target_correlation`, per column and label. `df` may be a stream."""
+    groups = [*map(quote, by), "label"]
+    cells = df.selectExpr(*groups, f"posexplode({pack(columns)}) AS (slot, x)").selectExpr(
+        *groups, "slot", f"{finite('x')} AS x"
+    )
+    moments = summarize(
+        cells,
+        [*by, "label", "slot"],
+        "count(*) AS n_rows",
+        "count(x) AS n_known",
+        "sum(x) AS total",
+        "var_pop(x) * count(x) AS scatter",
+        "min(x) AS lowest",
+        "max(x) AS highest",
+    )
+    return moments.selectExpr("*", f"{name_at(columns, 'slot')} AS feature").drop("slot")
+
+
+def correlate_moments(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Turn `label_moments` into the result of `target_correlation`."""
+    pairwise = point_biserial("n_known", "try_divide(total, n_known)", "scatter")
+    # Reading the unknown values as zeros moves the mean and adds to the scatter.
+    added_scatter = "try_divide(total * total, n_known) * (n_rows - n_known) / n_rows"
+    zero_filled = point_biserial(
+        "n_rows", "coalesce(total, 0D) / n_rows", f"coalesce(scatter + {added_scatter}, 0D)"
+    )
+    # The extremes say if a column is constant; merged variances can keep a floating-point trace.
+    varies = "min(lowest) < max(highest)"
+    varies_with_zeros = f"{varies} OR sum(n_known) < sum(n_rows) AND min(lowest) != 0"
+    return summarize(
+        moments,
+        [*by, "feature"],
+        f"{total('n_rows')} AS n_rows",
+        f"{total('n_rows', 'label = 0')} AS fatal_rows",
+        f"IF({varies_with_zeros}, {zero_filled}, NULL) AS correlation",
+        f"{total('n_known')} AS n_pairs",
+        f"IF({varies}, {pairwise}, NULL) AS correlation_pairwise",
     )
-    figures = {
-        "n_rows": "count(y)",
-        "fatal_rows": "count_if(y = 0)",
-        "correlation": pearson("coalesce(x, 0D)", "y"),
-        "n_pairs": "count(x, y)",
-        "correlation_pairwise": pearson("x", "y"),
-    }
-    summary = summarize(cells, [*by, "slot"], *(f"{sql} AS {n}" for n, sql in figures.items()))
-    return summary.selectExpr(*groups, f"{name_at(columns, 'slot')} AS feature", *figures)
 
 
 def select_by_correlation(correlations: DataFrame, threshold: float) -> DataFrame:

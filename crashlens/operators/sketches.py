@@ -13,14 +13,16 @@ from crashlens.schema import MISSING
 def distinct_estimates(df: DataFrame, columns: Sequence[str], log2_buckets: int = 14) -> DataFrame:
     """Each column's non-null rows, and a HyperLogLog estimate of its distinct values.
 
-    The default size has a standard error of 0.8%. Values are hashed first, because the sketch
-    takes no doubles and would skip empty text.
+    The default size has a standard error of 0.8%. All but integers are hashed first, because the
+    sketch takes no doubles and would skip empty text.
     """
+    integers = {name for name, sql_type in df.dtypes if sql_type in ("int", "bigint")}
 
     def figures(name: str) -> tuple[str, str, str]:
         value = quote(name)
-        sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {log2_buckets})"
-        return literal(name), f"count({value})", f"hll_sketch_estimate({sketch})"
+        item = value if name in integers else f"IF({value} IS NULL, NULL, xxhash64({value}))"
+        estimate = f"hll_sketch_estimate(hll_sketch_agg({item}, {log2_buckets}))"
+        return literal(name), f"count({value})", estimate
 
     return df.selectExpr(unfold(["column_name", "n_filled", "n_distinct"], map(figures, columns)))
 

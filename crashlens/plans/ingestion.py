@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.datasets.history import append_to_history, read_history
 from crashlens.datasets.joined import CASUALTY_RECORD, join_reports, severity_means
 from crashlens.design import FATAL
-from crashlens.operators.frames import summarize, union_all
+from crashlens.operators.frames import summarize
 from crashlens.plans.inputs import load_delivered_reports
 from crashlens.reporting import log
-from crashlens.schema import ACCIDENTS, REPORT_TABLES
+from crashlens.schema import ACCIDENTS
 from crashlens.session import run_concurrently
 from crashlens.sources import deliveries
 from crashlens.sources.storage import materialize, new_folder
@@ -28,9 +28,7 @@ def csv_accident_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every delivered line that cannot be read, with the reason."""
-    lines = read_csv_lines(spark, data_dir)
-    judged = (deliveries.judge_lines(lines, table) for table in REPORT_TABLES)
-    quarantine = union_all(*map(deliveries.rejected, judged))
+    quarantine = deliveries.rejected_lines(read_csv_lines(spark, data_dir))
     return materialize(quarantine, deliveries.QUARANTINE).drop("file_name")
 
 

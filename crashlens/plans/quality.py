@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.datasets.population import Population
-from crashlens.design import FEATURES, STANDARD
-from crashlens.functions.sql import literal
+from crashlens.design import FATAL, FEATURES, STANDARD
+from crashlens.functions.draws import draw_below
 from crashlens.models import validation
 from crashlens.operators import evaluation
-from crashlens.operators.sampling import IS_TEST, assign_folds, sample_draw
+from crashlens.operators.sampling import IS_TEST, assign_folds, sample_digest
 from crashlens.plans.inputs import read_patterns, read_split
 from crashlens.schema import ACCIDENT_KEY, JOINED_KEY
 
@@ -52,15 +52,14 @@ def sampling_fraction_sweep(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 2, 5, 10, 25, 100)
 ) -> DataFrame:
     """Refit at several sampling rates for non-fatal rows, to test the choice of 2%."""
-    tiers = " ".join(f"WHEN draw < {literal(p / 100)} THEN {p}" for p in sorted(percents))
-    draw = f"""
-        CASE WHEN {IS_TEST} THEN NULL
-             WHEN label = 0 THEN -1D
-             ELSE {sample_draw(JOINED_KEY, STANDARD.sample_seed)} END"""
+    digest = sample_digest(JOINED_KEY, STANDARD.sample_seed)
+    tiers = " ".join(f"WHEN {draw_below('digest', p / 100)} THEN {p}" for p in sorted(percents))
+    smallest_sample = f"""
+        CASE WHEN {IS_TEST} THEN NULL WHEN label = {FATAL} THEN {min(percents)} {tiers} END"""
     casualties = (
         read_split(spark, data_dir)
-        .selectExpr("*", f"{draw} AS draw")
-        .selectExpr("*", f"CASE {tiers} END AS fraction_percent")
+        .selectExpr("*", f"{digest} AS digest")
+        .selectExpr("*", f"{smallest_sample} AS fraction_percent")
     )
     population = Population.by_pattern(casualties, "fraction_percent")
     return validation.sweep_fractions(population.rows, FEATURES, percents)

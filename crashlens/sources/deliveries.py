@@ -7,9 +7,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.functions.csv_text import INFERRED_TYPES, parse_field, split_fields, type_rank
-from crashlens.functions.sql import is_in, literal, name_at, switch
-from crashlens.operators.frames import local_table, summarize, union_all
+from crashlens.functions.csv_text import (
+    INFERRED_TYPES,
+    fits,
+    parse_field,
+    plainly_fits,
+    split_fields,
+    type_rank,
+)
+from crashlens.functions.sql import array, is_in, literal, name_at, once, switch
+from crashlens.operators.frames import local_table, summarize
 from crashlens.schema import REPORT_TABLES, Reports, Table
 from crashlens.session import map_concurrently
 from crashlens.sources.storage import write_once
@@ -31,73 +38,72 @@ IS_RECORD = f"""(
     AND NOT startswith(line_text, {literal(_BYTE_ORDER_MARK + _HEADER_START)}))"""
 
 
-def _split_records(lines: DataFrame) -> DataFrame:
-    # Exploding one element keeps the optimizer from copying the split into every use of `fields`.
-    fields = f"explode(array({split_fields('line_text')})) AS fields"
-    return lines.where(IS_RECORD).selectExpr("*", fields)
+def _records(lines: DataFrame, table: Table) -> DataFrame:
+    return lines.where(f"file_kind = {literal(table.name)} AND {IS_RECORD}")
 
 
-def judge_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """The records of one kind with their typed fields, and the `reason` if they are unreadable.
+def _with_fields(records: DataFrame) -> DataFrame:
+    return records.selectExpr("*", f"{once(split_fields('line_text'))} AS fields")
 
-    The reason is 'quoting', 'field_count' or 'number'; for the last, `bad_column` names the first
-    field that is not a plain number within its type's range. Only rejects keep their `line_text`.
-    """
-    raw = {name: f"get(fields, {position})" for position, name in enumerate(table.fields)}
-    typed = _split_records(lines.where(f"file_kind = {literal(table.name)}")).selectExpr(
-        "*", *(f"{parse_field(raw[name], kind)} AS {name}" for name, kind in table.fields.items())
-    )
-    complete = f"array_size(fields) = {len(table.fields)}"
-    unreadable = " ".join(
-        f"WHEN {name} IS NULL AND {raw[name]} != '' THEN {literal(name)}"
-        for name in table.columns_of("int", "bigint", "double")
-    )
-    reason = f"""
-        CASE WHEN fields IS NULL THEN 'quoting'
-             WHEN NOT {complete} THEN 'field_count'
-             WHEN bad_column IS NOT NULL THEN 'number' END"""
-    return typed.selectExpr(
-        "*", f"IF({complete}, CASE {unreadable} END, NULL) AS bad_column"
-    ).selectExpr(
-        "line_id",
-        "file_kind",
-        "file_name",
-        f"IF({reason} IS NULL, NULL, line_text) AS line_text",
-        f"{reason} AS reason",
-        "bad_column",
-        *table.fields,
-    )
 
+def _fault(table: Table) -> str:
+    """A struct of `reason` and `bad_column` for an unreadable line, and null for a good one."""
+    types = array(map(literal, table.fields.values()))
+    verdicts = f"zip_with(fields, {types}, (field, sql_type) -> {fits('field', 'sql_type')})"
+    first_misfit = name_at(table.fields, f"int(array_position({verdicts}, false)) - 1")
 
-def accepted(judged: DataFrame, table: Table) -> DataFrame:
-    return judged.where("reason IS NULL").selectExpr("line_id", *table.fields)
+    def fault(reason: str, bad_column: str = "string(NULL)") -> str:
+        return f"named_struct('reason', {literal(reason)}, 'bad_column', {bad_column})"
 
+    field_by_field = f"""transform(array({split_fields("line_text")}), fields ->
+        CASE WHEN fields IS NULL THEN {fault("quoting")}
+             WHEN array_size(fields) != {len(table.fields)} THEN {fault("field_count")}
+             WHEN array_contains({verdicts}, false) THEN {fault("number", first_misfit)}
+        END)[0]"""
+    return f"IF({plainly_fits('line_text', table.fields.values())}, NULL, {field_by_field})"
 
-def rejected(judged: DataFrame) -> DataFrame:
-    return judged.where("reason IS NOT NULL").selectExpr(
-        "line_id", "file_kind", "file_name", "line_text", "reason", "bad_column"
+
+def accepted_reports(lines: DataFrame, table: Table) -> DataFrame:
+    """The readable records of one kind, as `line_id` and typed fields."""
+    readable = _records(lines, table).where(f"{_fault(table)} IS NULL")
+    typed = (
+        f"{parse_field(f'get(fields, {position})', sql_type)} AS {name}"
+        for position, (name, sql_type) in enumerate(table.fields.items())
+    )
+    return _with_fields(readable).selectExpr("line_id", *typed)
+
+
+def rejected_lines(lines: DataFrame, tables: Sequence[Table] = REPORT_TABLES) -> DataFrame:
+    """The unreadable records of the given kinds, as rows of `QUARANTINE_DDL`.
+
+    The `reason` is 'quoting', 'field_count' or 'number'; for the last, `bad_column` names the first
+    field that is not a plain number within its type's range.
+    """
+    faults = {table.name: _fault(table) for table in tables}
+    return (
+        lines.where(f"{is_in('file_kind', faults)} AND {IS_RECORD}")
+        .selectExpr("*", f"{switch('file_kind', faults)} AS fault")
+        .where("fault IS NOT NULL")
+        .selectExpr("line_id", "file_kind", "file_name", "line_text", "fault.*")
     )
 
 
 def load_delivery(
     lines: DataFrame, folder: str, tables: Sequence[Table] = REPORT_TABLES, part: str = ""
 ) -> None:
-    """Parse `lines` once, into `<folder>/<kind>` per kind and `<folder>/quarantine`.
+    """Sort `lines` into `<folder>/<kind>` for each kind and `<folder>/quarantine`.
 
     With a `part`, such as 'batch_id=7', the rows go to that subfolder of each table, so that many
-    deliveries can share the tables. A rerun writes only what a stopped run left out.
+    deliveries can share the tables. A rerun writes only what a stopped run left out. Judging a
+    line is cheaper than caching it, so each table is written straight from `lines`.
     """
-    judged = {table.name: judge_lines(lines, table).persist() for table in tables}
+    outputs = {table.name: accepted_reports(lines, table) for table in tables}
+    outputs[QUARANTINE] = rejected_lines(lines, tables)
 
-    def write_accepted(table: Table) -> None:
-        write_once(accepted(judged[table.name], table), f"{folder}/{table.name}/{part}")
+    def write(name: str) -> None:
+        write_once(outputs[name], f"{folder}/{name}/{part}")
 
-    try:
-        map_concurrently(lines.sparkSession, write_accepted, tables)
-        write_once(union_all(*map(rejected, judged.values())), f"{folder}/{QUARANTINE}/{part}")
-    finally:
-        for records in judged.values():
-            records.unpersist()
+    map_concurrently(lines.sparkSession, write, outputs)
 
 
 def read_loaded(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -117,7 +123,7 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
     """The narrowest type that fits all values of each field, over the lines that split properly."""
     width = switch("file_kind", {table.name: len(table.fields) for table in REPORT_TABLES})
     cells = (
-        _split_records(lines)
+        _with_fields(lines.where(IS_RECORD))
         .where(f"array_size(fields) = {width}")
         .selectExpr("file_kind", "posexplode(fields) AS (position, field)")
     )

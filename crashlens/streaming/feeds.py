@@ -16,11 +16,8 @@ def read_feed(spark: SparkSession, path: str, schema: str, **options: str | int)
     return spark.readStream.schema(schema).options(**options).parquet(f"{parent}{slash}{{{name}}}")
 
 
-def table_feed(
-    spark: SparkSession, data_dir: str, table: Table, in_one_batch: bool = False
-) -> DataFrame:
-    limit = {} if in_one_batch else BATCH_LIMIT
-    return read_feed(spark, table_path(data_dir, table.name), table.stored_ddl, **limit)
+def table_feed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return read_feed(spark, table_path(data_dir, table.name), table.stored_ddl, **BATCH_LIMIT)
 
 
 def csv_lines_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """A restartable streaming query together with the table that it maintains."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from crashlens.operators.frames import local_table
 from crashlens.sources.storage import exists, list_names, write_once
@@ -61,12 +61,13 @@ class BatchTable:
     spark: SparkSession
     path: str
     schema: str | StructType
+    partition_by: Sequence[str] = ()
 
     def folder(self, batch_id: int) -> str:
         return f"{self.path}/{batch_part(batch_id)}"
 
     def write(self, rows: DataFrame, batch_id: int) -> bool:
-        return write_once(rows, self.folder(batch_id))
+        return write_once(rows, self.folder(batch_id), self.partition_by)
 
     def batch_ids(self) -> list[int]:
         names = list_names(self.spark, f"{self.path}/{batch_part('*')}")
@@ -83,7 +84,11 @@ class BatchTable:
     def read_all(self) -> DataFrame:
         if not exists(self.spark, self.path):
             return self.read()
-        return self.spark.read.schema(self.schema).parquet(self.path).drop("batch_id")
+        return self.read_with_batch_ids().drop("batch_id")
+
+    def read_with_batch_ids(self) -> DataFrame:
+        schema = StructType([*self.read().schema, StructField("batch_id", LongType())])
+        return self.spark.read.schema(schema).parquet(self.path)
 
 
 def batch_part(batch_id: int | str) -> str:

@@ -1,94 +1,99 @@
-"""Joining the three feeds continuously, whichever report comes first."""
+"""Joining the three feeds continuously, whichever report comes first.
+
+Reports wait for their partners in a narrow Parquet table rather than in streaming state. A batch
+is added to that table and joined with the part of it that lies close enough in time; of the
+matches it keeps those whose last report it brought itself, so each is written exactly once.
+
+Compared with a stream-stream join this needs no watermark, so no report is lost for coming out of
+order. It also handles hot keys as the batch joins do, and reads columns in bulk where a state store
+would look up row by row.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.datasets.joined import ACCIDENT_FEATURES, CASUALTY_RECORD, VEHICLE_FEATURES
-from crashlens.design import SEVERITY
-from crashlens.functions.dates import as_instant
-from crashlens.operators.frames import local_table
-from crashlens.operators.joins import HotKeys, copy_into_lanes, deal_into_lanes, find_hot_keys
-from crashlens.schema import (
-    ACCIDENT_KEY,
-    CASUALTIES,
-    JOINED_KEY,
-    REPORT_TABLES,
-    VEHICLE_KEY,
-    Reports,
-)
-from crashlens.sources.storage import new_folder, write_once
-from crashlens.sources.tables import read_table
+from crashlens.datasets.joined import CASUALTY_RECORD, join_reports
+from crashlens.functions.dates import epoch_micros
+from crashlens.functions.sql import literal
+from crashlens.operators.frames import summarize
+from crashlens.schema import REPORT_TABLES, Reports, Table
+from crashlens.sources.storage import new_folder
 from crashlens.streaming.feeds import table_feed
-from crashlens.streaming.job import StreamJob
-
-PARTNER_WAIT_HOURS = 720
+from crashlens.streaming.job import BatchTable, StreamJob
 
-_HOT_KEYS_DDL = "key_hash bigint, lanes int"
-_SETTINGS = {
-    # Waiting reports are kept on the executors' disks rather than on their heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    # An inner join emits nothing when state expires, so expiry can wait for the next real batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+PARTNER_WAIT_DAYS = 30
 
+_DAY_MICROS = 24 * 3600 * 10**6
+# Waiting reports are filed by period, so that a batch opens only the files near its own time.
+_PERIOD_MICROS = 365 * _DAY_MICROS
 
-def casualty_join_job(
-    feeds: Reports, folder: str, hot_accidents: HotKeys | None = None, disorder: str = "1 day"
-) -> StreamJob:
-    """Append to `<folder>/joined` each casualty and vehicle within 30 days of their accident.
 
-    Each feed must come in `received_at` order, give or take `disorder`; the feeds may run at any
-    speed. A report leaves the state once the slowest feed has passed its last possible partner.
+def casualty_join_job(feeds: Reports, folder: str, wait_days: int = PARTNER_WAIT_DAYS) -> StreamJob:
+    """Append to `<folder>/joined` each casualty whose three reports are close enough in time.
 
-    Streaming joins have no adaptive skew handling, so `hot_accidents` from `find_hot_keys` are
-    spread over lanes. The lanes are part of the state: those of the first start stay in force.
+    The vehicle and the casualty must each be received within `wait_days` of the accident.
     """
     spark = feeds.accidents.sparkSession
-    hot = _pin_hot_keys(spark, f"{folder}/hot_keys", hot_accidents or {})
-
-    def timed(feed: DataFrame, moment: str, *columns: str) -> DataFrame:
-        stamped = feed.selectExpr(*columns, f"{as_instant('received_at')} AS {moment}")
-        return stamped.withWatermark(moment, disorder)
-
-    accidents = timed(feeds.accidents, "accident_at", *ACCIDENT_KEY, SEVERITY, *ACCIDENT_FEATURES)
-    vehicles = timed(feeds.vehicles, "vehicle_at", *VEHICLE_KEY, *VEHICLE_FEATURES)
-    casualties = timed(feeds.casualties, "casualty_at", *JOINED_KEY)
-
-    by_content = "xxhash64(vehicle_reference, casualty_reference, casualty_at)"
-    placed = (
-        deal_into_lanes(casualties, ACCIDENT_KEY, hot, by_content)
-        .join(copy_into_lanes(accidents, ACCIDENT_KEY, hot), [*ACCIDENT_KEY, "_lane"])
-        .where(_in_time("casualty_at"))
-        .drop("casualty_at", "_lane")
+    wait = wait_days * _DAY_MICROS
+    arrivals = _one_feed(feeds)
+    received = BatchTable(spark, f"{folder}/received", arrivals.schema, partition_by=["period"])
+    joined = BatchTable(spark, f"{folder}/joined", arrivals.selectExpr(*CASUALTY_RECORD).schema)
+
+    def join_batch(batch: DataFrame, batch_id: int) -> None:
+        received.write(batch, batch_id)
+        # A vehicle and a casualty can lie on opposite sides of their accident, two waits apart.
+        nearby = _within_reach(received.read(batch_id), 2 * wait)
+        waiting = received.read_with_batch_ids().where(f"batch_id <= {batch_id} AND ({nearby})")
+        matches = join_reports(Reports(*(_of_kind(waiting, table) for table in REPORT_TABLES)))
+        completed = matches.where(f"""
+            greatest(accident_batch_id, vehicle_batch_id, batch_id) = {batch_id}
+            AND abs(vehicle_micros - accident_micros) <= {wait}
+            AND abs(micros - accident_micros) <= {wait}""")
+        joined.write(completed.selectExpr(*CASUALTY_RECORD), batch_id)
+
+    return StreamJob(spark, folder, arrivals.writeStream.foreachBatch(join_batch), joined.read_all)
+
+
+def _record_columns(table: Table) -> list[str]:
+    return [name for name in CASUALTY_RECORD if name in table.fields]
+
+
+def _one_feed(feeds: Reports) -> DataFrame:
+    accidents, vehicles, casualties = (
+        feed.selectExpr(
+            *_record_columns(table),
+            f"{literal(table.name)} AS kind",
+            f"{epoch_micros('received_at')} AS micros",
+        )
+        for table, feed in feeds.by_table()
     )
-    joined = placed.join(vehicles, list(VEHICLE_KEY)).where(_in_time("vehicle_at"))
-    records = joined.selectExpr(*CASUALTY_RECORD)
-
-    path = f"{folder}/joined"
-    writer = records.writeStream.format("parquet").option("path", path)
-    return StreamJob(
-        spark, folder, writer, lambda: spark.read.schema(records.schema).parquet(path), _SETTINGS
+    return (
+        accidents.unionByName(vehicles, allowMissingColumns=True)
+        .unionByName(casualties, allowMissingColumns=True)
+        .selectExpr("*", f"{_period('micros')} AS period")
     )
 
 
-def _in_time(moment: str) -> str:
-    wait = f"INTERVAL {PARTNER_WAIT_HOURS} HOURS"
-    return f"{moment} >= accident_at - {wait} AND {moment} <= accident_at + {wait}"
+def _of_kind(waiting: DataFrame, table: Table) -> DataFrame:
+    reports = waiting.where(f"kind = {literal(table.name)}")
+    return reports.selectExpr(*_record_columns(table), "micros", "batch_id")
 
 
-def _pin_hot_keys(spark: SparkSession, path: str, proposed: HotKeys) -> HotKeys:
-    if write_once(local_table(spark, proposed.items(), _HOT_KEYS_DDL).coalesce(1), path):
-        return proposed
-    return dict(spark.read.schema(_HOT_KEYS_DDL).parquet(path).collect())
+def _period(micros: str | int) -> str:
+    return f"({micros}) div {_PERIOD_MICROS}"
 
 
-def stream_casualty_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the three feeds as they arrive, waiting up to 30 days for a report's partners.
+def _within_reach(batch: DataFrame, reach: int) -> str:
+    """A condition for the reports at most `reach` away from the time span of any feed's arrivals."""
+    spans = summarize(batch, ["kind"], f"min(micros) - {reach}", f"max(micros) + {reach}").collect()
+    conditions = (
+        f"period >= {_period(first)} AND period <= {_period(last)} "
+        f"AND micros >= {first} AND micros <= {last}"
+        for _, first, last in spans
+    )
+    return " OR ".join(conditions) or "false"
 
-    Stored files need not lie in arrival order, so they enter as one batch, where nothing is late.
-    """
-    feeds = (table_feed(spark, data_dir, table, in_one_batch=True) for table in REPORT_TABLES)
-    (hot,) = find_hot_keys(read_table(spark, data_dir, CASUALTIES), ACCIDENT_KEY)
-    return casualty_join_job(Reports(*feeds), new_folder(spark, "casualty-join"), hot).drain()
+
+def stream_casualty_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the three feeds as they arrive, waiting up to 30 days for a report's partners."""
+    feeds = Reports(*(table_feed(spark, data_dir, table) for table in REPORT_TABLES))
+    return casualty_join_job(feeds, new_folder(spark, "casualty-join")).drain()

@@ -6,7 +6,7 @@ from crashlens.datasets.joined import ACCIDENT_FEATURES, labelled_accidents
 from crashlens.functions.dates import calendar_date, month_text
 from crashlens.operators.frames import rewrite, summarize
 from crashlens.operators.profiling import profile_counts, value_counts
-from crashlens.operators.screening import target_correlation
+from crashlens.operators.screening import correlate_moments, label_moments
 from crashlens.schema import ACCIDENTS, VEHICLES
 from crashlens.sources.storage import new_folder
 from crashlens.streaming.feeds import table_feed
@@ -48,8 +48,12 @@ def column_modes_job(vehicles: DataFrame, folder: str) -> StreamJob:
 
 def target_correlation_job(accidents: DataFrame, folder: str) -> StreamJob:
     """Each accident feature's correlation with the label, from running moments."""
-    correlations = target_correlation(labelled_accidents(accidents), ACCIDENT_FEATURES)
-    return summary_job(correlations.select("feature", "n_rows", "correlation"), folder)
+
+    def correlate(moments: DataFrame) -> DataFrame:
+        return correlate_moments(moments).select("feature", "n_rows", "correlation")
+
+    moments = label_moments(labelled_accidents(accidents), ACCIDENT_FEATURES)
+    return summary_job(moments, folder, correlate)
 
 
 def stream_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
