@@ -16,6 +16,7 @@ def dot(features: Sequence[str], weights: Sequence[str]) -> str:
     return f"({' + '.join(terms) or '0D'})"
 
 
-def squared_distance(features: Sequence[str], point: Sequence[float]) -> str:
-    gaps = (f"({quote(f)} - {literal(float(x))})" for f, x in zip(features, point, strict=True))
+def squared_distance(features: Sequence[str], point: str) -> str:
+    """From the feature columns to `point`, an expression for an array of doubles."""
+    gaps = (f"({quote(feature)} - {point}[{slot}])" for slot, feature in enumerate(features))
     return f"({' + '.join(f'{gap} * {gap}' for gap in gaps)})"

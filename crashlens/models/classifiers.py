@@ -1,70 +1,24 @@
 """The five classifiers of the study, behind one way of fitting and scoring.
 
-Each `fit_*` function takes a `TrainingSet` that has both labels. `balanced` gives both labels the
-same total weight, and further keywords override the MLlib estimator's parameters.
+Each learner takes a `TrainingSet` that has both labels, and `balanced` to give both labels the
+same total weight. Each model's `score` adds `prediction` and either `p_nonfatal` or `margin`.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
 
-from pyspark.ml.classification import (
-    ClassificationModel,
-    DecisionTreeClassifier,
-    LinearSVC,
-    LogisticRegression,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from crashlens.functions.sql import literal, quote, unfold
+from crashlens.models.linear import LinearModel, fit_logistic_regression
 from crashlens.models.naive_bayes import NaiveBayes
-from crashlens.models.training import VECTOR, WEIGHT, TrainingSet, feature_vector
+from crashlens.models.svm import fit_linear_svm
+from crashlens.models.training import TrainingSet
+from crashlens.models.trees import TreeModel, fit_decision_tree, fit_random_forest
 from crashlens.operators.evaluation import CELLS, METRICS, confusion_counts
 from crashlens.operators.frames import local_table
 from crashlens.session import map_concurrently
 
-# PySpark's default seed changes from process to process, so the trees always get this one.
-TREE_SEED = 7
-
-_COLUMNS = {"featuresCol": VECTOR, "weightCol": WEIGHT}
-_ENTROPY_SPLITS = {"impurity": "entropy", "maxBins": 100, "seed": TREE_SEED}
-
-
-@dataclass(frozen=True)
-class FittedClassifier:
-    """An MLlib model together with the columns that make up its vector."""
-
-    model: ClassificationModel
-    features: Sequence[str]
-
-    def score(self, df: DataFrame) -> DataFrame:
-        """Add `p_nonfatal` (or `margin`, if the model has no probabilities) and `prediction`."""
-        if self.model.hasParam("probabilityCol"):
-            source, name, cut = "probability", "p_nonfatal", 0.5
-        else:
-            source, name, cut = "rawPrediction", "margin", 0.0
-        scored = self.model.transform(df.select("*", feature_vector(self.features)))
-        return scored.withColumn("_per_label", vector_to_array(source)).selectExpr(
-            *map(quote, df.columns),
-            f"_per_label[1] AS {name}",
-            f"int(_per_label[1] > {literal(cut)}) AS prediction",
-        )
-
-
-Classifier = FittedClassifier | NaiveBayes
-
-
-def fit_decision_tree(training: TrainingSet, balanced: bool = False, **params) -> FittedClassifier:
-    tree = DecisionTreeClassifier(**_COLUMNS | _ENTROPY_SPLITS | {"maxDepth": 10} | params)
-    return FittedClassifier(tree.fit(training.weighted_vectors(balanced)), training.features)
-
-
-def fit_logistic_regression(
-    training: TrainingSet, balanced: bool = False, **params
-) -> FittedClassifier:
-    regression = LogisticRegression(**_COLUMNS | {"maxIter": 10} | params)
-    return FittedClassifier(regression.fit(training.weighted_vectors(balanced)), training.features)
+Classifier = LinearModel | NaiveBayes | TreeModel
 
 
 def fit_naive_bayes(
@@ -73,17 +27,6 @@ def fit_naive_bayes(
     return NaiveBayes(training.totals, equal_priors=balanced, smoothing=smoothing)
 
 
-def fit_random_forest(training: TrainingSet, balanced: bool = False, **params) -> FittedClassifier:
-    """The forest sees single rows, since a bootstrap of patterns is not a bootstrap of rows."""
-    forest = RandomForestClassifier(**_COLUMNS | _ENTROPY_SPLITS | {"numTrees": 10} | params)
-    return FittedClassifier(forest.fit(training.row_vectors(balanced)), training.features)
-
-
-def fit_linear_svm(training: TrainingSet, balanced: bool = False, **params) -> FittedClassifier:
-    svm = LinearSVC(**_COLUMNS | params)
-    return FittedClassifier(svm.fit(training.weighted_vectors(balanced)), training.features)
-
-
 LEARNERS = {
     "decision_tree": fit_decision_tree,
     "logistic_regression": fit_logistic_regression,

@@ -29,16 +29,22 @@ class Centers:
 
         Without centres no row has a cluster, and the result is empty.
         """
-        distances = array(squared_distance(self.features, point) for point in self.points)
-        rows = df if self.points else df.limit(0)
+        if not self.points:
+            return df.limit(0).selectExpr("*", "0 AS cluster_id", "0D AS squared_distance")
+        # The centres travel as data rather than as code, so moving them compiles no new plan.
+        centers = array(array(literal(float(x)) for x in point) for point in self.points)
+        distances = array(
+            squared_distance(self.features, f"_centers[{i}]") for i in range(len(self.points))
+        )
         return (
-            rows.selectExpr("*", f"{once(f'CAST({distances} AS array<double>)')} AS _distances")
+            df.selectExpr("*", f"{once(centers)} AS _centers")
+            .selectExpr("*", f"{once(distances)} AS _distances")
             .selectExpr(
                 "*",
                 "int(array_position(_distances, array_min(_distances))) - 1 AS cluster_id",
                 "array_min(_distances) AS squared_distance",
             )
-            .drop("_distances")
+            .drop("_centers", "_distances")
         )
 
 
@@ -49,11 +55,12 @@ def fit_kmeans(training: TrainingSet, k: int, seed: int) -> Centers:
 
 def fit_kmeans_for(training: TrainingSet, ks: Sequence[int], seed: int) -> dict[int, Centers]:
     """`fit_kmeans` for several cluster counts, side by side on the same vectors."""
-    if not training.n_rows:
-        return {k: Centers(training.features, []) for k in ks}
-    vectors = training.unlabelled_vectors()
+    distinct = training.without_labels() if training.has_both_labels else training
+    vectors = distinct.weighted_vectors()
 
     def fit(k: int) -> Centers:
+        if distinct.n_patterns <= k:
+            return Centers(training.features, [row[VECTOR].tolist() for row in vectors.take(k)])
         kmeans = KMeans(
             k=k, seed=seed, maxIter=MAX_ITERATIONS, featuresCol=VECTOR, weightCol=WEIGHT
         )

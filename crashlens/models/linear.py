@@ -1,34 +1,75 @@
-"""Linear classifiers as tables of coefficients, and the losses that they minimise."""
+"""Linear classifiers as plain coefficients, and the losses that they minimise."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import DataFrame
 
 from crashlens.functions.sql import literal
 from crashlens.functions.vectors import dot
-from crashlens.models.classifiers import FittedClassifier
-from crashlens.models.training import TrainingSet
+from crashlens.models.training import VECTOR, WEIGHT, TrainingSet
 
 INTERCEPT = "intercept"
 
-# Enough iterations for the solver's own tolerance, not this limit, to end a fit.
-TO_CONVERGENCE = {"maxIter": 1000}
+# Enough iterations for a solver's own tolerance, not this limit, to end a fit.
+TO_CONVERGENCE = 1000
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """A support vector machine: it predicts label 1 where its `margin` is positive."""
+
+    features: Sequence[str]
+    weights: Sequence[float]
+    intercept: float
+
+    # A row's loss in terms of `agreement`: the margin, with its sign turned for label 0.
+    LOSS = "greatest(1 - agreement, 0D)"
+
+    @property
+    def terms(self) -> dict[str, float]:
+        """Each feature's coefficient for unscaled values, and the intercept."""
+        return dict(zip(self.features, self.weights)) | {INTERCEPT: self.intercept}
+
+    @property
+    def margin(self) -> str:
+        return f"({literal(self.intercept)} + {dot(self.features, [*map(literal, self.weights)])})"
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """Add `margin` and `prediction`."""
+        scored = df.selectExpr("*", f"{self.margin} AS margin")
+        return scored.selectExpr("*", "int(margin > 0) AS prediction")
+
+    def mean_loss(self, training: TrainingSet, balanced: bool = False) -> float:
+        """The mean loss over the train rows; if `balanced`, the mean of each label's mean."""
+        weighted = training.patterns.selectExpr(
+            f"(2 * label - 1) * {self.margin} AS agreement",
+            f"n_rows * {training.class_weight(balanced)} AS weight",
+        )
+        return weighted.selectExpr(f"sum(weight * ({self.LOSS})) / sum(weight)").first()[0]
+
 
-# Losses in terms of `agreement`: the margin, with its sign turned for label 0.
-LOG_LOSS = "greatest(-agreement, 0D) + log1p(exp(-abs(agreement)))"
-HINGE_LOSS = "greatest(1 - agreement, 0D)"
+class LogisticModel(LinearModel):
+    """A linear model whose margin is the log odds of label 1."""
 
+    LOSS = "greatest(-agreement, 0D) + log1p(exp(-abs(agreement)))"
 
-def coefficients(classifier: FittedClassifier) -> dict[str, float]:
-    """Each feature's coefficient for unscaled values, and the intercept."""
-    weights = classifier.model.coefficients.toArray().tolist()
-    return dict(zip(classifier.features, weights)) | {INTERCEPT: classifier.model.intercept}
+    def score(self, df: DataFrame) -> DataFrame:
+        """Add `p_nonfatal` and `prediction`."""
+        scored = df.selectExpr("*", f"1 / (1 + exp(-{self.margin})) AS p_nonfatal")
+        return scored.selectExpr("*", "int(p_nonfatal > 0.5D) AS prediction")
 
 
-def mean_loss(
-    training: TrainingSet, terms: dict[str, float], loss: str, balanced: bool = False
-) -> float:
-    """The mean loss of the given `coefficients`; if `balanced`, the mean of each label's mean."""
-    weights = [literal(terms[feature]) for feature in training.features]
-    margin = f"{literal(terms[INTERCEPT])} + {dot(training.features, weights)}"
-    weighted = training.patterns.selectExpr(
-        f"(2 * label - 1) * ({margin}) AS agreement",
-        f"n_rows * {training.class_weight(balanced)} AS weight",
-    )
-    return weighted.selectExpr(f"sum(weight * ({loss})) / sum(weight)").first()[0]
+def fit_logistic_regression(
+    training: TrainingSet, balanced: bool = False, iterations: int = 10
+) -> LogisticModel:
+    """An unpenalised fit with an intercept. Without features, that is the overall log odds."""
+    if not training.features:
+        fatal_rows, nonfatal_rows = training.totals.rows
+        return LogisticModel((), (), 0.0 if balanced else math.log(nonfatal_rows / fatal_rows))
+    regression = LogisticRegression(featuresCol=VECTOR, weightCol=WEIGHT, maxIter=iterations)
+    fitted = regression.fit(training.weighted_vectors(balanced))
+    weights = fitted.coefficients.toArray().tolist()
+    return LogisticModel(training.features, weights, fitted.intercept)

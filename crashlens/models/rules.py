@@ -5,25 +5,17 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
-    RandomForestClassificationModel,
-)
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crashlens.functions.statistics import total
-from crashlens.models.classifiers import FittedClassifier
-from crashlens.models.training import feature_vector
+from crashlens.models.trees import TreeModel
 from crashlens.operators.frames import local_table, summarize
 from crashlens.operators.sampling import IS_TEST, IS_TRAIN
 
 Bounds = tuple[float | None, ...]
 
-TREE_MODELS = ("decision_tree", "random_forest")
-
 _LEAVES_DDL = (
     "tree_id int, leaf_id int, node_id int, depth int, rule string, "
     "lower_bounds array<double>, upper_bounds array<double>, prediction int"
@@ -71,11 +63,6 @@ class Leaf:
         return [inside if high is None else high for inside, high in zip(above, self.upper)]
 
 
-def _trees(classifier: FittedClassifier) -> list[DecisionTreeClassificationModel]:
-    model = classifier.model
-    return model.trees if isinstance(model, RandomForestClassificationModel) else [model]
-
-
 def leaves(tree: DecisionTreeClassificationModel) -> list[Leaf]:
     """A tree's leaves from left to right, the order in which MLlib numbers them.
 
@@ -100,43 +87,37 @@ def leaves(tree: DecisionTreeClassificationModel) -> list[Leaf]:
     return list(descend(1, unbounded, unbounded))
 
 
-def describe_rules(classifier: FittedClassifier) -> str:
+def describe_rules(classifier: TreeModel) -> str:
     """One line of text per leaf."""
     return "\n".join(
         f"tree {tree_id}: predict {leaf.prediction} if {leaf.rule(classifier.features)}"
-        for tree_id, tree in enumerate(_trees(classifier))
+        for tree_id, tree in enumerate(classifier.trees)
         for leaf in leaves(tree)
     )
 
 
-def rule_table(classifier: FittedClassifier, rows: DataFrame) -> DataFrame:
+def rule_table(classifier: TreeModel, rows: DataFrame) -> DataFrame:
     """One row of `RULES_DDL` per leaf, counting `rows` by their `split` and `label`."""
-    model, features = classifier.model, classifier.features
-    reached = model.transform(rows.select("*", feature_vector(features)), {model.leafCol: "leaf"})
-    is_forest = isinstance(model, RandomForestClassificationModel)
-    visits = reached.withColumn(
-        "leaves", vector_to_array("leaf") if is_forest else F.array("leaf")
-    ).selectExpr("split", "label", "posexplode(CAST(leaves AS array<int>)) AS (tree_id, leaf_id)")
     counts = summarize(
-        visits,
+        classifier.visit_leaves(rows),
         ["tree_id", "leaf_id"],
         *(f"count_if({condition}) AS {name}" for name, condition in _COVERED_ROWS.items()),
     )
     described = [
-        (tree_id, leaf_id, leaf.node_id, leaf.depth, leaf.rule(features))
+        (tree_id, leaf_id, leaf.node_id, leaf.depth, leaf.rule(classifier.features))
         + (leaf.lower, leaf.upper, leaf.prediction)
-        for tree_id, tree in enumerate(_trees(classifier))
+        for tree_id, tree in enumerate(classifier.trees)
         for leaf_id, leaf in enumerate(leaves(tree))
     ]
     rules = local_table(rows.sparkSession, described, _LEAVES_DDL)
     return rules.join(counts, ["tree_id", "leaf_id"], "left").fillna(0, list(_COVERED_ROWS))
 
 
-def leaf_shares(spark: SparkSession, classifier: FittedClassifier) -> DataFrame:
+def leaf_shares(spark: SparkSession, classifier: TreeModel) -> DataFrame:
     """Per leaf, `p_nonfatal`: the share of label 1 in the sample that its tree was grown on."""
     shares = [
         (tree_id, leaf_id, float(tree.predictProbability(Vectors.dense(leaf.inner_point()))[1]))
-        for tree_id, tree in enumerate(_trees(classifier))
+        for tree_id, tree in enumerate(classifier.trees)
         for leaf_id, leaf in enumerate(leaves(tree))
     ]
     return local_table(spark, shares, "tree_id int, leaf_id int, p_nonfatal double")

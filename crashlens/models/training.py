@@ -11,6 +11,7 @@ sorted within them. A seeded fit therefore does not depend on the input's order
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -19,13 +20,13 @@ from pyspark.sql import functions as F
 from crashlens.functions.sql import literal, quote
 from crashlens.functions.vectors import pack
 from crashlens.models.naive_bayes import ClassTotals
-from crashlens.operators.frames import compress, summarize
+from crashlens.operators.frames import compress, rewrite, summarize
 from crashlens.sources.storage import checkpoint
 
 VECTOR = "_vector"
 WEIGHT = "_weight"
 
-PATTERNS_PER_PARTITION = 250_000
+PATTERNS_PER_PARTITION = 25_000
 ROWS_PER_PARTITION = 500_000
 
 
@@ -36,23 +37,30 @@ def feature_vector(features: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """`patterns` holds the feature columns, `label` and `n_rows`."""
+    """`counted` holds the feature columns, `label` and `n_rows`, in no particular order."""
 
-    patterns: DataFrame
+    counted: DataFrame
     n_patterns: int
     totals: ClassTotals
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str], weight: str = "1") -> "TrainingSet":
-        patterns = checkpoint(compress(rows, [*features, "label"], weight))
+        counted = checkpoint(compress(rows, [*features, "label"], weight))
         per_label = summarize(
-            patterns,
+            counted,
             ["label"],
             "count(*) AS n_patterns",
             *ClassTotals.aggregates(features, "n_rows"),
         ).collect()
         n_patterns = sum(row.n_patterns for row in per_label)
-        return cls(patterns, n_patterns, ClassTotals.from_rows(features, per_label))
+        return cls(counted, n_patterns, ClassTotals.from_rows(features, per_label))
+
+    @cached_property
+    def patterns(self) -> DataFrame:
+        """`counted` in its fixed layout, stored for fits to iterate over."""
+        partitions = max(1, math.ceil(self.n_patterns / PATTERNS_PER_PARTITION))
+        # Coalescing moves nothing here; it lets Spark skip the shuffles if there is one partition.
+        return checkpoint(self._arrange(self.counted, partitions)).coalesce(partitions)
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -73,18 +81,19 @@ class TrainingSet:
         fatal, nonfatal = (literal(self.n_rows / (2 * rows)) for rows in self.totals.rows)
         return f"IF(label = 0, {fatal}, {nonfatal})"
 
+    def weighted_patterns(self, balanced: bool = False) -> DataFrame:
+        """The patterns with the `WEIGHT` of their rows; the weights add up to `n_rows`."""
+        weight = f"n_rows * {self.class_weight(balanced)} AS {WEIGHT}"
+        return self.patterns.selectExpr("*", weight)
+
     def weighted_vectors(self, balanced: bool = False) -> DataFrame:
-        """One vector per pattern, weighted by its rows."""
-        patterns = _arrange(self.patterns, [*self.features, "label"], self._pattern_partitions)
-        weight = F.expr(f"n_rows * {self.class_weight(balanced)} AS {WEIGHT}")
-        return checkpoint(patterns.select(feature_vector(self.features), "label", weight))
-
-    def unlabelled_vectors(self) -> DataFrame:
-        """Each distinct feature vector once, weighted by its rows."""
-        points = compress(self.patterns, self.features, "n_rows")
-        points = _arrange(points, self.features, self._pattern_partitions)
-        weight = F.expr(f"double(n_rows) AS {WEIGHT}")
-        return checkpoint(points.select(feature_vector(self.features), weight))
+        """`weighted_patterns` as MLlib takes them."""
+        patterns = self.weighted_patterns(balanced)
+        return patterns.select(feature_vector(self.features), "label", WEIGHT)
+
+    def without_labels(self) -> "TrainingSet":
+        """The same rows, all under label 0, so that each distinct vector is one pattern."""
+        return TrainingSet.of(rewrite(self.counted, {"label": "0"}), self.features, "n_rows")
 
     def row_vectors(
         self, balanced: bool = False, rows_per_partition: int = ROWS_PER_PARTITION
@@ -97,18 +106,14 @@ class TrainingSet:
         partitions = max(1, math.ceil(self.n_rows / rows_per_partition))
         piece_rows = max(1, rows_per_partition // 50)
         n_pieces = f"least({partitions}, 1 + (n_rows - 1) div {piece_rows})"
-        pieces = self.patterns.selectExpr("*", f"explode(sequence(0, {n_pieces} - 1)) AS piece")
-        rows = _arrange(pieces, [*self.features, "label", "piece"], partitions).selectExpr(
+        pieces = self.counted.selectExpr("*", f"explode(sequence(0, {n_pieces} - 1)) AS piece")
+        rows = self._arrange(pieces, partitions, offset="piece").selectExpr(
             "*", f"explode(array_repeat(true, int((n_rows + piece) div {n_pieces})))"
         )
         weight = F.expr(f"{self.class_weight(balanced)} AS {WEIGHT}")
         return rows.select(feature_vector(self.features), "label", weight)
 
-    @property
-    def _pattern_partitions(self) -> int:
-        return max(1, math.ceil(self.n_patterns / PATTERNS_PER_PARTITION))
-
-
-def _arrange(df: DataFrame, key: Sequence[str], partitions: int) -> DataFrame:
-    identity = F.expr(f"struct({', '.join(map(quote, key))})")
-    return df.repartition(partitions, identity).sortWithinPartitions(identity)
+    def _arrange(self, patterns: DataFrame, partitions: int, offset: str = "0") -> DataFrame:
+        identity = f"struct({', '.join(map(quote, (*self.features, 'label')))})"
+        home = F.expr(f"int(pmod(bigint(hash({identity})) + {offset}, {partitions}))")
+        return patterns.repartitionById(partitions, home).sortWithinPartitions(F.expr(identity))

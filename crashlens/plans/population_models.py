@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.models import classifiers, linear
 from crashlens.models.entropy_tree import grow_balanced_tree
 from crashlens.models.naive_bayes import PARAMETERS_DDL, NaiveBayes
+from crashlens.models.svm import fit_linear_svm
 from crashlens.operators.evaluation import with_metrics
 from crashlens.operators.frames import local_table
 from crashlens.operators.sampling import IS_TEST
@@ -29,27 +30,27 @@ def full_data_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_metrics(counts, "balanced_accuracy")
 
 
-def _balanced_fit(spark: SparkSession, data_dir: str, fit: Callable, loss: str) -> DataFrame:
+def _balanced_fit(spark: SparkSession, data_dir: str, fit: Callable) -> DataFrame:
     training = read_patterns(spark, data_dir).training()
     rows = []
     if training.has_both_labels:
-        terms = linear.coefficients(fit(training, balanced=True, **linear.TO_CONVERGENCE))
-        reached = linear.mean_loss(training, terms, loss, balanced=True)
-        rows = [(term, value, reached, training.n_rows) for term, value in terms.items()]
+        model = fit(training, balanced=True, iterations=linear.TO_CONVERGENCE)
+        loss = model.mean_loss(training, balanced=True)
+        rows = [(term, value, loss, training.n_rows) for term, value in model.terms.items()]
     schema = "term string, coefficient double, loss double, train_rows bigint"
     return local_table(spark, rows, schema)
 
 
 def weighted_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a class-balanced logistic regression and give each feature's effect on the fatal odds."""
-    fitted = _balanced_fit(spark, data_dir, classifiers.fit_logistic_regression, linear.LOG_LOSS)
+    fitted = _balanced_fit(spark, data_dir, linear.fit_logistic_regression)
     odds_ratio = f"IF(term = '{linear.INTERCEPT}', NULL, exp(-coefficient)) AS fatal_odds_ratio"
     return fitted.selectExpr("term", "coefficient", odds_ratio, "loss", "train_rows")
 
 
 def weighted_svm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a class-balanced linear support vector machine and give its coefficients."""
-    return _balanced_fit(spark, data_dir, classifiers.fit_linear_svm, linear.HINGE_LOSS)
+    return _balanced_fit(spark, data_dir, fit_linear_svm)
 
 
 def weighted_entropy_tree(spark: SparkSession, data_dir: str) -> DataFrame:

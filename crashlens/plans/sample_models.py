@@ -3,13 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.models import rules
-from crashlens.models.classifiers import (
-    LEARNERS,
-    fit_all,
-    fit_decision_tree,
-    fit_random_forest,
-    predict_all,
-)
+from crashlens.models.classifiers import LEARNERS, fit_all, predict_all
+from crashlens.models.trees import TreeModel, fit_decision_tree, fit_random_forest
 from crashlens.operators.evaluation import (
     STUDY_METRICS,
     confusion_counts,
@@ -35,7 +30,7 @@ def _predictions(
     scored = classifier.score(table.test)
     quality = report(f"Quality of {name}", with_metrics(confusion_counts(scored), *STUDY_METRICS))
     report(f"Confusion matrix of {name}", confusion_matrix(quality))
-    if name in rules.TREE_MODELS:
+    if isinstance(classifier, TreeModel):
         log.info("Rules of %s\n%s", name, rules.describe_rules(classifier))
     return scored.selectExpr(*_TEST_ROW, score, "prediction")
 

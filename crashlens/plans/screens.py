@@ -3,8 +3,6 @@
 Fatal is label 0, so a negative correlation means that larger values go with fatal accidents.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +10,9 @@ from crashlens.design import FEATURES, PRESENCE_CODES, SEVERITY, STANDARD
 from crashlens.functions.codes import collapse, finite, replace_code
 from crashlens.functions.sql import switch
 from crashlens.functions.statistics import counted_pearson, most_frequent
-from crashlens.models import linear
-from crashlens.models.classifiers import fit_logistic_regression, fit_random_forest
+from crashlens.models.linear import TO_CONVERGENCE, fit_logistic_regression
 from crashlens.models.training import TrainingSet
+from crashlens.models.trees import fit_random_forest
 from crashlens.operators import screening
 from crashlens.operators.frames import local_table, summarize
 from crashlens.operators.profiling import label_counts, with_every_feature
@@ -101,11 +99,7 @@ def screened_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     training = TrainingSet.of(filled, list(selected))
     if not training.has_both_labels:
         return local_table(spark, [], schema)
-    if selected:
-        terms = linear.coefficients(fit_logistic_regression(training, **linear.TO_CONVERGENCE))
-    else:
-        fatal_rows, nonfatal_rows = training.totals.rows
-        terms = {linear.INTERCEPT: math.log(nonfatal_rows / fatal_rows)}
+    terms = fit_logistic_regression(training, iterations=TO_CONVERGENCE).terms
     rows = [(term, selected.get(term), coefficient) for term, coefficient in terms.items()]
     return local_table(spark, rows, schema)
 

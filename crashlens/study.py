@@ -12,6 +12,7 @@ from crashlens.functions.vectors import pack
 from crashlens.models import clustering, rules
 from crashlens.models.classifiers import Classifier, compare_models, fit_all, predict_all
 from crashlens.models.training import TrainingSet
+from crashlens.models.trees import TreeModel
 from crashlens.operators.evaluation import STUDY_METRICS, confusion_matrix, with_metrics
 from crashlens.operators.frames import local_table, numeric_columns, union_all
 from crashlens.operators.ordering import preview
@@ -115,9 +116,9 @@ def _classify(table: ModelTable, training: TrainingSet) -> dict:
     comparison = report("Classifiers on the test rows", with_metrics(counts, *STUDY_METRICS))
     matrices = confusion_matrix(comparison, ["model"])
     rule_tables = (
-        rules.rule_table(models[name], table.rows).selectExpr(f"{literal(name)} AS model", "*")
-        for name in rules.TREE_MODELS
-        if name in models
+        rules.rule_table(model, table.rows).selectExpr(f"{literal(name)} AS model", "*")
+        for name, model in models.items()
+        if isinstance(model, TreeModel)
     )
     no_rules = local_table(table.rows.sparkSession, [], f"model string, {rules.RULES_DDL}")
     all_rules = union_all(no_rules, *rule_tables).drop("node_id", "lower_bounds", "upper_bounds")
