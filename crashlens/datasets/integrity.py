@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from crashlens.functions.sql import is_in, literal, unfold
 from crashlens.functions.statistics import total
-from crashlens.operators.frames import compress, local_table, summarize, union_all
+from crashlens.operators.frames import compress, local_table, rewrite, summarize, union_all
 from crashlens.operators.joins import join_to_parent
 from crashlens.operators.profiling import value_counts
 from crashlens.schema import ACCIDENT_KEY, MISSING, VEHICLE_KEY, Reports, Table, report_columns
@@ -64,6 +64,32 @@ def audit_join_losses(reports: Reports) -> DataFrame:
     return per_accident.selectExpr(unfold(["table_name", "fate", "n_rows"], rows))
 
 
+def audit_key_repair(reports: Reports) -> DataFrame:
+    """Per child table, the rows without an accident, and those that a tidied index would place.
+
+    Tidying means ignoring case and surrounding blanks. Rows without any index are not counted.
+    """
+    tagged = (
+        rows.selectExpr(*ACCIDENT_KEY, f"{literal(table.name)} AS source")
+        for table, rows in reports.by_table()
+    )
+    as_written = summarize(
+        union_all(*tagged).where("accident_index IS NOT NULL"),
+        ACCIDENT_KEY,
+        *(f"count_if(source = {literal(name)}) AS {name}" for name in Reports._fields),
+    )
+    children = ("vehicles", "casualties")
+    tidied = summarize(
+        rewrite(as_written, {"accident_index": "upper(trim(accident_index))"}),
+        ACCIDENT_KEY,
+        "sum(accidents) AS accidents",
+        *(f"{total(child, 'accidents = 0')} AS {child}" for child in children),
+    )
+    rows = ((literal(child), total(child), total(child, "accidents > 0")) for child in children)
+    counts = tidied.selectExpr(unfold(["table_name", "orphan_rows", "repairable_rows"], rows))
+    return counts.selectExpr("*", "try_divide(repairable_rows, orphan_rows) AS repairable_share")
+
+
 def find_repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
     """The natural keys with several rows, and how many of those rows differ in content."""
     keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in table.key))

@@ -35,7 +35,8 @@ INFERRED_TYPES = ("int", "bigint", "double", "string")
 def split_fields(line: str) -> str:
     """A line's fields without their outer quotes, or null if its quoting is broken.
 
-    A field either holds no double quote or is wholly quoted, with inner quotes doubled.
+    A field either holds no double quote or is wholly quoted, with inner quotes doubled. Those
+    stay doubled until `parse_field`.
     """
     return f"""
         CASE WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)

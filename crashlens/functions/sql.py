@@ -1,6 +1,7 @@
 """Names, values and small constructs as Spark SQL text."""
 
 import math
+import re
 from collections.abc import Iterable, Mapping
 
 
@@ -14,7 +15,8 @@ def literal(value: str | float | None) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Braces are escaped too, or Spark would take ${...} for a variable.
+        return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
     if isinstance(value, float):
         return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
     return str(value)
@@ -39,7 +41,7 @@ def switch(selector: str, branches: Mapping[object, str], otherwise: str = "NULL
 
 def name_at(names: Iterable[str], position: str) -> str:
     """The name at a zero-based position, so that shuffles can carry the position instead."""
-    return f"{array(map(literal, names))}[{position}]"
+    return f"get({array(map(literal, names))}, {position})"
 
 
 def once(expression: str) -> str:

@@ -127,3 +127,29 @@ def threshold_sweep(scored: DataFrame, weight: str = "1") -> DataFrame:
         "try_divide(flagged_nonfatal, all_nonfatal) AS false_alarm_rate",
         "try_divide(flagged_fatal, flagged_fatal + flagged_nonfatal) AS fatal_precision",
     )
+
+
+def calibration(
+    scored: DataFrame, fatal_prior: float, weight: str = "1", bands: int = 10
+) -> DataFrame:
+    """Observed against expected fatal share, in equally wide bands of `p_nonfatal`.
+
+    The scores must come from a model that took both labels as equally likely. `fatal_prior`, the
+    real share of label 0, turns them back into real probabilities.
+    """
+    fatal = f"(1 - p_nonfatal) * {literal(fatal_prior)}"
+    banded = scored.selectExpr(
+        f"least(int(p_nonfatal * {bands}), {bands - 1}) AS band",
+        f"{fatal} / ({fatal} + p_nonfatal * {literal(1 - fatal_prior)}) AS p_fatal",
+        "label",
+        f"{weight} AS n",
+    )
+    fatal_rows = total("n", "label = 0")
+    return summarize(
+        banded,
+        ["band"],
+        "sum(n) AS n_rows",
+        f"{fatal_rows} AS fatal_rows",
+        f"{fatal_rows} / sum(n) AS observed_fatal_share",
+        "sum(n * p_fatal) / sum(n) AS expected_fatal_share",
+    )

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from crashlens.functions.sql import array, literal, name_at, quote
 from crashlens.functions.statistics import most_frequent, total
-from crashlens.operators.frames import summarize
+from crashlens.operators.frames import summarize, union_all
 from crashlens.schema import MISSING
+from crashlens.sources.storage import checkpoint
 
 
 def value_counts(
@@ -92,6 +93,29 @@ def audit_sentinels(profile: DataFrame, sentinel: int = MISSING) -> DataFrame:
     )
 
 
+def compare_distributions(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, how far the values of `new` have moved from those of `old`.
+
+    `shift` is the share of rows that would have to change value to make the two agree (the total
+    variation distance); `unseen_rows` counts the new rows with a value that `old` lacks.
+    """
+    both = union_all(
+        value_counts(old, columns).selectExpr("feature", "code", "n_rows AS old", "0L AS new"),
+        value_counts(new, columns).selectExpr("feature", "code", "0L AS old", "n_rows AS new"),
+    )
+    sides = ("sum(old) AS old", "sum(new) AS new")
+    counts = checkpoint(summarize(with_every_feature(both, columns), ["feature", "code"], *sides))
+    old_rows, new_rows = (cells // len(columns) for cells in counts.selectExpr(*sides).first())
+    return summarize(
+        counts,
+        ["feature"],
+        "sum(old) AS old_rows",
+        "sum(new) AS new_rows",
+        f"{total('new', 'old = 0')} AS unseen_rows",
+        f"sum(abs(try_divide(old, {old_rows}) - try_divide(new, {new_rows}))) / 2 AS shift",
+    )
+
+
 def class_counts(df: DataFrame, label: str = "label") -> DataFrame:
     """Rows per class, the largest class first."""
     counts = summarize(df, [label], "count(*) AS n_rows")

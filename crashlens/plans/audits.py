@@ -14,6 +14,11 @@ def join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.audit_join_losses(read_reports(spark, data_dir))
 
 
+def key_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the vehicles and casualties that miss their accident only by case or padding."""
+    return integrity.audit_key_repair(read_reports(spark, data_dir))
+
+
 def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the natural keys that occur more than once and so multiply rows in the joins."""
     tables = read_reports(spark, data_dir).by_table()

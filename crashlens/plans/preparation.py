@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.datasets.joined import ACCIDENT_FEATURES, join_vehicles
+from crashlens.datasets.joined import (
+    ACCIDENT_FEATURES,
+    CASUALTY_RECORD,
+    join_reports,
+    join_vehicles,
+)
 from crashlens.datasets.population import Population
 from crashlens.design import FEATURES, PRESENCE_CODES, SEVERITY, SEVERITY_LABELS
 from crashlens.operators import cleaning
@@ -18,7 +23,7 @@ from crashlens.plans.inputs import (
 from crashlens.reporting import log, report
 from crashlens.schema import ACCIDENT_KEY, ACCIDENTS, JOINED_KEY, VEHICLE_KEY, VEHICLES
 from crashlens.sources.storage import materialize
-from crashlens.sources.tables import read_table
+from crashlens.sources.tables import read_reports, read_table
 
 
 def _read_vehicles_in_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +36,11 @@ def accident_vehicle_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.selectExpr(*VEHICLE_KEY, SEVERITY, "vehicle_type", *FEATURES)
 
 
+def casualty_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the three tables to one row per casualty, with severity and the raw features."""
+    return join_reports(read_reports(spark, data_dir)).selectExpr(*CASUALTY_RECORD)
+
+
 def severity_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recode each accident's severity to the label and keep only its key and numeric columns."""
     accidents = read_table(spark, data_dir, ACCIDENTS)

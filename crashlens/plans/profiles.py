@@ -11,7 +11,7 @@ from crashlens.operators import profiling, sketches
 from crashlens.operators.cleaning import recode_label
 from crashlens.operators.frames import compress, union_all
 from crashlens.operators.ordering import rank_by_frequency
-from crashlens.plans.inputs import read_labelled
+from crashlens.plans.inputs import read_labelled, read_sample
 from crashlens.schema import Table, report_columns
 from crashlens.sources.tables import read_codebook, read_reports
 
@@ -52,6 +52,11 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sample_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows per label after rebalancing, largest class first."""
+    return profiling.class_counts(read_sample(spark, data_dir))
+
+
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank every value of every coded column of the joined table."""
     joined = join_reports(read_reports(spark, data_dir))

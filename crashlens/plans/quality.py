@@ -1,5 +1,6 @@
 """Jobs that measure the naive Bayes model of all train rows, and how stable its quality is."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from crashlens.datasets.population import Population
 from crashlens.design import FATAL, FEATURES, STANDARD
 from crashlens.functions.draws import draw_below
 from crashlens.models import validation
+from crashlens.models.naive_bayes import NaiveBayes
 from crashlens.operators import evaluation
 from crashlens.operators.sampling import IS_TEST, assign_folds, sample_digest
 from crashlens.plans.inputs import read_patterns, read_split
@@ -48,6 +50,13 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_sweep(test, "n_rows")
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether held-out scores, set back to the real class ratio, are true risks."""
+    population = read_patterns(spark, data_dir)
+    fatal_prior = math.exp(NaiveBayes(population.scorer.totals).log_prior(FATAL))
+    return evaluation.calibration(population.scored().where(IS_TEST), fatal_prior, "n_rows")
+
+
 def sampling_fraction_sweep(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 2, 5, 10, 25, 100)
 ) -> DataFrame:

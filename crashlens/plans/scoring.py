@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.datasets.joined import CASUALTY_RECORD, join_reports
 from crashlens.datasets.population import Population
-from crashlens.design import SEVERITY
+from crashlens.design import FEATURES, SEVERITY
 from crashlens.models.scorer import Scorer
 from crashlens.operators.ordering import preview
+from crashlens.operators.profiling import compare_distributions
 from crashlens.operators.sampling import IS_TEST
 from crashlens.plans.inputs import (
     PACKED_FEATURES,
@@ -18,6 +19,7 @@ from crashlens.plans.inputs import (
 from crashlens.schema import JOINED_KEY
 from crashlens.session import run_concurrently
 from crashlens.sources.storage import materialize
+from crashlens.sources.tables import read_reports
 
 _SCORE = ("p_nonfatal", "prediction")
 
@@ -49,3 +51,12 @@ def score_new_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     casualties = join_reports(delivered).selectExpr(*CASUALTY_RECORD)
     scores = Scorer.load(spark, model_path).score(casualties)
     return materialize(scores.selectExpr(*JOINED_KEY, SEVERITY, PACKED_FEATURES, *_SCORE), "scores")
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare a delivery's raw features with the stored years', before trusting its scores."""
+    stored = join_reports(read_reports(spark, data_dir))
+    delivered = join_reports(load_delivered_reports(spark, data_dir))
+    return compare_distributions(stored, delivered, FEATURES).withColumnsRenamed(
+        {"old_rows": "stored_rows", "new_rows": "delivered_rows"}
+    )

@@ -16,10 +16,11 @@ from crashlens.functions.csv_text import (
     type_rank,
 )
 from crashlens.functions.sql import array, is_in, literal, name_at, once, switch
+from crashlens.functions.statistics import total
 from crashlens.operators.frames import local_table, summarize
 from crashlens.schema import REPORT_TABLES, Reports, Table
 from crashlens.session import map_concurrently
-from crashlens.sources.storage import write_once
+from crashlens.sources.storage import read_parts, write_once
 
 QUARANTINE = "quarantine"
 QUARANTINE_DDL = (
@@ -108,7 +109,7 @@ def load_delivery(
 
 def read_loaded(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """One typed table written by `load_delivery`."""
-    return spark.read.schema(f"line_id bigint, {table.ddl}").parquet(f"{folder}/{table.name}")
+    return read_parts(spark, f"{folder}/{table.name}", f"line_id bigint, {table.ddl}")
 
 
 def read_loaded_reports(spark: SparkSession, folder: str) -> Reports:
@@ -116,7 +117,7 @@ def read_loaded_reports(spark: SparkSession, folder: str) -> Reports:
 
 
 def read_quarantine(spark: SparkSession, folder: str, part: str = "") -> DataFrame:
-    return spark.read.schema(QUARANTINE_DDL).parquet(f"{folder}/{QUARANTINE}/{part}")
+    return read_parts(spark, f"{folder}/{QUARANTINE}/{part}", QUARANTINE_DDL)
 
 
 def infer_field_types(lines: DataFrame) -> DataFrame:
@@ -139,11 +140,12 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
         [(table.name, *field) for table in REPORT_TABLES for field in enumerate(table.fields)],
         "file_kind string, position int, column_name string",
     )
-    return declared.join(found, ["file_kind", "position"], "left").selectExpr(
-        "file_kind",
+    return summarize(
+        found.unionByName(declared, allowMissingColumns=True),
+        ["file_kind", "position"],
         "position + 1 AS field_position",
-        "column_name",
-        f"coalesce({name_at(INFERRED_TYPES, 'widest')}, 'string') AS inferred_type",
-        "coalesce(n_values, 0L) AS n_values",
-        "coalesce(n_null, 0L) AS n_null",
-    )
+        "max(column_name) AS column_name",
+        f"coalesce({name_at(INFERRED_TYPES, 'max(widest)')}, 'string') AS inferred_type",
+        f"{total('n_values')} AS n_values",
+        f"{total('n_null')} AS n_null",
+    ).drop("position")

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -65,6 +66,14 @@ def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bo
     return True
 
 
+def read_parts(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """All that has been written under `path`, without the columns that its subfolders would add."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.drop(*set(rows.columns).difference(schema.names))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, target = _locate(spark, path)
     return files.exists(target)

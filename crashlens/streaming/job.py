@@ -1,7 +1,6 @@
 """A restartable streaming query together with the table that it maintains."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from crashlens.operators.frames import local_table
+from crashlens.session import session_settings
 from crashlens.sources.storage import exists, list_names, write_once
 
 # Running totals have few keys and are added up inside each input task before they reach the state.
@@ -28,7 +28,8 @@ class StreamJob:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the query, for example with `processingTime="10 minutes"`."""
         writer = self.writer.trigger(**trigger or {"processingTime": "1 minute"})
-        with _session_settings(self.spark, self.settings):
+        # A query copies the settings as it starts, so the session can have its own back at once.
+        with session_settings(self.spark, self.settings):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def drain(self) -> DataFrame:
@@ -41,19 +42,6 @@ class StreamJob:
         return self.result()
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be put back right after."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @dataclass(frozen=True)
 class BatchTable:
     """A Parquet table with one folder per micro-batch. A replayed batch is not written again."""
