@@ -1,5 +1,6 @@
 """Comparing job results with their SQL definitions, ignoring row order."""
 
+import hashlib
 import math
 from pathlib import Path
 
@@ -27,6 +28,11 @@ def defined_rows(data_dir: str, name: str) -> list[dict]:
     return [dict(zip(columns, row)) for row in rows]
 
 
+def key_draw(salt: str, *keys) -> float:
+    text = "|".join(str(part) for part in (salt, *keys) if part is not None)
+    return int(hashlib.md5(text.encode()).hexdigest()[:8], 16) / 2**32
+
+
 def assert_matches_definition(result: DataFrame, data_dir: str, name: str) -> None:
     columns, expected = run_sql(data_dir, definition(name))
     assert result.columns == columns
