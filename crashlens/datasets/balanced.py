@@ -21,9 +21,8 @@ from crashlens.sources.storage import materialize
 def balanced_casualties(reports: Reports, design: StudyDesign = STANDARD) -> DataFrame:
     """Every casualty of a fatal accident and a reproducible share of the others."""
     fractions = {FATAL: 1.0, NONFATAL: design.nonfatal_fraction}
-    return stratified_sample(
-        labelled_casualties(reports), "label", fractions, JOINED_KEY, design.sample_seed
-    )
+    casualties = labelled_casualties(reports, accidents_first=True)
+    return stratified_sample(casualties, "label", fractions, JOINED_KEY, design.sample_seed)
 
 
 @dataclass(frozen=True)

@@ -35,22 +35,29 @@ def join_vehicles(accidents: DataFrame, vehicles: DataFrame) -> DataFrame:
     return join_to_parent(vehicles, accidents, ACCIDENT_KEY)
 
 
-def join_reports(reports: Reports) -> DataFrame:
+def join_reports(reports: Reports, accidents_first: bool = False) -> DataFrame:
     """One row per casualty and matching accident and vehicle. Repeated keys multiply.
 
-    Casualties meet their accidents first. Filters on the label, and the class sample, then apply
-    before the second shuffle, and the largest table, vehicles, is only ever shuffled by its full
-    key, over which the vehicles of a hot accident spread by themselves. Of columns that several
-    tables have, such as `received_at`, the casualty's keeps its name and the others get a prefix.
-    """
-    accidents, vehicles, casualties = reports
-    hot_accidents, hot_vehicles = find_hot_keys(casualties, ACCIDENT_KEY, VEHICLE_KEY)
-    accidents = prefix_clashes(accidents, casualties, ACCIDENT_KEY, "accident_")
-    placed = join_to_parent(casualties, accidents, ACCIDENT_KEY, hot=hot_accidents)
-    vehicles = prefix_clashes(vehicles, placed, VEHICLE_KEY, "vehicle_")
-    return join_to_parent(placed, vehicles, VEHICLE_KEY, hot=hot_vehicles)
-
+    Both other tables are joined to the casualties, so the largest, vehicles, is only ever shuffled
+    by its full key, over which the vehicles of a hot accident spread by themselves. Vehicles come
+    first, as they add fewer columns to the next shuffle. Ask for `accidents_first` if a filter on
+    the accident is going to drop most rows: Spark then applies it between the two joins.
 
-def labelled_casualties(reports: Reports) -> DataFrame:
+    Of columns that several tables have, such as `received_at`, the casualty's keeps its name and
+    the others get the prefix `accident_` or `vehicle_`.
+    """
+    joined = reports.casualties
+    hot_vehicles, hot_accidents = find_hot_keys(joined, VEHICLE_KEY, ACCIDENT_KEY)
+    parents = [
+        (reports.vehicles, VEHICLE_KEY, "vehicle_", hot_vehicles),
+        (reports.accidents, ACCIDENT_KEY, "accident_", hot_accidents),
+    ]
+    for parent, key, prefix, hot in reversed(parents) if accidents_first else parents:
+        joined = join_to_parent(joined, prefix_clashes(parent, joined, key, prefix), key, hot=hot)
+    return joined
+
+
+def labelled_casualties(reports: Reports, accidents_first: bool = False) -> DataFrame:
     """The joined casualties of `labelled_accidents`."""
-    return join_reports(reports._replace(accidents=labelled_accidents(reports.accidents)))
+    labelled = reports._replace(accidents=labelled_accidents(reports.accidents))
+    return join_reports(labelled, accidents_first)

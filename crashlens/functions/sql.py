@@ -47,7 +47,8 @@ def name_at(names: Iterable[str], position: str) -> str:
 def once(expression: str) -> str:
     """A generator of just this value, for a costly column that later steps use many times.
 
-    The optimizer copies a plain column's expression into every filter that mentions it.
+    The optimizer copies a plain column's expression into every filter that mentions it. A generator
+    also gets a generated method of its own, which keeps methods small enough for the JIT compiler.
     """
     return f"explode(array({expression}))"
 

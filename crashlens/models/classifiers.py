@@ -8,7 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from crashlens.functions.sql import literal, quote, unfold
+from crashlens.functions.sql import literal, once, quote, unfold
 from crashlens.models.linear import LinearModel, fit_logistic_regression
 from crashlens.models.naive_bayes import NaiveBayes
 from crashlens.models.svm import fit_linear_svm
@@ -57,7 +57,8 @@ def fit_all(training: TrainingSet, balanced: bool = False) -> dict[str, Classifi
 def predict_all(models: Mapping[str, Classifier], df: DataFrame) -> DataFrame:
     """Add each model's prediction under the model's name, in one pass over `df`."""
     for name, model in models.items():
-        df = model.score(df).drop("p_nonfatal", "margin").withColumnRenamed("prediction", name)
+        scored = model.score(df).selectExpr("*", f"{once('prediction')} AS {quote(name)}")
+        df = scored.drop("p_nonfatal", "margin", "prediction")
     return df
 
 

@@ -31,21 +31,15 @@ class Centers:
         """
         if not self.points:
             return df.limit(0).selectExpr("*", "0 AS cluster_id", "0D AS squared_distance")
-        # The centres travel as data rather than as code, so moving them compiles no new plan.
-        centers = array(array(literal(float(x)) for x in point) for point in self.points)
-        distances = array(
-            squared_distance(self.features, f"_centers[{i}]") for i in range(len(self.points))
-        )
-        return (
-            df.selectExpr("*", f"{once(centers)} AS _centers")
-            .selectExpr("*", f"{once(distances)} AS _distances")
-            .selectExpr(
-                "*",
-                "int(array_position(_distances, array_min(_distances))) - 1 AS cluster_id",
-                "array_min(_distances) AS squared_distance",
-            )
-            .drop("_centers", "_distances")
-        )
+        distances = [f"_distance_{cluster_id}" for cluster_id in range(len(self.points))]
+        for point, distance in zip(self.points, distances):
+            df = df.selectExpr("*", f"{once(squared_distance(self.features, point))} AS {distance}")
+        shortest = f"array_min({array(distances)})"
+        return df.selectExpr(
+            "*",
+            f"int(array_position({array(distances)}, {shortest})) - 1 AS cluster_id",
+            f"{shortest} AS squared_distance",
+        ).drop(*distances)
 
 
 def fit_kmeans(training: TrainingSet, k: int, seed: int) -> Centers:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from crashlens.functions.sql import unfold
+from crashlens.functions.sql import literal, unfold
 from crashlens.functions.statistics import total
 from crashlens.operators.frames import summarize
 from crashlens.operators.ordering import running_total

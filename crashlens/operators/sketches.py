@@ -1,14 +1,32 @@
 """One-pass, fixed-memory summaries of columns that are too varied for frequency tables."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from crashlens.functions.codes import finite
 from crashlens.functions.sql import array, literal, quote, unfold
+from crashlens.operators.frames import local_table, summarize
 from crashlens.schema import MISSING
 
+# A huge table has too many tasks for one to merge all their sketches, so groups merge first.
+_MERGE_GROUPS = 512
+
+
+def _sketch_columns(
+    df: DataFrame, items: dict[str, str], sketch: Callable[[str], str], merge: str
+) -> DataFrame:
+    """Per named expression that has any values, their number `n` and their merged `sketch`."""
+    aliases = [f"item_{slot}" for slot in range(len(items))]
+    grouped = df.selectExpr(
+        f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group",
+        *(f"{item} AS {alias}" for item, alias in zip(items.values(), aliases)),
+    )
+    figures = ((literal(name), f"count({x})", sketch(x)) for name, x in zip(items, aliases))
+    partial = summarize(grouped, ["merge_group"], unfold(["name", "n", "sketch"], figures))
+    return summarize(partial.where("n > 0"), ["name"], "sum(n) AS n", f"{merge} AS sketch")
+
 
 def distinct_estimates(df: DataFrame, columns: Sequence[str], log2_buckets: int = 14) -> DataFrame:
     """Each column's non-null rows, and a HyperLogLog estimate of its distinct values.
@@ -17,31 +35,37 @@ def distinct_estimates(df: DataFrame, columns: Sequence[str], log2_buckets: int
     sketch takes no doubles and would skip empty text.
     """
     integers = {name for name, sql_type in df.dtypes if sql_type in ("int", "bigint")}
-
-    def figures(name: str) -> tuple[str, str, str]:
-        value = quote(name)
-        item = value if name in integers else f"IF({value} IS NULL, NULL, xxhash64({value}))"
-        estimate = f"hll_sketch_estimate(hll_sketch_agg({item}, {log2_buckets}))"
-        return literal(name), f"count({value})", estimate
-
-    return df.selectExpr(unfold(["column_name", "n_filled", "n_distinct"], map(figures, columns)))
+    items = {
+        name: value if name in integers else f"IF({value} IS NULL, NULL, xxhash64({value}))"
+        for name, value in zip(columns, map(quote, columns))
+    }
+    estimates = _sketch_columns(
+        df, items, lambda item: f"hll_sketch_agg({item}, {log2_buckets})", "hll_union_agg(sketch)"
+    ).selectExpr("name AS column_name", "n AS n_filled", "hll_sketch_estimate(sketch) AS n_distinct")
+    listed = local_table(df.sparkSession, zip(columns), "column_name string")
+    return listed.join(estimates, "column_name", "left").fillna(0)
 
 
 def percentile_boundaries(
-    df: DataFrame, columns: Sequence[str], sentinel: int = MISSING, rank_error: float = 0.0002
+    df: DataFrame, columns: Sequence[str], sentinel: int = MISSING, sketch_size: int = 8192
 ) -> DataFrame:
-    """The 1st to 99th percentile of each column's known, finite values."""
-    shares = array(literal(percent / 100) for percent in range(1, 100))
-
-    def figures(name: str) -> tuple[str, str, str]:
-        value = f"IF({quote(name)} != {sentinel}, {finite(quote(name))}, NULL)"
-        boundaries = f"percentile_approx({value}, {shares}, {math.ceil(1 / rank_error)})"
-        return literal(name), f"count({value})", boundaries
+    """The 1st to 99th percentile of each column's known, finite values, from a KLL sketch.
 
-    return (
-        df.selectExpr(unfold(["feature", "n_values", "boundaries"], map(figures, columns)))
-        .selectExpr("feature", "n_values", "posexplode(boundaries) AS (position, boundary)")
-        .selectExpr("feature", "position + 1 AS percent", "n_values", "boundary")
+    At the default size, a boundary's rank is off by less than 0.04% of the values 99 times in 100.
+    """
+    items = {
+        name: f"IF({quote(name)} != {sentinel}, {finite(quote(name))}, NULL)" for name in columns
+    }
+    merged = _sketch_columns(
+        df,
+        items,
+        lambda item: f"kll_sketch_agg_double({item}, {sketch_size})",
+        f"kll_merge_agg_double(sketch, {sketch_size})",
+    )
+    shares = array(literal(percent / 100) for percent in range(1, 100))
+    boundaries = f"posexplode(kll_sketch_get_quantile_double(sketch, {shares}))"
+    return merged.selectExpr("name", "n", f"{boundaries} AS (position, boundary)").selectExpr(
+        "name AS feature", "position + 1 AS percent", "n AS n_values", "boundary"
     )
 
 
@@ -51,16 +75,15 @@ def frequent_values(df: DataFrame, columns: Sequence[str], support: float = 0.00
     The sketch is sized to miscount by under a quarter of `support`. Reporting from three quarters
     of it therefore misses no frequent value, and admits none below half of `support`.
     """
-    reported_share = 0.75 * support
     top, tracked = math.ceil(2 / support), math.ceil(20 / support)
-
-    def figures(name: str) -> tuple[str, str, str]:
-        value = f"string({quote(name)})"
-        items = f"approx_top_k({value}, {top}, {tracked}) FILTER (WHERE {value} IS NOT NULL)"
-        return literal(name), f"count({value})", items
-
-    return (
-        df.selectExpr(unfold(["column_name", "n_filled", "items"], map(figures, columns)))
-        .selectExpr("column_name", "inline(items) AS (frequent_value, estimated_rows)", "n_filled")
-        .where(f"estimated_rows >= {literal(reported_share)} * n_filled")
+    merged = _sketch_columns(
+        df,
+        {name: f"string({quote(name)})" for name in columns},
+        lambda item: f"approx_top_k_accumulate({item}, {tracked}) FILTER (WHERE {item} IS NOT NULL)",
+        f"approx_top_k_combine(sketch, {tracked})",
     )
+    return merged.selectExpr(
+        "name AS column_name",
+        f"inline(approx_top_k_estimate(sketch, {top})) AS (frequent_value, estimated_rows)",
+        "n AS n_filled",
+    ).where(f"estimated_rows >= {literal(0.75 * support)} * n_filled")

@@ -7,6 +7,7 @@ from crashlens.datasets.joined import (
     CASUALTY_RECORD,
     join_reports,
     join_vehicles,
+    labelled_casualties,
 )
 from crashlens.datasets.population import Population
 from crashlens.design import FEATURES, PRESENCE_CODES, SEVERITY, SEVERITY_LABELS
@@ -15,7 +16,6 @@ from crashlens.operators.profiling import class_counts
 from crashlens.plans.inputs import (
     CIRCUMSTANCES,
     PACKED_FEATURES,
-    read_labelled,
     read_model_table,
     read_sample,
     read_split,
@@ -55,7 +55,7 @@ def fatal_casualties(spark: SparkSession, data_dir: str, condition: str = "label
     The condition may use `label` and any other column of the three tables.
     """
     return (
-        read_labelled(spark, data_dir)
+        labelled_casualties(read_reports(spark, data_dir), accidents_first=True)
         .where(condition)
         .selectExpr(
             *JOINED_KEY,

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Join without sorting whenever every partition of one side turns out to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM only interprets larger methods, which is far slower than not fusing the operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

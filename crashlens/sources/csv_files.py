@@ -6,17 +6,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.functions.csv_text import INFERRED_TYPES, type_rank
-from crashlens.functions.sql import literal, quote
+from crashlens.functions.sql import quote
 from crashlens.schema import Table
 
-_READER_OPTIONS = {
-    "header": True,
-    "enforceSchema": False,
-    "escape": '"',
-    # With a null marker that text does not hold, a bare empty field is null and "" is empty text.
-    "nullValue": "\0",
-}
-
 # Senders' words and headings that differ from the table's column names by more than punctuation.
 _WORDS = {"1st": "first", "2nd": "second"}
 _HEADINGS = {"date": "accident_date", "time": "accident_time"}
@@ -35,26 +27,34 @@ def csv_scan(
     *,
     strict: bool = True,
     multi_line: bool = False,
+    null_text: str = "",
 ) -> DataFrame:
     """Read CSV files by their header, in any column order, under lower-case column names.
 
     Columns in `types` get the declared type. Any others are inferred from all of their values,
     which costs one more pass; declare keys, or an index like 2014121E000012 may pass for a number.
-    A malformed line or number fails the read if `strict`, and gives nulls otherwise. `multi_line`
-    allows line breaks inside quotes, at the price of one task per file.
+    An unreadable value fails the read if `strict`, and is null otherwise. `multi_line` allows line
+    breaks inside quotes, at the price of one task per file. `null_text` is how null is written.
     """
-    mode = "FAILFAST" if strict else "PERMISSIVE"
-    text = spark.read.options(**_READER_OPTIONS, mode=mode, multiLine=multi_line).csv(path)
-    names = [column_name(heading) for heading in text.columns]
-    if len(set(names)) < len(names):
+    reader = spark.read.options(
+        header=True,
+        enforceSchema=False,
+        escape='"',
+        mode="FAILFAST" if strict else "PERMISSIVE",
+        multiLine=multi_line,
+        nullValue=null_text,
+    )
+    text = reader.csv(path)
+    headings = {column_name(heading): heading for heading in text.columns}
+    if len(headings) < len(text.columns):
         raise ValueError(f"{path} has headings that name the same column: {text.columns}")
-    text = text.toDF(*names)
     types = dict(types or {})
-    types |= _infer_types(text, [name for name in names if name not in types])
-    return text.selectExpr(*(_typed(name, types[name], strict) for name in names))
+    types |= _infer_types(text.toDF(*headings), [name for name in headings if name not in types])
+    schema = ", ".join(f"{quote(heading)} {types[name]}" for name, heading in headings.items())
+    return reader.csv(path, schema).toDF(*headings)
 
 
-def read_report_csv(spark: SparkSession, path: str, table: Table, **options: bool) -> DataFrame:
+def read_report_csv(spark: SparkSession, path: str, table: Table, **options) -> DataFrame:
     """Read one kind of report under its declared types. `options` are those of `csv_scan`."""
     reports = csv_scan(spark, path, table.fields, **options)
     absent = [key for key in table.key if key not in reports.columns]
@@ -71,14 +71,3 @@ def _infer_types(text: DataFrame, columns: Sequence[str]) -> dict[str, str]:
         name: "string" if rank is None else INFERRED_TYPES[rank]
         for name, rank in zip(columns, ranks)
     }
-
-
-def _typed(name: str, sql_type: str, strict: bool) -> str:
-    field = quote(name)
-    if sql_type == "string":
-        return field
-    value = f"try_cast({field} AS {sql_type})"
-    if strict:
-        complaint = literal(f"column {name} holds a value that is not {sql_type}: ")
-        value = f"coalesce({value}, raise_error(concat({complaint}, {field})))"
-    return f"IF({field} != '', {value}, NULL) AS {field}"

@@ -62,7 +62,7 @@ def run_study(
     vehicles_csv: str,
     casualties_csv: str,
     design: StudyDesign = STANDARD,
-    **csv_options: bool,
+    **csv_options,
 ) -> StudyReport:
     """Run the study on three CSV files, folders or globs. `csv_options` go to `csv_scan`.
 

@@ -41,19 +41,22 @@ def assert_matches_definition(result: DataFrame, data_dir: str, name: str) -> No
 
 def assert_same_rows(actual, expected) -> None:
     """The same rows as often each, with doubles equal to nine digits."""
-    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = (
+        sorted(map(tuple, rows), key=lambda row: (_sort_key(row, 7), _sort_key(row, 17)))
+        for rows in (actual, expected)
+    )
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert _close(got, wanted), f"{got} != {wanted}"
 
 
-def _sort_key(value):
+def _sort_key(value, digits: int):
     if value is None:
         return (0,)
     if isinstance(value, (list, tuple)):
-        return (1, [_sort_key(item) for item in value])
+        return (1, [_sort_key(item, digits) for item in value])
     if isinstance(value, float):
-        return (2,) if math.isnan(value) else (1, float(f"{value:.7g}"))
+        return (2,) if math.isnan(value) else (1, float(f"{value:.{digits}g}"))
     return (1, value)
 
 

@@ -46,13 +46,19 @@ def test_keys_and_times_stay_text_and_other_columns_are_inferred(spark, csv_file
     )
     assert reports.collect() == [
         ("17:42", 3, "200501E000002", 7, 1.0, 'a "b", c\\', None),
-        (None, None, "00123", 3_000_000_000, 2.5, "", None),
+        (None, None, "00123", 3_000_000_000, 2.5, None, None),
     ]
 
 
+def test_a_null_marker_keeps_empty_text_apart_from_null(spark, csv_file):
+    path = csv_file('remark,n\n"",NA\nNA,1\n"two\nlines",2\n')
+    rows = csv_scan(spark, path, null_text="NA", multi_line=True).collect()
+    assert rows == [("", None), (None, 1), ("two\nlines", 2)]
+
+
 def test_an_unreadable_number_fails_unless_lenient(spark, csv_file):
     path = csv_file("Accident_Index,Speed_limit\nA1,30 mph\n")
-    with pytest.raises(JOB_FAILURE, match="speed_limit holds a value that is not int: 30 mph"):
+    with pytest.raises(JOB_FAILURE, match="30 mph"):
         read_report_csv(spark, path, ACCIDENTS).collect()
     assert read_report_csv(spark, path, ACCIDENTS, strict=False).collect() == [("A1", None)]
 
