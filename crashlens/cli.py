@@ -1,6 +1,7 @@
 """The command line: run the study on CSV files, or any job on a folder of stored tables."""
 
 import argparse
+import json
 import logging
 import sys
 from collections.abc import Sequence
@@ -35,10 +36,27 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("data_dir", help="folder with accidents.parquet and the other tables")
     job.add_argument("--output", help="new folder for the result as Parquet")
     job.add_argument("--rows", type=int, default=20, help="rows to show if there is no --output")
+    job.add_argument(
+        "--set",
+        type=_parameter,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a further parameter of the job, such as folder=PATH to keep or resume its tables",
+    )
     job.set_defaults(handler=_run_job)
     return parser
 
 
+def _parameter(assignment: str) -> tuple[str, object]:
+    """A name and its value, which is read as JSON if it is valid JSON and else as text."""
+    name, text = assignment.split("=", 1)
+    try:
+        return name, json.loads(text)
+    except json.JSONDecodeError:
+        return name, text
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     print(format_table(["job", "purpose"], [(name, purpose(name)) for name in JOBS]))
 
@@ -63,7 +81,7 @@ def _study(args: argparse.Namespace) -> None:
 
 
 def _run_job(args: argparse.Namespace) -> None:
-    result = JOBS[args.job](build_session(), args.data_dir)
+    result = JOBS[args.job](build_session(), args.data_dir, **dict(args.set))
     if args.output:
         result.write.parquet(args.output)
     else:

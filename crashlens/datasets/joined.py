@@ -7,10 +7,9 @@ from crashlens.functions.dates import calendar_date
 from crashlens.functions.sql import is_in
 from crashlens.operators.cleaning import recode_label
 from crashlens.operators.joins import find_hot_keys, join_to_parent, prefix_clashes
-from crashlens.schema import ACCIDENT_KEY, ACCIDENTS, JOINED_KEY, VEHICLE_KEY, VEHICLES, Reports
+from crashlens.schema import ACCIDENT_KEY, ACCIDENTS, JOINED_KEY, VEHICLE_KEY, Reports
 
 ACCIDENT_FEATURES = tuple(name for name in FEATURES if name in ACCIDENTS.fields)
-VEHICLE_FEATURES = tuple(name for name in FEATURES if name in VEHICLES.fields)
 
 # What identifies a joined casualty and what is needed to label and score it.
 CASUALTY_RECORD = (*JOINED_KEY, SEVERITY, *FEATURES)

@@ -1,6 +1,7 @@
 """All labelled casualties as model input: nothing sampled, and nothing learned from test rows."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -24,14 +25,14 @@ def split_casualties(reports: Reports, design: StudyDesign = STANDARD) -> DataFr
 
 @dataclass(frozen=True)
 class Population:
-    """`split_casualties` with cleaned features, and the scorer learned from their train split.
+    """Stored `split_casualties`, and what is learned from their train split.
 
-    Each of `rows` stands for `weight` casualties. Both constructors run the joins exactly once.
+    Each row of `raw` stands for `weight` casualties. Both constructors run the joins exactly once.
     """
 
-    rows: DataFrame
+    raw: DataFrame
     weight: str
-    scorer: Scorer
+    design: StudyDesign
 
     @classmethod
     def by_casualty(
@@ -40,7 +41,7 @@ class Population:
         """One row per casualty, with its keys and the columns in `keep`."""
         columns = (*JOINED_KEY, *keep, "label", "split", *design.features)
         raw = materialize(casualties.selectExpr(*map(quote, columns)), "population")
-        return cls._cleaned(raw, "1", design)
+        return cls(raw, "1", design)
 
     @classmethod
     def by_pattern(
@@ -51,16 +52,20 @@ class Population:
         This is all that a job needs if it only fits and counts, and it is far smaller.
         """
         raw = checkpoint(compress(casualties, (*keep, "label", "split", *design.features)))
-        return cls._cleaned(raw, "n_rows", design)
+        return cls(raw, "n_rows", design)
 
-    @classmethod
-    def _cleaned(cls, raw: DataFrame, weight: str, design: StudyDesign) -> "Population":
-        scorer = Scorer.fit(raw.where(IS_TRAIN), weight, design)
-        return cls(scorer.clean(raw), weight, scorer)
+    @cached_property
+    def scorer(self) -> Scorer:
+        return Scorer.fit(self.raw.where(IS_TRAIN), self.weight, self.design)
+
+    @property
+    def rows(self) -> DataFrame:
+        """`raw` with cleaned features."""
+        return self.scorer.clean(self.raw)
 
     def training(self) -> TrainingSet:
-        return TrainingSet.of(self.rows.where(IS_TRAIN), self.scorer.totals.features, self.weight)
+        return TrainingSet.of(self.rows.where(IS_TRAIN), self.design.features, self.weight)
 
     def scored(self) -> DataFrame:
         """The rows with `p_nonfatal` and `prediction`."""
-        return self.scorer.model.score(self.rows)
+        return self.scorer.score(self.raw)

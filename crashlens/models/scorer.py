@@ -13,6 +13,7 @@ from crashlens.models.naive_bayes import PARAMETERS_DDL, ClassTotals, NaiveBayes
 from crashlens.operators.cleaning import collapse_codes, fill_invalid
 from crashlens.operators.frames import local_table, summarize
 from crashlens.operators.profiling import label_counts, with_every_feature
+from crashlens.sources.storage import write_once
 
 _STORED_DDL = f"{PARAMETERS_DDL}, slot int, fill_value int, presence_codes array<int>"
 
@@ -74,7 +75,8 @@ class Scorer:
             (label, name, *figures, slots[name], self.fills[name], self.presence_codes.get(name))
             for label, name, *figures in self.model.parameters()
         ]
-        local_table(spark, rows, _STORED_DDL).coalesce(1).write.parquet(path)
+        if not write_once(local_table(spark, rows, _STORED_DDL).coalesce(1), path):
+            raise FileExistsError(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scorer":

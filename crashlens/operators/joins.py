@@ -8,7 +8,7 @@ their shuffles, so adaptive execution can split whatever skew remains, such as a
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from crashlens.functions.sql import array, is_in, quote
@@ -22,6 +22,7 @@ SMALL_TABLE_BYTES = 16 << 20
 BROADCAST_ROW_LIMIT = 200_000
 
 _PROBE_BYTES = 4 << 20
+_MIN_PROBE_ROWS = 20_000
 _MAX_HOT_KEYS = 1000
 _LANES_PER_PARTITION = 4
 
@@ -37,12 +38,18 @@ def find_hot_keys(
     if size <= small_table_bytes:
         return [{} for _ in key_sets]
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sketches = (
+    sketches = [
         f"approx_top_k({_key_hash(keys)}, {_MAX_HOT_KEYS}) FILTER (WHERE {_complete(keys)})"
         for keys in key_sets
-    )
-    probe = df.sample(min(1.0, _PROBE_BYTES / size), seed=0)
-    sampled, *commonest = probe.selectExpr("count(*)", *sketches).first()
+    ]
+
+    def probe(fraction: float) -> Row:
+        return df.sample(min(1.0, fraction), seed=0).selectExpr("count(*)", *sketches).first()
+
+    sampled, *commonest = probe(_PROBE_BYTES / size)
+    if sampled < _MIN_PROBE_ROWS and size > _PROBE_BYTES:
+        # Spark overestimates the size of joined or filtered data, at times by many magnitudes.
+        sampled, *commonest = probe(_MIN_PROBE_ROWS / max(1, df.count()))
     hot_rows = sampled * max(0.5 / partitions, 1 / _MAX_HOT_KEYS)
     return [
         {

@@ -39,9 +39,12 @@ def distinct_estimates(df: DataFrame, columns: Sequence[str], log2_buckets: int
         name: value if name in integers else f"IF({value} IS NULL, NULL, xxhash64({value}))"
         for name, value in zip(columns, map(quote, columns))
     }
-    estimates = _sketch_columns(
+    merged = _sketch_columns(
         df, items, lambda item: f"hll_sketch_agg({item}, {log2_buckets})", "hll_union_agg(sketch)"
-    ).selectExpr("name AS column_name", "n AS n_filled", "hll_sketch_estimate(sketch) AS n_distinct")
+    )
+    estimates = merged.selectExpr(
+        "name AS column_name", "n AS n_filled", "hll_sketch_estimate(sketch) AS n_distinct"
+    )
     listed = local_table(df.sparkSession, zip(columns), "column_name string")
     return listed.join(estimates, "column_name", "left").fillna(0)
 
@@ -79,7 +82,7 @@ def frequent_values(df: DataFrame, columns: Sequence[str], support: float = 0.00
     merged = _sketch_columns(
         df,
         {name: f"string({quote(name)})" for name in columns},
-        lambda item: f"approx_top_k_accumulate({item}, {tracked}) FILTER (WHERE {item} IS NOT NULL)",
+        lambda x: f"approx_top_k_accumulate({x}, {tracked}) FILTER (WHERE {x} IS NOT NULL)",
         f"approx_top_k_combine(sketch, {tracked})",
     )
     return merged.selectExpr(

@@ -11,25 +11,25 @@ from crashlens.reporting import log
 from crashlens.schema import ACCIDENTS
 from crashlens.session import run_concurrently
 from crashlens.sources import deliveries
-from crashlens.sources.storage import materialize, new_folder
+from crashlens.sources.storage import new_folder, publish
 from crashlens.sources.tables import read_csv_lines, read_table
 
 
-def csv_accident_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_accident_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load delivered accident lines into a typed table and quarantine the unreadable ones.
 
     The schema is declared, so indexes that look like numbers stay text.
     """
-    folder = new_folder(spark, "delivery")
+    folder = folder or new_folder(spark, "delivery")
     deliveries.load_delivery(read_csv_lines(spark, data_dir), folder, [ACCIDENTS])
-    log.info("Typed accidents and quarantine written under %s", folder)
     return deliveries.read_loaded(spark, folder, ACCIDENTS)
 
 
-def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_rejected_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Quarantine every delivered line that cannot be read, with the reason."""
-    quarantine = deliveries.rejected_lines(read_csv_lines(spark, data_dir))
-    return materialize(quarantine, deliveries.QUARANTINE).drop("file_name")
+    folder = folder or new_folder(spark, "delivery")
+    rejected = deliveries.rejected_lines(read_csv_lines(spark, data_dir))
+    return publish(rejected, f"{folder}/{deliveries.QUARANTINE}").drop("file_name")
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,27 +37,33 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.infer_field_types(read_csv_lines(spark, data_dir))
 
 
-def csv_casualty_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_casualty_join(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the three kinds of delivered lines and join them to one row per casualty."""
-    joined = join_reports(load_delivered_reports(spark, data_dir))
-    casualties = materialize(joined.selectExpr(*CASUALTY_RECORD), "delivered-casualties")
+    folder = folder or new_folder(spark, "delivery")
+    joined = join_reports(load_delivered_reports(spark, data_dir, folder))
+    casualties = publish(joined.selectExpr(*CASUALTY_RECORD), f"{folder}/joined")
     log.info("Joined rows: %d", casualties.count())
     return casualties
 
 
-def accident_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write stored and delivered accidents as one history divided by year, and count each year."""
-    path = new_folder(spark, "history")
+def accident_history_append(
+    spark: SparkSession, data_dir: str, folder: str | None = None, delivery: str = "first"
+) -> DataFrame:
+    """Write stored and delivered accidents as one history divided by year, and count each year.
+
+    The history takes each `delivery` once, so give every new one a name of its own.
+    """
+    path = f"{folder or new_folder(spark, 'accidents')}/history"
     run_concurrently(
         spark,
         lambda: append_to_history(read_table(spark, data_dir, ACCIDENTS), path, "stored"),
-        lambda: append_to_history(csv_accident_load(spark, data_dir), path, "delivered"),
+        lambda: append_to_history(csv_accident_load(spark, data_dir), path, f"delivery-{delivery}"),
     )
     return summarize(
         read_history(spark, path),
         ["accident_year"],
         "count_if(source = 'stored') AS stored_rows",
-        "count_if(source = 'delivered') AS delivered_rows",
+        "count_if(source != 'stored') AS delivered_rows",
         "count(*) AS total_rows",
         f"count_if({severity_means(FATAL)}) AS fatal_rows",
     )

@@ -1,5 +1,7 @@
 """The model inputs that several jobs start from, built from a folder of stored tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.datasets.balanced import ModelTable, balanced_casualties
@@ -9,10 +11,9 @@ from crashlens.design import FEATURES, SEVERITY
 from crashlens.functions.vectors import pack
 from crashlens.models.scorer import Scorer
 from crashlens.operators.sampling import IS_TRAIN
-from crashlens.reporting import log
 from crashlens.schema import Reports, report_columns
 from crashlens.sources.deliveries import load_delivery, read_loaded_reports
-from crashlens.sources.storage import new_folder
+from crashlens.sources.storage import exists
 from crashlens.sources.tables import read_csv_lines, read_reports
 
 PACKED_FEATURES = f"{pack(FEATURES)} AS features"
@@ -41,11 +42,9 @@ def read_patterns(spark: SparkSession, data_dir: str, *keep: str) -> Population:
     return Population.by_pattern(read_split(spark, data_dir), *keep)
 
 
-def load_delivered_reports(spark: SparkSession, data_dir: str) -> Reports:
+def load_delivered_reports(spark: SparkSession, data_dir: str, folder: str) -> Reports:
     """Write the delivered lines as three typed tables and a quarantine, and open the tables."""
-    folder = new_folder(spark, "delivery")
     load_delivery(read_csv_lines(spark, data_dir), folder)
-    log.info("Typed tables and quarantine written under %s", folder)
     return read_loaded_reports(spark, folder)
 
 
@@ -53,9 +52,9 @@ def fit_scorer(spark: SparkSession, data_dir: str) -> Scorer:
     return Scorer.fit(read_split(spark, data_dir).where(IS_TRAIN))
 
 
-def store_scorer(spark: SparkSession, scorer: Scorer) -> str:
-    """Save a scorer in the shared folder and return its path."""
-    path = new_folder(spark, "scorer")
-    scorer.save(spark, path)
-    log.info("Model and fill values stored at %s", path)
-    return path
+def stored_scorer(spark: SparkSession, folder: str, fit: Callable[[], Scorer]) -> Scorer:
+    """Load `<folder>/scorer`, first fitting and storing it if it is not there yet."""
+    path = f"{folder}/scorer"
+    if not exists(spark, path):
+        fit().save(spark, path)
+    return Scorer.load(spark, path)

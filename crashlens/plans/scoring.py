@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.datasets.joined import CASUALTY_RECORD, join_reports
 from crashlens.datasets.population import Population
 from crashlens.design import FEATURES, SEVERITY
-from crashlens.models.scorer import Scorer
 from crashlens.operators.ordering import preview
 from crashlens.operators.profiling import compare_distributions
 from crashlens.operators.sampling import IS_TEST
@@ -14,24 +13,25 @@ from crashlens.plans.inputs import (
     fit_scorer,
     load_delivered_reports,
     read_split,
-    store_scorer,
+    stored_scorer,
 )
 from crashlens.schema import JOINED_KEY
 from crashlens.session import run_concurrently
-from crashlens.sources.storage import materialize
+from crashlens.sources.storage import new_folder, publish
 from crashlens.sources.tables import read_reports
 
 _SCORE = ("p_nonfatal", "prediction")
 
 
-def population_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the model, and write a table of scores for every labelled casualty from that copy."""
+    folder = folder or new_folder(spark, "population-scores")
     population = Population.by_casualty(read_split(spark, data_dir), "police_force")
-    stored = Scorer.load(spark, store_scorer(spark, population.scorer))
-    scores = stored.model.score(population.rows).selectExpr(
+    scorer = stored_scorer(spark, folder, lambda: population.scorer)
+    scores = scorer.score(population.raw).selectExpr(
         *JOINED_KEY, "police_force", "label", "split", *_SCORE
     )
-    return materialize(scores, "scores")
+    return publish(scores, f"{folder}/scores")
 
 
 def riskiest_casualties(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -41,22 +41,24 @@ def riskiest_casualties(spark: SparkSession, data_dir: str, n: int = 10) -> Data
     return preview(test, ["p_nonfatal", *JOINED_KEY, "label", "features"], n)
 
 
-def score_new_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_new_delivery(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write scores for newly delivered casualties, with the model stored from earlier years."""
-    model_path, delivered = run_concurrently(
+    folder = folder or new_folder(spark, "delivery")
+    scorer, delivered = run_concurrently(
         spark,
-        lambda: store_scorer(spark, fit_scorer(spark, data_dir)),
-        lambda: load_delivered_reports(spark, data_dir),
+        lambda: stored_scorer(spark, folder, lambda: fit_scorer(spark, data_dir)),
+        lambda: load_delivered_reports(spark, data_dir, folder),
     )
-    casualties = join_reports(delivered).selectExpr(*CASUALTY_RECORD)
-    scores = Scorer.load(spark, model_path).score(casualties)
-    return materialize(scores.selectExpr(*JOINED_KEY, SEVERITY, PACKED_FEATURES, *_SCORE), "scores")
+    scores = scorer.score(join_reports(delivered).selectExpr(*CASUALTY_RECORD)).selectExpr(
+        *JOINED_KEY, SEVERITY, PACKED_FEATURES, *_SCORE
+    )
+    return publish(scores, f"{folder}/delivery_scores")
 
 
 def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare a delivery's raw features with the stored years', before trusting its scores."""
     stored = join_reports(read_reports(spark, data_dir))
-    delivered = join_reports(load_delivered_reports(spark, data_dir))
+    delivered = join_reports(load_delivered_reports(spark, data_dir, new_folder(spark, "delivery")))
     return compare_distributions(stored, delivered, FEATURES).withColumnsRenamed(
         {"old_rows": "stored_rows", "new_rows": "delivered_rows"}
     )

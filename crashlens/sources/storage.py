@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from crashlens.reporting import log
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,12 +42,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute `df` once and keep it as Parquet. Suits row-level data, as readers skip columns."""
-    return write_table(df, new_folder(df.sparkSession, purpose))
+    path = new_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table, failing if `path` exists, and return the written copy."""
-    df.write.parquet(path)
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """`write_once`, and return the table that is at `path` then."""
+    write_once(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -58,11 +62,13 @@ def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bo
     spark = df.sparkSession
     files, target = _locate(spark, path)
     if files.exists(target):
+        log.info("Keeping %s, which an earlier run wrote", path)
         return False
     incoming = f"{target.getParent().toString()}/_incoming-{uuid.uuid4().hex}"
     df.write.parquet(incoming, partitionBy=list(partition_by) or None)
     if not files.rename(_locate(spark, incoming)[1], target):
         raise OSError(f"could not publish {incoming} as {path}")
+    log.info("Wrote %s", path)
     return True
 
 

@@ -45,6 +45,7 @@ def _per_file(entries: DataFrame) -> DataFrame:
     return summarize(entries, _FILE, *(f"sum({name}) AS {name}" for name in _LINE_COUNTS))
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Ingest CSV lines into three typed tables and a quarantine, keeping a ledger per file."""
-    return csv_ingest_job(csv_lines_feed(spark, data_dir), new_folder(spark, "ingest")).drain()
+    folder = folder or new_folder(spark, "ingest")
+    return csv_ingest_job(csv_lines_feed(spark, data_dir), folder).drain()

@@ -83,7 +83,7 @@ def _period(micros: str | int) -> str:
 
 
 def _within_reach(batch: DataFrame, reach: int) -> str:
-    """A condition for the reports at most `reach` away from the time span of any feed's arrivals."""
+    """A condition for the reports within `reach` of the time span of any feed's arrivals."""
     spans = summarize(batch, ["kind"], f"min(micros) - {reach}", f"max(micros) + {reach}").collect()
     conditions = (
         f"period >= {_period(first)} AND period <= {_period(last)} "
@@ -93,7 +93,10 @@ def _within_reach(batch: DataFrame, reach: int) -> str:
     return " OR ".join(conditions) or "false"
 
 
-def stream_casualty_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_casualty_join(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Join the three feeds as they arrive, waiting up to 30 days for a report's partners."""
     feeds = Reports(*(table_feed(spark, data_dir, table) for table in REPORT_TABLES))
-    return casualty_join_job(feeds, new_folder(spark, "casualty-join")).drain()
+    folder = folder or new_folder(spark, "casualty-join")
+    return casualty_join_job(feeds, folder).drain()

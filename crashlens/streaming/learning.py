@@ -12,7 +12,7 @@ from crashlens.models.naive_bayes import PARAMETERS_DDL, ClassTotals, NaiveBayes
 from crashlens.models.scorer import Scorer
 from crashlens.operators.cleaning import collapse_codes
 from crashlens.operators.frames import local_table
-from crashlens.plans.inputs import fit_scorer, store_scorer
+from crashlens.plans.inputs import fit_scorer, stored_scorer
 from crashlens.schema import ACCIDENTS, CASUALTIES, JOINED_KEY, VEHICLE_KEY, VEHICLES, Reports
 from crashlens.sources.storage import new_folder
 from crashlens.sources.tables import read_table
@@ -47,10 +47,9 @@ def naive_bayes_update_job(reports: Reports, folder: str) -> StreamJob:
     return StreamJob(spark, folder, writer, lambda: models.read_latest().where("class_rows > 0"))
 
 
-def scoring_job(reports: Reports, scorer_path: str, folder: str) -> StreamJob:
-    """Append to `<folder>/scores` each arriving casualty's score under a stored `Scorer`."""
+def scoring_job(reports: Reports, scorer: Scorer, folder: str) -> StreamJob:
+    """Append to `<folder>/scores` the score of each arriving casualty."""
     spark = reports.casualties.sparkSession
-    scorer = Scorer.load(spark, scorer_path)
     scores = BatchTable(spark, f"{folder}/scores", _SCORES_DDL)
     arrival = (*JOINED_KEY, "received_at")
 
@@ -70,14 +69,17 @@ def _arriving_casualties(spark: SparkSession, data_dir: str) -> Reports:
     )
 
 
-def stream_naive_bayes_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_naive_bayes_update(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Update a naive Bayes model with each batch of casualties instead of refitting on history."""
     reports = _arriving_casualties(spark, data_dir)
-    return naive_bayes_update_job(reports, new_folder(spark, "naive-bayes")).drain()
+    folder = folder or new_folder(spark, "naive-bayes")
+    return naive_bayes_update_job(reports, folder).drain()
 
 
-def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scoring(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Score each casualty on arrival, with a model that is fitted and stored beforehand."""
-    scorer_path = store_scorer(spark, fit_scorer(spark, data_dir))
-    reports = _arriving_casualties(spark, data_dir)
-    return scoring_job(reports, scorer_path, new_folder(spark, "scoring")).drain()
+    folder = folder or new_folder(spark, "scoring")
+    scorer = stored_scorer(spark, folder, lambda: fit_scorer(spark, data_dir))
+    return scoring_job(_arriving_casualties(spark, data_dir), scorer, folder).drain()

@@ -56,19 +56,24 @@ def target_correlation_job(accidents: DataFrame, folder: str) -> StreamJob:
     return summary_job(moments, folder, correlate)
 
 
-def stream_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_class_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep running counts of fatal and non-fatal reports per month, late ones included."""
     feed = table_feed(spark, data_dir, ACCIDENTS)
-    return class_counts_job(feed, new_folder(spark, "class-counts")).drain()
+    folder = folder or new_folder(spark, "class-counts")
+    return class_counts_job(feed, folder).drain()
 
 
-def stream_column_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_column_modes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Watch vehicle reports by month for missing codes and shifts in the values to impute."""
     feed = table_feed(spark, data_dir, VEHICLES)
-    return column_modes_job(feed, new_folder(spark, "column-modes")).drain()
+    folder = folder or new_folder(spark, "column-modes")
+    return column_modes_job(feed, folder).drain()
 
 
-def stream_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_target_correlation(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep each accident feature's correlation with the label up to date."""
     feed = table_feed(spark, data_dir, ACCIDENTS)
-    return target_correlation_job(feed, new_folder(spark, "correlations")).drain()
+    folder = folder or new_folder(spark, "correlations")
+    return target_correlation_job(feed, folder).drain()

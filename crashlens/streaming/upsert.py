@@ -88,7 +88,10 @@ def accident_upsert_job(accidents: DataFrame, folder: str) -> StreamJob:
     return StreamJob(spark, folder, versions.writeStream.foreachBatch(table.merge), table.read)
 
 
-def stream_accident_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_accident_upsert(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep each accident's current version, so that resent reports do not multiply in joins."""
     feed = table_feed(spark, data_dir, ACCIDENTS)
-    return accident_upsert_job(feed, new_folder(spark, "current-accidents")).drain()
+    folder = folder or new_folder(spark, "current-accidents")
+    return accident_upsert_job(feed, folder).drain()

@@ -74,17 +74,18 @@ def one_casualty_each(accidents: list[dict]) -> dict[str, list[dict]]:
     }
 
 
-_INDEXES = [None, "", " A1", "A1 ", "a1", "2.02E+13", "20141E000012", 'é"|,', "\U0001d538", "\uff21"]
+_INDEXES = [None, "", " A1", "A1 ", "a1", "2.02E+13", "20141E000012"]
+_INDEXES += ['é"|,', "\U0001d538", "\uff21"]
 _DATES = [
     *(f"{day:02}/{month:02}/{year}" for day, month in ((1, 1), (2, 11)) for year in (2017, 2019)),
     *("29/02/2020", "29/02/2019", "31/04/2018", "1/1/2018", "2018-01-01", "01/01/0000", ""),
-    *("10/10/1582", "31/12/9999", "01/01/2018 ", "01/01/2018\n", "\u0660\u0661/01/2018", None),
+    *("10/10/1582", "31/12/9999"),
+    *("01/01/2018 ", "01/01/2018\n", "\u0660\u0661/01/2018", None),
 ]
 _TEXTS = [None, "", " padded ", 'said "stop", twice', "back\\slash\\", "two\nlines", "NULL", "ž"]
 _DOUBLES = [None, -1.0, 0.0, 51.25, 52.5, 53.75, float("nan"), float("inf"), float("-inf")]
-_WAITS = [timedelta(0)] * 6 + [
-    sign * (timedelta(days=30) + timedelta(microseconds=over)) for sign in (1, -1) for over in (0, 1)
-]
+_EDGE_OF_WAIT = (timedelta(days=30), timedelta(days=30, microseconds=1))
+_WAITS = [timedelta(0)] * 6 + [sign * wait for sign in (1, -1) for wait in _EDGE_OF_WAIT]
 
 # Columns whose mode is the missing code or null, that are constant, empty or at the type's limits.
 _SPECIAL_CODES = {
@@ -130,7 +131,8 @@ def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
             add(ACCIDENTS, accident_index=index, **when | {"received_at": START})
         vehicles = range(2**32, 2**32 + 400) if index == "HOT" else range(1, rng.randrange(2, 5))
         for vehicle in vehicles:
-            key = {"accident_index": index, "vehicle_reference": rng.choice([vehicle] * 30 + [None])}
+            number = rng.choice([vehicle] * 30 + [None])
+            key = {"accident_index": index, "vehicle_reference": number}
             add(VEHICLES, **key, received_at=received_at + rng.choice(_WAITS))
             for _ in range(rng.randrange(3)):
                 casualty = {"casualty_reference": rng.choice([1, 2, 3, 4, 5, None])}

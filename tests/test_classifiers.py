@@ -152,7 +152,8 @@ def test_logistic_regression_on_patterns_equals_mllib_on_rows(table):
     rows = table.rows.where("split = 'train'").select("label", feature_vector(FEATURES))
     theirs = LogisticRegression(featuresCol=VECTOR, maxIter=10).fit(rows)
     ours = linear.fit_logistic_regression(table.training)
-    assert [*ours.terms.values()] == pytest.approx([*theirs.coefficients, theirs.intercept], abs=1e-3)
+    expected = [*theirs.coefficients, theirs.intercept]
+    assert list(ours.terms.values()) == pytest.approx(expected, abs=1e-3)
 
 
 def test_svm_is_at_least_as_good_as_mllib(table):

@@ -37,7 +37,8 @@ def test_finite(spark):
 
 def test_only_real_days_in_the_exact_format_are_dates(spark):
     assert apply(spark, dates.calendar_date("x"), ["29/02/2020"]) == [date(2020, 2, 29)]
-    odd = ["29/02/2019", "1/02/2020", "2020-02-01", "01/02/2020\n", "01/13/2020", "01/01/0000", None]
+    odd = ["29/02/2019", "1/02/2020", "2020-02-01", "01/02/2020\n", "01/13/2020", "01/01/0000"]
+    odd += ["", None]
     assert apply(spark, dates.calendar_date("x"), odd) == [None] * len(odd)
 
 

@@ -12,3 +12,13 @@ from tests.comparison import assert_matches_definition
 def test_job_matches_its_definition(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     assert_matches_definition(JOBS[name](spark, data_dir), data_dir, name)
+
+
+@pytest.mark.parametrize(
+    "name", ["accident_history_append", "score_new_delivery", "stream_scoring"]
+)
+def test_a_rerun_on_the_same_folder_adds_nothing(spark, awkward_dir, tmp_path, name):
+    JOBS[name](spark, awkward_dir, str(tmp_path))
+    written = set(tmp_path.rglob("*.parquet"))
+    assert_matches_definition(JOBS[name](spark, awkward_dir, str(tmp_path)), awkward_dir, name)
+    assert written and set(tmp_path.rglob("*.parquet")) == written

@@ -65,6 +65,11 @@ def test_only_a_large_tables_frequent_key_is_hot(children):
     assert find_hot_keys(children.where("key < 0"), ["key"], small_table_bytes=0) == [{}]
 
 
+def test_hot_keys_are_found_when_spark_overestimates_the_size(children, parents):
+    (hot,) = find_hot_keys(children.join(parents, "key"), ["key"])
+    assert len(hot) == 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lanes_change_no_row(children, parents, how):
     (hot,) = find_hot_keys(children, ["key"], small_table_bytes=0)

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from crashlens.operators import sketches
 from crashlens.plans import profiles
 from crashlens.schema import REPORT_TABLES
 from tests.comparison import defined_rows, run_sql
@@ -63,3 +64,15 @@ def test_split_points_lie_at_their_percentiles(spark, data_dir):
             assert row.n_values == len(values) and row.boundary in values
             assert (values < row.boundary).mean() <= row.percent / 100 + 0.002
             assert (values <= row.boundary).mean() >= row.percent / 100 - 0.002
+
+
+def test_bounds_hold_when_many_full_sketches_are_merged(spark):
+    n = 1_200_000
+    key = "CASE WHEN id % 3 = 0 THEN -5 WHEN id % 480 = 1 THEN -6 WHEN id % 1200 = 2 THEN -7 END"
+    df = spark.range(n, numPartitions=24).selectExpr("id", f"coalesce({key}, id) AS key")
+    (distinct,) = sketches.distinct_estimates(df, ["id"]).collect()
+    assert distinct == ("id", n, pytest.approx(n, rel=0.05))
+    frequent = {row[1]: row[2] / n for row in sketches.frequent_values(df, df.columns).collect()}
+    assert frequent == pytest.approx({"-5": 1 / 3, "-6": 1 / 480}, abs=0.0005)
+    for row in sketches.percentile_boundaries(df, ["id"]).collect():
+        assert row.boundary / n == pytest.approx(row.percent / 100, abs=0.002)

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import pytest
 
-from crashlens.plans.inputs import fit_scorer, store_scorer
+from crashlens.plans.inputs import fit_scorer
 from crashlens.schema import ACCIDENTS, CASUALTIES, REPORT_TABLES, VEHICLES, Reports
 from crashlens.sources.deliveries import read_loaded, read_quarantine
 from crashlens.sources.tables import read_reports
@@ -76,7 +76,8 @@ def test_ingestion_resumes(spark, run_with_crash, awkward_dir, tmp_path):
     )
     assert_matches_definition(ledger, awkward_dir, "stream_csv_ingest")
     folder = str(tmp_path / "after")
-    assert_matches_definition(read_loaded(spark, folder, ACCIDENTS), awkward_dir, "csv_accident_load")
+    accidents = read_loaded(spark, folder, ACCIDENTS)
+    assert_matches_definition(accidents, awkward_dir, "csv_accident_load")
     quarantine = read_quarantine(spark, folder).drop("file_name")
     assert_matches_definition(quarantine, awkward_dir, "csv_rejected_lines")
 
@@ -101,10 +102,10 @@ def test_model_updates_resume(spark, run_with_crash, awkward_dir, tmp_path):
 
 def test_scoring_resumes(spark, run_with_crash, awkward_dir):
     stored = read_reports(spark, awkward_dir)
-    scorer_path = store_scorer(spark, fit_scorer(spark, awkward_dir))
+    scorer = fit_scorer(spark, awkward_dir)
     scores = run_with_crash(
         lambda inbox, folder: learning.scoring_job(
-            stored._replace(casualties=feed(spark, inbox, "casualties")), scorer_path, folder
+            stored._replace(casualties=feed(spark, inbox, "casualties")), scorer, folder
         )
     )
     assert_matches_definition(scores, awkward_dir, "stream_scoring")

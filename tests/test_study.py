@@ -92,6 +92,13 @@ def test_run_command_shows_or_writes_a_result(spark, small_dir, tmp_path, capsys
     assert_matches_definition(spark.read.parquet(output), small_dir, "class_balance")
 
 
+def test_run_command_passes_parameters(spark, small_dir, tmp_path):
+    output = str(tmp_path / "result")
+    condition = "--set=condition=speed_limit = 70"
+    cli.main(["run", "fatal_casualties", small_dir, condition, "--output", output])
+    assert {row.speed_limit for row in spark.read.parquet(output).collect()} == {70}
+
+
 def test_jobs_command_lists_every_job(capsys):
     cli.main(["jobs"])
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()[1:]]
