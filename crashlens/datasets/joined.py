@@ -8,6 +8,7 @@ from crashlens.functions.sql import is_in
 from crashlens.operators.cleaning import recode_label
 from crashlens.operators.joins import find_hot_keys, join_to_parent, prefix_clashes
 from crashlens.schema import ACCIDENT_KEY, ACCIDENTS, JOINED_KEY, VEHICLE_KEY, Reports
+from crashlens.session import run_concurrently
 
 ACCIDENT_FEATURES = tuple(name for name in FEATURES if name in ACCIDENTS.fields)
 
@@ -30,8 +31,9 @@ def labelled_accidents(accidents: DataFrame) -> DataFrame:
 
 def join_vehicles(accidents: DataFrame, vehicles: DataFrame) -> DataFrame:
     """One row per vehicle and version of its accident."""
+    (resent,) = find_hot_keys(accidents, ACCIDENT_KEY)
     accidents = prefix_clashes(accidents, vehicles, ACCIDENT_KEY, "accident_")
-    return join_to_parent(vehicles, accidents, ACCIDENT_KEY)
+    return join_to_parent(vehicles, accidents, ACCIDENT_KEY, hot_parents=resent)
 
 
 def join_reports(reports: Reports, accidents_first: bool = False) -> DataFrame:
@@ -45,14 +47,20 @@ def join_reports(reports: Reports, accidents_first: bool = False) -> DataFrame:
     Of columns that several tables have, such as `received_at`, the casualty's keeps its name and
     the others get the prefix `accident_` or `vehicle_`.
     """
-    joined = reports.casualties
-    hot_vehicles, hot_accidents = find_hot_keys(joined, VEHICLE_KEY, ACCIDENT_KEY)
+    accidents, vehicles, joined = reports
+    (hot_vehicles, hot_accidents), (resent_vehicles,), (resent_accidents,) = run_concurrently(
+        joined.sparkSession,
+        lambda: find_hot_keys(reports.casualties, VEHICLE_KEY, ACCIDENT_KEY),
+        lambda: find_hot_keys(vehicles, VEHICLE_KEY),
+        lambda: find_hot_keys(accidents, ACCIDENT_KEY),
+    )
     parents = [
-        (reports.vehicles, VEHICLE_KEY, "vehicle_", hot_vehicles),
-        (reports.accidents, ACCIDENT_KEY, "accident_", hot_accidents),
+        (vehicles, VEHICLE_KEY, "vehicle_", hot_vehicles, resent_vehicles),
+        (accidents, ACCIDENT_KEY, "accident_", hot_accidents, resent_accidents),
     ]
-    for parent, key, prefix, hot in reversed(parents) if accidents_first else parents:
-        joined = join_to_parent(joined, prefix_clashes(parent, joined, key, prefix), key, hot=hot)
+    for parent, key, prefix, hot, resent in reversed(parents) if accidents_first else parents:
+        renamed = prefix_clashes(parent, joined, key, prefix)
+        joined = join_to_parent(joined, renamed, key, hot=hot, hot_parents=resent)
     return joined
 
 

@@ -43,7 +43,11 @@ class Centers:
 
 
 def fit_kmeans(training: TrainingSet, k: int, seed: int) -> Centers:
-    """`k` centres from a seeded start; fewer only if there are fewer distinct vectors."""
+    """`k` centres from a seeded start; fewer only if there are fewer distinct vectors.
+
+    The iterations weigh each vector by its rows, but MLlib draws the start from the distinct
+    vectors alike. Rare ones therefore start a cluster more often than their rows would suggest.
+    """
     return fit_kmeans_for(training, [k], seed)[k]
 
 

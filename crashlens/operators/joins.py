@@ -1,8 +1,8 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-The rows of a hot key are dealt over several lanes and its parent rows are copied into each lane.
+The rows of a hot key are dealt over several lanes and their partners are copied into each lane.
 That changes where rows meet, never which ones do. Both sides still feed the join straight from
-their shuffles, so adaptive execution can split whatever skew remains, such as a repeated parent.
+their shuffles, so adaptive execution can split whatever skew remains.
 """
 
 import math
@@ -21,8 +21,8 @@ HotKeys = Mapping[int, int]
 SMALL_TABLE_BYTES = 16 << 20
 BROADCAST_ROW_LIMIT = 200_000
 
-_PROBE_BYTES = 4 << 20
-_MIN_PROBE_ROWS = 20_000
+_PROBE_BYTES = 2 << 20
+_MIN_PROBE_ROWS = 10_000
 _MAX_HOT_KEYS = 1000
 _LANES_PER_PARTITION = 4
 
@@ -37,11 +37,7 @@ def find_hot_keys(
     size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     if size <= small_table_bytes:
         return [{} for _ in key_sets]
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sketches = [
-        f"approx_top_k({_key_hash(keys)}, {_MAX_HOT_KEYS}) FILTER (WHERE {_complete(keys)})"
-        for keys in key_sets
-    ]
+    sketches = [f"approx_top_k({_key_hash(keys)}, {_MAX_HOT_KEYS})" for keys in key_sets]
 
     def probe(fraction: float) -> Row:
         return df.sample(min(1.0, fraction), seed=0).selectExpr("count(*)", *sketches).first()
@@ -50,12 +46,13 @@ def find_hot_keys(
     if sampled < _MIN_PROBE_ROWS and size > _PROBE_BYTES:
         # Spark overestimates the size of joined or filtered data, at times by many magnitudes.
         sampled, *commonest = probe(_MIN_PROBE_ROWS / max(1, df.count()))
-    hot_rows = sampled * max(0.5 / partitions, 1 / _MAX_HOT_KEYS)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_rows = max(1, sampled / min(2 * partitions, _MAX_HOT_KEYS))
     return [
         {
             key_hash: math.ceil(rows / sampled * partitions * _LANES_PER_PARTITION)
             for key_hash, rows in items
-            if rows > max(hot_rows, 1)
+            if rows > hot_rows
         }
         for items in commonest
     ]
@@ -67,24 +64,26 @@ def join_to_parent(
     keys: Sequence[str],
     how: str = "inner",
     hot: HotKeys | None = None,
+    hot_parents: HotKeys | None = None,
 ) -> DataFrame:
     """Join many child rows to their parents on one or more equally named key columns.
 
     Nulls match nothing and repeated keys multiply. `how` is 'inner' or 'left'. The child is probed
-    for hot keys unless `hot` already names them.
+    for hot keys unless `hot` already names them. If the parent may repeat a key very often too, an
+    inner join takes its `find_hot_keys` as `hot_parents`.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
+    if how != "inner" and (how != "left" or hot_parents):
+        raise ValueError("the join must be 'inner', or 'left' without hot parents")
     if hot is None:
         (hot,) = find_hot_keys(child, keys)
-    if not hot:
-        return child.join(parent, list(keys), how)
-    lanes = _lane_count(keys, hot)
-    # A lane per input partition separates even identical rows, and unlike a random or running
-    # number it is the same when a lost task is run again and meets its rows in another order.
-    dealt = child.selectExpr("*", f"spark_partition_id() % {lanes} AS _lane")
-    copied = parent.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
-    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
+    lanes = []
+    if hot:
+        lanes.append("_child_lane")
+        child, parent = _spread(child, parent, _lane_count(keys, hot), lanes[-1])
+    if hot_parents:
+        lanes.append("_parent_lane")
+        parent, child = _spread(parent, child, _lane_count(keys, hot_parents), lanes[-1])
+    return child.join(parent, [*keys, *lanes], how).drop(*lanes)
 
 
 def join_lookup(
@@ -106,15 +105,22 @@ def prefix_clashes(df: DataFrame, other: DataFrame, keys: Sequence[str], prefix:
     return df.withColumnsRenamed({name: prefix + name for name in clashes})
 
 
+def _spread(
+    crowded: DataFrame, partners: DataFrame, lane_count: str, lane: str
+) -> tuple[DataFrame, DataFrame]:
+    # A lane per input partition separates even identical rows, and unlike a random or running
+    # number it is the same when a lost task is run again and meets its rows in another order.
+    return (
+        crowded.selectExpr("*", f"spark_partition_id() % {lane_count} AS {lane}"),
+        partners.selectExpr("*", f"explode(sequence(0, {lane_count} - 1)) AS {lane}"),
+    )
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     # Hashing the text makes an int on one side of the join and a bigint on the other agree.
     return f"xxhash64({', '.join(f'string({quote(key)})' for key in keys)})"
 
 
-def _complete(keys: Sequence[str]) -> str:
-    return " AND ".join(f"{quote(key)} IS NOT NULL" for key in keys)
-
-
 def _lane_count(keys: Sequence[str], hot: HotKeys) -> str:
     key_hash = _key_hash(keys)
     lanes = f"map_from_arrays({array(f'{h}L' for h in hot)}, {array(map(str, hot.values()))})"

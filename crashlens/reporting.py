@@ -1,7 +1,7 @@
 """Findings that jobs report on their way to a result, through the `crashlens` logger."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,12 +10,14 @@ from crashlens.operators.frames import local_table
 log = logging.getLogger("crashlens")
 
 
-def report(title: str, summary: DataFrame) -> DataFrame:
+def report(title: str, summary: DataFrame, sort_key: Callable | None = None) -> DataFrame:
     """Compute a summary, log it and return it as a table that costs nothing to read again.
 
     This is for summaries whose size is set by the columns, classes or models, not by the data.
     """
     rows = summary.collect()
+    if sort_key:
+        rows.sort(key=sort_key)
     log.info("%s\n%s", title, format_table(summary.columns, rows))
     return local_table(summary.sparkSession, rows, summary.schema)
 

@@ -1,5 +1,6 @@
 """A restartable streaming query together with the table that it maintains."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -11,8 +12,9 @@ from crashlens.operators.frames import local_table
 from crashlens.session import session_settings
 from crashlens.sources.storage import exists, list_names, write_once
 
-# Running totals have few keys and are added up inside each input task before they reach the state.
-_SUMMARY_STATE_PARTITIONS = 2
+# Running totals are added up inside each input task first, so few tasks suffice to hold the state.
+_CORES_PER_STATE_PARTITION = 4
+_MAX_STATE_PARTITIONS = 64
 
 
 @dataclass(frozen=True)
@@ -100,5 +102,6 @@ def summary_job(
             current.write.format("noop").mode("append").save()
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
-    settings = {"spark.sql.shuffle.partitions": str(_SUMMARY_STATE_PARTITIONS)}
+    partitions = math.ceil(spark.sparkContext.defaultParallelism / _CORES_PER_STATE_PARTITION)
+    settings = {"spark.sql.shuffle.partitions": str(min(partitions, _MAX_STATE_PARTITIONS))}
     return StreamJob(spark, folder, writer, snapshots.read_latest, settings)

@@ -17,6 +17,9 @@ from crashlens.streaming.job import BatchTable, StreamJob
 # The fields that are tracked, in the order in which they decide between simultaneous versions.
 TRACKED = ("accident_severity", "speed_limit", "light_conditions")
 
+# However small the changes are, readers should not have to open more folders than this.
+_MAX_PENDING_BATCHES = 500
+
 _VERSIONS_DDL = (
     "accident_index string, received_at timestamp_ntz, "
     f"{', '.join(f'{name} int' for name in TRACKED)}, n_reports bigint"
@@ -62,7 +65,8 @@ class CurrentAccidents:
         merged_ids, change_ids = self._live_batches()
         if batch_id <= max(merged_ids + change_ids, default=-1):
             return
-        if self._bytes(self._changes, change_ids) < self._bytes(self._merged, merged_ids):
+        is_light = self._bytes(self._changes, change_ids) < self._bytes(self._merged, merged_ids)
+        if is_light and len(change_ids) < _MAX_PENDING_BATCHES:
             self._changes.write(current_versions(versions), batch_id)
         else:
             stored = self._merged.read(*merged_ids), self._changes.read(*change_ids)

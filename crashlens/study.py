@@ -105,7 +105,9 @@ def _describe_data(reports: Reports, sample: DataFrame, table: ModelTable) -> di
     return {
         "row_counts": report("Rows joined, and sampled rows left out as unusable", row_counts),
         "class_counts": report("Rows per label after rebalancing", class_counts(sample)),
-        "correlations": report("Correlation with the label", screen),
+        "correlations": report(
+            "Correlation with the label", screen, lambda row: -abs(row.correlation or 0)
+        ),
         "missing_codes": report("Missing codes before and after imputation", table.audit),
     }
 
@@ -113,7 +115,9 @@ def _describe_data(reports: Reports, sample: DataFrame, table: ModelTable) -> di
 def _classify(table: ModelTable, training: TrainingSet) -> dict:
     models = fit_all(training)
     counts = compare_models(models, training.n_rows, table.test)
-    comparison = report("Classifiers on the test rows", with_metrics(counts, *STUDY_METRICS))
+    comparison = report(
+        "Classifiers on the test rows", with_metrics(counts, *STUDY_METRICS), lambda row: -row.auc
+    )
     matrices = confusion_matrix(comparison, ["model"])
     rule_tables = (
         rules.rule_table(model, table.rows).selectExpr(f"{literal(name)} AS model", "*")

@@ -1,17 +1,45 @@
 """Every job that has a SQL definition returns exactly what that says."""
 
+import re
+
 import pytest
 
 from crashlens.catalog import JOBS
 from crashlens.definitions import has_definition
+from crashlens.session import session_settings
 from tests.comparison import assert_matches_definition
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in JOBS if has_definition(name)])
-def test_job_matches_its_definition(spark, request, name, tables):
+def test_job_matches_its_definition(spark, request, capsys, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_definition(JOBS[name](spark, data_dir), data_dir, name)
+    result = JOBS[name](spark, data_dir)
+    assert_matches_definition(result, data_dir, name)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "accident_history_append",
+        "correlation_by_year",
+        "ranking_auc",
+        "stream_casualty_join",
+        "stream_class_counts",
+        "stream_column_modes",
+    ],
+)
+def test_session_settings_do_not_change_results(spark, awkward_dir, name):
+    unusual = {
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.ansi.enabled": "false",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, unusual):
+        assert_matches_definition(JOBS[name](spark, awkward_dir), awkward_dir, name)
 
 
 @pytest.mark.parametrize(

@@ -57,12 +57,11 @@ def test_one_row_per_casualty_with_a_vehicle_and_an_accident(spark):
     assert_same_rows(joined.collect(), [("A", 1, 1, 1, 4, 7), ("A", 1, 2, 1, 4, 8)])
 
 
-def test_only_a_large_tables_frequent_key_is_hot(children):
+def test_only_a_large_tables_frequent_keys_are_hot(children):
     assert find_hot_keys(children, ["key"]) == [{}]
-    (hot,) = find_hot_keys(children, ["key"], small_table_bytes=0)
-    assert len(hot) == 1
-    assert find_hot_keys(children.where("key > 0"), ["key"], small_table_bytes=0) == [{}]
-    assert find_hot_keys(children.where("key < 0"), ["key"], small_table_bytes=0) == [{}]
+    for rows, n_hot in (("true", 2), ("key IS NOT NULL", 1), ("key > 0", 0), ("key < 0", 0)):
+        (hot,) = find_hot_keys(children.where(rows), ["key"], small_table_bytes=0)
+        assert len(hot) == n_hot
 
 
 def test_hot_keys_are_found_when_spark_overestimates_the_size(children, parents):
@@ -83,6 +82,15 @@ def test_lanes_spread_even_identical_rows(children, parents):
     assert largest_task_share(join_to_parent(children, parents, ["key"], hot=hot)) < 0.2
 
 
+def test_lanes_spread_a_hot_parent_and_combine_with_the_childs(children, parents):
+    (hot,) = find_hot_keys(children, ["key"], small_table_bytes=0)
+    expected = parents.join(children, "key").collect()
+    for also_hot in ({}, hot):
+        spread = join_to_parent(parents, children, ["key"], hot=also_hot, hot_parents=hot)
+        assert_same_rows(spread.collect(), expected)
+        assert largest_task_share(spread) < 0.2
+
+
 def test_adaptive_execution_splits_a_much_repeated_parent(shuffled, capsys):
     index = "string(IF(id % 3 = 0, 0, id)) AS accident_index"
     once_each = shuffled.range(100).selectExpr("string(id)", "id % 2").toDF(*JOINED_KEY[:2])
@@ -104,9 +112,11 @@ def test_a_lookup_is_broadcast_only_within_its_limit(children, parents, capsys,
     assert_same_rows(joined.collect(), children.join(parents, "key", "left").collect())
 
 
-def test_joins_that_would_repeat_unmatched_parents_are_refused(children, parents):
+def test_joins_that_would_repeat_unmatched_rows_are_refused(children, parents):
     with pytest.raises(ValueError, match="inner"):
         join_to_parent(children, parents, ["key"], "full")
+    with pytest.raises(ValueError, match="inner"):
+        join_to_parent(children, parents, ["key"], "left", hot_parents={1: 2})
 
 
 def test_an_analysts_condition_reaches_the_scan(shuffled, small_dir, capsys):
