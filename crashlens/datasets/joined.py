@@ -6,7 +6,7 @@ from crashlens.design import FEATURES, LABELS, SEVERITY, SEVERITY_LABELS
 from crashlens.functions.dates import calendar_date
 from crashlens.functions.sql import is_in
 from crashlens.operators.cleaning import recode_label
-from crashlens.operators.joins import find_hot_keys, join_to_parent, prefix_clashes
+from crashlens.operators.joins import HotKeys, find_hot_keys, join_to_parent, prefix_clashes
 from crashlens.schema import ACCIDENT_KEY, ACCIDENTS, JOINED_KEY, VEHICLE_KEY, Reports
 from crashlens.session import run_concurrently
 
@@ -31,7 +31,7 @@ def labelled_accidents(accidents: DataFrame) -> DataFrame:
 
 def join_vehicles(accidents: DataFrame, vehicles: DataFrame) -> DataFrame:
     """One row per vehicle and version of its accident."""
-    (resent,) = find_hot_keys(accidents, ACCIDENT_KEY)
+    resent = find_hot_keys(accidents, ACCIDENT_KEY)
     accidents = prefix_clashes(accidents, vehicles, ACCIDENT_KEY, "accident_")
     return join_to_parent(vehicles, accidents, ACCIDENT_KEY, hot_parents=resent)
 
@@ -47,21 +47,28 @@ def join_reports(reports: Reports, accidents_first: bool = False) -> DataFrame:
     Of columns that several tables have, such as `received_at`, the casualty's keeps its name and
     the others get the prefix `accident_` or `vehicle_`.
     """
-    accidents, vehicles, joined = reports
-    (hot_vehicles, hot_accidents), (resent_vehicles,), (resent_accidents,) = run_concurrently(
-        joined.sparkSession,
-        lambda: find_hot_keys(reports.casualties, VEHICLE_KEY, ACCIDENT_KEY),
-        lambda: find_hot_keys(vehicles, VEHICLE_KEY),
-        lambda: find_hot_keys(accidents, ACCIDENT_KEY),
+    accidents, vehicles, casualties = reports
+    (per_vehicle, per_accident), (resent_vehicles, many_vehicles), (resent_accidents,) = (
+        run_concurrently(
+            casualties.sparkSession,
+            lambda: find_hot_keys(casualties, VEHICLE_KEY, ACCIDENT_KEY),
+            lambda: find_hot_keys(vehicles, VEHICLE_KEY, ACCIDENT_KEY),
+            lambda: find_hot_keys(accidents, ACCIDENT_KEY),
+        )
     )
-    parents = [
-        (vehicles, VEHICLE_KEY, "vehicle_", hot_vehicles, resent_vehicles),
-        (accidents, ACCIDENT_KEY, "accident_", hot_accidents, resent_accidents),
-    ]
-    for parent, key, prefix, hot, resent in reversed(parents) if accidents_first else parents:
-        renamed = prefix_clashes(parent, joined, key, prefix)
-        joined = join_to_parent(joined, renamed, key, hot=hot, hot_parents=resent)
-    return joined
+
+    def add_vehicles(rows: DataFrame, *hot: HotKeys) -> DataFrame:
+        parent = prefix_clashes(vehicles, rows, VEHICLE_KEY, "vehicle_")
+        return join_to_parent(rows, parent, VEHICLE_KEY, hot=hot, hot_parents=[resent_vehicles])
+
+    def add_accidents(rows: DataFrame, *hot: HotKeys) -> DataFrame:
+        parent = prefix_clashes(accidents, rows, ACCIDENT_KEY, "accident_")
+        return join_to_parent(rows, parent, ACCIDENT_KEY, hot=hot, hot_parents=[resent_accidents])
+
+    # What is hot in the table that is joined first can multiply into the second join.
+    if accidents_first:
+        return add_vehicles(add_accidents(casualties, per_accident), per_vehicle, resent_accidents)
+    return add_accidents(add_vehicles(casualties, per_vehicle), per_accident, many_vehicles)
 
 
 def labelled_casualties(reports: Reports, accidents_first: bool = False) -> DataFrame:

@@ -7,6 +7,7 @@ their shuffles, so adaptive execution can split whatever skew remains.
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,11 +15,8 @@ from pyspark.sql import functions as F
 from crashlens.functions.sql import array, is_in, quote
 from crashlens.sources.storage import checkpoint
 
-# Hash of a hot key -> the number of lanes to deal its rows over.
-HotKeys = Mapping[int, int]
-
 # A table below this size fits one task whole, so none of its keys can be too hot.
-SMALL_TABLE_BYTES = 16 << 20
+SMALL_TABLE_BYTES = 8 << 20
 BROADCAST_ROW_LIMIT = 200_000
 
 _PROBE_BYTES = 2 << 20
@@ -27,6 +25,21 @@ _MAX_HOT_KEYS = 1000
 _LANES_PER_PARTITION = 4
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot values of some key columns: each one's hash, and how many lanes it needs."""
+
+    columns: Sequence[str]
+    lanes: Mapping[int, int]
+
+    def lane_count(self) -> str:
+        """An expression for a row's number of lanes, which is 1 for ordinary keys."""
+        key_hash = _key_hash(self.columns)
+        hashes, counts = array(f"{h}L" for h in self.lanes), array(map(str, self.lanes.values()))
+        lookup = f"map_from_arrays({hashes}, {counts})[{key_hash}]"
+        return f"IF({is_in(key_hash, self.lanes)}, {lookup}, 1)"
+
+
 def find_hot_keys(
     df: DataFrame, *key_sets: Sequence[str], small_table_bytes: int = SMALL_TABLE_BYTES
 ) -> list[HotKeys]:
@@ -36,7 +49,7 @@ def find_hot_keys(
     """
     size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     if size <= small_table_bytes:
-        return [{} for _ in key_sets]
+        return [HotKeys(keys, {}) for keys in key_sets]
     sketches = [f"approx_top_k({_key_hash(keys)}, {_MAX_HOT_KEYS})" for keys in key_sets]
 
     def probe(fraction: float) -> Row:
@@ -48,13 +61,10 @@ def find_hot_keys(
         sampled, *commonest = probe(_MIN_PROBE_ROWS / max(1, df.count()))
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_rows = max(1, sampled / min(2 * partitions, _MAX_HOT_KEYS))
+    lanes_per_row = partitions * _LANES_PER_PARTITION / max(1, sampled)
     return [
-        {
-            key_hash: math.ceil(rows / sampled * partitions * _LANES_PER_PARTITION)
-            for key_hash, rows in items
-            if rows > hot_rows
-        }
-        for items in commonest
+        HotKeys(keys, {key: math.ceil(n * lanes_per_row) for key, n in counts if n > hot_rows})
+        for keys, counts in zip(key_sets, commonest)
     ]
 
 
@@ -63,26 +73,26 @@ def join_to_parent(
     parent: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: HotKeys | None = None,
-    hot_parents: HotKeys | None = None,
+    hot: Sequence[HotKeys] | None = None,
+    hot_parents: Sequence[HotKeys] = (),
 ) -> DataFrame:
     """Join many child rows to their parents on one or more equally named key columns.
 
     Nulls match nothing and repeated keys multiply. `how` is 'inner' or 'left'. The child is probed
-    for hot keys unless `hot` already names them. If the parent may repeat a key very often too, an
-    inner join takes its `find_hot_keys` as `hot_parents`.
+    for hot keys unless `hot` already names them, by all or some of the key columns. If the parent
+    may repeat a key very often too, an inner join takes its `find_hot_keys` as `hot_parents`.
     """
     if how != "inner" and (how != "left" or hot_parents):
         raise ValueError("the join must be 'inner', or 'left' without hot parents")
     if hot is None:
-        (hot,) = find_hot_keys(child, keys)
+        hot = find_hot_keys(child, keys)
     lanes = []
-    if hot:
+    if lane_count := _most_lanes(hot):
         lanes.append("_child_lane")
-        child, parent = _spread(child, parent, _lane_count(keys, hot), lanes[-1])
-    if hot_parents:
+        child, parent = _spread(child, parent, lane_count, lanes[-1])
+    if lane_count := _most_lanes(hot_parents):
         lanes.append("_parent_lane")
-        parent, child = _spread(parent, child, _lane_count(keys, hot_parents), lanes[-1])
+        parent, child = _spread(parent, child, lane_count, lanes[-1])
     return child.join(parent, [*keys, *lanes], how).drop(*lanes)
 
 
@@ -121,7 +131,6 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'string({quote(key)})' for key in keys)})"
 
 
-def _lane_count(keys: Sequence[str], hot: HotKeys) -> str:
-    key_hash = _key_hash(keys)
-    lanes = f"map_from_arrays({array(f'{h}L' for h in hot)}, {array(map(str, hot.values()))})"
-    return f"IF({is_in(key_hash, hot)}, {lanes}[{key_hash}], 1)"
+def _most_lanes(hot: Sequence[HotKeys]) -> str | None:
+    counts = [keys.lane_count() for keys in hot if keys.lanes]
+    return f"greatest(1, {', '.join(counts)})" if counts else None

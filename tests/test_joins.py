@@ -1,8 +1,10 @@
+from functools import partial
+
 import pytest
 
 from crashlens.datasets.balanced import balanced_casualties
 from crashlens.datasets.joined import join_reports
-from crashlens.operators.joins import find_hot_keys, join_lookup, join_to_parent
+from crashlens.operators.joins import HotKeys, find_hot_keys, join_lookup, join_to_parent
 from crashlens.plans.preparation import fatal_casualties
 from crashlens.schema import JOINED_KEY, Reports
 from crashlens.session import session_settings
@@ -58,39 +60,57 @@ def test_one_row_per_casualty_with_a_vehicle_and_an_accident(spark):
 
 
 def test_only_a_large_tables_frequent_keys_are_hot(children):
-    assert find_hot_keys(children, ["key"]) == [{}]
+    assert find_hot_keys(children, ["key"]) == [HotKeys(["key"], {})]
     for rows, n_hot in (("true", 2), ("key IS NOT NULL", 1), ("key > 0", 0), ("key < 0", 0)):
         (hot,) = find_hot_keys(children.where(rows), ["key"], small_table_bytes=0)
-        assert len(hot) == n_hot
+        assert len(hot.lanes) == n_hot
 
 
 def test_hot_keys_are_found_when_spark_overestimates_the_size(children, parents):
     (hot,) = find_hot_keys(children.join(parents, "key"), ["key"])
-    assert len(hot) == 1
+    assert len(hot.lanes) == 1
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lanes_change_no_row(children, parents, how):
-    (hot,) = find_hot_keys(children, ["key"], small_table_bytes=0)
+    hot = find_hot_keys(children, ["key"], small_table_bytes=0)
     spread = join_to_parent(children, parents, ["key"], how, hot)
     assert_same_rows(spread.collect(), children.join(parents, "key", how).collect())
 
 
 def test_lanes_spread_even_identical_rows(children, parents):
-    (hot,) = find_hot_keys(children, ["key"], small_table_bytes=0)
+    hot = find_hot_keys(children, ["key"], small_table_bytes=0)
     assert largest_task_share(children.join(parents, "key")) > 0.6
     assert largest_task_share(join_to_parent(children, parents, ["key"], hot=hot)) < 0.2
 
 
 def test_lanes_spread_a_hot_parent_and_combine_with_the_childs(children, parents):
-    (hot,) = find_hot_keys(children, ["key"], small_table_bytes=0)
+    hot = find_hot_keys(children, ["key"], small_table_bytes=0)
     expected = parents.join(children, "key").collect()
-    for also_hot in ({}, hot):
+    for also_hot in ([], hot):
         spread = join_to_parent(parents, children, ["key"], hot=also_hot, hot_parents=hot)
         assert_same_rows(spread.collect(), expected)
         assert largest_task_share(spread) < 0.2
 
 
+@pytest.mark.parametrize("accidents_first", [False, True])
+@pytest.mark.parametrize("resent", Reports._fields)
+def test_copies_in_any_table_stay_spread_through_both_joins(
+    shuffled, monkeypatch, resent, accidents_first
+):
+    def table(name: str):
+        number = "IF(id % 3 = 0, 0, id)" if name == resent else "id"
+        rows = shuffled.range(30_000, numPartitions=24)
+        keyed = rows.selectExpr(f"string({number})", f"{number} % 2").toDF(*JOINED_KEY[:2])
+        return keyed.select("accident_index") if name == "accidents" else keyed
+
+    always_probing = partial(find_hot_keys, small_table_bytes=0)
+    monkeypatch.setattr("crashlens.datasets.joined.find_hot_keys", always_probing)
+    joined = join_reports(Reports(*map(table, Reports._fields)), accidents_first)
+    assert joined.count() == 30_000
+    assert largest_task_share(joined) < 0.2
+
+
 def test_adaptive_execution_splits_a_much_repeated_parent(shuffled, capsys):
     index = "string(IF(id % 3 = 0, 0, id)) AS accident_index"
     once_each = shuffled.range(100).selectExpr("string(id)", "id % 2").toDF(*JOINED_KEY[:2])
@@ -116,7 +136,7 @@ def test_joins_that_would_repeat_unmatched_rows_are_refused(children, parents):
     with pytest.raises(ValueError, match="inner"):
         join_to_parent(children, parents, ["key"], "full")
     with pytest.raises(ValueError, match="inner"):
-        join_to_parent(children, parents, ["key"], "left", hot_parents={1: 2})
+        join_to_parent(children, parents, ["key"], "left", hot_parents=[HotKeys(["key"], {1: 2})])
 
 
 def test_an_analysts_condition_reaches_the_scan(shuffled, small_dir, capsys):
