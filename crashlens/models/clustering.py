@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from crashlens.functions.sql import array, literal, name_at, once, quote
 from crashlens.functions.vectors import squared_distance
-from crashlens.models.training import VECTOR, WEIGHT, TrainingSet
+from crashlens.models.training import VECTOR, WEIGHT, TrainingSet, with_vector
 from crashlens.operators.frames import local_table, summarize
 from crashlens.session import map_concurrently
 
@@ -54,7 +54,7 @@ def fit_kmeans(training: TrainingSet, k: int, seed: int) -> Centers:
 def fit_kmeans_for(training: TrainingSet, ks: Sequence[int], seed: int) -> dict[int, Centers]:
     """`fit_kmeans` for several cluster counts, side by side on the same vectors."""
     distinct = training.without_labels() if training.has_both_labels else training
-    vectors = distinct.weighted_vectors()
+    vectors = with_vector(distinct.weighted_patterns(), training.features)
 
     def fit(k: int) -> Centers:
         if distinct.n_patterns <= k:

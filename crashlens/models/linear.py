@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from crashlens.functions.sql import literal
 from crashlens.functions.vectors import dot
-from crashlens.models.training import VECTOR, WEIGHT, TrainingSet
+from crashlens.models.training import VECTOR, WEIGHT, TrainingSet, with_vector
 
 INTERCEPT = "intercept"
 
@@ -70,6 +70,6 @@ def fit_logistic_regression(
         fatal_rows, nonfatal_rows = training.totals.rows
         return LogisticModel((), (), 0.0 if balanced else math.log(nonfatal_rows / fatal_rows))
     regression = LogisticRegression(featuresCol=VECTOR, weightCol=WEIGHT, maxIter=iterations)
-    fitted = regression.fit(training.weighted_vectors(balanced))
+    fitted = regression.fit(with_vector(training.weighted_patterns(balanced), training.features))
     weights = fitted.coefficients.toArray().tolist()
     return LogisticModel(training.features, weights, fitted.intercept)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.sql import literal, quote
@@ -30,9 +30,9 @@ PATTERNS_PER_PARTITION = 25_000
 ROWS_PER_PARTITION = 500_000
 
 
-def feature_vector(features: Sequence[str]) -> Column:
-    """The features, unscaled and in the given order, as the MLlib vector column `VECTOR`."""
-    return array_to_vector(F.expr(pack(features))).alias(VECTOR)
+def with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the features, unscaled and in the given order, as the MLlib vector column `VECTOR`."""
+    return df.withColumn(VECTOR, array_to_vector(F.expr(pack(features))))
 
 
 @dataclass(frozen=True)
@@ -86,19 +86,14 @@ class TrainingSet:
         weight = f"n_rows * {self.class_weight(balanced)} AS {WEIGHT}"
         return self.patterns.selectExpr("*", weight)
 
-    def weighted_vectors(self, balanced: bool = False) -> DataFrame:
-        """`weighted_patterns` as MLlib takes them."""
-        patterns = self.weighted_patterns(balanced)
-        return patterns.select(feature_vector(self.features), "label", WEIGHT)
-
     def without_labels(self) -> "TrainingSet":
         """The same rows, all under label 0, so that each distinct vector is one pattern."""
         return TrainingSet.of(rewrite(self.counted, {"label": "0"}), self.features, "n_rows")
 
-    def row_vectors(
+    def weighted_rows(
         self, balanced: bool = False, rows_per_partition: int = ROWS_PER_PARTITION
     ) -> DataFrame:
-        """One vector per original row, for learners that resample rows.
+        """Each original row again with its `WEIGHT`, for learners that resample rows.
 
         A frequent pattern is cut into pieces that go to different tasks and are unrolled there,
         so the shuffle carries counts and no task gets much more than its share of rows.
@@ -110,8 +105,8 @@ class TrainingSet:
         rows = self._arrange(pieces, partitions, offset="piece").selectExpr(
             "*", f"explode(array_repeat(true, int((n_rows + piece) div {n_pieces})))"
         )
-        weight = F.expr(f"{self.class_weight(balanced)} AS {WEIGHT}")
-        return rows.select(feature_vector(self.features), "label", weight)
+        weight = f"{self.class_weight(balanced)} AS {WEIGHT}"
+        return rows.selectExpr(*map(quote, self.features), "label", weight)
 
     def _arrange(self, patterns: DataFrame, partitions: int, offset: str = "0") -> DataFrame:
         identity = f"struct({', '.join(map(quote, (*self.features, 'label')))})"

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.sql import quote
-from crashlens.models.training import VECTOR, WEIGHT, TrainingSet, feature_vector
+from crashlens.models.training import VECTOR, WEIGHT, TrainingSet, with_vector
+from crashlens.operators.frames import rewrite
 
 # PySpark's default seed changes from process to process, so the trees always get one.
 _SHARED_PARAMS = {
@@ -59,15 +61,23 @@ class TreeModel:
         return self._transform(df).select(*map(quote, df.columns), visits)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return self.model.transform(df.select("*", feature_vector(self.features)))
+        return self.model.transform(with_vector(df, self.features))
 
 
 def fit_decision_tree(training: TrainingSet, balanced: bool = False, **params) -> TreeModel:
     tree = DecisionTreeClassifier(**_SHARED_PARAMS | {"maxDepth": 10} | params)
-    return TreeModel(tree.fit(training.weighted_vectors(balanced)), training.features)
+    return _fit(tree, training.weighted_patterns(balanced), training.features)
 
 
 def fit_random_forest(training: TrainingSet, balanced: bool = False, **params) -> TreeModel:
     """The forest sees single rows, since a bootstrap of patterns is not a bootstrap of rows."""
     forest = RandomForestClassifier(**_SHARED_PARAMS | {"numTrees": 10} | params)
-    return TreeModel(forest.fit(training.row_vectors(balanced)), training.features)
+    return _fit(forest, training.weighted_rows(balanced), training.features)
+
+
+def _fit(learner: Estimator, examples: DataFrame, features: Sequence[str]) -> TreeModel:
+    # MLlib samples rows to find thresholds, and infers a feature's zeros from the weight that the
+    # other values leave over. Uneven weights can leave none, and a flag is then never split on.
+    # This addition makes zero an ordinary value and is too small to move any other.
+    without_zeros = rewrite(examples, {name: f"{quote(name)} + 1e-300D" for name in features})
+    return TreeModel(learner.fit(with_vector(without_zeros, features)), features)

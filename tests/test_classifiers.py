@@ -10,7 +10,7 @@ from pyspark.ml.classification import NaiveBayes as MllibNaiveBayes
 
 from crashlens.design import FEATURES
 from crashlens.models import classifiers, linear, rules, svm, trees
-from crashlens.models.training import VECTOR, WEIGHT, TrainingSet, feature_vector
+from crashlens.models.training import VECTOR, WEIGHT, TrainingSet, with_vector
 from crashlens.plans import sample_models, screens
 from crashlens.plans.inputs import CIRCUMSTANCES, read_model_table
 from crashlens.schema import JOINED_KEY
@@ -140,7 +140,7 @@ def test_depth_sweep_follows_an_exhaustive_greedy_tree(spark, large_dir):
 
 
 def test_naive_bayes_equals_mllib(table):
-    rows = table.rows.select("*", feature_vector(FEATURES))
+    rows = with_vector(table.rows, FEATURES)
     model = MllibNaiveBayes(featuresCol=VECTOR).fit(rows.where("split = 'train'"))
     theirs = model.transform(rows).withColumnRenamed("prediction", "expected")
     for row in classifiers.fit_naive_bayes(table.training).score(theirs).collect():
@@ -149,7 +149,7 @@ def test_naive_bayes_equals_mllib(table):
 
 
 def test_logistic_regression_on_patterns_equals_mllib_on_rows(table):
-    rows = table.rows.where("split = 'train'").select("label", feature_vector(FEATURES))
+    rows = with_vector(table.rows.where("split = 'train'"), FEATURES)
     theirs = LogisticRegression(featuresCol=VECTOR, maxIter=10).fit(rows)
     ours = linear.fit_logistic_regression(table.training)
     expected = [*theirs.coefficients, theirs.intercept]
@@ -157,7 +157,7 @@ def test_logistic_regression_on_patterns_equals_mllib_on_rows(table):
 
 
 def test_svm_is_at_least_as_good_as_mllib(table):
-    rows = table.rows.where("split = 'train'").select("label", feature_vector(FEATURES))
+    rows = with_vector(table.rows.where("split = 'train'"), FEATURES)
     fitted = LinearSVC(featuresCol=VECTOR).fit(rows)
     theirs = linear.LinearModel(FEATURES, fitted.coefficients.tolist(), fitted.intercept)
     ours = svm.fit_linear_svm(table.training)
@@ -193,6 +193,19 @@ def test_tree_parameters(table, name, expected):
     assert {param: model.getOrDefault(param) for param in expected} == expected
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_tree_splits_on_a_flag_among_many_unevenly_counted_patterns(spark, seed):
+    patterns = spark.range(30_000).selectExpr(
+        "id % 2 AS flag",
+        "id div 2 AS other",
+        "int(id % 2) AS label",
+        "IF(id % 1000 = 1, 100000, 1) AS n",
+    )
+    tree = trees.fit_decision_tree(TrainingSet.of(patterns, ["flag", "other"], "n"), seed=seed)
+    found = [(leaf.rule(tree.features), leaf.prediction) for leaf in rules.leaves(tree.model)]
+    assert found == [("flag <= 0.5", 0), ("flag > 0.5", 1)]
+
+
 def test_rule_text_selects_the_rows_it_counts(table):
     tree = trees.fit_decision_tree(table.training, maxDepth=2)
     for leaf in rules.rule_table(tree, table.rows).collect():
@@ -202,7 +215,7 @@ def test_rule_text_selects_the_rows_it_counts(table):
 
 def test_a_dominant_pattern_is_unrolled_evenly_and_in_full(spark):
     patterns = spark.createDataFrame([(1, 1, 10_007), (2, 0, 3)], "x int, label int, n bigint")
-    rows = TrainingSet.of(patterns, ["x"], "n").row_vectors(True, rows_per_partition=1000)
+    rows = TrainingSet.of(patterns, ["x"], "n").weighted_rows(True, rows_per_partition=1000)
     per_label = rows.groupBy("label").agg({"*": "count"}).collect()
     assert_same_rows(per_label, [(0, 3), (1, 10_007)])
     assert_same_rows(rows.groupBy("label").sum(WEIGHT).collect(), [(0, 5005.0), (1, 5005.0)])
