@@ -1,5 +1,5 @@
 """Batch jobs. Each takes a session and a folder of stored tables, and returns a DataFrame.
 
 A job that writes tables puts them in `folder`, by default a new one under `spark.checkpoint.dir`.
-Run again on the same folder, it keeps the tables that are complete and writes the others.
+Run again on its own folder, it keeps the tables that are complete and writes the others.
 """

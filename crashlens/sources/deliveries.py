@@ -17,7 +17,7 @@ from crashlens.functions.csv_text import (
 )
 from crashlens.functions.sql import array, is_in, literal, name_at, once, switch
 from crashlens.functions.statistics import total
-from crashlens.operators.frames import local_table, summarize
+from crashlens.operators.frames import local_table, summarize, union_all
 from crashlens.schema import REPORT_TABLES, Reports, Table
 from crashlens.session import map_concurrently
 from crashlens.sources.storage import read_parts, write_once
@@ -39,6 +39,19 @@ IS_RECORD = f"""(
     AND NOT startswith(line_text, {literal(_BYTE_ORDER_MARK + _HEADER_START)}))"""
 
 
+def read_delivery_files(spark: SparkSession, **paths_by_kind: str) -> DataFrame:
+    """Raw CSV files, such as `accidents="inbox/accidents_*.csv"`, as the lines of a delivery."""
+    files = (
+        spark.read.text(path).selectExpr(
+            f"{literal(kind)} AS file_kind", "_metadata.file_name", "value AS line_text"
+        )
+        for kind, path in paths_by_kind.items()
+    )
+    return union_all(*files).selectExpr(
+        "monotonically_increasing_id() AS line_id", "*", "localtimestamp() AS received_at"
+    )
+
+
 def _records(lines: DataFrame, table: Table) -> DataFrame:
     return lines.where(f"file_kind = {literal(table.name)} AND {IS_RECORD}")
 

@@ -8,11 +8,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from crashlens.datasets.history import append_to_history, read_history
-from crashlens.schema import ACCIDENTS, REPORT_TABLES, VEHICLES
+from crashlens.schema import ACCIDENTS, CSV_LINES_DDL, REPORT_TABLES, VEHICLES
 from crashlens.sources import deliveries, storage
 from crashlens.sources.csv_files import column_name, csv_scan, read_report_csv
 from crashlens.sources.tables import read_csv_lines, read_table
 from tests.comparison import assert_matches_definition, assert_same_rows, defined_rows, run_sql
+from tests.made_up import csv_line
 
 JOB_FAILURE = (PySparkException, Py4JJavaError)
 
@@ -88,6 +89,19 @@ def test_a_delivery_lands_once_in_typed_tables_and_quarantine(spark, awkward_dir
         assert_same_rows(rows.select("line_id").collect(), expected)
 
 
+def test_raw_files_load_as_a_delivery(spark, csv_file, tmp_path):
+    good, bad = (csv_line(VEHICLES, age_of_vehicle=age) for age in ("12", "old"))
+    path = csv_file(f"\N{BOM}Accident_Index,...\r\n{good}\r\n\r\n{bad}\r\n{good}", "june.csv")
+    lines = deliveries.read_delivery_files(spark, vehicles=path)
+    assert ", ".join(map(" ".join, lines.dtypes)) == CSV_LINES_DDL
+    folder = str(tmp_path / "loaded")
+    deliveries.load_delivery(lines, folder)
+    vehicles = deliveries.read_loaded(spark, folder, VEHICLES).select("line_id", "age_of_vehicle")
+    assert vehicles.collect() == [(1, 12), (4, 12)]
+    quarantine = deliveries.read_quarantine(spark, folder)
+    assert quarantine.collect() == [(3, "vehicles", "june.csv", bad, "number", "age_of_vehicle")]
+
+
 def test_history_survives_a_failed_append_and_a_rerun(spark, awkward_dir, tmp_path):
     path, accidents = str(tmp_path), read_table(spark, awkward_dir, ACCIDENTS)
     assert append_to_history(accidents, path, "first")

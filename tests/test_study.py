@@ -2,11 +2,12 @@
 
 import csv
 import logging
+from pathlib import Path
 
 import pytest
 
 from crashlens import cli
-from crashlens.catalog import JOBS
+from crashlens.catalog import JOBS, purpose
 from crashlens.design import FEATURES
 from crashlens.models.classifiers import LEARNERS
 from crashlens.schema import REPORT_TABLES
@@ -103,3 +104,8 @@ def test_jobs_command_lists_every_job(capsys):
     cli.main(["jobs"])
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()[1:]]
     assert listed == list(JOBS)
+
+
+def test_every_job_is_documented():
+    manual = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` | {purpose(name)} |" not in manual] == []
