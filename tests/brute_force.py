@@ -54,7 +54,9 @@ def hinge_loss(margins, y, weights=None) -> float:
 
 
 def _weighted_solve(design, weights, pull):
-    return np.linalg.lstsq(design.T @ (design * weights[:, None]), design.T @ pull, rcond=None)[0]
+    gram = design.T @ (design * weights[:, None])
+    scale = np.sqrt(np.diag(gram)) + (np.diag(gram) == 0)
+    return np.linalg.lstsq(gram / np.outer(scale, scale), design.T @ pull / scale)[0] / scale
 
 
 def lowest_log_loss(x, y, weights=None) -> float:
