@@ -1,18 +1,24 @@
-"""K-means on unscaled features: fitting, assigning rows and describing the clusters."""
+"""K-means on unscaled features: fitting, assigning rows and describing the clusters.
 
+MLlib's k-means cannot start from given centres, and draws its own start without regard to weights.
+On counted patterns that spends centres on rare outliers, so the fit here is a loop of aggregations.
+"""
+
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
+from crashlens.functions.draws import draw_number, key_digest
 from crashlens.functions.sql import array, literal, name_at, once, quote
-from crashlens.functions.vectors import squared_distance
-from crashlens.models.training import VECTOR, WEIGHT, TrainingSet, with_vector
+from crashlens.functions.vectors import pack, squared_distance
+from crashlens.models.training import TrainingSet
 from crashlens.operators.frames import local_table, summarize
 from crashlens.session import map_concurrently
 
 MAX_ITERATIONS = 20
+SEEDED_FIT_TOLERANCE = 1e-4
 
 CLUSTERS_DDL = "cluster_id int, center array<double>, n_rows bigint, cost double, total_cost double"
 
@@ -43,32 +49,36 @@ class Centers:
 
 
 def fit_kmeans(training: TrainingSet, k: int, seed: int) -> Centers:
-    """`k` centres from a seeded start; fewer only if there are fewer distinct vectors.
-
-    The iterations weigh each vector by its rows, but MLlib draws the start from the distinct
-    vectors alike. Rare ones therefore start a cluster more often than their rows would suggest.
-    """
+    """`k` centres from a seeded start; fewer only if there are fewer distinct vectors."""
     return fit_kmeans_for(training, [k], seed)[k]
 
 
 def fit_kmeans_for(training: TrainingSet, ks: Sequence[int], seed: int) -> dict[int, Centers]:
-    """`fit_kmeans` for several cluster counts, side by side on the same vectors."""
-    distinct = training.without_labels() if training.has_both_labels else training
-    vectors = with_vector(distinct.weighted_patterns(), training.features)
+    """`fit_kmeans` for several cluster counts side by side, each from the same first draws."""
+    start = start_at_random(training, max(ks), seed)
 
     def fit(k: int) -> Centers:
-        if distinct.n_patterns <= k:
-            return Centers(training.features, [row[VECTOR].tolist() for row in vectors.take(k)])
-        kmeans = KMeans(
-            k=k, seed=seed, maxIter=MAX_ITERATIONS, featuresCol=VECTOR, weightCol=WEIGHT
-        )
-        points = kmeans.fit(vectors).clusterCenters()
-        if len(points) < k:
-            # The default start draws by distance, and far outliers can leave it short of centres.
-            points = kmeans.setInitMode("random").fit(vectors).clusterCenters()
-        return Centers(training.features, [point.tolist() for point in points])
-
-    return dict(zip(ks, map_concurrently(vectors.sparkSession, fit, ks)))
+        return refine(training, Centers(start.features, start.points[:k]), SEEDED_FIT_TOLERANCE)
+
+    return dict(zip(ks, map_concurrently(training.patterns.sparkSession, fit, ks)))
+
+
+def start_at_random(training: TrainingSet, k: int, seed: int) -> Centers:
+    """K-means++: rows are drawn in proportion to their squared distance from those drawn."""
+    features = training.features
+    centers = Centers(features, [])
+    candidates = training.patterns.selectExpr("*", "1D AS squared_distance")
+    for turn in range(k):
+        number = draw_number(key_digest(f"start:{seed}:{turn}", [*features, "label"]))
+        # Of exponential waits, each is the shortest with a chance in proportion to its rate.
+        wait = f"-ln(({number} + 1) / {2**32}) / (n_rows * squared_distance)"
+        winner = f"min(struct({wait}, {pack(features)} AS point)).point"
+        point = candidates.where("squared_distance > 0").selectExpr(winner).first()[0]
+        if point is None:
+            break
+        centers = Centers(features, [*centers.points, point])
+        candidates = centers.assign(training.patterns)
+    return centers
 
 
 def start_along(training: TrainingSet, feature: str, values: Sequence[float]) -> Centers:
@@ -81,19 +91,26 @@ def start_along(training: TrainingSet, feature: str, values: Sequence[float]) ->
     return Centers(training.features, points)
 
 
-def refine(training: TrainingSet, centers: Centers, iterations: int = MAX_ITERATIONS) -> Centers:
-    """K-means from given centres, which MLlib's DataFrame API cannot start from.
+def refine(training: TrainingSet, centers: Centers, tolerance: float = 0.0) -> Centers:
+    """Move every centre to the mean of its rows, over and over; a centre without rows stays.
 
-    Each iteration is one aggregation that moves every centre to the mean of its rows; a centre
-    without rows stays. It ends early once nothing moves.
+    It ends after `MAX_ITERATIONS`, or once a move would save at most `tolerance` of the cost.
     """
     mean = array(f"sum(double({quote(f)}) * n_rows) / sum(n_rows)" for f in training.features)
-    for _ in range(iterations):
-        means = dict(summarize(centers.assign(training.patterns), ["cluster_id"], mean).collect())
-        moved = [means.get(cluster_id, point) for cluster_id, point in enumerate(centers.points)]
-        if moved == centers.points:
+    for _ in range(MAX_ITERATIONS):
+        clusters = summarize(
+            centers.assign(training.patterns),
+            ["cluster_id"],
+            f"{mean} AS mean",
+            "sum(n_rows) AS n_rows",
+            "sum(n_rows * squared_distance) AS cost",
+        ).collect()
+        points = centers.points
+        saving = sum(c.n_rows * math.dist(c.mean, points[c.cluster_id]) ** 2 for c in clusters)
+        if saving <= tolerance * sum(c.cost for c in clusters):
             break
-        centers = Centers(centers.features, moved)
+        means = {cluster.cluster_id: cluster.mean for cluster in clusters}
+        centers = Centers(centers.features, [means.get(i, old) for i, old in enumerate(points)])
     return centers
 
 

@@ -1,10 +1,12 @@
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from crashlens.design import FEATURES
 from crashlens.models import clustering
-from crashlens.models.training import TrainingSet
+from crashlens.models.training import VECTOR, TrainingSet, with_vector
 from crashlens.plans import clusters
+from crashlens.plans.inputs import read_model_table
 from crashlens.schema import JOINED_KEY
 from tests.brute_force import load_splits, move_to_means, nearest
 from tests.comparison import assert_same_rows
@@ -48,12 +50,31 @@ def test_fewer_centres_only_with_fewer_vectors(spark):
     assert {k: len(set(map(tuple, fit.points))) for k, fit in fits.items()} == {6: 6, 7: 7, 8: 7}
 
 
+def test_many_rare_far_vectors_do_not_take_a_centre_from_the_bulk(spark):
+    bulk = [(30, 0, 0, 10**9), (60, 0, 0, 10**9)]
+    rare = [(300, b, 0, 1) for b in range(50)]
+    patterns = spark.createDataFrame(bulk + rare, "a int, b int, label int, n bigint")
+    centers = clustering.fit_kmeans(TrainingSet.of(patterns, ["a", "b"], "n"), 2, seed=1234)
+    assert sorted(a for a, _ in centers.points) == pytest.approx([30, 60])
+
+
 def test_ties_go_to_the_lowest_cluster_and_an_empty_centre_stays(spark):
     training = training_set(spark, [(1, 0)])
     start = clustering.Centers(["a", "b"], [[2.0, 0.0], [0.0, 0.0]])
     assert clustering.refine(training, start).points == [[1, 0], [0, 0]]
 
 
+def test_mllibs_result_on_rows_is_a_fixed_point_of_the_same_cost(spark, medium_dir):
+    table = read_model_table(spark, medium_dir)
+    rows = with_vector(table.rows.where("split = 'train'"), FEATURES)
+    fitted = KMeans(k=3, seed=1234, featuresCol=VECTOR).fit(rows)
+    theirs = clustering.Centers(FEATURES, [point.tolist() for point in fitted.clusterCenters()])
+    assert np.allclose(clustering.refine(table.training, theirs).points, theirs.points)
+    described = clustering.describe_clusters(theirs, table.training.patterns, "n_rows").collect()
+    assert [row.n_rows for row in described] == fitted.summary.clusterSizes
+    assert described[0].total_cost == pytest.approx(fitted.summary.trainingCost)
+
+
 def test_sample_clusters(spark, medium_dir):
     rows = clusters.kmeans_clusters(spark, medium_dir).collect()
     assert all(row.anomaly == (abs(row.center) > 5) for row in rows)
