@@ -1,7 +1,8 @@
 """Random draws that depend only on a row's key.
 
 Spark's seeded `sample` and `randomSplit` pick other rows when the partitioning changes. A draw from
-a hash of the key is the same on every cluster, in every retry and in any other engine with MD5.
+a hash of the key is the same on every cluster and in every retry. Samples and splits use MD5, so
+that any other engine can reproduce them.
 """
 
 import math
@@ -29,3 +30,27 @@ def draw_below(digest: str, share: float) -> str:
         raise ValueError(f"a share must lie between 0 and 1, not {share}")
     limit = math.ceil(share * 16**_DRAW_DIGITS)
     return "true" if limit == 16**_DRAW_DIGITS else f"{digest} < '{limit:0{_DRAW_DIGITS}x}'"
+
+
+def uniform(salt: str, keys: Sequence[str]) -> str:
+    """A double strictly between 0 and 1, for draws that no other engine has to reproduce."""
+    bits = f"shiftrightunsigned(xxhash64({literal(salt)}, {', '.join(map(quote, keys))}), 12)"
+    return f"(({bits} + 0.5D) / {2**52})"
+
+
+def poisson(mean: str, salt: str, keys: Sequence[str]) -> str:
+    """A Poisson count for an integer mean.
+
+    Small means walk up the distribution until the draw is used up. From 50 on, a normal variate
+    with a correction for skewness is as good.
+    """
+    draw = uniform(salt, keys)
+    walked = f"""aggregate(
+        sequence(1L, 3 * {mean} + 15),
+        named_struct('count', 0L, 'chance', exp(-{mean}), 'left', {draw}),
+        (at, k) -> IF(at.left < at.chance, at,
+            named_struct('count', k, 'chance', at.chance * {mean} / k, 'left', at.left - at.chance))
+    ).count"""
+    z = f"sqrt(-2 * ln({draw})) * cos(2 * pi() * {uniform(f'{salt}:angle', keys)})"
+    skewed_normal = f"greatest(0L, floor({mean} + sqrt({mean}) * {z} + (pow({z}, 2) + 2) / 6))"
+    return f"IF({mean} < 50, {walked}, {skewed_normal})"

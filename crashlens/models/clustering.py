@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from crashlens.functions.draws import draw_number, key_digest
+from crashlens.functions.draws import uniform
 from crashlens.functions.sql import array, literal, name_at, once, quote
 from crashlens.functions.vectors import pack, squared_distance
 from crashlens.models.training import TrainingSet
@@ -69,9 +69,9 @@ def start_at_random(training: TrainingSet, k: int, seed: int) -> Centers:
     centers = Centers(features, [])
     candidates = training.patterns.selectExpr("*", "1D AS squared_distance")
     for turn in range(k):
-        number = draw_number(key_digest(f"start:{seed}:{turn}", [*features, "label"]))
+        draw = uniform(f"start:{seed}:{turn}", [*features, "label"])
         # Of exponential waits, each is the shortest with a chance in proportion to its rate.
-        wait = f"-ln(({number} + 1) / {2**32}) / (n_rows * squared_distance)"
+        wait = f"-ln({draw}) / (n_rows * squared_distance)"
         winner = f"min(struct({wait}, {pack(features)} AS point)).point"
         point = candidates.where("squared_distance > 0").selectExpr(winner).first()[0]
         if point is None:

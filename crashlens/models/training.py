@@ -17,7 +17,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.sql import literal, quote
+from crashlens.functions.draws import poisson
+from crashlens.functions.sql import literal, once, quote
 from crashlens.functions.vectors import pack
 from crashlens.models.naive_bayes import ClassTotals
 from crashlens.operators.frames import compress, summarize
@@ -27,7 +28,6 @@ VECTOR = "_vector"
 WEIGHT = "_weight"
 
 PATTERNS_PER_PARTITION = 25_000
-ROWS_PER_PARTITION = 500_000
 
 
 def with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -59,8 +59,10 @@ class TrainingSet:
     def patterns(self) -> DataFrame:
         """`counted` in its fixed layout, stored for fits to iterate over."""
         partitions = max(1, math.ceil(self.n_patterns / PATTERNS_PER_PARTITION))
+        identity = F.expr(f"struct({', '.join(map(quote, (*self.features, 'label')))})")
+        arranged = self.counted.repartition(partitions, identity).sortWithinPartitions(identity)
         # Coalescing moves nothing here; it lets Spark skip the shuffles if there is one partition.
-        return checkpoint(self._arrange(self.counted, partitions)).coalesce(partitions)
+        return checkpoint(arranged).coalesce(partitions)
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -83,28 +85,22 @@ class TrainingSet:
 
     def weighted_patterns(self, balanced: bool = False) -> DataFrame:
         """The patterns with the `WEIGHT` of their rows; the weights add up to `n_rows`."""
-        weight = f"n_rows * {self.class_weight(balanced)} AS {WEIGHT}"
-        return self.patterns.selectExpr("*", weight)
+        return self._weigh(self.patterns, "n_rows", balanced)
 
-    def weighted_rows(
-        self, balanced: bool = False, rows_per_partition: int = ROWS_PER_PARTITION
-    ) -> DataFrame:
-        """Each original row again with its `WEIGHT`, for learners that resample rows.
+    def weighted_rows(self, balanced: bool = False) -> DataFrame:
+        """Each original row with its `WEIGHT`. For small sets, as one task unrolls a pattern."""
+        rows = self.patterns.selectExpr("*", "explode(sequence(1, n_rows)) AS copy")
+        return self._weigh(rows, "1", balanced)
 
-        A frequent pattern is cut into pieces that go to different tasks and are unrolled there,
-        so the shuffle carries counts and no task gets much more than its share of rows.
+    def bootstrap(self, seed: int, balanced: bool = False) -> DataFrame:
+        """`weighted_patterns` of a resample of the rows with replacement.
+
+        Such a resample holds each row a Poisson(1) number of times, and so a pattern of n rows a
+        Poisson(n) number of times.
         """
-        partitions = max(1, math.ceil(self.n_rows / rows_per_partition))
-        piece_rows = max(1, rows_per_partition // 50)
-        n_pieces = f"least({partitions}, 1 + (n_rows - 1) div {piece_rows})"
-        pieces = self.counted.selectExpr("*", f"explode(sequence(0, {n_pieces} - 1)) AS piece")
-        rows = self._arrange(pieces, partitions, offset="piece").selectExpr(
-            "*", f"explode(array_repeat(true, int((n_rows + piece) div {n_pieces})))"
-        )
-        weight = f"{self.class_weight(balanced)} AS {WEIGHT}"
-        return rows.selectExpr(*map(quote, self.features), "label", weight)
-
-    def _arrange(self, patterns: DataFrame, partitions: int, offset: str = "0") -> DataFrame:
-        identity = f"struct({', '.join(map(quote, (*self.features, 'label')))})"
-        home = F.expr(f"int(pmod(bigint(hash({identity})) + {offset}, {partitions}))")
-        return patterns.repartitionById(partitions, home).sortWithinPartitions(F.expr(identity))
+        count = poisson("n_rows", f"bootstrap:{seed}", [*self.features, "label"])
+        drawn = self.patterns.selectExpr("*", f"{once(count)} AS n_drawn").where("n_drawn > 0")
+        return self._weigh(drawn, "n_drawn", balanced)
+
+    def _weigh(self, examples: DataFrame, count: str, balanced: bool) -> DataFrame:
+        return examples.selectExpr("*", f"{count} * {self.class_weight(balanced)} AS {WEIGHT}")

@@ -1,6 +1,6 @@
 """The study's decision tree and random forest. Keywords override MLlib's parameters."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,72 +12,114 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.sql import quote
 from crashlens.models.training import VECTOR, WEIGHT, TrainingSet, with_vector
 from crashlens.operators.frames import rewrite
+from crashlens.session import map_concurrently
+
+MllibTrees = DecisionTreeClassificationModel | RandomForestClassificationModel
 
 # PySpark's default seed changes from process to process, so the trees always get one.
+SEED = 7
+
+# Up to this many rows, one fit on the rows themselves is faster than one fit per tree on patterns.
+SMALL_FOREST_ROWS = 250_000
+
 _SHARED_PARAMS = {
     "featuresCol": VECTOR,
     "weightCol": WEIGHT,
     "leafCol": "_leaf",
     "impurity": "entropy",
     "maxBins": 100,
-    "seed": 7,
+    "seed": SEED,
 }
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """An MLlib tree or forest, together with the columns that make up its vector."""
+    """MLlib trees or equally large forests that vote together, and the columns that they read."""
 
-    model: DecisionTreeClassificationModel | RandomForestClassificationModel
+    voters: Sequence[MllibTrees]
     features: Sequence[str]
 
-    @property
-    def is_forest(self) -> bool:
-        return isinstance(self.model, RandomForestClassificationModel)
-
     @cached_property
     def trees(self) -> list[DecisionTreeClassificationModel]:
-        return self.model.trees if self.is_forest else [self.model]
+        return [tree for v in self.voters for tree in (v.trees if _is_forest(v) else [v])]
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the entropy that a tree's splits remove, averaged over trees."""
+        shares = sum(voter.featureImportances.toArray() for voter in self.voters)
+        return dict(zip(self.features, (shares / (shares.sum() or 1)).tolist()))
 
     def score(self, df: DataFrame) -> DataFrame:
-        """Add `p_nonfatal` and `prediction`."""
-        shares = self._transform(df).withColumn("_shares", vector_to_array("probability"))
-        return shares.selectExpr(
-            *map(quote, df.columns),
-            "_shares[1] AS p_nonfatal",
-            "int(_shares[1] > 0.5D) AS prediction",
-        )
+        """Add `p_nonfatal`, the mean share of label 1 in the row's leaves, and `prediction`."""
+        asked, shares = self._ask_each(df, lambda _: vector_to_array("probability")[1])
+        mean = f"({' + '.join(shares)}) / {len(shares)}"
+        scored = asked.selectExpr("*", f"{mean} AS p_nonfatal", f"int({mean} > 0.5D) AS prediction")
+        return scored.drop(*shares)
 
     def visit_leaves(self, df: DataFrame) -> DataFrame:
         """Each row once per tree, with the `tree_id` and the `leaf_id` that the row ends in."""
-        per_tree = vector_to_array("_leaf") if self.is_forest else F.array("_leaf")
-        visits = F.posexplode(per_tree.cast("array<int>")).alias("tree_id", "leaf_id")
-        return self._transform(df).select(*map(quote, df.columns), visits)
+        asked, leaves = self._ask_each(
+            df, lambda voter: vector_to_array("_leaf") if _is_forest(voter) else F.array("_leaf")
+        )
+        per_tree = f"CAST(concat({', '.join(leaves)}) AS array<int>)"
+        return asked.selectExpr("*", f"posexplode({per_tree}) AS (tree_id, leaf_id)").drop(*leaves)
 
-    def _transform(self, df: DataFrame) -> DataFrame:
-        return self.model.transform(with_vector(df, self.features))
+    def _ask_each(
+        self, df: DataFrame, answer: Callable[[MllibTrees], Column]
+    ) -> tuple[DataFrame, list[str]]:
+        """`df` with one more column per voter, and the names of those columns."""
+        names = [f"_answer_{number}" for number in range(len(self.voters))]
+        df = with_vector(df, self.features)
+        for name, voter in zip(names, self.voters):
+            answered = voter.transform(df).withColumn(name, answer(voter))
+            df = answered.drop("rawPrediction", "probability", "prediction", "_leaf")
+        return df.drop(VECTOR), names
 
 
 def fit_decision_tree(training: TrainingSet, balanced: bool = False, **params) -> TreeModel:
     tree = DecisionTreeClassifier(**_SHARED_PARAMS | {"maxDepth": 10} | params)
-    return _fit(tree, training.weighted_patterns(balanced), training.features)
+    features = training.features
+    return TreeModel([_fit(tree, training.weighted_patterns(balanced), features)], features)
+
+
+def fit_random_forest(
+    training: TrainingSet, balanced: bool = False, n_trees: int = 10, seed: int = SEED, **params
+) -> TreeModel:
+    """Trees that each see a bootstrap of the rows, and a random few features at each node.
+
+    MLlib would resample a weighted pattern as a whole. So a small set is unrolled into rows for it,
+    and for a large one each tree gets the patterns with counts that are resampled beforehand.
+    """
+    features = training.features
+
+    def learner(**settings) -> RandomForestClassifier:
+        fixed = _SHARED_PARAMS | {"featureSubsetStrategy": "sqrt"}
+        return RandomForestClassifier(**fixed | settings | params)
+
+    if training.n_rows <= SMALL_FOREST_ROWS:
+        forest = learner(numTrees=n_trees, seed=seed)
+        return TreeModel([_fit(forest, training.weighted_rows(balanced), features)], features)
+
+    def grow(tree_seed: int) -> MllibTrees:
+        tree = learner(numTrees=1, bootstrap=False, seed=tree_seed)
+        return _fit(tree, training.bootstrap(tree_seed, balanced), features)
+
+    spark = training.patterns.sparkSession
+    return TreeModel(map_concurrently(spark, grow, range(seed, seed + n_trees)), features)
 
 
-def fit_random_forest(training: TrainingSet, balanced: bool = False, **params) -> TreeModel:
-    """The forest sees single rows, since a bootstrap of patterns is not a bootstrap of rows."""
-    forest = RandomForestClassifier(**_SHARED_PARAMS | {"numTrees": 10} | params)
-    return _fit(forest, training.weighted_rows(balanced), training.features)
+def _is_forest(voter: MllibTrees) -> bool:
+    return isinstance(voter, RandomForestClassificationModel)
 
 
-def _fit(learner: Estimator, examples: DataFrame, features: Sequence[str]) -> TreeModel:
+def _fit(learner: Estimator, examples: DataFrame, features: Sequence[str]) -> MllibTrees:
     # MLlib samples rows to find thresholds, and infers a feature's zeros from the weight that the
     # other values leave over. Uneven weights can leave none, and a flag is then never split on.
     # This addition makes zero an ordinary value and is too small to move any other.
     without_zeros = rewrite(examples, {name: f"{quote(name)} + 1e-300D" for name in features})
-    return TreeModel(learner.fit(with_vector(without_zeros, features)), features)
+    return learner.fit(with_vector(without_zeros, features))

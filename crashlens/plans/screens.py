@@ -117,8 +117,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     table = read_model_table(spark, data_dir)
     if not table.training.has_both_labels:
         return local_table(spark, [], schema)
-    shares = fit_random_forest(table.training).model.featureImportances.toArray().tolist()
-    importance = dict(zip(FEATURES, shares))
+    importance = fit_random_forest(table.training).importances()
     screened = _screen(table.rows.where(IS_TRAIN), list(FEATURES)).collect()
     screened.sort(key=lambda row: (-importance[row.feature], row.feature))
     rows = [

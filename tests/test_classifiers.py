@@ -76,18 +76,20 @@ def test_tree_scores_are_the_shares_in_its_rules(spark, request, tables):
         assert np.allclose(scores[inside(leaf, x)], [share, leaf.prediction])
 
 
+@pytest.mark.parametrize("small_rows", [trees.SMALL_FOREST_ROWS, 0], ids=["rows", "patterns"])
 @pytest.mark.parametrize("tables", ["large_dir", "awkward_dir"])
-def test_forest_scores_are_the_mean_of_its_rules(spark, request, tables):
+def test_forest_scores_are_the_mean_of_its_rules(spark, request, monkeypatch, tables, small_rows):
+    monkeypatch.setattr(trees, "SMALL_FOREST_ROWS", small_rows)
     data_dir = request.getfixturevalue(tables)
     rows = sample_models.random_forest_predictions(spark, data_dir).collect()
     check_predictions(rows, data_dir)
     leaves = sample_models.forest_rules(spark, data_dir).collect()
-    trees = defaultdict(list)
+    by_tree = defaultdict(list)
     for leaf in leaves:
         assert leaf.depth <= 5 and leaf.prediction == (leaf.p_nonfatal > 0.5)
-        trees[leaf.tree_id].append(leaf)
-    assert sorted(trees) == list(range(10))
-    for tree in trees.values():
+        by_tree[leaf.tree_id].append(leaf)
+    assert sorted(by_tree) == list(range(10))
+    for tree in by_tree.values():
         check_leaves(tree, load_splits(data_dir, "model_table")[0])
     x = np.array([row.features for row in rows])
     mean = sum(leaf.p_nonfatal * inside(leaf, x) for leaf in leaves) / 10
@@ -189,7 +191,7 @@ def test_trees_ignore_row_order_and_partitioning(table, name):
     ],
 )
 def test_tree_parameters(table, name, expected):
-    model = classifiers.LEARNERS[name](table.training).model
+    (model,) = classifiers.LEARNERS[name](table.training).voters
     assert {param: model.getOrDefault(param) for param in expected} == expected
 
 
@@ -202,7 +204,7 @@ def test_tree_splits_on_a_flag_among_many_unevenly_counted_patterns(spark, seed)
         "IF(id % 1000 = 1, 100000, 1) AS n",
     )
     tree = trees.fit_decision_tree(TrainingSet.of(patterns, ["flag", "other"], "n"), seed=seed)
-    found = [(leaf.rule(tree.features), leaf.prediction) for leaf in rules.leaves(tree.model)]
+    found = [(leaf.rule(tree.features), leaf.prediction) for leaf in rules.leaves(*tree.trees)]
     assert found == [("flag <= 0.5", 0), ("flag > 0.5", 1)]
 
 
@@ -213,14 +215,32 @@ def test_rule_text_selects_the_rows_it_counts(table):
         assert covered == leaf.fatal_rows + leaf.nonfatal_rows
 
 
-def test_a_dominant_pattern_is_unrolled_evenly_and_in_full(spark):
+def test_patterns_are_unrolled_in_full(spark):
     patterns = spark.createDataFrame([(1, 1, 10_007), (2, 0, 3)], "x int, label int, n bigint")
-    rows = TrainingSet.of(patterns, ["x"], "n").weighted_rows(True, rows_per_partition=1000)
-    per_label = rows.groupBy("label").agg({"*": "count"}).collect()
-    assert_same_rows(per_label, [(0, 3), (1, 10_007)])
+    rows = TrainingSet.of(patterns, ["x"], "n").weighted_rows(balanced=True)
+    assert_same_rows(rows.groupBy("label").count().collect(), [(0, 3), (1, 10_007)])
     assert_same_rows(rows.groupBy("label").sum(WEIGHT).collect(), [(0, 5005.0), (1, 5005.0)])
-    sizes = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
-    assert max(size for _, size in sizes) < 4000
+
+
+def test_a_forest_on_a_trillion_rows_never_unrolls_them(spark):
+    rows = [(1, 1, 10**12), (2, 0, 10**10)]
+    training = TrainingSet.of(spark.createDataFrame(rows, "x int, label int, n bigint"), ["x"], "n")
+    scored = trees.fit_random_forest(training, balanced=True).score(training.patterns)
+    assert_same_rows(scored.select("x", "p_nonfatal").collect(), [(1, 1.0), (2, 0.0)])
+
+
+@pytest.mark.parametrize("n", [1, 7, 49, 50, 10**9])
+def test_bootstrap_counts_are_poisson(spark, n):
+    size = 20_000
+    training = TrainingSet.of(spark.range(size).selectExpr("id", "0 AS label"), ["id"], str(n))
+    first, second = np.zeros((2, size))
+    for seed, counts in enumerate((first, second)):
+        for pattern, weight in training.bootstrap(seed).select("id", WEIGHT).collect():
+            counts[pattern] = weight
+    z = (first - n) / math.sqrt(n)
+    assert (z.mean(), z.var()) == pytest.approx((0, 1), abs=0.05)
+    assert (z**3).mean() == pytest.approx(1 / math.sqrt(n), abs=0.15)
+    assert abs(np.corrcoef(first, second)[0, 1]) < 0.03
 
 
 def test_training_rejects_other_labels(spark):
