@@ -100,7 +100,7 @@ class TrainingSet:
         """
         count = poisson("n_rows", f"bootstrap:{seed}", [*self.features, "label"])
         drawn = self.patterns.selectExpr("*", f"{once(count)} AS n_drawn").where("n_drawn > 0")
-        return self._weigh(drawn, "n_drawn", balanced)
+        return checkpoint(self._weigh(drawn, "n_drawn", balanced))
 
     def _weigh(self, examples: DataFrame, count: str, balanced: bool) -> DataFrame:
         return examples.selectExpr("*", f"{count} * {self.class_weight(balanced)} AS {WEIGHT}")
