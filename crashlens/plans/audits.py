@@ -10,7 +10,11 @@ from crashlens.sources.tables import read_codebook, read_reports
 
 
 def join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every row that the two inner joins keep or silently lose, by reason."""
+    """Account for every row that the two inner joins keep or silently lose, by reason.
+
+    A row's `fate` is the first that applies of 'null_key', a missing partner ('no_accident',
+    'no_vehicle' or 'no_casualty') and 'joined'. Each table's counts add up to its size.
+    """
     return integrity.audit_join_losses(read_reports(spark, data_dir))
 
 
@@ -20,19 +24,31 @@ def key_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the natural keys that occur more than once and so multiply rows in the joins."""
+    """List the natural keys that occur more than once and so multiply rows in the joins.
+
+    `n_versions` counts the rows that differ in more than `received_at`: 1 means that a report was
+    merely sent again, and more that it was corrected.
+    """
     tables = read_reports(spark, data_dir).by_table()
     return union_all(*(integrity.find_repeated_keys(rows, table) for table, rows in tables))
 
 
 def code_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the null, missing and unlisted codes in the columns that the codebook covers."""
+    """Find the null, missing and unlisted codes in the columns that the codebook covers.
+
+    Recoding passes such values through, so the models would take them for quantities. `share` is of
+    all rows of the column's table.
+    """
     reports = read_reports(spark, data_dir)
     return integrity.find_invalid_codes(reports, read_codebook(spark, data_dir))
 
 
 def declared_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find accidents whose declared vehicles or casualties disagree with the other tables."""
+    """Find accidents whose declared vehicles or casualties disagree with the other tables.
+
+    Both declared numbers are features of the models. They are compared with the distinct vehicles
+    and casualties found under the index; a declared null or -1 always disagrees.
+    """
     return integrity.find_wrong_declared_counts(read_reports(spark, data_dir))
 
 

@@ -34,7 +34,11 @@ def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster all train rows from stated starting centres, so that anyone gets the same ones."""
+    """Cluster all train rows from stated starting centres, so that anyone gets the same ones.
+
+    The three centres start at the mean vector, with the `STARTING_SPEED_LIMITS` in place of its
+    own. The features are unscaled, so the speed limit decides most of a row's cluster.
+    """
     training = read_patterns(spark, data_dir).training()
     centers = _fit_from_fixed_start(training)
     clusters = clustering.describe_clusters(centers, training.patterns, "n_rows")
@@ -42,7 +46,11 @@ def kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each cluster's cost and fatal share, on the train rows and on unseen rows."""
+    """Give each cluster's cost and fatal share, on the train rows and on unseen rows.
+
+    The centres are those of `kmeans_fixed_start`. `cost` sums the squared distances to a centre,
+    and `split_cost` sums that over a split's clusters.
+    """
     population = read_patterns(spark, data_dir)
     assigned = _fit_from_fixed_start(population.training()).assign(population.rows)
     fatal_rows = total("n_rows", "label = 0")

@@ -42,7 +42,11 @@ def _balanced_fit(spark: SparkSession, data_dir: str, fit: Callable) -> DataFram
 
 
 def weighted_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a class-balanced logistic regression and give each feature's effect on the fatal odds."""
+    """Fit a class-balanced logistic regression and give each feature's effect on the fatal odds.
+
+    `fatal_odds_ratio` is the factor by which one more unit of a feature multiplies those odds.
+    `loss` is the average of the two labels' mean log losses.
+    """
     fitted = _balanced_fit(spark, data_dir, linear.fit_logistic_regression)
     odds_ratio = f"IF(term = '{linear.INTERCEPT}', NULL, exp(-coefficient)) AS fatal_odds_ratio"
     return fitted.selectExpr("term", "coefficient", odds_ratio, "loss", "train_rows")

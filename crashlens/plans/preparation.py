@@ -42,7 +42,10 @@ def casualty_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recode each accident's severity to the label and keep only its key and numeric columns."""
+    """Recode each accident's severity to the label and keep only its key and numeric columns.
+
+    Severity 1 becomes 0 (fatal), and 2 and 3 become 1. Any other value stays as it is.
+    """
     accidents = read_table(spark, data_dir, ACCIDENTS)
     return cleaning.recode_label(accidents, SEVERITY, SEVERITY_LABELS).selectExpr(
         *ACCIDENT_KEY, "label", *(name for name in CIRCUMSTANCES if name in ACCIDENTS.fields)
@@ -71,13 +74,21 @@ def fatal_casualties(spark: SparkSession, data_dir: str, condition: str = "label
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the missing code in every vehicle column by that column's most frequent value."""
+    """Replace the missing code in every vehicle column by that column's most frequent value.
+
+    The missing code and null compete too: where -1 is the most frequent value the column stays as
+    it is, and where null is, -1 becomes null. Existing nulls are not filled.
+    """
     vehicles = read_table(spark, data_dir, VEHICLES).drop("received_at")
     return cleaning.impute_mode(vehicles, VEHICLES.coded_columns)
 
 
 def impute_mode_by_force(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing accident features with what is usual in the same police force."""
+    """Fill missing accident features with what is usual in the same police force.
+
+    Roads and speed limits differ by area, so the force's most frequent known value is a better
+    guess than the country's. `n_imputed` counts the values replaced in a row.
+    """
     accidents = read_table(spark, data_dir, ACCIDENTS).selectExpr(
         *ACCIDENT_KEY, "police_force", *ACCIDENT_FEATURES
     )
@@ -99,7 +110,11 @@ def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the balanced sample into cleaned feature vectors, split 70/30 by casualty."""
+    """Turn the balanced sample into cleaned feature vectors, split 70/30 by casualty.
+
+    Missing codes become the sample's most frequent value and detail codes become presence flags.
+    Rows that still have a null or negative feature are left out, as naive Bayes cannot take them.
+    """
     table = read_model_table(spark, data_dir)
     report("Missing codes before and after imputation", table.audit)
     log.info("Rows left out for a null or negative feature: %d", table.left_out.count())

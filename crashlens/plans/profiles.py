@@ -39,7 +39,11 @@ def _for_each_table(
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count joined rows per label, with the sampling fraction that would balance the classes."""
+    """Count joined rows per label, with the sampling fraction that would balance the classes.
+
+    Severities that map to neither label are listed under their own value, to show what labelling
+    would drop.
+    """
     joined = recode_label(join_reports(read_reports(spark, data_dir)), SEVERITY, SEVERITY_LABELS)
     fatal_rows = "sum(IF(label = 0, n_rows, 0)) OVER ()"
     return compress(joined, ["label"]).selectExpr(

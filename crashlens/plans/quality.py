@@ -45,7 +45,10 @@ def ranking_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace fatal cases caught against false alarms at every threshold, to choose one."""
+    """Trace fatal cases caught against false alarms at every threshold, to choose one.
+
+    A held-out row is flagged as fatal if its `p_nonfatal` is at most `threshold_percent` / 100.
+    """
     test = read_patterns(spark, data_dir).scored().where(IS_TEST)
     return evaluation.threshold_sweep(test, "n_rows")
 

@@ -81,7 +81,11 @@ def _tree_rule_table(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 
 
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the decision tree's leaves as bounds on the features, with the rows each one covers."""
+    """List the decision tree's leaves as bounds on the features, with the rows each one covers.
+
+    The bounds are in feature order and null where there is none. A vector is in a leaf if each
+    value is above its lower bound and at most its upper bound.
+    """
     return _tree_rule_table(spark, data_dir).selectExpr(
         "leaf_id",
         "depth",
@@ -100,7 +104,11 @@ def tree_depth_sweep(spark: SparkSession, data_dir: str, max_depth: int = 10) ->
 
 
 def forest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the leaves of each tree of the forest, with the train rows each one covers."""
+    """List the leaves of each tree of the forest, with the train rows each one covers.
+
+    The bounds are as in `tree_rules`. `p_nonfatal` comes from the tree's own resample, and its mean
+    over the trees is the forest's score; the row counts are of all train rows.
+    """
     table = read_model_table(spark, data_dir)
     if table.training.has_both_labels:
         forest = fit_random_forest(table.training)

@@ -15,7 +15,7 @@ from crashlens.functions.csv_text import (
     split_fields,
     type_rank,
 )
-from crashlens.functions.sql import array, is_in, literal, name_at, once, switch
+from crashlens.functions.sql import array, is_in, literal, name_at, once, switch, unfold
 from crashlens.functions.statistics import total
 from crashlens.operators.frames import local_table, summarize, union_all
 from crashlens.schema import REPORT_TABLES, Reports, Table
@@ -28,6 +28,9 @@ QUARANTINE_DDL = (
     "reason string, bad_column string"
 )
 
+# Typing more fields in one step generates a method that is too large for the JIT compiler.
+_FIELDS_PER_STEP = 15
+
 _HEADER_START = "Accident_Index"
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -79,12 +82,16 @@ def _fault(table: Table) -> str:
 
 def accepted_reports(lines: DataFrame, table: Table) -> DataFrame:
     """The readable records of one kind, as `line_id` and typed fields."""
-    readable = _records(lines, table).where(f"{_fault(table)} IS NULL")
-    typed = (
-        f"{parse_field(f'get(fields, {position})', sql_type)} AS {name}"
+    rows = _with_fields(_records(lines, table).where(f"{_fault(table)} IS NULL"))
+    rows = rows.select("line_id", "fields")
+    typed = [
+        (name, parse_field(f"get(fields, {position})", sql_type))
         for position, (name, sql_type) in enumerate(table.fields.items())
-    )
-    return _with_fields(readable).selectExpr("line_id", *typed)
+    ]
+    for first in range(0, len(typed), _FIELDS_PER_STEP):
+        names, values = zip(*typed[first : first + _FIELDS_PER_STEP])
+        rows = rows.selectExpr("*", unfold(names, [values]))
+    return rows.drop("fields")
 
 
 def rejected_lines(lines: DataFrame, tables: Sequence[Table] = REPORT_TABLES) -> DataFrame:

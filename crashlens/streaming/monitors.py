@@ -57,7 +57,11 @@ def target_correlation_job(accidents: DataFrame, folder: str) -> StreamJob:
 
 
 def stream_class_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Keep running counts of fatal and non-fatal reports per month, late ones included."""
+    """Keep running counts of fatal and non-fatal reports per month, late ones included.
+
+    `late_rows` counts the reports received over `LATE_AFTER_DAYS` after the accident, which shows
+    how long a month's figures keep moving. Reports without a label or a real date are left out.
+    """
     feed = table_feed(spark, data_dir, ACCIDENTS)
     folder = folder or new_folder(spark, "class-counts")
     return class_counts_job(feed, folder).drain()
