@@ -3,6 +3,7 @@
 import os
 import shutil
 from datetime import timedelta
+from itertools import pairwise
 
 import pytest
 
@@ -111,6 +112,17 @@ def test_scoring_resumes(spark, run_with_crash, awkward_dir):
     assert_matches_definition(scores, awkward_dir, "stream_scoring")
 
 
+def test_the_join_does_not_depend_on_the_feeds_speeds(spark, awkward_dir, tmp_path):
+    tables = made_up.awkward_tables()
+    for name, n_files in (("accidents", 4), ("vehicles", 1), ("casualties", 2)):
+        rows = sorted(tables[name], key=lambda row: row["received_at"])
+        cuts = [len(rows) * file // n_files for file in range(n_files + 1)]
+        for first, last in pairwise(cuts):
+            add_file(tmp_path, name, rows[first:last])
+    joined = joining.casualty_join_job(three_feeds(spark, tmp_path), str(tmp_path / "job")).drain()
+    assert_matches_definition(joined, awkward_dir, "stream_casualty_join")
+
+
 def test_partners_meet_from_opposite_ends_of_the_wait(spark, tmp_path):
     inbox, wait = tmp_path / "inbox", timedelta(days=30)
     made_up.write_tables(inbox, vehicles=[report(VEHICLES, received_at=START - wait)])
@@ -123,7 +135,7 @@ def test_partners_meet_from_opposite_ends_of_the_wait(spark, tmp_path):
     assert [row.casualty_reference for row in job.drain().collect()] == [1]
 
 
-def test_small_corrections_do_not_rewrite_the_current_table(spark, tmp_path):
+def test_the_current_table_is_rewritten_only_once_changes_outweigh_it(spark, tmp_path):
     def versions(count: int, day: int, severity: int):
         return spark.range(count).selectExpr(
             "md5(string(id)) AS accident_index",
@@ -141,6 +153,13 @@ def test_small_corrections_do_not_rewrite_the_current_table(spark, tmp_path):
     current = table.read().groupBy("accident_severity", "n_reports").count()
     assert sorted(current.collect()) == [(1, 3, 2), (3, 1, 4997), (3, 2, 1)]
 
+    table.merge(versions(6000, 1, 2), 3)
+    table.merge(versions(1, 4, 2), 4)
+    assert sorted(path.name for path in tmp_path.glob("merged/*")) == ["batch_id=0", "batch_id=4"]
+    current = table.read().groupBy("accident_severity", "n_reports").count()
+    expected = [(1, 4, 1), (2, 1, 1000), (2, 5, 1), (3, 2, 4997), (3, 3, 1)]
+    assert sorted(current.collect()) == expected
+
 
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     add_file(tmp_path, "accidents", [report(ACCIDENTS, accident_date="02/11/2019")])
