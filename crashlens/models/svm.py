@@ -17,6 +17,7 @@ from crashlens.operators.frames import summarize
 # The step lengths that one aggregation tries along a direction.
 _STEPS = (0.0, 1.0, 0.5, 0.2, 0.05)
 _SHARPENING = 5
+_NEGLIGIBLE_GAIN = 1e-12
 
 
 def fit_linear_svm(
@@ -33,12 +34,13 @@ def fit_linear_svm(
     for _ in range(iterations):
         trials = [terms + step * direction for step in _STEPS]
         sums = _sums_at_best_trial(examples, trials, smoothing)
-        if sums[0].trial == 0 and direction.any():
+        pull = np.array([row.pull for row in sums])
+        if sums[0].trial == 0 and pull @ direction > _NEGLIGIBLE_GAIN:
+            # The direction leads downhill, but even the shortest step went too far.
             direction = direction * _STEPS[-1] / 2
             continue
         terms, gap = trials[sums[0].trial], sums[0].gap
         hessian = np.array([row.curvature for row in sums])
-        pull = np.array([row.pull for row in sums])
         direction = _solve(hessian, pull)
         left_to_gain = pull @ direction
         if gap + left_to_gain < tolerance:

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -175,6 +176,16 @@ def test_svm_separates_despite_constant_repeated_and_huge_features(spark):
     assert svm.fit_linear_svm(training).mean_loss(training) < 1e-4
 
 
+def test_svm_ends_soon_when_the_features_tell_nothing(spark):
+    # These counts give class weights that differ in the last bit, so the gradient is only noise.
+    rows = [(30, 0, 2), (30, 1, 13)]
+    training = TrainingSet.of(spark.createDataFrame(rows, "x int, label int, n int"), ["x"], "n")
+    with mock.patch.object(svm, "summarize", wraps=svm.summarize) as aggregation:
+        model = svm.fit_linear_svm(training, balanced=True)
+    assert aggregation.call_count < 15
+    assert model.mean_loss(training, balanced=True) == pytest.approx(1)
+
+
 @pytest.mark.parametrize("name", ["decision_tree", "random_forest"])
 def test_trees_ignore_row_order_and_partitioning(table, name):
     reordered = table.rows.where("split = 'train'").repartition(7).sortWithinPartitions("label")
