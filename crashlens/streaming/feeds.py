@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.schema import CSV_LINES_DDL, Table
+from crashlens.sources.storage import list_names
 from crashlens.sources.tables import table_path
 
 # A backlog is worked off in batches of this size, which bounds what a failure has to repeat.
@@ -11,6 +12,8 @@ BATCH_LIMIT = {"maxBytesPerTrigger": 256 << 30}
 
 def read_feed(spark: SparkSession, path: str, schema: str, **options: str | int) -> DataFrame:
     """Stream a Parquet file, or the files that are in a folder or arrive there later."""
+    if not list_names(spark, path):
+        raise FileNotFoundError(path)
     # Spark streams a lone file only if it is named by a glob.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return spark.readStream.schema(schema).options(**options).parquet(f"{parent}{slash}{{{name}}}")

@@ -173,3 +173,8 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
     finally:
         query.stop()
     assert job.drain().collect() == [("2019-11", 0, 2, 1)]
+
+
+def test_a_mistyped_path_is_not_taken_for_a_quiet_feed(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        feed(spark, tmp_path, "accidents")
