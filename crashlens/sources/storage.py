@@ -60,13 +60,13 @@ def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bo
     never see half a write and a restarted job repeats nothing.
     """
     spark = df.sparkSession
-    files, target = _locate(spark, path)
+    files, target = locate(spark, path)
     if files.exists(target):
         log.info("Keeping %s, which an earlier run wrote", path)
         return False
     incoming = f"{target.getParent().toString()}/_incoming-{uuid.uuid4().hex}"
     df.write.parquet(incoming, partitionBy=list(partition_by) or None)
-    if not files.rename(_locate(spark, incoming)[1], target):
+    if not files.rename(locate(spark, incoming)[1], target):
         raise OSError(f"could not publish {incoming} as {path}")
     log.info("Wrote %s", path)
     return True
@@ -81,22 +81,22 @@ def read_parts(spark: SparkSession, path: str, schema: str | StructType) -> Data
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    files, target = _locate(spark, path)
+    files, target = locate(spark, path)
     return files.exists(target)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    files, target = _locate(spark, path)
+    files, target = locate(spark, path)
     return files.getContentSummary(target).getLength()
 
 
 def list_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last path component of everything that matches a glob."""
-    files, target = _locate(spark, pattern)
+    files, target = locate(spark, pattern)
     return [status.getPath().getName() for status in files.globStatus(target) or ()]
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path behind a location, which PySpark has no wrapper for."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
