@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding of documents with bounded-lookahead streaming transducers.
 
-A vocabulary is a byte-level BPE file of the tokenizers library, whose results these equal. Token
-ids are packed into one binary value per text as little-endian unsigned 32-bit integers, the form
-that training loaders map into memory.
+A vocabulary is a byte-level BPE file of the tokenizers library, whose results these equal. A text's
+token ids are an array or, if `packed`, one binary value of little-endian unsigned 32-bit integers,
+the form that training loaders map into memory.
 """
 
 import json
@@ -19,6 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
 from crashlens.llm.documents import utf8_of
@@ -28,47 +29,51 @@ from crashlens.llm.vocabularies import safe_separators, split_safely
 
 TOKEN_ID = np.dtype("<u4")
 
-_ENCODED = "n_tokens long, token_ids binary"
 _DECODED = "decoded string"
 _STEP = 1 << 13
 _REMEMBERED_WORDS = 500_000
 _REMEMBERED_WORD_CHARS = 32
 # From the combining marks on, normal forms and character classes depend on the Unicode version.
-_BEYOND_LATIN = re.compile("[^\x00-˿]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u02ff]")
 
 
-def encode(docs: DataFrame, vocabulary: str | Path) -> DataFrame:
-    """Add `n_tokens` and the packed `token_ids`, without added special tokens or truncation.
+def encode(docs: DataFrame, vocabulary: str | Path, packed: bool = False) -> DataFrame:
+    """Add `n_tokens` and `token_ids`, without added special tokens or truncation.
 
     Special strings within a text become their tokens. A null or empty text has no tokens. Rows are
     independent of one another, and nothing is shuffled.
     """
-    return annotate(docs, _Codec.load(vocabulary).encode, _ENCODED, utf8_of(docs))
+    codec = _Codec.load(vocabulary, packed)
+    return annotate(docs, codec.encode, codec.encoded_schema, utf8_of(docs))
 
 
 def decode(encoded: DataFrame, vocabulary: str | Path, readable: bool = False) -> DataFrame:
-    """Add the text of the packed `token_ids` as `decoded`; null ids give an empty text.
+    """Add the text of `token_ids`, packed or not, as `decoded`; null ids give an empty text.
 
     Special tokens are kept. A vocabulary that names no decoder decodes to its tokens' spellings
     with spaces between them, unless `readable` asks for the words that they spell.
     """
-    token_ids = F.coalesce("token_ids", F.lit(b""))
-    return annotate(encoded, _Codec.load(vocabulary, readable).decode, _DECODED, token_ids)
+    packed = isinstance(encoded.schema["token_ids"].dataType, BinaryType)
+    codec = _Codec.load(vocabulary, packed, readable)
+    return annotate(encoded, codec.decode, _DECODED, F.col("token_ids"))
 
 
-def round_trip(docs: DataFrame, vocabulary: str | Path, readable: bool = False) -> DataFrame:
+def round_trip(
+    docs: DataFrame, vocabulary: str | Path, packed: bool = False, readable: bool = False
+) -> DataFrame:
     """`encode` and `decode` in one pass."""
-    codec = _Codec.load(vocabulary, readable)
-    return annotate(docs, codec.round_trip, f"{_ENCODED}, {_DECODED}", utf8_of(docs))
+    codec = _Codec.load(vocabulary, packed, readable)
+    return annotate(docs, codec.round_trip, f"{codec.encoded_schema}, {_DECODED}", utf8_of(docs))
 
 
 @dataclass
 class _Codec:
     content: bytes
+    packed: bool
     readable: bool
 
     @classmethod
-    def load(cls, vocabulary: str | Path, readable: bool = False) -> "_Codec":
+    def load(cls, vocabulary: str | Path, packed: bool, readable: bool = False) -> "_Codec":
         content = Path(vocabulary).read_bytes()
         settings = json.loads(content)
         model, splitting = settings["model"], _steps(settings["pre_tokenizer"])
@@ -76,25 +81,37 @@ class _Codec:
         byte_level = any(step["type"] == "ByteLevel" for step in splitting)
         if "merges" not in model or not byte_level or any(map(model.get, variants)):
             raise ValueError(f"{vocabulary} is not a plain byte-level BPE vocabulary")
-        return cls(content, readable)
+        return cls(content, packed, readable)
+
+    @property
+    def encoded_schema(self) -> str:
+        return f"n_tokens long, token_ids {'binary' if self.packed else 'array<int>'}"
 
     def encode(self, texts: pa.Array) -> Columns:
-        packed = [self._encode(text.decode(errors="replace")) for text in texts.to_pylist()]
-        return [len(ids) // TOKEN_ID.itemsize for ids in packed], packed
+        return self._columns(list(map(self._encode, texts.to_pylist())))
 
-    def decode(self, packed: pa.Array) -> Columns:
-        return [list(map(self._decode, packed.to_pylist()))]
+    def decode(self, token_ids: pa.Array) -> Columns:
+        if self.packed:
+            rows = [np.frombuffer(ids or b"", TOKEN_ID) for ids in token_ids.to_pylist()]
+        else:
+            rows = [ids.values.drop_null().to_numpy() for ids in token_ids.fill_null([])]
+        return [list(map(self._decode, rows))]
 
     def round_trip(self, texts: pa.Array) -> Columns:
-        n_tokens, packed = self.encode(texts)
-        return n_tokens, packed, list(map(self._decode, packed))
+        rows = list(map(self._encode, texts.to_pylist()))
+        return *self._columns(rows), list(map(self._decode, rows))
+
+    def _columns(self, rows: list[np.ndarray]) -> Columns:
+        stored = [ids.tobytes() if self.packed else ids.astype(np.int32) for ids in rows]
+        return list(map(len, rows)), stored
 
-    def _encode(self, text: str) -> bytes:
+    def _encode(self, text: bytes) -> np.ndarray:
         ids_of = self._word_ids.__getitem__
-        return b"".join([b"".join(map(ids_of, words)) for words in self._splitter.words(text)])
+        steps = self._splitter.words(text.decode(errors="replace"))
+        return np.frombuffer(b"".join([b"".join(map(ids_of, words)) for words in steps]), TOKEN_ID)
 
-    def _decode(self, packed: bytes) -> str:
-        ids, decoder = np.frombuffer(packed, TOKEN_ID), self._decoder
+    def _decode(self, ids: np.ndarray) -> str:
+        decoder = self._decoder
         parts = [decoder.feed(ids[start : start + _STEP]) for start in range(0, len(ids), _STEP)]
         return "".join(parts) + decoder.end_text()
 

@@ -127,6 +127,8 @@ def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
 
 
 def _byte_sizes(values: pa.Array) -> np.ndarray:
+    if pa.types.is_list(values.type):
+        return np.diff(values.offsets) * values.type.value_type.byte_width
     return pc.binary_length(values).fill_null(0).to_numpy()
 
 
