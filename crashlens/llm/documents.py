@@ -1,5 +1,6 @@
-"""Expressions for a document's text and identity."""
+"""A document's text, words and identity."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,13 @@ def utf8_of(docs: DataFrame) -> Column:
     return text_of(docs).cast("binary")
 
 
+def single_spaced(text: bytes) -> tuple[bytes, np.ndarray]:
+    """The words between ASCII white space, each with one space after it, and their bounds."""
+    spaced = b" ".join([*text.split(), b""])
+    word_ends = np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" ")) + 1
+    return spaced, np.concatenate(([0], word_ends))
+
+
 def row_key(docs: DataFrame) -> tuple[Column, Column]:
     """`rank` and `text_key`, which order the documents and tell them apart.
 
