@@ -4,6 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm import bpe
+from crashlens.llm.decontamination import find_contamination
+from crashlens.llm.importance import resample_by_importance
+from crashlens.llm.lm_scoring import score_documents
+from crashlens.llm.quality_rules import apply_quality_rules
+from crashlens.llm.simhash import near_duplicate_groups
+from crashlens.llm.substring_dedup import remove_repeated_passages
+from crashlens.llm.suffix_array_dedup import remove_repeated_bytes
 from crashlens.llm.token_counts import count_tokens
 from crashlens.llm.vocabularies import vocabulary_path
 
@@ -23,12 +30,62 @@ def token_counts(spark: SparkSession, data_dir: str, limit: int = 4096) -> DataF
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under models that are trained on four fifths of them."""
+    held_out = F.expr("crc32(string(doc_id)) % 5 = 1")
+    return score_documents(read_table(spark, data_dir, "documents"), held_out)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     docs = read_table(spark, data_dir, "documents")
-    return bpe.round_trip(docs, vocabulary_path(ENCODING_VOCABULARY)).select(
+    return bpe.round_trip(docs, vocabulary_path(ENCODING_VOCABULARY), packed=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur twice, and what is left."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, and which."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).select(
+        "doc_id", "contaminated", F.size("matches").cast("long").alias("n_matches"), "matches"
+    )
+
+
+def importance_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the good, harmless ones, and whether resampling keeps it."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return resample_by_importance(docs, labels).select("doc_id", "log_weight", "kept")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 50-word passages of earlier ones, and what is left."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the first document of its group of near copies."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality counts, and whether the rules calibrated for its language keep it."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return apply_quality_rules(docs, labels)
