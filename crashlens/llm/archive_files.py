@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from functools import partial
 from itertools import chain
 from typing import BinaryIO
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -52,9 +53,9 @@ def write_archives(
     if files.exists(target):
         raise FileExistsError(folder)
     files.mkdirs(target)
-    uri = files.makeQualified(target).toUri().toString()
+    folder = files.makeQualified(target).toString()
     with Scratch(records.sparkSession, "archives") as scratch:
-        write = partial(_write_files, serialize, uri, suffix, file_bytes)
+        write = partial(_write_files, serialize, folder, suffix, file_bytes)
         written = scratch.table(map_batches(records, write, _FILE))
         return keep(map_batches(written, _reveal_files, _FILE), "archive-files")
 
@@ -68,10 +69,15 @@ def read_up_to(stream: BinaryIO, length: int) -> bytes:
     return b"".join(parts)
 
 
+def _file_system(path: str) -> tuple[FileSystem, str]:
+    """Hadoop spells a path like a URI, but without escapes."""
+    return FileSystem.from_uri(quote(path, safe="/:@") if ":/" in path else path)
+
+
 @contextmanager
 def _open(path: str, content: bytes | None = None) -> Iterator[BinaryIO]:
     if content is None:
-        files, name = FileSystem.from_uri(path)
+        files, name = _file_system(path)
         raw = files.open_input_stream(name, compression=None)
     else:
         raw = io.BytesIO(content)
@@ -109,7 +115,7 @@ def _write_files(
     members = (gzip.compress(serialize(row), 1, mtime=0) for row in _rows(batches, 64))
     for first in members:
         path, n_records = f"{folder}/{uuid4().hex}{suffix}", 0
-        files, name = FileSystem.from_uri(path)
+        files, name = _file_system(path)
         with files.open_output_stream(_hidden(name), compression=None, buffer_size=1 << 20) as file:
             for member in chain([first], members):
                 file.write(member)
@@ -121,7 +127,7 @@ def _write_files(
 
 def _reveal_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        for files, name in map(FileSystem.from_uri, batch["path"].to_pylist()):
+        for files, name in map(_file_system, batch["path"].to_pylist()):
             if files.get_file_info(name).type == FileType.NotFound:
                 files.move(_hidden(name), name)
         yield batch.columns
