@@ -23,12 +23,12 @@ from crashlens.operators.ordering import running_total
 
 CRITERIA = ("quality = 1", "toxic = 0")
 
-_BUCKET_BITS = 15
+_BUCKET_BITS = 17
 _N_BUCKETS = 2 << _BUCKET_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Weights are those of a text with this many n-grams, so that length alone decides nothing.
 _STANDARD_LENGTH = 2048
-_PRIOR_COUNT = 5
+_PRIOR_COUNT = 1
 _CHANCE_DEVIATIONS = 4
 _FOLDS = 4
 
@@ -170,12 +170,14 @@ def _zero_points(weighed: DataFrame, n_criteria: int, loss_cost: float) -> list[
     )
     steps, floors, wanted, unwanted = map(np.array, bins.columns)
     costs = loss_cost * wanted - unwanted
-    return [_cheapest_cut(floors[steps == step], costs[steps == step]) for step in range(n_criteria)]
+    cuts = [_cheapest_cut(floors[steps == step], costs[steps == step]) for step in range(n_criteria)]
+    # A ratio that no cut improves on plays no part, but the first must always give a weight.
+    return [max(cuts[0], float(floors.min(initial=0) - _STANDARD_LENGTH)), *cuts[1:]]
 
 
 def _cheapest_cut(floors: np.ndarray, costs_of_dropping: np.ndarray) -> float:
     totals = np.cumsum(costs_of_dropping) - costs_of_dropping
     if not (totals < 0).any():
-        return float(floors.min(initial=0))
-    cheapest = floors[totals == totals.min()]
-    return float(cheapest[0] + cheapest[-1]) / 2
+        return -math.inf
+    first, last = np.flatnonzero(totals == totals.min())[[0, -1]]
+    return float(floors[first - 1] + 1 + floors[last]) / 2
