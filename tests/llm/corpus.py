@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from collections.abc import Iterable
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,12 @@ def stored_documents(data_dir: str) -> list[Document]:
     return list(zip(stored["doc_id"].to_pylist(), stored["text"].to_pylist()))
 
 
+def run_sql(data_dir: str, sql: str) -> list[tuple]:
+    with duckdb.connect() as connection:
+        connection.register("documents", pq.read_table(f"{data_dir}/documents.parquet"))
+        return connection.execute(sql).fetchall()
+
+
 def utf8(text: str | None) -> bytes:
     return (text or "").encode()
 

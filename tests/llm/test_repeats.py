@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from crashlens.llm import jobs, repeats
+from crashlens.llm.definitions import REPEATED_PASSAGES_SQL
 from crashlens.llm.substring_dedup import maximal_repeats, remove_repeated_passages
 from crashlens.llm.suffix_array_dedup import _SuffixArrayIndex, remove_repeated_bytes, suffix_array
 from tests.llm import corpus
@@ -143,3 +144,8 @@ def test_the_byte_job_equals_brute_force(spark, small_dir):
     cut = without_repeated_bytes(corpus.stored_documents(small_dir), 200)
     expected = [(*counts, len(spans), sha256(kept).hexdigest()) for *counts, spans, kept in cut]
     assert bag(jobs.repeated_bytes(spark, small_dir)) == bag(expected)
+
+
+def test_the_passage_job_equals_its_definition(spark, medium_dir):
+    expected = corpus.run_sql(medium_dir, REPEATED_PASSAGES_SQL)
+    assert bag(jobs.repeated_passages(spark, medium_dir)) == bag(expected)
