@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from crashlens.catalog import JOBS, purpose
 from crashlens.design import STANDARD, StudyDesign
-from crashlens.reporting import format_table, log
+from crashlens.reporting import format_table
 from crashlens.session import build_session
 from crashlens.study import run_study
 
@@ -91,5 +91,4 @@ def _run_job(args: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(stream=sys.stdout, format="%(message)s\n")
-    log.setLevel(logging.INFO)
     args.handler(args)

@@ -20,7 +20,7 @@ from crashlens.plans.inputs import (
     read_sample,
     read_split,
 )
-from crashlens.reporting import log, report
+from crashlens.reporting import announce, report
 from crashlens.schema import ACCIDENT_KEY, ACCIDENTS, JOINED_KEY, VEHICLE_KEY, VEHICLES
 from crashlens.sources.storage import materialize
 from crashlens.sources.tables import read_reports, read_table
@@ -117,7 +117,7 @@ def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = read_model_table(spark, data_dir)
     report("Missing codes before and after imputation", table.audit)
-    log.info("Rows left out for a null or negative feature: %d", table.left_out.count())
+    announce(f"Rows left out for a null or negative feature: {table.left_out.count()}")
     return table.rows.selectExpr(*JOINED_KEY, "label", PACKED_FEATURES, "split")
 
 

@@ -13,7 +13,7 @@ from crashlens.operators.evaluation import (
 )
 from crashlens.operators.frames import local_table
 from crashlens.plans.inputs import PACKED_FEATURES, read_model_table
-from crashlens.reporting import log, report
+from crashlens.reporting import announce, report
 from crashlens.schema import JOINED_KEY
 
 _TEST_ROW = (*JOINED_KEY, "label", PACKED_FEATURES)
@@ -31,7 +31,7 @@ def _predictions(
     quality = report(f"Quality of {name}", with_metrics(confusion_counts(scored), *STUDY_METRICS))
     report(f"Confusion matrix of {name}", confusion_matrix(quality))
     if isinstance(classifier, TreeModel):
-        log.info("Rules of %s\n%s", name, rules.describe_rules(classifier))
+        announce(f"Rules of {name}\n{rules.describe_rules(classifier)}")
     return scored.selectExpr(*_TEST_ROW, score, "prediction")
 
 

@@ -1,6 +1,11 @@
-"""Findings that jobs report on their way to a result, through the `crashlens` logger."""
+"""Findings that jobs report on their way to a result.
+
+They go to the `crashlens` logger at level INFO, or to standard error if logging is not set up.
+Raise that logger's level to silence them.
+"""
 
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +13,14 @@ from pyspark.sql import DataFrame
 from crashlens.operators.frames import local_table
 
 log = logging.getLogger("crashlens")
+log.setLevel(log.level or logging.INFO)
+
+
+def announce(finding: str) -> None:
+    if log.hasHandlers():
+        log.info("%s", finding)
+    elif log.isEnabledFor(logging.INFO):
+        print(finding, file=sys.stderr)
 
 
 def report(title: str, summary: DataFrame, sort_key: Callable | None = None) -> DataFrame:
@@ -18,7 +31,7 @@ def report(title: str, summary: DataFrame, sort_key: Callable | None = None) ->
     rows = summary.collect()
     if sort_key:
         rows.sort(key=sort_key)
-    log.info("%s\n%s", title, format_table(summary.columns, rows))
+    announce(f"{title}\n{format_table(summary.columns, rows)}")
     return local_table(summary.sparkSession, rows, summary.schema)
 
 
