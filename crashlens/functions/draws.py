@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from crashlens.functions.sql import literal, quote
 
 _DRAW_DIGITS = 8
+# At least 45% of all attempts succeed, so all of these fail less often than a double can tell.
+_POISSON_ATTEMPTS = 64
+_STIRLING_SHIFT = 8
 
 
 def key_digest(salt: str, keys: Sequence[str]) -> str:
@@ -39,18 +42,29 @@ def uniform(salt: str, keys: Sequence[str]) -> str:
 
 
 def poisson(mean: str, salt: str, keys: Sequence[str]) -> str:
-    """A Poisson count for an integer mean.
+    """A Poisson count for an integer mean of 1 or more, exact and equally cheap at every mean.
 
-    Small means walk up the distribution until the draw is used up. From 50 on, a normal variate
-    with a correction for skewness is as good.
+    This is rejection sampling by the ratio of uniforms (Stadlober, 1990): a count is proposed from
+    two uniform draws, and accepted by its probability relative to that of the likeliest count.
     """
-    draw = uniform(salt, keys)
-    walked = f"""aggregate(
-        sequence(1L, 3 * {mean} + 15),
-        named_struct('count', 0L, 'chance', exp(-{mean}), 'left', {draw}),
-        (at, k) -> IF(at.left < at.chance, at,
-            named_struct('count', k, 'chance', at.chance * {mean} / k, 'left', at.left - at.chance))
-    ).count"""
-    z = f"sqrt(-2 * ln({draw})) * cos(2 * pi() * {uniform(f'{salt}:angle', keys)})"
-    skewed_normal = f"greatest(0L, floor({mean} + sqrt({mean}) * {z} + (pow({z}, 2) + 2) / 6))"
-    return f"IF({mean} < 50, {walked}, {skewed_normal})"
+    u, v = (uniform(f"{salt}:{name}", [*keys, "_attempt"]) for name in "uv")
+    slope, offset = literal(math.sqrt(8 / math.e)), literal(3 - math.sqrt(12 / math.e))
+    width = f"({slope} * sqrt({mean} + 0.5D) + {offset})"
+    proposal = f"floor({mean} + 0.5D + {width} * ({v} - 0.5D) / {u})"
+    accepted = f"_k >= 0 AND 2 * ln({u}) <= {_log_poisson_ratio('double(_k)', f'double({mean})')}"
+    attempt = f"get(filter(array({proposal}), _k -> {accepted}), 0)"
+    return f"""aggregate(sequence(1, {_POISSON_ATTEMPTS}), bigint(NULL),
+        (_drawn, _attempt) -> coalesce(_drawn, {attempt}), _drawn -> coalesce(_drawn, {mean}))"""
+
+
+def _log_poisson_ratio(count: str, mean: str) -> str:
+    """ln(P(count) / P(mean)), arranged so that no large terms cancel.
+
+    Both factorials are taken a few factors further, to where Stirling's series is precise.
+    """
+    z, w = (f"({value} + {_STIRLING_SHIFT})" for value in (count, mean))
+    further = " * ".join(f"({count} + {i}) / ({mean} + {i})" for i in range(1, _STIRLING_SHIFT + 1))
+    series_z, series_w = (f"(1 / (12 * {x}) - 1 / (360 * pow({x}, 3)))" for x in (z, w))
+    return f"""({count} - {mean}) * (1 - log1p({_STIRLING_SHIFT} / {mean}))
+        - ({z} + 0.5D) * log1p(({count} - {mean}) / {w})
+        - {series_z} + {series_w} + ln({further})"""

@@ -87,11 +87,6 @@ class TrainingSet:
         """The patterns with the `WEIGHT` of their rows; the weights add up to `n_rows`."""
         return self._weigh(self.patterns, "n_rows", balanced)
 
-    def weighted_rows(self, balanced: bool = False) -> DataFrame:
-        """Each original row with its `WEIGHT`. For small sets, as one task unrolls a pattern."""
-        rows = self.patterns.selectExpr("*", "explode(sequence(1, n_rows)) AS copy")
-        return self._weigh(rows, "1", balanced)
-
     def bootstrap(self, seed: int, balanced: bool = False) -> DataFrame:
         """`weighted_patterns` of a resample of the rows with replacement.
 

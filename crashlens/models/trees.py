@@ -25,9 +25,6 @@ MllibTrees = DecisionTreeClassificationModel | RandomForestClassificationModel
 # PySpark's default seed changes from process to process, so the trees always get one.
 SEED = 7
 
-# Up to this many rows, one fit on the rows themselves is faster than one fit per tree on patterns.
-SMALL_FOREST_ROWS = 250_000
-
 _SHARED_PARAMS = {
     "featuresCol": VECTOR,
     "weightCol": WEIGHT,
@@ -40,7 +37,7 @@ _SHARED_PARAMS = {
 
 @dataclass(frozen=True)
 class TreeModel:
-    """MLlib trees or equally large forests that vote together, and the columns that they read."""
+    """MLlib models of one tree each that vote together, and the columns that they read."""
 
     voters: Sequence[MllibTrees]
     features: Sequence[str]
@@ -92,21 +89,14 @@ def fit_random_forest(
 ) -> TreeModel:
     """Trees that each see a bootstrap of the rows, and a random few features at each node.
 
-    MLlib would resample a weighted pattern as a whole. So a small set is unrolled into rows for it,
-    and for a large one each tree gets the patterns with counts that are resampled beforehand.
+    MLlib would resample a weighted pattern as a whole, so each tree is a fit of its own, on the
+    patterns with counts that are resampled beforehand.
     """
     features = training.features
-
-    def learner(**settings) -> RandomForestClassifier:
-        fixed = _SHARED_PARAMS | {"featureSubsetStrategy": "sqrt"}
-        return RandomForestClassifier(**fixed | settings | params)
-
-    if training.n_rows <= SMALL_FOREST_ROWS:
-        forest = learner(numTrees=n_trees, seed=seed)
-        return TreeModel([_fit(forest, training.weighted_rows(balanced), features)], features)
+    one_tree = {"numTrees": 1, "bootstrap": False, "featureSubsetStrategy": "sqrt"}
 
     def grow(tree_seed: int) -> MllibTrees:
-        tree = learner(numTrees=1, bootstrap=False, seed=tree_seed)
+        tree = RandomForestClassifier(**_SHARED_PARAMS | one_tree | {"seed": tree_seed} | params)
         return _fit(tree, training.bootstrap(tree_seed, balanced), features)
 
     spark = training.patterns.sparkSession
@@ -122,4 +112,6 @@ def _fit(learner: Estimator, examples: DataFrame, features: Sequence[str]) -> Ml
     # other values leave over. Uneven weights can leave none, and a flag is then never split on.
     # This addition makes zero an ordinary value and is too small to move any other.
     without_zeros = rewrite(examples, {name: f"{quote(name)} + 1e-300D" for name in features})
-    return learner.fit(with_vector(without_zeros, features))
+    # A bootstrap can miss a rare label, which MLlib would then not know about.
+    two_labels = without_zeros.withMetadata("label", {"ml_attr": {"type": "binary"}})
+    return learner.fit(with_vector(two_labels, features))
