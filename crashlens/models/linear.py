@@ -1,21 +1,28 @@
 """Linear classifiers as plain coefficients, and the losses that they minimise."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
 from pyspark.sql import DataFrame
 
 from crashlens.functions.sql import literal
 from crashlens.functions.vectors import dot
-from crashlens.models.training import VECTOR, WEIGHT, TrainingSet, with_vector
+from crashlens.models.newton import newton_direction, signed_examples, sums_at_best_trial, try_terms
+from crashlens.models.training import TrainingSet
+from crashlens.reporting import log
 
 INTERCEPT = "intercept"
 
 # Enough iterations for a solver's own tolerance, not this limit, to end a fit.
 TO_CONVERGENCE = 1000
 
+# The step lengths that one aggregation tries. An outlier's curvature keeps plain Newton steps tiny
+# until its margin is large; the long steps get there at once.
+_STEPS = (0.0, 1.0, 2.0, 6.0, 50.0, 0.4, 0.1, 0.01)
+_CONVERGED = 1e-13
+_NOTABLE_GAP = 1e-4
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -65,11 +72,25 @@ class LogisticModel(LinearModel):
 def fit_logistic_regression(
     training: TrainingSet, balanced: bool = False, iterations: int = 10
 ) -> LogisticModel:
-    """An unpenalised fit with an intercept. Without features, that is the overall log odds."""
-    if not training.features:
-        fatal_rows, nonfatal_rows = training.totals.rows
-        return LogisticModel((), (), 0.0 if balanced else math.log(nonfatal_rows / fatal_rows))
-    regression = LogisticRegression(featuresCol=VECTOR, weightCol=WEIGHT, maxIter=iterations)
-    fitted = regression.fit(with_vector(training.weighted_patterns(balanced), training.features))
-    weights = fitted.coefficients.toArray().tolist()
-    return LogisticModel(training.features, weights, fitted.intercept)
+    """An unpenalised fit with an intercept, by Newton steps of one aggregation each.
+
+    It logs a warning if it ends notably above the lowest loss.
+    """
+    examples = signed_examples(training, balanced)
+    trials = [np.zeros(len(training.features) + 1)]
+    for _ in range(iterations + 1):
+        sums = sums_at_best_trial(
+            try_terms(examples, trials).selectExpr("*", "exp(-abs(agreement)) AS odds"),
+            len(trials[0]),
+            totals={"loss": LogisticModel.LOSS},
+            pulls={"pull": "IF(agreement > 0, odds, 1) / (1 + odds)"},
+            bend="odds / (1 + odds) / (1 + odds)",
+        )
+        terms, direction = trials[sums[0].trial], newton_direction(sums)
+        left_to_gain = np.array([row.pull for row in sums]) @ direction / 2
+        if left_to_gain < _CONVERGED or (len(trials) > 1 and sums[0].trial == 0):
+            break
+        trials = [terms + step * direction for step in _STEPS]
+    if left_to_gain > _NOTABLE_GAP:
+        log.warning("The logistic fit ended about %.2g above the lowest loss", left_to_gain)
+    return LogisticModel(training.features, terms[:-1].tolist(), float(terms[-1]))

@@ -9,10 +9,9 @@ duality gap, so it knows how close it came. Each step is one aggregation over th
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
-from crashlens.functions.sql import array, literal, quote
 from crashlens.models.linear import LinearModel
-from crashlens.models.training import WEIGHT, TrainingSet
-from crashlens.operators.frames import summarize
+from crashlens.models.newton import newton_direction, signed_examples, sums_at_best_trial, try_terms
+from crashlens.models.training import TrainingSet
 
 # The step lengths that one aggregation tries along a direction.
 _STEPS = (0.0, 1.0, 0.5, 0.2, 0.05)
@@ -24,45 +23,33 @@ def fit_linear_svm(
     training: TrainingSet, balanced: bool = False, iterations: int = 100, tolerance: float = 1e-4
 ) -> LinearModel:
     """Minimise the mean hinge loss to within about `tolerance`, in at most `iterations` passes."""
-    # With the label's sign folded into the vector, a row's loss is max(0, 1 - signed . terms).
-    signed = array(f"(2D * label - 1) * {x}" for x in (*map(quote, training.features), "1"))
-    examples = training.weighted_patterns(balanced).selectExpr(
-        f"{signed} AS signed", f"{WEIGHT} / {training.n_rows} AS share"
-    )
+    examples = signed_examples(training, balanced)
     terms = direction = np.zeros(len(training.features) + 1)
     smoothing = 1.0
     for _ in range(iterations):
         trials = [terms + step * direction for step in _STEPS]
-        sums = _sums_at_best_trial(examples, trials, smoothing)
+        sums = _smoothed_sums(examples, trials, smoothing)
         pull = np.array([row.pull for row in sums])
         if sums[0].trial == 0 and pull @ direction > _NEGLIGIBLE_GAIN:
             # The direction leads downhill, but even the shortest step went too far.
             direction = direction * _STEPS[-1] / 2
             continue
         terms, gap = trials[sums[0].trial], sums[0].gap
-        hessian = np.array([row.curvature for row in sums])
-        direction = _solve(hessian, pull)
+        direction = newton_direction(sums)
         left_to_gain = pull @ direction
         if gap + left_to_gain < tolerance:
             break
         if left_to_gain < gap:
             smoothing /= _SHARPENING
-            direction = _solve(hessian, np.array([row.sharper_pull for row in sums]))
+            direction = newton_direction(sums, "sharper_pull")
     return LinearModel(training.features, terms[:-1].tolist(), float(terms[-1]))
 
 
-def _sums_at_best_trial(
-    examples: DataFrame, trials: list[np.ndarray], smoothing: float
-) -> list[Row]:
-    """For the trial with the lowest smoothed loss, one row of derivatives per term.
+def _smoothed_sums(examples: DataFrame, trials: list[np.ndarray], smoothing: float) -> list[Row]:
+    """The derivatives of the smoothed loss, which is (slack + hypot(slack, smoothing)) / 2 per row.
 
-    The smoothed loss of a row is (slack + hypot(slack, smoothing)) / 2. `pull` is its negative
-    gradient, `sharper_pull` that under the next smoothing, and `curvature` a row of its Hessian.
+    `sharper_pull` is the negative gradient under the next smoothing.
     """
-    slots = range(len(trials[0]))
-    # The numbers travel as data rather than as code, so Spark compiles this plan only once.
-    candidates = array(array(map(literal, [*trial.tolist(), smoothing])) for trial in trials)
-    slack = " - ".join(["1", *(f"signed[{slot}] * terms[{slot}]" for slot in slots)])
 
     def radius(width: str) -> str:
         return f"sqrt(slack * slack + {width} * {width})"
@@ -70,33 +57,13 @@ def _sums_at_best_trial(
     def slope(width: str) -> str:
         return f"(1 + slack / {radius(width)}) / 2"
 
-    cells = (
-        examples.selectExpr("*", f"posexplode({candidates}) AS (trial, terms)")
-        .selectExpr("*", f"{slack} AS slack", f"terms[{len(slots)}] AS width")
-        .selectExpr(
-            "trial",
-            "signed",
-            f"share * (slack + {radius('width')}) / 2 AS loss",
-            f"share * (greatest(slack, 0D) - slack * {slope('width')}) AS gap",
-            f"share * {slope('width')} AS pull",
-            f"share * {slope(f'(width / {_SHARPENING})')} AS sharper_pull",
-            f"share / (2 * {radius('width')} * (1 + slack * slack / width / width)) AS bend",
-        )
-        .selectExpr("*", "posexplode(signed) AS (slot, x)")
+    return sums_at_best_trial(
+        try_terms(examples, trials, width=smoothing).selectExpr("*", "1 - agreement AS slack"),
+        len(trials[0]),
+        totals={
+            "loss": f"(slack + {radius('width')}) / 2",
+            "gap": f"greatest(slack, 0D) - slack * {slope('width')}",
+        },
+        pulls={"pull": slope("width"), "sharper_pull": slope(f"(width / {_SHARPENING})")},
+        bend=f"1 / (2 * {radius('width')} * (1 + slack * slack / width / width))",
     )
-    sums = summarize(
-        cells,
-        ["trial", "slot"],
-        *(f"sum({name}) AS {name}" for name in ("loss", "gap")),
-        *(f"sum({name} * x) AS {name}" for name in ("pull", "sharper_pull")),
-        f"{array(f'sum(bend * x * signed[{slot}])' for slot in slots)} AS curvature",
-    ).collect()
-    _, best = min((row.loss, row.trial) for row in sums if row.slot == 0)
-    return sorted(row for row in sums if row.trial == best)
-
-
-def _solve(hessian: np.ndarray, pull: np.ndarray) -> np.ndarray:
-    """The Newton direction, whatever the features' units and even if some are constant."""
-    scale = np.sqrt(np.diag(hessian))
-    scale[scale == 0] = 1
-    return np.linalg.lstsq(hessian / np.outer(scale, scale), pull / scale, rcond=1e-12)[0] / scale

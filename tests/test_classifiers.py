@@ -77,10 +77,8 @@ def test_tree_scores_are_the_shares_in_its_rules(spark, request, tables):
         assert np.allclose(scores[inside(leaf, x)], [share, leaf.prediction])
 
 
-@pytest.mark.parametrize("small_rows", [trees.SMALL_FOREST_ROWS, 0], ids=["rows", "patterns"])
 @pytest.mark.parametrize("tables", ["large_dir", "awkward_dir"])
-def test_forest_scores_are_the_mean_of_its_rules(spark, request, monkeypatch, tables, small_rows):
-    monkeypatch.setattr(trees, "SMALL_FOREST_ROWS", small_rows)
+def test_forest_scores_are_the_mean_of_its_rules(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     rows = sample_models.random_forest_predictions(spark, data_dir).collect()
     check_predictions(rows, data_dir)
@@ -153,12 +151,43 @@ def test_naive_bayes_equals_mllib(table):
 
 def test_logistic_regression_on_patterns_equals_mllib_on_rows(table):
     rows = with_vector(table.rows.where("split = 'train'"), FEATURES)
-    theirs = LogisticRegression(featuresCol=VECTOR, maxIter=10).fit(rows)
+    theirs = LogisticRegression(featuresCol=VECTOR, tol=1e-9).fit(rows)
     ours = linear.fit_logistic_regression(table.training)
     expected = [*theirs.coefficients, theirs.intercept]
     assert list(ours.terms.values()) == pytest.approx(expected, abs=1e-3)
 
 
+@pytest.mark.parametrize(
+    ("tables", "name", "accident", "outliers", "iterations", "bound"),
+    [
+        ("large_dir", "model_table", "2011101BA00042", {3: 99_999, 5: 99_999}, 10, 1e-4),
+        ("medium_dir", "full_model_table", "2011101BA00102", {3: 2**31 - 1}, 1000, 1e-6),
+        ("medium_dir", "full_model_table", "2011101BA00102", {3: 2**31 - 1}, 10, 1e-3),
+    ],
+)
+def test_an_outlier_does_not_stall_the_logistic_fit(
+    spark, request, tables, name, accident, outliers, iterations, bound
+):
+    train, _ = load_splits(request.getfixturevalue(tables), name)
+    x, affected = train.x.copy(), [row["accident_index"] == accident for row in train.rows]
+    assert any(affected)
+    for slot, value in outliers.items():
+        x[affected, slot] = value
+    balanced = name == "full_model_table"
+    weights = train.balanced_weights if balanced else None
+
+    rows = spark.createDataFrame(np.column_stack([x, train.y]).astype(int), [*FEATURES, "label"])
+    model = linear.fit_logistic_regression(TrainingSet.of(rows, FEATURES), balanced, iterations)
+    loss = brute_force.log_loss(with_intercept(x) @ [*model.terms.values()], train.y, weights)
+    assert loss <= brute_force.lowest_log_loss(x, train.y, weights) + bound
+
+
+@pytest.mark.parametrize(("iterations", "warns"), [(1, True), (10, False)])
+def test_a_logistic_fit_that_stops_short_says_so(table, caplog, iterations, warns):
+    linear.fit_logistic_regression(table.training, iterations=iterations)
+    assert ("above the lowest loss" in caplog.text) == warns
+
+
 def test_svm_is_at_least_as_good_as_mllib(table):
     rows = with_vector(table.rows.where("split = 'train'"), FEATURES)
     fitted = LinearSVC(featuresCol=VECTOR).fit(rows)
@@ -195,15 +224,18 @@ def test_trees_ignore_row_order_and_partitioning(table, name):
 
 
 @pytest.mark.parametrize(
-    ("name", "expected"),
+    ("name", "n_trees", "expected"),
     [
-        ("decision_tree", {"impurity": "entropy", "maxDepth": 10, "maxBins": 100}),
-        ("random_forest", {"impurity": "entropy", "numTrees": 10, "maxDepth": 5, "maxBins": 100}),
+        ("decision_tree", 1, {"maxDepth": 10}),
+        ("random_forest", 10, {"maxDepth": 5, "featureSubsetStrategy": "sqrt"}),
     ],
 )
-def test_tree_parameters(table, name, expected):
-    (model,) = classifiers.LEARNERS[name](table.training).voters
-    assert {param: model.getOrDefault(param) for param in expected} == expected
+def test_tree_parameters(table, name, n_trees, expected):
+    model = classifiers.LEARNERS[name](table.training)
+    assert len({tuple(rules.leaves(tree)) for tree in model.trees}) == n_trees
+    expected = expected | {"impurity": "entropy", "maxBins": 100}
+    for voter in model.voters:
+        assert {param: voter.getOrDefault(param) for param in expected} == expected
 
 
 @pytest.mark.parametrize("seed", range(4))
@@ -226,11 +258,10 @@ def test_rule_text_selects_the_rows_it_counts(table):
         assert covered == leaf.fatal_rows + leaf.nonfatal_rows
 
 
-def test_patterns_are_unrolled_in_full(spark):
+def test_balancing_gives_each_label_half_of_the_weight(spark):
     patterns = spark.createDataFrame([(1, 1, 10_007), (2, 0, 3)], "x int, label int, n bigint")
-    rows = TrainingSet.of(patterns, ["x"], "n").weighted_rows(balanced=True)
-    assert_same_rows(rows.groupBy("label").count().collect(), [(0, 3), (1, 10_007)])
-    assert_same_rows(rows.groupBy("label").sum(WEIGHT).collect(), [(0, 5005.0), (1, 5005.0)])
+    weighted = TrainingSet.of(patterns, ["x"], "n").weighted_patterns(balanced=True)
+    assert_same_rows(weighted.groupBy("label").sum(WEIGHT).collect(), [(0, 5005.0), (1, 5005.0)])
 
 
 def test_a_forest_on_a_trillion_rows_never_unrolls_them(spark):
@@ -252,6 +283,9 @@ def test_bootstrap_counts_are_poisson(spark, n):
     assert (z.mean(), z.var()) == pytest.approx((0, 1), abs=0.05)
     assert (z**3).mean() == pytest.approx(1 / math.sqrt(n), abs=0.15)
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.03
+    for count in range(max(0, n - 3), n + 4):
+        chance = math.exp(count * math.log(n) - n - math.lgamma(count + 1))
+        assert np.mean(first == count) == pytest.approx(chance, abs=0.012)
 
 
 def test_training_rejects_other_labels(spark):

@@ -16,12 +16,10 @@ from tests import brute_force
 from tests.brute_force import load_splits, with_intercept
 from tests.comparison import assert_same_rows, defined_rows
 
-pytestmark = pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 
-
-@pytest.fixture
-def data_dir(request, tables):
-    return request.getfixturevalue(tables)
+@pytest.fixture(params=["medium_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 def check_fit(rows, data_dir, loss, lowest_loss, slack):
@@ -58,6 +56,8 @@ def test_weighted_tree_equals_an_exhaustive_search(spark, data_dir):
     assert_same_rows(population_models.weighted_entropy_tree(spark, data_dir).collect(), expected)
 
 
+# Only on the large tables is the floor high enough to fail a model that ignores the class weights.
+@pytest.mark.parametrize("data_dir", ["large_dir", "medium_dir", "awkward_dir"], indirect=True)
 def test_full_study_tests_every_model_on_all_held_out_rows(spark, data_dir):
     train, test = load_splits(data_dir, "full_model_table")
     rows = {row.model: row for row in population_models.full_data_study(spark, data_dir).collect()}
