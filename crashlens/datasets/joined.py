@@ -1,12 +1,22 @@
 """Accidents, vehicles and casualties joined to one row per casualty, and labelled."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from crashlens.design import FEATURES, LABELS, SEVERITY, SEVERITY_LABELS
 from crashlens.functions.dates import calendar_date
 from crashlens.functions.sql import is_in
 from crashlens.operators.cleaning import recode_label
-from crashlens.operators.joins import HotKeys, find_hot_keys, join_to_parent, prefix_clashes
+from crashlens.operators.joins import (
+    HotKeys,
+    find_hot_keys,
+    join_to_parent,
+    prefix_clashes,
+    with_place,
+    without_places,
+)
 from crashlens.schema import ACCIDENT_KEY, ACCIDENTS, JOINED_KEY, VEHICLE_KEY, Reports
 from crashlens.session import run_concurrently
 
@@ -36,26 +46,50 @@ def join_vehicles(accidents: DataFrame, vehicles: DataFrame) -> DataFrame:
     return join_to_parent(vehicles, accidents, ACCIDENT_KEY, hot_parents=resent)
 
 
-def join_reports(reports: Reports, accidents_first: bool = False) -> DataFrame:
+class ParentSkew(NamedTuple):
+    """The hot keys of the accidents and the vehicles, for any number of joins with those tables."""
+
+    resent_accidents: HotKeys
+    resent_vehicles: HotKeys
+    many_vehicles: HotKeys
+
+    @classmethod
+    def of(cls, accidents: DataFrame, vehicles: DataFrame) -> "ParentSkew":
+        in_accidents, in_vehicles = run_concurrently(
+            accidents.sparkSession,
+            lambda: find_hot_keys(accidents, ACCIDENT_KEY),
+            lambda: find_hot_keys(vehicles, VEHICLE_KEY, ACCIDENT_KEY),
+        )
+        return cls(*in_accidents, *in_vehicles)
+
+
+def join_reports(
+    reports: Reports,
+    accidents_first: bool = False,
+    skew: ParentSkew | None = None,
+    between: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """One row per casualty and matching accident and vehicle. Repeated keys multiply.
 
     Both other tables are joined to the casualties, so the largest, vehicles, is only ever shuffled
     by its full key, over which the vehicles of a hot accident spread by themselves. Vehicles come
     first, as they add fewer columns to the next shuffle. Ask for `accidents_first` if a filter on
-    the accident is going to drop most rows: Spark then applies it between the two joins.
+    the accident is going to drop most rows: Spark then applies it between the two joins. Other
+    work for that point goes in `between`. Each table is probed for hot keys once, the accidents and
+    the vehicles only if their `skew` is not given.
 
     Of columns that several tables have, such as `received_at`, the casualty's keeps its name and
     the others get the prefix `accident_` or `vehicle_`.
     """
     accidents, vehicles, casualties = reports
-    (per_vehicle, per_accident), (resent_vehicles, many_vehicles), (resent_accidents,) = (
-        run_concurrently(
-            casualties.sparkSession,
-            lambda: find_hot_keys(casualties, VEHICLE_KEY, ACCIDENT_KEY),
-            lambda: find_hot_keys(vehicles, VEHICLE_KEY, ACCIDENT_KEY),
-            lambda: find_hot_keys(accidents, ACCIDENT_KEY),
-        )
+    (per_vehicle, per_accident), parents = run_concurrently(
+        casualties.sparkSession,
+        lambda: find_hot_keys(casualties, VEHICLE_KEY, ACCIDENT_KEY),
+        lambda: skew or ParentSkew.of(accidents, vehicles),
     )
+    if any(hot.lanes for hot in (per_vehicle, per_accident, *parents)):
+        accidents, vehicles, casualties = map(with_place, reports, Reports._fields)
+    resent_accidents, resent_vehicles, many_vehicles = parents
 
     def add_vehicles(rows: DataFrame, *hot: HotKeys) -> DataFrame:
         parent = prefix_clashes(vehicles, rows, VEHICLE_KEY, "vehicle_")
@@ -67,11 +101,15 @@ def join_reports(reports: Reports, accidents_first: bool = False) -> DataFrame:
 
     # What is hot in the table that is joined first can multiply into the second join.
     if accidents_first:
-        return add_vehicles(add_accidents(casualties, per_accident), per_vehicle, resent_accidents)
-    return add_accidents(add_vehicles(casualties, per_vehicle), per_accident, many_vehicles)
+        halfway = between(add_accidents(casualties, per_accident))
+        return without_places(add_vehicles(halfway, per_vehicle, resent_accidents))
+    halfway = between(add_vehicles(casualties, per_vehicle))
+    return without_places(add_accidents(halfway, per_accident, many_vehicles))
 
 
-def labelled_casualties(reports: Reports, accidents_first: bool = False) -> DataFrame:
+def labelled_casualties(
+    reports: Reports, accidents_first: bool = False, skew: ParentSkew | None = None
+) -> DataFrame:
     """The joined casualties of `labelled_accidents`."""
     labelled = reports._replace(accidents=labelled_accidents(reports.accidents))
-    return join_reports(labelled, accidents_first)
+    return join_reports(labelled, accidents_first, skew)

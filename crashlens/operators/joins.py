@@ -6,23 +6,28 @@ their shuffles, so adaptive execution can split whatever skew remains.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from crashlens.functions.sql import array, is_in, quote
+from crashlens.functions.sql import is_in, quote
 from crashlens.sources.storage import checkpoint
 
-# A table below this size fits one task whole, so none of its keys can be too hot.
+# A table below this many bytes fits one task whole, so none of its keys can be too hot.
+SMALL_TABLE_SETTING = "spark.crashlens.smallTableBytes"
 SMALL_TABLE_BYTES = 8 << 20
 BROADCAST_ROW_LIMIT = 200_000
 
-_PROBE_BYTES = 2 << 20
+_PROBE_BYTES_PER_ROW = 200
 _MIN_PROBE_ROWS = 10_000
-_MAX_HOT_KEYS = 1000
-_LANES_PER_PARTITION = 4
+_PROBE_ROWS_PER_PARTITION = 50
+_MIN_SIGHTINGS = 5
+_LANES_PER_PARTITION = 3
+_PLACE_PREFIX = "_place_in_"
 
 
 @dataclass(frozen=True)
@@ -34,40 +39,84 @@ class HotKeys:
 
     def lane_count(self) -> str:
         """An expression for a row's number of lanes, which is 1 for ordinary keys."""
-        key_hash = _key_hash(self.columns)
-        hashes, counts = array(f"{h}L" for h in self.lanes), array(map(str, self.lanes.values()))
-        lookup = f"map_from_arrays({hashes}, {counts})[{key_hash}]"
-        return f"IF({is_in(key_hash, self.lanes)}, {lookup}, 1)"
+        by_count = defaultdict(list)
+        for key, count in self.lanes.items():
+            by_count[count].append(key)
+        hashed = key_hash(self.columns)
+        cases = (f"WHEN {is_in(hashed, keys)} THEN {count}" for count, keys in by_count.items())
+        return f"CASE {' '.join(cases)} ELSE 1 END"
 
 
 def find_hot_keys(
-    df: DataFrame, *key_sets: Sequence[str], small_table_bytes: int = SMALL_TABLE_BYTES
+    df: DataFrame, *key_sets: Sequence[str], small_table_bytes: int | None = None
 ) -> list[HotKeys]:
     """For each set of key columns, the keys that would fill over half a shuffle partition.
 
-    One sketch over a sample of the key columns finds them; a small table is not read at all.
+    One sketch over a sample of the key columns finds them, both sized by the number of partitions.
+    A table of up to `small_table_bytes`, by default `SMALL_TABLE_SETTING`, is not read at all.
     """
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    settings, size = df.sparkSession.conf, estimated_bytes(df)
+    if small_table_bytes is None:
+        small_table_bytes = int(settings.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
     if size <= small_table_bytes:
         return [HotKeys(keys, {}) for keys in key_sets]
-    sketches = [f"approx_top_k({_key_hash(keys)}, {_MAX_HOT_KEYS})" for keys in key_sets]
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    probe_rows = max(_MIN_PROBE_ROWS, _PROBE_ROWS_PER_PARTITION * partitions)
+    # Spark's sketch follows a million keys at most.
+    tracked = min(probe_rows, 1_000_000)
+    limits = f"{min(2 * partitions, tracked)}, {tracked}"
+    sketches = [f"approx_top_k({key_hash(keys)}, {limits})" for keys in key_sets]
 
     def probe(fraction: float) -> Row:
         return df.sample(min(1.0, fraction), seed=0).selectExpr("count(*)", *sketches).first()
 
-    sampled, *commonest = probe(_PROBE_BYTES / size)
-    if sampled < _MIN_PROBE_ROWS and size > _PROBE_BYTES:
+    sampled, *commonest = probe(fraction := probe_rows * _PROBE_BYTES_PER_ROW / size)
+    if sampled < probe_rows and fraction < 1:
         # Spark overestimates the size of joined or filtered data, at times by many magnitudes.
-        sampled, *commonest = probe(_MIN_PROBE_ROWS / max(1, df.count()))
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_rows = max(1, sampled / min(2 * partitions, _MAX_HOT_KEYS))
-    lanes_per_row = partitions * _LANES_PER_PARTITION / max(1, sampled)
+        sampled, *commonest = probe(probe_rows / max(1, df.count()))
+    hot_rows = max(_MIN_SIGHTINGS, sampled / (2 * partitions))
+
+    def lanes(n_rows: int) -> int:
+        # Powers of two leave few different counts, and so a short expression for many keys.
+        return 2 ** math.ceil(math.log2(n_rows / sampled * partitions * _LANES_PER_PARTITION))
+
     return [
-        HotKeys(keys, {key: math.ceil(n * lanes_per_row) for key, n in counts if n > hot_rows})
+        HotKeys(keys, {key: lanes(n_rows) for key, n_rows in counts if n_rows > hot_rows})
         for keys, counts in zip(key_sets, commonest)
     ]
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate, which PySpark has no accessor for. Nothing is read."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def key_hash(keys: Sequence[str]) -> str:
+    # Hashing the text makes an int on one side of the join and a bigint on the other agree.
+    return f"xxhash64({', '.join(f'string({quote(key)})' for key in keys)})"
+
+
+def with_place(df: DataFrame, name: str) -> DataFrame:
+    """Add where each row lies, by which `join_to_parent` deals out even identical rows.
+
+    For Parquet that is the file and the position in it, which Spark can still push filters past.
+    Computed rows have only their partition. Unlike a random or running number, both are the same
+    when a lost task is run again. `without_places` removes the column.
+    """
+    try:
+        source = df.metadataColumn("_metadata")
+    except AnalysisException:
+        source = None
+    if source is not None and "row_index" in df.select(source).schema[0].dataType.names:
+        place = F.hash(source["file_name"]) + source["row_index"]
+        return df.withColumn(_PLACE_PREFIX + name, place)
+    return df.withColumn(_PLACE_PREFIX + name, F.spark_partition_id())
+
+
+def without_places(df: DataFrame) -> DataFrame:
+    return df.drop(*_places(df))
+
+
 def join_to_parent(
     child: DataFrame,
     parent: DataFrame,
@@ -80,7 +129,8 @@ def join_to_parent(
 
     Nulls match nothing and repeated keys multiply. `how` is 'inner' or 'left'. The child is probed
     for hot keys unless `hot` already names them, by all or some of the key columns. If the parent
-    may repeat a key very often too, an inner join takes its `find_hot_keys` as `hot_parents`.
+    may repeat a key very often too, an inner join takes its `find_hot_keys` as `hot_parents`. A
+    side that is itself a join should be one of tables `with_place`.
     """
     if how != "inner" and (how != "left" or hot_parents):
         raise ValueError("the join must be 'inner', or 'left' without hot parents")
@@ -118,17 +168,17 @@ def prefix_clashes(df: DataFrame, other: DataFrame, keys: Sequence[str], prefix:
 def _spread(
     crowded: DataFrame, partners: DataFrame, lane_count: str, lane: str
 ) -> tuple[DataFrame, DataFrame]:
-    # A lane per input partition separates even identical rows, and unlike a random or running
-    # number it is the same when a lost task is run again and meets its rows in another order.
+    placed = crowded if _places(crowded) else with_place(crowded, "input")
+    # The lane is never null. Saying so keeps Spark from computing it a second time to check.
+    own_lane = f"coalesce(int(pmod({' + '.join(_places(placed))}, {lane_count})), 0)"
     return (
-        crowded.selectExpr("*", f"spark_partition_id() % {lane_count} AS {lane}"),
+        placed.selectExpr(*map(quote, crowded.columns), f"{own_lane} AS {lane}"),
         partners.selectExpr("*", f"explode(sequence(0, {lane_count} - 1)) AS {lane}"),
     )
 
 
-def _key_hash(keys: Sequence[str]) -> str:
-    # Hashing the text makes an int on one side of the join and a bigint on the other agree.
-    return f"xxhash64({', '.join(f'string({quote(key)})' for key in keys)})"
+def _places(df: DataFrame) -> list[str]:
+    return [name for name in df.columns if name.startswith(_PLACE_PREFIX)]
 
 
 def _most_lanes(hot: Sequence[HotKeys]) -> str | None:

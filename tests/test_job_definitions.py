@@ -6,6 +6,7 @@ import pytest
 
 from crashlens.catalog import JOBS
 from crashlens.definitions import has_definition
+from crashlens.operators.joins import SMALL_TABLE_SETTING
 from crashlens.session import session_settings
 from tests.comparison import assert_matches_definition
 
@@ -42,6 +43,27 @@ def test_session_settings_do_not_change_results(spark, awkward_dir, name):
         assert_matches_definition(JOBS[name](spark, awkward_dir), awkward_dir, name)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "accident_vehicle_join",
+        "balanced_sample",
+        "casualty_join",
+        "csv_casualty_join",
+        "declared_count_check",
+        "fatal_casualties",
+        "full_model_table",
+        "stream_casualty_join",
+        "stream_naive_bayes_update",
+        "stream_scoring",
+    ],
+)
+def test_spreading_hot_keys_does_not_change_results(spark, awkward_dir, name):
+    as_if_large = {SMALL_TABLE_SETTING: "0", "spark.sql.shuffle.partitions": "200"}
+    with session_settings(spark, as_if_large):
+        assert_matches_definition(JOBS[name](spark, awkward_dir), awkward_dir, name)
+
+
 @pytest.mark.parametrize(
     "name", ["accident_history_append", "score_new_delivery", "stream_scoring"]
 )

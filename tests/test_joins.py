@@ -1,13 +1,20 @@
-from functools import partial
+import re
 
 import pytest
 
 from crashlens.datasets.balanced import balanced_casualties
 from crashlens.datasets.joined import join_reports
-from crashlens.operators.joins import HotKeys, find_hot_keys, join_lookup, join_to_parent
+from crashlens.operators.joins import (
+    SMALL_TABLE_SETTING,
+    HotKeys,
+    find_hot_keys,
+    join_lookup,
+    join_to_parent,
+)
 from crashlens.plans.preparation import fatal_casualties
 from crashlens.schema import JOINED_KEY, Reports
 from crashlens.session import session_settings
+from crashlens.sources.storage import materialize
 from crashlens.sources.tables import read_reports
 from tests.comparison import assert_same_rows
 
@@ -95,18 +102,19 @@ def test_lanes_spread_a_hot_parent_and_combine_with_the_childs(children, parents
 
 @pytest.mark.parametrize("accidents_first", [False, True])
 @pytest.mark.parametrize("resent", Reports._fields)
+@pytest.mark.parametrize("stored", [False, True])
 def test_copies_in_any_table_stay_spread_through_both_joins(
-    shuffled, monkeypatch, resent, accidents_first
+    shuffled, stored, resent, accidents_first
 ):
     def table(name: str):
         number = "IF(id % 3 = 0, 0, id)" if name == resent else "id"
         rows = shuffled.range(30_000, numPartitions=24)
         keyed = rows.selectExpr(f"string({number})", f"{number} % 2").toDF(*JOINED_KEY[:2])
+        keyed = materialize(keyed.coalesce(1), name) if stored else keyed
         return keyed.select("accident_index") if name == "accidents" else keyed
 
-    always_probing = partial(find_hot_keys, small_table_bytes=0)
-    monkeypatch.setattr("crashlens.datasets.joined.find_hot_keys", always_probing)
-    joined = join_reports(Reports(*map(table, Reports._fields)), accidents_first)
+    with session_settings(shuffled, {SMALL_TABLE_SETTING: "0"}):
+        joined = join_reports(Reports(*map(table, Reports._fields)), accidents_first)
     assert joined.count() == 30_000
     assert largest_task_share(joined) < 0.2
 
@@ -148,6 +156,25 @@ def test_an_analysts_condition_reaches_the_scan(shuffled, small_dir, capsys):
     assert rows and all(row.age_of_casualty > 80 and row.speed_limit == 30 for row in rows)
 
 
+@pytest.mark.parametrize("partitions", ["200", "20000"])
+def test_conditions_pass_the_lanes_of_hot_keys(shuffled, medium_dir, capsys, partitions):
+    salted = {SMALL_TABLE_SETTING: "0", "spark.sql.shuffle.partitions": partitions}
+    with session_settings(shuffled, salted):
+        condition = "label = 0 AND age_of_casualty > 80 AND vehicle_type = 9"
+        plan = plan_of(fatal_casualties(shuffled, medium_dir, condition), capsys)
+    assert "_child_lane" in plan
+    assert "GreaterThan(age_of_casualty,80)" in plan and "EqualTo(vehicle_type,9)" in plan
+    below_the_shuffle = plan.partition("accidents.parquet")[2].partition("Exchange")[0]
+    assert re.search(r"Condition : .*CASE WHEN \(accident_severity", below_the_shuffle)
+
+
+def test_a_key_of_one_row_in_two_thousand_is_hot_among_many_partitions(spark):
+    rows = spark.range(200_000).selectExpr("IF(id % 2000 = 0, 0, id) AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        (hot,) = find_hot_keys(rows, ["key"], small_table_bytes=0)
+    assert list(hot.lanes.values()) == [32]
+
+
 def test_the_sample_is_drawn_before_the_join_with_vehicles(shuffled, small_dir, capsys):
     plan = plan_of(balanced_casualties(read_reports(shuffled, small_dir)), capsys, "simple")
     assert plan.index("Exchange hashpartitioning") < plan.index("md5")
