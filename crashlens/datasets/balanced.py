@@ -3,28 +3,78 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from crashlens.datasets.joined import labelled_casualties
-from crashlens.design import FATAL, LABELS, NONFATAL, STANDARD, StudyDesign
+from crashlens.datasets.joined import join_reports, labelled_casualties
+from crashlens.design import (
+    FATAL,
+    FEATURES,
+    LABELS,
+    NONFATAL,
+    SEVERITY,
+    SEVERITY_LABELS,
+    STANDARD,
+    StudyDesign,
+)
 from crashlens.functions.sql import quote, unfold
 from crashlens.functions.statistics import total
 from crashlens.models.training import TrainingSet
-from crashlens.operators.cleaning import collapse_codes, replace_sentinels
-from crashlens.operators.frames import local_table, summarize
+from crashlens.operators.cleaning import collapse_codes, recode_label, replace_sentinels
+from crashlens.operators.frames import local_table, rewrite, summarize
 from crashlens.operators.profiling import audit_sentinels, profile_columns
-from crashlens.operators.sampling import IS_TEST, IS_TRAIN, stratified_sample, train_test_split
+from crashlens.operators.sampling import (
+    IS_TEST,
+    IS_TRAIN,
+    is_sampled,
+    stratified_sample,
+    train_test_split,
+)
 from crashlens.schema import ACCIDENT_KEY, JOINED_KEY, Reports
 from crashlens.sources.storage import materialize
 
 
 def balanced_casualties(reports: Reports, design: StudyDesign = STANDARD) -> DataFrame:
     """Every casualty of a fatal accident and a reproducible share of the others."""
-    fractions = {FATAL: 1.0, NONFATAL: design.nonfatal_fraction}
     casualties = labelled_casualties(reports, accidents_first=True)
+    fractions = _fractions(design)
     return stratified_sample(casualties, "label", fractions, JOINED_KEY, design.sample_seed)
 
 
+def counted_sample(reports: Reports, design: StudyDesign = STANDARD) -> tuple[DataFrame, int]:
+    """Store `balanced_casualties`, and count all joined rows, labelled or not, in the same joins.
+
+    The rows that are only counted go into the second join with nothing but their keys.
+    """
+    sampled = is_sampled("label", _fractions(design), JOINED_KEY, design.sample_seed)
+    details = {*reports.accidents.columns, *reports.casualties.columns} - {*JOINED_KEY, SEVERITY}
+
+    def blank_unsampled(rows: DataFrame) -> DataFrame:
+        marked = rows.selectExpr("*", f"{sampled} AS _sampled")
+        return rewrite(marked, {name: f"IF(_sampled, {quote(name)}, NULL)" for name in details})
+
+    recoded = reports._replace(accidents=recode_label(reports.accidents, SEVERITY, SEVERITY_LABELS))
+    joined = join_reports(recoded, accidents_first=True, between=blank_unsampled)
+    all_rows = Observation()
+    observed = joined.observe(all_rows, F.count("*").alias("n_rows"))
+    sample = materialize(observed.where("_sampled").drop("_sampled"), "balanced-sample")
+    return sample, all_rows.get.get("n_rows", 0)
+
+
+def _fractions(design: StudyDesign) -> dict[int, float]:
+    return {FATAL: 1.0, NONFATAL: design.nonfatal_fraction}
+
+
+def _require_usable_values(rows: DataFrame, features: list[str]) -> None:
+    counts = rows.selectExpr("count(*)", *(f"count_if({quote(name)} >= 0)" for name in features))
+    n_rows, *n_usable = counts.first()
+    if n_rows and (unusable := [name for name, count in zip(features, n_usable) if not count]):
+        raise ValueError(
+            f"{', '.join(unusable)} is null or negative in every sampled row, and naive Bayes "
+            "takes neither; shift it to non-negative values or choose other features"
+        )
+
+
 @dataclass(frozen=True)
 class ModelTable:
     """The cleaned sample: keys, `label`, one column per feature and `split`.
@@ -40,7 +90,10 @@ class ModelTable:
 
     @classmethod
     def of(cls, sample: DataFrame, design: StudyDesign = STANDARD) -> "ModelTable":
-        """Replace missing codes by the sample's modes, collapse detail codes and split by row."""
+        """Replace missing codes by the sample's modes, collapse detail codes and split by row.
+
+        A feature other than the standard ones that would leave out every row is refused.
+        """
         features = design.features
         chosen = sample.selectExpr(*JOINED_KEY, "label", *map(quote, features))
         raw = materialize(
@@ -50,6 +103,8 @@ class ModelTable:
         per_feature = profile.collect()
         imputed = replace_sentinels(raw, {row.feature: row.mode_value for row in per_feature})
         cleaned = collapse_codes(imputed, design.collapsed_features)
+        if own_choices := [name for name in features if name not in FEATURES]:
+            _require_usable_values(cleaned, own_choices)
         usable = " AND ".join(f"{quote(feature)} >= 0" for feature in features)
         return cls(
             rows=cleaned.where(usable),

@@ -25,11 +25,16 @@ def stratified_sample(
     df: DataFrame, label: str, fractions: Mapping[int, float], keys: Sequence[str], seed: int = 0
 ) -> DataFrame:
     """Keep each row with the probability given for its class. Unlisted classes are dropped."""
+    return df.where(is_sampled(label, fractions, keys, seed))
+
+
+def is_sampled(label: str, fractions: Mapping[int, float], keys: Sequence[str], seed: int) -> str:
+    """The condition that `stratified_sample` applies."""
     kept = (
         f"{quote(label)} = {literal(value)} AND {draw_below(sample_digest(keys, seed), fraction)}"
         for value, fraction in fractions.items()
     )
-    return df.where(" OR ".join(kept) or "false")
+    return " OR ".join(kept) or "false"
 
 
 def train_test_split(

@@ -4,8 +4,7 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.datasets.balanced import ModelTable, balanced_casualties
-from crashlens.datasets.joined import join_reports
+from crashlens.datasets.balanced import ModelTable, counted_sample
 from crashlens.design import STANDARD, StudyDesign
 from crashlens.functions.sql import literal, quote
 from crashlens.functions.vectors import pack
@@ -80,12 +79,12 @@ def run_study(
 def study_reports(reports: Reports, design: StudyDesign = STANDARD) -> StudyReport:
     """Run the study on three DataFrames. Every finding is also logged."""
     spark = reports.accidents.sparkSession
-    sample = materialize(_key_and_numbers(balanced_casualties(reports, design)), "balanced-sample")
+    sample, n_joined = counted_sample(Reports(*map(_key_and_numbers, reports)), design)
     table = ModelTable.of(sample, design)
     training = table.training
     parts = run_concurrently(
         spark,
-        lambda: _describe_data(reports, sample, table),
+        lambda: _describe_data(n_joined, sample, table),
         lambda: _classify(table, training),
         lambda: _cluster(training, design),
     )
@@ -96,11 +95,9 @@ def _key_and_numbers(df: DataFrame) -> DataFrame:
     return df.selectExpr(*ACCIDENT_KEY, *map(quote, numeric_columns(df)))
 
 
-def _describe_data(reports: Reports, sample: DataFrame, table: ModelTable) -> dict:
-    row_counts = union_all(
-        join_reports(reports).selectExpr("'joined' AS stage", "count(*) AS n_rows"),
-        table.left_out.selectExpr("'left_out' AS stage", "count(*) AS n_rows"),
-    )
+def _describe_data(n_joined: int, sample: DataFrame, table: ModelTable) -> dict:
+    stages = [("joined", n_joined), ("left_out", table.left_out.count())]
+    row_counts = local_table(sample.sparkSession, stages, "stage string, n_rows bigint")
     screen = select_by_correlation(target_correlation(sample), table.design.correlation_threshold)
     return {
         "row_counts": report("Rows joined, and sampled rows left out as unusable", row_counts),

@@ -3,17 +3,23 @@
 import csv
 import logging
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from crashlens import cli
 from crashlens.catalog import JOBS, purpose
-from crashlens.design import FEATURES
+from crashlens.datasets import joined
+from crashlens.datasets.balanced import balanced_casualties, counted_sample
+from crashlens.design import FEATURES, StudyDesign
 from crashlens.models.classifiers import LEARNERS
+from crashlens.operators.joins import SMALL_TABLE_SETTING
 from crashlens.schema import REPORT_TABLES
-from crashlens.study import run_study
+from crashlens.session import session_settings
+from crashlens.sources.tables import read_reports
+from crashlens.study import run_study, study_reports
 from tests.brute_force import accuracy_floor, load_splits
-from tests.comparison import assert_matches_definition, defined_rows, run_sql
+from tests.comparison import assert_matches_definition, assert_same_rows, defined_rows, run_sql
 
 
 def write_csv_files(data_dir: str, folder) -> list[str]:
@@ -48,11 +54,11 @@ def test_the_comparison(findings, medium_dir):
 
 
 def test_the_findings_about_the_data(findings, medium_dir):
-    joined, sampled, usable = (
+    n_joined, sampled, usable = (
         len(defined_rows(medium_dir, name))
         for name in ("joined_rows", "balanced_sample", "model_table")
     )
-    assert dict(findings.row_counts.collect()) == {"joined": joined, "left_out": sampled - usable}
+    assert findings.row_counts.collect() == [("joined", n_joined), ("left_out", sampled - usable)]
     assert_matches_definition(findings.class_counts, medium_dir, "sample_class_counts")
     assert_matches_definition(findings.correlations, medium_dir, "correlation_screen")
     remaining = findings.missing_codes.select("feature", "missing_after")
@@ -68,6 +74,25 @@ def test_rules_examples_and_clusters(findings, medium_dir):
     assert findings.cluster_centers.where("anomaly AND feature = 'speed_limit'").count() == 3
 
 
+def test_one_probe_per_table_and_one_join_give_both_sample_and_count(spark, awkward_dir):
+    reports = read_reports(spark, awkward_dir)
+    with (
+        session_settings(spark, {SMALL_TABLE_SETTING: "0", "spark.sql.shuffle.partitions": "50"}),
+        mock.patch.object(joined, "find_hot_keys", wraps=joined.find_hot_keys) as probe,
+        mock.patch.object(joined, "join_to_parent", wraps=joined.join_to_parent) as join,
+    ):
+        sample, n_joined = counted_sample(reports)
+    assert (probe.call_count, join.call_count) == (3, 2)
+    assert n_joined == len(defined_rows(awkward_dir, "joined_rows"))
+    assert_same_rows(sample.collect(), balanced_casualties(reports).collect())
+
+
+def test_a_feature_that_leaves_no_row_is_named(spark, small_dir):
+    design = StudyDesign(features=("speed_limit", "longitude"))
+    with pytest.raises(ValueError, match="^longitude is null or negative in every sampled row"):
+        study_reports(read_reports(spark, small_dir), design)
+
+
 def test_a_study_of_nothing_finds_nothing(spark, empty_dir, tmp_path):
     findings = run_study(spark, *write_csv_files(empty_dir, tmp_path))
     assert findings.models == {}
