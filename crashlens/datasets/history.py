@@ -1,12 +1,12 @@
 """The accident history: one Parquet table, divided by source and year, that only grows."""
 
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.datasets.joined import ACCIDENT_YEAR
 from crashlens.schema import ACCIDENTS
-from crashlens.sources.storage import write_once
+from crashlens.sources.storage import list_names, write_once
 
 
 def append_to_history(accidents: DataFrame, path: str, source: str) -> bool:
@@ -19,5 +19,9 @@ def append_to_history(accidents: DataFrame, path: str, source: str) -> bool:
     return write_once(dated, f"{path}/source={quote(source, safe='')}", ["accident_year"])
 
 
+def history_sources(spark: SparkSession, path: str) -> set[str]:
+    return {unquote(name.partition("=")[2]) for name in list_names(spark, f"{path}/source=*")}
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"{ACCIDENTS.ddl}, source string, accident_year int").parquet(path)

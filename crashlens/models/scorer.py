@@ -78,9 +78,13 @@ class Scorer:
         if not write_once(local_table(spark, rows, _STORED_DDL).coalesce(1), path):
             raise FileExistsError(path)
 
+    @staticmethod
+    def stored(spark: SparkSession, path: str) -> DataFrame:
+        return spark.read.schema(_STORED_DDL).parquet(path)
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scorer":
-        rows = sorted(spark.read.schema(_STORED_DDL).parquet(path).collect(), key=lambda r: r.slot)
+        rows = sorted(cls.stored(spark, path).collect(), key=lambda row: row.slot)
         fills = {row.feature: row.fill_value for row in rows}
         codes = {row.feature: row.presence_codes for row in rows if row.presence_codes is not None}
         return cls(fills, codes, ClassTotals.from_parameters(list(fills), rows))

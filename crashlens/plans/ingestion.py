@@ -1,17 +1,29 @@
-"""Jobs that turn raw CSV deliveries into typed tables."""
+"""Jobs that turn raw CSV deliveries into typed tables.
+
+Given a `folder`, they keep each delivery's tables in a subfolder named after its files. A rerun
+writes only what a stopped run left out, and a new delivery never gets an earlier one's rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.datasets.history import append_to_history, read_history
+from crashlens.datasets.history import append_to_history, history_sources, read_history
 from crashlens.datasets.joined import CASUALTY_RECORD, join_reports, severity_means
 from crashlens.design import FATAL
 from crashlens.operators.frames import summarize
 from crashlens.plans.inputs import load_delivered_reports
-from crashlens.reporting import log
+from crashlens.reporting import announce
 from crashlens.schema import ACCIDENTS
 from crashlens.session import run_concurrently
 from crashlens.sources import deliveries
-from crashlens.sources.storage import new_folder, publish
+from crashlens.sources.storage import (
+    file_identities,
+    folder_for_input,
+    input_identity,
+    list_names,
+    new_folder,
+    publish,
+    touch,
+)
 from crashlens.sources.tables import read_csv_lines, read_table
 
 
@@ -20,16 +32,22 @@ def csv_accident_load(spark: SparkSession, data_dir: str, folder: str | None = N
 
     The schema is declared, so indexes that look like numbers stay text.
     """
-    folder = folder or new_folder(spark, "delivery")
-    deliveries.load_delivery(read_csv_lines(spark, data_dir), folder, [ACCIDENTS])
+    return _load_accidents(read_csv_lines(spark, data_dir), folder)
+
+
+def _load_accidents(lines: DataFrame, folder: str | None) -> DataFrame:
+    spark = lines.sparkSession
+    # Its quarantine has accident lines only, and must not pass for that of the whole delivery.
+    folder = f"{folder_for_input(spark, folder, lines)}/accidents-only"
+    deliveries.load_delivery(lines, folder, [ACCIDENTS])
     return deliveries.read_loaded(spark, folder, ACCIDENTS)
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Quarantine every delivered line that cannot be read, with the reason."""
-    folder = folder or new_folder(spark, "delivery")
-    rejected = deliveries.rejected_lines(read_csv_lines(spark, data_dir))
-    return publish(rejected, f"{folder}/{deliveries.QUARANTINE}").drop("file_name")
+    lines = read_csv_lines(spark, data_dir)
+    path = f"{folder_for_input(spark, folder, lines)}/{deliveries.QUARANTINE}"
+    return publish(deliveries.rejected_lines(lines), path).drop("file_name")
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,31 +57,50 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_casualty_join(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the three kinds of delivered lines and join them to one row per casualty."""
-    folder = folder or new_folder(spark, "delivery")
+    folder = folder_for_input(spark, folder, read_csv_lines(spark, data_dir))
     joined = join_reports(load_delivered_reports(spark, data_dir, folder))
     casualties = publish(joined.selectExpr(*CASUALTY_RECORD), f"{folder}/joined")
-    log.info("Joined rows: %d", casualties.count())
+    announce(f"Joined rows: {casualties.count()}")
     return casualties
 
 
 def accident_history_append(
-    spark: SparkSession, data_dir: str, folder: str | None = None, delivery: str = "first"
+    spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Write stored and delivered accidents as one history divided by year, and count each year.
 
-    The history takes each `delivery` once, so give every new one a name of its own.
+    The history in `folder` takes each file of delivered lines once, whether new files join the old
+    ones or replace them. It refuses stored accidents other than those that it began with.
     """
-    path = f"{folder or new_folder(spark, 'accidents')}/history"
+    folder = folder or new_folder(spark, "accidents")
+    path, accidents = f"{folder}/history", read_table(spark, data_dir, ACCIDENTS)
+    stored = f"stored-{input_identity(accidents)}"
+    if any(name.startswith("stored-") for name in history_sources(spark, path) - {stored}):
+        raise ValueError(f"{path} began with other stored accidents; start a new history")
     run_concurrently(
         spark,
-        lambda: append_to_history(read_table(spark, data_dir, ACCIDENTS), path, "stored"),
-        lambda: append_to_history(csv_accident_load(spark, data_dir), path, f"delivery-{delivery}"),
+        lambda: append_to_history(accidents, path, stored),
+        lambda: _append_new_files(read_csv_lines(spark, data_dir), folder, path),
     )
     return summarize(
         read_history(spark, path),
         ["accident_year"],
-        "count_if(source = 'stored') AS stored_rows",
-        "count_if(source != 'stored') AS delivered_rows",
+        "count_if(source LIKE 'stored-%') AS stored_rows",
+        "count_if(source LIKE 'delivery-%') AS delivered_rows",
         "count(*) AS total_rows",
         f"count_if({severity_means(FATAL)}) AS fatal_rows",
     )
+
+
+def _append_new_files(lines: DataFrame, folder: str, history: str) -> None:
+    """Files are noted under their delivery beforehand, and count as taken once that is written."""
+    spark = lines.sparkSession
+    sources = history_sources(spark, history)
+    taken = {name for source in sources for name in list_names(spark, f"{folder}/files/{source}/*")}
+    new = {path: name for path, name in file_identities(lines).items() if name not in taken}
+    if new:
+        lines = spark.read.schema(lines.schema).parquet(*new)
+        source = f"delivery-{input_identity(lines)}"
+        for name in new.values():
+            touch(spark, f"{folder}/files/{source}/{name}")
+        append_to_history(_load_accidents(lines, folder), history, source)

@@ -13,7 +13,7 @@ from crashlens.models.scorer import Scorer
 from crashlens.operators.sampling import IS_TRAIN
 from crashlens.schema import Reports, report_columns
 from crashlens.sources.deliveries import load_delivery, read_loaded_reports
-from crashlens.sources.storage import exists
+from crashlens.sources.storage import exists, folder_for_input
 from crashlens.sources.tables import read_csv_lines, read_reports
 
 PACKED_FEATURES = f"{pack(FEATURES)} AS features"
@@ -52,9 +52,13 @@ def fit_scorer(spark: SparkSession, data_dir: str) -> Scorer:
     return Scorer.fit(read_split(spark, data_dir).where(IS_TRAIN))
 
 
-def stored_scorer(spark: SparkSession, folder: str, fit: Callable[[], Scorer]) -> Scorer:
-    """Load `<folder>/scorer`, first fitting and storing it if it is not there yet."""
-    path = f"{folder}/scorer"
+def scorer_path(spark: SparkSession, data_dir: str, folder: str | None) -> str:
+    """Where jobs that share `folder` keep the scorer of these stored tables."""
+    return f"{folder_for_input(spark, folder, *read_reports(spark, data_dir))}/scorer"
+
+
+def stored_scorer(spark: SparkSession, path: str, fit: Callable[[], Scorer]) -> Scorer:
+    """Load a scorer, first fitting and storing it if it is not there yet."""
     if not exists(spark, path):
         fit().save(spark, path)
     return Scorer.load(spark, path)

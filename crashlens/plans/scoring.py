@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.datasets.joined import CASUALTY_RECORD, join_reports
 from crashlens.datasets.population import Population
 from crashlens.design import FEATURES, SEVERITY
+from crashlens.models.scorer import Scorer
 from crashlens.operators.ordering import preview
 from crashlens.operators.profiling import compare_distributions
 from crashlens.operators.sampling import IS_TEST
@@ -13,25 +14,32 @@ from crashlens.plans.inputs import (
     fit_scorer,
     load_delivered_reports,
     read_split,
+    scorer_path,
     stored_scorer,
 )
 from crashlens.schema import JOINED_KEY
 from crashlens.session import run_concurrently
-from crashlens.sources.storage import new_folder, publish
-from crashlens.sources.tables import read_reports
+from crashlens.sources.storage import folder_for_input, new_folder, publish
+from crashlens.sources.tables import read_csv_lines, read_reports
 
 _SCORE = ("p_nonfatal", "prediction")
 
 
-def population_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store the model, and write a table of scores for every labelled casualty from that copy."""
-    folder = folder or new_folder(spark, "population-scores")
+def population_scores(
+    spark: SparkSession, data_dir: str, folder: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Store the model, and write a table of scores for every labelled casualty from that copy.
+
+    A `model` that is stored at that path already is used as it is.
+    """
+    model = model or scorer_path(spark, data_dir, folder)
     population = Population.by_casualty(read_split(spark, data_dir), "police_force")
-    scorer = stored_scorer(spark, folder, lambda: population.scorer)
+    scorer = stored_scorer(spark, model, lambda: population.scorer)
+    inputs = (*read_reports(spark, data_dir), Scorer.stored(spark, model))
     scores = scorer.score(population.raw).selectExpr(
         *JOINED_KEY, "police_force", "label", "split", *_SCORE
     )
-    return publish(scores, f"{folder}/scores")
+    return publish(scores, f"{folder_for_input(spark, folder, *inputs)}/scores")
 
 
 def riskiest_casualties(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -41,18 +49,25 @@ def riskiest_casualties(spark: SparkSession, data_dir: str, n: int = 10) -> Data
     return preview(test, ["p_nonfatal", *JOINED_KEY, "label", "features"], n)
 
 
-def score_new_delivery(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write scores for newly delivered casualties, with the model stored from earlier years."""
-    folder = folder or new_folder(spark, "delivery")
+def score_new_delivery(
+    spark: SparkSession, data_dir: str, folder: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Write scores for newly delivered casualties, with the model stored from earlier years.
+
+    The model is fitted only if the path `model` holds none, by default once per `folder` and state
+    of the stored tables. Each delivery gets its own tables in `folder`, and each model its scores.
+    """
+    model = model or scorer_path(spark, data_dir, folder)
+    loaded = folder_for_input(spark, folder, read_csv_lines(spark, data_dir))
     scorer, delivered = run_concurrently(
         spark,
-        lambda: stored_scorer(spark, folder, lambda: fit_scorer(spark, data_dir)),
-        lambda: load_delivered_reports(spark, data_dir, folder),
+        lambda: stored_scorer(spark, model, lambda: fit_scorer(spark, data_dir)),
+        lambda: load_delivered_reports(spark, data_dir, loaded),
     )
     scores = scorer.score(join_reports(delivered).selectExpr(*CASUALTY_RECORD)).selectExpr(
         *JOINED_KEY, SEVERITY, PACKED_FEATURES, *_SCORE
     )
-    return publish(scores, f"{folder}/delivery_scores")
+    return publish(scores, f"{folder_for_input(spark, loaded, Scorer.stored(spark, model))}/scores")
 
 
 def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:

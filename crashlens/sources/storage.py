@@ -1,11 +1,14 @@
 """Intermediate and final tables on storage that every executor can reach.
 
-Nothing here deletes or overwrites: a table is either written to a new folder or written once.
+Nothing here overwrites: a table is either written to a new folder or written once. Only `Scratch`
+deletes, and only the folder that it made.
 """
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,6 +37,34 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def folder_for_input(spark: SparkSession, folder: str | None, *inputs: DataFrame) -> str:
+    """Where a job keeps what it makes of these files: under `folder`, or else in a new one.
+
+    A rerun on the same files finds its earlier tables there, and other files get other tables.
+    """
+    return f"{folder}/input-{input_identity(*inputs)}" if folder else new_folder(spark, "job")
+
+
+def input_identity(*inputs: DataFrame) -> str:
+    """A name that changes with the `file_identities` of the tables."""
+    return _digest(*sorted(name for df in inputs for name in file_identities(df).values()))
+
+
+def file_identities(df: DataFrame) -> dict[str, str]:
+    """For each file that `df` reads, a name that changes with its path, size or time."""
+
+    def identify(path: str) -> str:
+        files, target = locate(df.sparkSession, path)
+        status = files.getFileStatus(target)
+        return _digest(path, status.getLen(), status.getModificationTime())
+
+    return {path: identify(path) for path in map(unquote, df.inputFiles())}
+
+
+def _digest(*parts: object) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:20]
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once and keep it, with its exact row layout. Suits aggregates."""
     shared_folder(df.sparkSession)
@@ -42,7 +73,28 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute `df` once and keep it as Parquet. Suits row-level data, as readers skip columns."""
-    path = new_folder(df.sparkSession, purpose)
+    return _write_table(df, new_folder(df.sparkSession, purpose))
+
+
+class Scratch:
+    """A new folder for tables that are needed only within a `with` block, and go with it."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = new_folder(spark, purpose)
+
+    def table(self, df: DataFrame) -> DataFrame:
+        return _write_table(df, f"{self._folder}/{uuid.uuid4().hex}")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        files, folder = locate(self._spark, self._folder)
+        files.delete(folder, True)
+
+
+def _write_table(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -85,6 +137,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(target)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, and the folders above it, unless it exists."""
+    files, target = locate(spark, path)
+    files.createNewFile(target)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     files, target = locate(spark, path)
     return files.getContentSummary(target).getLength()

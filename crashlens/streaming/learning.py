@@ -1,7 +1,7 @@
 """Learning from and scoring casualties as they arrive.
 
-The jobs take `Reports` whose casualties are a stream and whose other two tables are stored. Each
-batch is joined as a batch, so it gets the same hot-key handling and needs no streaming state.
+Each batch is joined with the parts of the `StoredReports` that its keys lie in. It is joined as a
+batch, so it gets the same hot-key handling and needs no streaming state.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +13,12 @@ from crashlens.models.scorer import Scorer
 from crashlens.operators.cleaning import collapse_codes
 from crashlens.operators.frames import local_table
 from crashlens.plans.inputs import fit_scorer, stored_scorer
-from crashlens.schema import ACCIDENTS, CASUALTIES, JOINED_KEY, VEHICLE_KEY, VEHICLES, Reports
-from crashlens.sources.storage import new_folder
+from crashlens.schema import ACCIDENTS, CASUALTIES, JOINED_KEY, VEHICLE_KEY, VEHICLES
+from crashlens.sources.storage import folder_for_input, new_folder
 from crashlens.sources.tables import read_table
 from crashlens.streaming.feeds import table_feed
 from crashlens.streaming.job import BatchTable, StreamJob
+from crashlens.streaming.stored import StoredReports
 
 _SCORES_DDL = (
     "accident_index string, vehicle_reference bigint, casualty_reference bigint, "
@@ -25,61 +26,62 @@ _SCORES_DDL = (
 )
 
 
-def naive_bayes_update_job(reports: Reports, folder: str) -> StreamJob:
+def naive_bayes_update_job(feed: DataFrame, stored: StoredReports, folder: str) -> StreamJob:
     """Store under `<folder>/model`, after each batch, the previous model's sums plus the batch's.
 
     Casualties with a null or negative feature are skipped, as fill values would keep changing.
     """
-    spark = reports.casualties.sparkSession
+    spark = feed.sparkSession
     models = BatchTable(spark, f"{folder}/model", PARAMETERS_DDL)
 
     def update(casualties: DataFrame, batch_id: int) -> None:
         if batch_id in models.batch_ids():
             return
-        labelled = labelled_casualties(reports._replace(casualties=casualties))
+        labelled = labelled_casualties(stored.around(casualties), skew=stored.skew)
         usable = labelled.where(" AND ".join(f"{feature} >= 0" for feature in FEATURES))
         added = class_totals(collapse_codes(usable, PRESENCE_CODES), FEATURES)
         earlier = ClassTotals.from_parameters(FEATURES, models.read_latest().collect())
         parameters = NaiveBayes(earlier + added).parameters()
         models.write(local_table(spark, parameters, PARAMETERS_DDL).coalesce(1), batch_id)
 
-    writer = reports.casualties.select(*VEHICLE_KEY).writeStream.foreachBatch(update)
+    writer = feed.select(*VEHICLE_KEY).writeStream.foreachBatch(update)
     return StreamJob(spark, folder, writer, lambda: models.read_latest().where("class_rows > 0"))
 
 
-def scoring_job(reports: Reports, scorer: Scorer, folder: str) -> StreamJob:
+def scoring_job(feed: DataFrame, stored: StoredReports, scorer: Scorer, folder: str) -> StreamJob:
     """Append to `<folder>/scores` the score of each arriving casualty."""
-    spark = reports.casualties.sparkSession
+    spark = feed.sparkSession
     scores = BatchTable(spark, f"{folder}/scores", _SCORES_DDL)
     arrival = (*JOINED_KEY, "received_at")
 
     def score(casualties: DataFrame, batch_id: int) -> None:
-        joined = join_reports(reports._replace(casualties=casualties))
+        joined = join_reports(stored.around(casualties), skew=stored.skew)
         scores.write(scorer.score(joined).select(*arrival, "p_nonfatal", "prediction"), batch_id)
 
-    writer = reports.casualties.select(*arrival).writeStream.foreachBatch(score)
+    writer = feed.select(*arrival).writeStream.foreachBatch(score)
     return StreamJob(spark, folder, writer, scores.read_all)
 
 
-def _arriving_casualties(spark: SparkSession, data_dir: str) -> Reports:
-    return Reports(
-        read_table(spark, data_dir, ACCIDENTS),
-        read_table(spark, data_dir, VEHICLES),
-        table_feed(spark, data_dir, CASUALTIES),
-    )
+def _stored_reports(spark: SparkSession, data_dir: str, folder: str) -> StoredReports:
+    tables = [read_table(spark, data_dir, table) for table in (ACCIDENTS, VEHICLES)]
+    return StoredReports.prepare(*tables, folder_for_input(spark, folder, *tables))
 
 
 def stream_naive_bayes_update(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Update a naive Bayes model with each batch of casualties instead of refitting on history."""
-    reports = _arriving_casualties(spark, data_dir)
     folder = folder or new_folder(spark, "naive-bayes")
-    return naive_bayes_update_job(reports, folder).drain()
+    feed, stored = table_feed(spark, data_dir, CASUALTIES), _stored_reports(spark, data_dir, folder)
+    return naive_bayes_update_job(feed, stored, folder).drain()
 
 
 def stream_scoring(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Score each casualty on arrival, with a model that is fitted and stored beforehand."""
     folder = folder or new_folder(spark, "scoring")
-    scorer = stored_scorer(spark, folder, lambda: fit_scorer(spark, data_dir))
-    return scoring_job(_arriving_casualties(spark, data_dir), scorer, folder).drain()
+    scorer, stored = run_concurrently(
+        spark,
+        lambda: stored_scorer(spark, f"{folder}/scorer", lambda: fit_scorer(spark, data_dir)),
+        lambda: _stored_reports(spark, data_dir, folder),
+    )
+    return scoring_job(table_feed(spark, data_dir, CASUALTIES), stored, scorer, folder).drain()
