@@ -1,16 +1,16 @@
 """A restartable streaming query together with the table that it maintains."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from crashlens.operators.frames import local_table
 from crashlens.session import session_settings
-from crashlens.sources.storage import exists, list_names, write_once
+from crashlens.sources.storage import exists, list_names, read_parts, write_once
 
 # Running totals are added up inside each input task first, so few tasks suffice to hold the state.
 _CORES_PER_STATE_PARTITION = 4
@@ -51,13 +51,12 @@ class BatchTable:
     spark: SparkSession
     path: str
     schema: str | StructType
-    partition_by: Sequence[str] = ()
 
     def folder(self, batch_id: int) -> str:
         return f"{self.path}/{batch_part(batch_id)}"
 
     def write(self, rows: DataFrame, batch_id: int) -> bool:
-        return write_once(rows, self.folder(batch_id), self.partition_by)
+        return write_once(rows, self.folder(batch_id))
 
     def batch_ids(self) -> list[int]:
         names = list_names(self.spark, f"{self.path}/{batch_part('*')}")
@@ -74,11 +73,7 @@ class BatchTable:
     def read_all(self) -> DataFrame:
         if not exists(self.spark, self.path):
             return self.read()
-        return self.read_with_batch_ids().drop("batch_id")
-
-    def read_with_batch_ids(self) -> DataFrame:
-        schema = StructType([*self.read().schema, StructField("batch_id", LongType())])
-        return self.spark.read.schema(schema).parquet(self.path)
+        return read_parts(self.spark, self.path, self.schema)
 
 
 def batch_part(batch_id: int | str) -> str:

@@ -1,30 +1,51 @@
 """Joining the three feeds continuously, whichever report comes first.
 
 Reports wait for their partners in a narrow Parquet table rather than in streaming state. A batch
-is added to that table and joined with the part of it that lies close enough in time; of the
-matches it keeps those whose last report it brought itself, so each is written exactly once.
+is added to that table and joined with those earlier reports that lie close enough in time and share
+its keys; of the matches it keeps those whose last report it brought itself, so each is written
+exactly once. The work for a batch thus follows its own size and not the history's.
 
 Compared with a stream-stream join this needs no watermark, so no report is lost for coming out of
 order. It also handles hot keys as the batch joins do, and reads columns in bulk where a state store
 would look up row by row.
 """
 
+import math
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.datasets.joined import CASUALTY_RECORD, join_reports
 from crashlens.functions.dates import epoch_micros
-from crashlens.functions.sql import literal
-from crashlens.operators.frames import summarize
-from crashlens.schema import REPORT_TABLES, Reports, Table
-from crashlens.sources.storage import new_folder
+from crashlens.functions.sql import is_in, literal
+from crashlens.operators.frames import union_all
+from crashlens.schema import ACCIDENT_KEY, REPORT_TABLES, VEHICLE_KEY, Reports, Table
+from crashlens.session import map_concurrently
+from crashlens.sources.storage import Scratch, list_names, new_folder, touch
 from crashlens.streaming.feeds import table_feed
 from crashlens.streaming.job import BatchTable, StreamJob
 
 PARTNER_WAIT_DAYS = 30
 
 _DAY_MICROS = 24 * 3600 * 10**6
-# Waiting reports are filed by period, so that a batch opens only the files near its own time.
-_PERIOD_MICROS = 365 * _DAY_MICROS
+_PERIOD_DAYS = 15
+
+
+@dataclass(frozen=True)
+class PeriodIndex:
+    """Which batches hold reports of which periods, as one empty file for each such pair."""
+
+    spark: SparkSession
+    path: str
+
+    def add(self, batch_id: int, periods: Iterable[int]) -> None:
+        for period in periods:
+            touch(self.spark, f"{self.path}/{period}/{batch_id}")
+
+    def batches(self, periods: Iterable[int]) -> set[int]:
+        listings = (list_names(self.spark, f"{self.path}/{period}/*") for period in periods)
+        return {int(name) for names in listings for name in names}
 
 
 def casualty_join_job(feeds: Reports, folder: str, wait_days: int = PARTNER_WAIT_DAYS) -> StreamJob:
@@ -35,20 +56,30 @@ def casualty_join_job(feeds: Reports, folder: str, wait_days: int = PARTNER_WAIT
     spark = feeds.accidents.sparkSession
     wait = wait_days * _DAY_MICROS
     arrivals = _one_feed(feeds)
-    received = BatchTable(spark, f"{folder}/received", arrivals.schema, partition_by=["period"])
+    # A vehicle and a casualty can lie on opposite sides of their accident, two waits apart.
+    reach = math.ceil(2 * wait_days / _PERIOD_DAYS)
+    received = BatchTable(spark, f"{folder}/received", _with_batch_id(arrivals, 0).schema)
+    index = PeriodIndex(spark, f"{folder}/periods")
     joined = BatchTable(spark, f"{folder}/joined", arrivals.selectExpr(*CASUALTY_RECORD).schema)
 
     def join_batch(batch: DataFrame, batch_id: int) -> None:
-        received.write(batch, batch_id)
-        # A vehicle and a casualty can lie on opposite sides of their accident, two waits apart.
-        nearby = _within_reach(received.read(batch_id), 2 * wait)
-        waiting = received.read_with_batch_ids().where(f"batch_id <= {batch_id} AND ({nearby})")
-        matches = join_reports(Reports(*(_of_kind(waiting, table) for table in REPORT_TABLES)))
-        completed = matches.where(f"""
-            greatest(accident_batch_id, vehicle_batch_id, batch_id) = {batch_id}
-            AND abs(vehicle_micros - accident_micros) <= {wait}
-            AND abs(micros - accident_micros) <= {wait}""")
-        joined.write(completed.selectExpr(*CASUALTY_RECORD), batch_id)
+        # Sorted files let a later batch skip all but the pages of the periods near its own.
+        received.write(_with_batch_id(batch, batch_id).sortWithinPartitions("period"), batch_id)
+        new = received.read(batch_id)
+        (periods,) = new.selectExpr("collect_set(period)").first()
+        nearby = {period + step for period in periods for step in range(-reach, reach + 1)}
+        earlier_ids = sorted(index.batches(nearby) - {batch_id}) if batch_id else []
+        index.add(batch_id, periods)
+        with Scratch(spark, "partners") as scratch:
+            reports = _by_kind(new)
+            if earlier_ids:
+                earlier = received.read(*earlier_ids).where(is_in("period", sorted(nearby)))
+                reports = _with_partners(reports, _by_kind(earlier), scratch)
+            completed = join_reports(reports).where(f"""
+                greatest(accident_batch, vehicle_batch, batch) = {batch_id}
+                AND abs(vehicle_micros - accident_micros) <= {wait}
+                AND abs(micros - accident_micros) <= {wait}""")
+            joined.write(completed.selectExpr(*CASUALTY_RECORD), batch_id)
 
     return StreamJob(spark, folder, arrivals.writeStream.foreachBatch(join_batch), joined.read_all)
 
@@ -69,28 +100,41 @@ def _one_feed(feeds: Reports) -> DataFrame:
     return (
         accidents.unionByName(vehicles, allowMissingColumns=True)
         .unionByName(casualties, allowMissingColumns=True)
-        .selectExpr("*", f"{_period('micros')} AS period")
+        .selectExpr("*", f"int(micros div {_PERIOD_DAYS * _DAY_MICROS}) AS period")
     )
 
 
-def _of_kind(waiting: DataFrame, table: Table) -> DataFrame:
-    reports = waiting.where(f"kind = {literal(table.name)}")
-    return reports.selectExpr(*_record_columns(table), "micros", "batch_id")
+def _with_batch_id(arrivals: DataFrame, batch_id: int) -> DataFrame:
+    return arrivals.selectExpr("*", f"{batch_id}L AS batch")
 
 
-def _period(micros: str | int) -> str:
-    return f"({micros}) div {_PERIOD_MICROS}"
+def _by_kind(received: DataFrame) -> Reports:
+    def of_kind(table: Table) -> DataFrame:
+        reports = received.where(f"kind = {literal(table.name)}")
+        return reports.selectExpr(*_record_columns(table), "micros", "batch")
 
+    return Reports(*map(of_kind, REPORT_TABLES))
 
-def _within_reach(batch: DataFrame, reach: int) -> str:
-    """A condition for the reports within `reach` of the time span of any feed's arrivals."""
-    spans = summarize(batch, ["kind"], f"min(micros) - {reach}", f"max(micros) + {reach}").collect()
-    conditions = (
-        f"period >= {_period(first)} AND period <= {_period(last)} "
-        f"AND micros >= {first} AND micros <= {last}"
-        for _, first, last in spans
+
+def _with_partners(new: Reports, earlier: Reports, scratch: Scratch) -> Reports:
+    """The new reports, and the earlier ones that could be in a match with any of them."""
+
+    def sharing(reports: DataFrame, others: DataFrame, keys: Iterable[str], how: str = "semi"):
+        return reports.join(others.select(*keys).distinct(), list(keys), how)
+
+    of_old_accidents = sharing(earlier.casualties, new.accidents, ACCIDENT_KEY, "anti")
+    casualties = scratch.table(
+        union_all(
+            new.casualties,
+            sharing(earlier.casualties, new.accidents, ACCIDENT_KEY),
+            sharing(of_old_accidents, new.vehicles, VEHICLE_KEY),
+        )
+    )
+    parents = (
+        union_all(new.accidents, sharing(earlier.accidents, casualties, ACCIDENT_KEY)),
+        union_all(new.vehicles, sharing(earlier.vehicles, casualties, VEHICLE_KEY)),
     )
-    return " OR ".join(conditions) or "false"
+    return Reports(*map_concurrently(casualties.sparkSession, scratch.table, parents), casualties)
 
 
 def stream_casualty_join(

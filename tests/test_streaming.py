@@ -4,15 +4,18 @@ import os
 import shutil
 from datetime import timedelta
 from itertools import pairwise
+from unittest import mock
 
 import pytest
 
+from crashlens.datasets.joined import ParentSkew, join_reports
 from crashlens.plans.inputs import fit_scorer
 from crashlens.schema import ACCIDENTS, CASUALTIES, REPORT_TABLES, VEHICLES, Reports
 from crashlens.sources.deliveries import read_loaded, read_quarantine
 from crashlens.sources.tables import read_reports
 from crashlens.streaming import intake, joining, learning, monitors, upsert
 from crashlens.streaming.feeds import read_feed
+from crashlens.streaming.stored import StoredReports
 from tests import made_up
 from tests.comparison import assert_matches_definition
 from tests.made_up import START, add_file, report
@@ -27,6 +30,11 @@ def three_feeds(spark, inbox) -> Reports:
     return Reports(*(feed(spark, inbox, table.name) for table in REPORT_TABLES))
 
 
+def stored_in_parts(spark, data_dir: str, folder) -> StoredReports:
+    accidents, vehicles, _ = read_reports(spark, data_dir)
+    return StoredReports.prepare(accidents, vehicles, f"{folder}/stored", part_bytes=4000)
+
+
 @pytest.fixture
 def run_with_crash(spark, tmp_path):
     """Feed the awkward tables in three unordered parts, with the second batch run twice."""
@@ -91,27 +99,76 @@ def test_the_join_resumes(spark, run_with_crash, awkward_dir):
 
 
 def test_model_updates_resume(spark, run_with_crash, awkward_dir, tmp_path):
-    stored = read_reports(spark, awkward_dir)
+    stored = stored_in_parts(spark, awkward_dir, tmp_path)
     model = run_with_crash(
         lambda inbox, folder: learning.naive_bayes_update_job(
-            stored._replace(casualties=feed(spark, inbox, "casualties")), folder
+            feed(spark, inbox, "casualties"), stored, folder
         )
     )
     assert_matches_definition(model, awkward_dir, "stream_naive_bayes_update")
     assert len(list(tmp_path.glob("after/model/batch_id=*"))) == 3
 
 
-def test_scoring_resumes(spark, run_with_crash, awkward_dir):
-    stored = read_reports(spark, awkward_dir)
+def test_scoring_resumes(spark, run_with_crash, awkward_dir, tmp_path):
+    stored = stored_in_parts(spark, awkward_dir, tmp_path)
     scorer = fit_scorer(spark, awkward_dir)
     scores = run_with_crash(
         lambda inbox, folder: learning.scoring_job(
-            stored._replace(casualties=feed(spark, inbox, "casualties")), scorer, folder
+            feed(spark, inbox, "casualties"), stored, scorer, folder
         )
     )
     assert_matches_definition(scores, awkward_dir, "stream_scoring")
 
 
+def test_a_small_batch_reads_one_part_of_each_stored_table_and_probes_neither(
+    spark, small_dir, tmp_path
+):
+    stored, scorer = stored_in_parts(spark, small_dir, tmp_path), fit_scorer(spark, small_dir)
+    assert len(list(tmp_path.glob("stored/*/part=*"))) > 20
+    casualty = report(CASUALTIES, **join_reports(read_reports(spark, small_dir)).first().asDict())
+    add_file(tmp_path, "casualties", [casualty])
+    batch = spark.read.parquet(f"{tmp_path}/casualties.parquet")
+    for name, table in (("accidents", stored.accidents), ("vehicles", stored.vehicles)):
+        (needed,) = batch.selectExpr(table.part).first()
+        for file in tmp_path.glob(f"stored/{name}*/*/*.parquet"):
+            if file.parent.name != f"part={needed}":
+                # Corrupted on purpose: reading any other part now fails.
+                file.write_bytes(b"")
+
+    arriving = feed(spark, tmp_path, "casualties")
+    job = learning.scoring_job(arriving, stored, scorer, f"{tmp_path}/job")
+    with mock.patch.object(ParentSkew, "of") as probe:
+        assert not job.drain().isEmpty()
+    probe.assert_not_called()
+
+
+def test_a_small_batch_joins_only_its_partners_however_long_the_history(spark, tmp_path):
+    def reports(table, year: int) -> list[dict]:
+        times = [START + timedelta(days=365 * year, hours=hour) for hour in range(300)]
+        return [report(table, accident_index=str(time), received_at=time) for time in times]
+
+    for year in range(3):
+        for table in REPORT_TABLES:
+            add_file(tmp_path, table.name, reports(table, year))
+    job = joining.casualty_join_job(three_feeds(spark, tmp_path), str(tmp_path / "job"))
+    assert job.drain().count() == 900
+
+    def measuring_join(sides: Reports):
+        sizes.extend(side.count() for side in sides)
+        return join_reports(sides)
+
+    sizes = []
+    add_file(tmp_path, "casualties", [reports(CASUALTIES, 2)[-1], reports(CASUALTIES, 0)[0]])
+    with (
+        mock.patch.object(joining, "_with_partners", wraps=joining._with_partners) as narrowing,
+        mock.patch.object(joining, "join_reports", measuring_join),
+    ):
+        assert job.drain().count() == 902
+    assert sizes == [2, 2, 2]
+    earlier_files = narrowing.call_args.args[1].accidents.inputFiles()
+    assert {file.split("/")[-2] for file in earlier_files} == {"batch_id=0", "batch_id=2"}
+
+
 def test_the_join_does_not_depend_on_the_feeds_speeds(spark, awkward_dir, tmp_path):
     tables = made_up.awkward_tables()
     for name, n_files in (("accidents", 4), ("vehicles", 1), ("casualties", 2)):
