@@ -94,7 +94,7 @@ def _match_header(line: str, version: int | None) -> dict[str, str] | None:
         if match := _HEADER_LINES[candidate].fullmatch(line):
             digits = match["date"].ljust(14, "0")
             try:
-                date = datetime(int(digits[:4]), *(int(digits[at : at + 2]) for at in range(4, 14, 2)))
+                date = datetime.fromisoformat(f"{digits[:8]}T{digits[8:14]}")
             except ValueError:
                 return None
             return match.groupdict() | {"date": f"{date.isoformat()}Z"}

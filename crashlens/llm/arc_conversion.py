@@ -70,7 +70,8 @@ def _convert(lenient: bool, path: str, stream: BinaryIO) -> Iterator[tuple]:
 
 
 def _capture_fields(record: ArcRecord, is_http: bool) -> dict[str, str | None]:
-    content_type = "application/octet-stream" if record.content_type in _UNKNOWN else record.content_type
+    is_typed = record.content_type not in _UNKNOWN
+    content_type = record.content_type if is_typed else "application/octet-stream"
     return {
         "record_type": "response" if is_http or record.url.startswith("dns:") else "resource",
         "url": _NOT_IN_URIS.sub(lambda match: quote(match[0]), record.url),

@@ -42,7 +42,11 @@ def parse_archives(archives: DataFrame, parse: Parser, schema: str) -> DataFrame
 
 
 def write_archives(
-    records: DataFrame, serialize: Callable[[dict], bytes], folder: str, suffix: str, file_bytes: int
+    records: DataFrame,
+    serialize: Callable[[dict], bytes],
+    folder: str,
+    suffix: str,
+    file_bytes: int,
 ) -> DataFrame:
     """Write the rows to a new folder, each as its own gzip member, and list the files.
 

@@ -122,7 +122,8 @@ class _Codec:
     @cached_property
     def _word_ids(self) -> "_WordIds":
         model = json.loads(self.content)["model"]
-        merges = [tuple(rule.split() if isinstance(rule, str) else rule) for rule in model["merges"]]
+        rules = (rule.split() if isinstance(rule, str) else rule for rule in model["merges"])
+        merges = list(map(tuple, rules))
         word_end = model.get("end_of_word_suffix") or ""
         return _WordIds(MergeTransducer(model["vocab"], merges, word_end))
 

@@ -45,9 +45,8 @@ def find_contamination(
         matcher = _Matcher(block, max_edit_share, recall, seed)
         inputs = utf8_of(found), F.col("matches")
         found = annotate(found, matcher, f"matches {match_type}", *inputs, batch_bytes=_BATCH_BYTES)
-    return found.withColumns(
-        {"matches": F.sort_array(F.array_distinct("matches")), "contaminated": F.size("matches") > 0}
-    )
+    matches = F.sort_array(F.array_distinct("matches"))
+    return found.withColumns({"matches": matches, "contaminated": F.size("matches") > 0})
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -76,10 +75,12 @@ class _Matcher:
         for text, item, start, stop in self._candidate_regions(terms):
             wanted = self._starts[item], self._ends[item]
             present = set(terms.hashes[start:stop].tolist())
-            missing = sum(word not in present for word in self._terms.hashes[slice(*wanted)].tolist())
+            needed = self._terms.hashes[slice(*wanted)].tolist()
+            missing = sum(word not in present for word in needed)
             limit = distances.get((text, item), self._max_edits[item])
             if missing <= limit:
-                distance = least_edit_distance(self._terms.spelled(*wanted), terms.spelled(start, stop))
+                words = self._terms.spelled(*wanted)
+                distance = least_edit_distance(words, terms.spelled(start, stop))
                 if distance <= limit:
                     distances[text, item] = distance
 

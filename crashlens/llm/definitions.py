@@ -29,7 +29,8 @@ windows AS (
     SELECT row_id, unnest(range(1, len(words) - 1)) AS start,
            unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, len(words) - 1)]) AS run
     FROM docs),
-repeated AS (SELECT row_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY row_id, run) > 1),
+repeated AS (
+    SELECT row_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY row_id, run) > 1),
 covered AS (
     SELECT row_id, count(DISTINCT place) AS n_covered
     FROM (SELECT row_id, unnest(range(start, start + 3)) AS place FROM repeated)

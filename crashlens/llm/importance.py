@@ -114,7 +114,8 @@ def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
         return np.zeros(len(raw))
     share = target.sum() / raw.sum()
     expected = raw * share
-    by_chance = np.abs(target - expected) <= 1 + _CHANCE_DEVIATIONS * np.sqrt(expected * (1 - share))
+    deviation = np.sqrt(expected * (1 - share))
+    by_chance = np.abs(target - expected) <= 1 + _CHANCE_DEVIATIONS * deviation
     target_model = np.where(by_chance, expected, target) + _PRIOR_COUNT
     raw_model = expected + _PRIOR_COUNT
     return np.log(target_model / target_model.sum()) - np.log(raw_model / raw_model.sum())
@@ -170,7 +171,8 @@ def _zero_points(weighed: DataFrame, n_criteria: int, loss_cost: float) -> list[
     )
     steps, floors, wanted, unwanted = map(np.array, bins.columns)
     costs = loss_cost * wanted - unwanted
-    cuts = [_cheapest_cut(floors[steps == step], costs[steps == step]) for step in range(n_criteria)]
+    of_each_step = (steps == step for step in range(n_criteria))
+    cuts = [_cheapest_cut(floors[of_step], costs[of_step]) for of_step in of_each_step]
     # A ratio that no cut improves on plays no part, but the first must always give a weight.
     return [max(cuts[0], float(floors.min(initial=0) - _STANDARD_LENGTH)), *cuts[1:]]
 

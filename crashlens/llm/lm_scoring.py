@@ -96,7 +96,8 @@ def _byte_model(texts: DataFrame, order: int, scratch: Scratch) -> Lookup:
 
 def _tokens(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     tokens = [[*text.lower().split(), _END_TOKEN] for text in texts]
-    return pa.array(list(chain.from_iterable(tokens)), pa.binary()), np.array(list(map(len, tokens)))
+    in_a_row = pa.array(list(chain.from_iterable(tokens)), pa.binary())
+    return in_a_row, np.array(list(map(len, tokens)))
 
 
 def _grams(order: int, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:

@@ -35,7 +35,7 @@ class Lookup:
 
 
 def count_keys(texts: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
-    """How often each `key` occurs in all texts (`n_all`) and those to `learn` from (`n_learned`)."""
+    """Each `key` with its count in all texts, `n_all`, and those to `learn` from, `n_learned`."""
     schema = f"key {key_type}, n_all long, n_learned long"
     return (
         map_batches(texts.select("text", "learn"), partial(_task_counts, keys_of), schema)
@@ -52,7 +52,8 @@ def sum_lookups(
     fields = []
     for number, lookup in enumerate(lookups):
         key_type = lookup.table.schema["key"].dataType.simpleString()
-        fields += [*(f"{name} double" for name in lookup.values), f"rare_{number} array<{key_type}>"]
+        fields += [f"{name} double" for name in lookup.values]
+        fields.append(f"rare_{number} array<{key_type}>")
     looked_up = annotate(texts, partial(_look_up, heads), ", ".join(fields), F.col("text"))
     # Once written, the numbers stay with their rows.
     rows = scratch.table(looked_up.drop("text").withColumn("row", F.monotonically_increasing_id()))
@@ -61,7 +62,8 @@ def sum_lookups(
     rare_values = (
         rows.selectExpr("row", f"explode(rare_{number}) AS key")
         .join(lookup.table, "key")
-        .selectExpr("row", *(f"{name if name in lookup.values else 0} AS {name}" for name in values))
+        .select("row", *lookup.values)
+        .withColumns({name: F.lit(0) for name in values if name not in lookup.values})
         for number, lookup in enumerate(lookups)
     )
     rest = union_all(*rare_values).groupBy("row")

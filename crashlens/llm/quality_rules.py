@@ -35,15 +35,15 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Judge each document by fixed base rules, and then by cutoffs calibrated on `labels`.
 
-    Returns `doc_id`, the base counts, `base_failed`, `kept`, the `stratum` as a string, its `slack`,
-    and the `broken_rules` among the calibrated ones. Except with `error_probability`, these reject
-    at most `max_false_rejection` of the good documents that pass the base rules, in all strata at
-    once. `loss_cost` is how many bad documents a proposed cutoff must catch per good one it loses.
-
-    `labels` has `doc_id` and `quality`, 1 for good. Null labels are ignored, equal texts count once,
-    and a text is good only if all its labels say so. Null is a stratum like any other. A stratum
-    with too few labels for the guarantee has a null slack and only the base rules. A null or empty
-    text has counts of 0 and fails those. Repeated rows get equal results.
+    Returns `doc_id`, the base counts, `base_failed`, `kept`, the `stratum` as a string, its
+    `slack`, and the `broken_rules` among the calibrated ones. Except with `error_probability`,
+    these reject at most `max_false_rejection` of the good documents that pass the base rules, in
+    all strata at once. A proposed cutoff must catch `loss_cost` bad documents per good one lost.
+
+    `labels` has `doc_id` and `quality`, 1 for good. Null labels are ignored, equal texts count
+    once, and a text is good only if all its labels say so. Null is a stratum like any other. A
+    stratum with too few labels for the guarantee has a null slack and only the base rules. A null
+    or empty text has counts of 0 and fails those. Repeated rows get equal results.
     """
     measured = docs.select(
         "doc_id",
@@ -75,7 +75,7 @@ def apply_quality_rules(
 
 
 def propose_cutoffs(labelled: DataFrame, loss_cost: float) -> dict[str, float]:
-    """Per share, the middle of the grid points that best part `good` from bad; none if none helps."""
+    """Per share that helps, the middle of the grid points that best part `good` from bad."""
     steps = (
         labelled.unpivot("good", list(SHARES), "rule", "share")
         .groupBy("rule", F.ceil(F.col("share") * _GRID).alias("step"))
@@ -85,11 +85,12 @@ def propose_cutoffs(labelled: DataFrame, loss_cost: float) -> dict[str, float]:
     )
     gain_above = "aggregate(filter(steps, s -> s.step > point), 0D, (total, s) -> total + s.gain)"
     curves = steps.selectExpr("rule", f"transform(sequence(1, {_GRID}), point -> {gain_above})")
-    return {
-        rule: median_high(point for point, gain in enumerate(gains, 1) if gain == max(gains)) / _GRID
-        for rule, gains in sorted(curves.collect())
-        if max(gains) > 0
-    }
+    cutoffs = {}
+    for rule, gains in sorted(curves.collect()):
+        if (best := max(gains)) > 0:
+            points = [point for point, gain in enumerate(gains, 1) if gain == best]
+            cutoffs[rule] = median_high(points) / _GRID
+    return cutoffs
 
 
 def certify_slacks(

@@ -1,4 +1,4 @@
-"""Counts and shares that tell prose from junk, in built-in Spark expressions and without a shuffle."""
+"""Counts and shares that tell prose from junk, in built-in expressions and without a shuffle."""
 
 from collections.abc import Callable
 
@@ -79,5 +79,5 @@ def _n_repeat_words(words: Column) -> Column:
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute `value` once for `body`. Spark would repeat it for each element that a lambda sees."""
+    """Compute `value` once for `body`, where Spark would repeat it for every use in a lambda."""
     return F.transform(F.array(value), body)[0]

@@ -32,6 +32,7 @@ from xxhash import xxh3_64_intdigest
 from crashlens.llm.documents import ROW_KEY, row_key, same_row, utf8_of
 from crashlens.llm.scratch import Scratch, keep
 from crashlens.llm.tasks import Columns, annotate, map_batches, map_groups, text_batches
+from crashlens.operators.frames import local_table
 
 _STRETCH = "rank long, text_key long, start int, lead int, length int, prefix long, digest long"
 _PIECE = "prefix long, rank long, digest long, lead int, text binary"
@@ -88,7 +89,9 @@ def between(spans: list[tuple[int, int]], length: int) -> Iterator[slice]:
     return map(slice, bounds[::2], bounds[1::2])
 
 
-def _repeated_spans(texts: DataFrame, index: RepeatIndex, reach: int, scratch: Scratch) -> DataFrame:
+def _repeated_spans(
+    texts: DataFrame, index: RepeatIndex, reach: int, scratch: Scratch
+) -> DataFrame:
     """The `start` and `end` of spans, possibly overlapping, that repeated windows cover."""
     stretches = scratch.table(map_batches(texts, partial(_stretches, index, reach), _STRETCH))
     repeats = "min(rank) < max(rank)" if index.keep_first else "count(*) > 1"
@@ -130,7 +133,7 @@ def _search(
 ) -> DataFrame:
     """What the other pieces of its group cover of each piece."""
     if pieces.isEmpty():
-        return pieces.selectExpr("rank", "digest", "0 AS covered_start", "0 AS covered_end").limit(0)
+        return local_table(pieces.sparkSession, [], _COVERED)
     wanted = pieces.groupBy(*ROW_KEY).agg(
         F.expr("collect_list(struct(prefix, digest, lead, start, length)) AS pieces")
     )
@@ -224,9 +227,9 @@ def _with_text(index: RepeatIndex, batches: Iterator[pa.RecordBatch]) -> Iterato
         pieces = []
         for row in batch.to_pylist():
             text, offsets = index.symbols(row["text"])
-            for piece in row["pieces"]:
-                content = text[offsets[piece["start"]] : offsets[piece["start"] + piece["length"]]]
-                pieces.append((piece["prefix"], row["rank"], piece["digest"], piece["lead"], content))
+            for prefix, digest, lead, start, length in map(dict.values, row["pieces"]):
+                content = text[offsets[start] : offsets[start + length]]
+                pieces.append((prefix, row["rank"], digest, lead, content))
         yield list(zip(*pieces))
 
 

@@ -1,40 +1,24 @@
-"""Intermediate tables in the shared folder, which outlive any executor."""
+"""Intermediate tables that free the shuffle files behind them as soon as they are written.
 
-from pyspark.sql import DataFrame, SparkSession
+Operators on text chain several large shuffles, whose files would otherwise stay on the executors'
+disks until a garbage collection happens to release them.
+"""
+
+from pyspark.sql import DataFrame
 
 from crashlens.session import session_settings
-from crashlens.sources.storage import locate, new_folder
+from crashlens.sources import storage
 
-# Once a table is written, nothing reads the shuffle files behind it again.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def keep(df: DataFrame, purpose: str) -> DataFrame:
     """Compute `df` once, into a table that stays because an operator's result reads it."""
-    return _write(df, new_folder(df.sparkSession, purpose))
-
-
-class Scratch:
-    """A new folder for tables that are needed only within a `with` block, and go with it."""
+    with session_settings(df.sparkSession, _FREE_SHUFFLE_FILES):
+        return storage.materialize(df, purpose)
 
-    def __init__(self, spark: SparkSession, purpose: str):
-        self._spark = spark
-        self._folder = new_folder(spark, purpose)
-        self._n_tables = 0
 
+class Scratch(storage.Scratch):
     def table(self, df: DataFrame) -> DataFrame:
-        self._n_tables += 1
-        return _write(df, f"{self._folder}/{self._n_tables}")
-
-    def __enter__(self) -> "Scratch":
-        return self
-
-    def __exit__(self, *error) -> None:
-        files, folder = locate(self._spark, self._folder)
-        files.delete(folder, True)
-
-
-def _write(df: DataFrame, path: str) -> DataFrame:
-    with session_settings(df.sparkSession, _FREE_SHUFFLE_FILES):
-        df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+        with session_settings(df.sparkSession, _FREE_SHUFFLE_FILES):
+            return super().table(df)

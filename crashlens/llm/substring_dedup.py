@@ -24,7 +24,7 @@ _BYTE_CODES = np.random.RandomState(0).randint(0, 1 << 32, 256, np.uint32)
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 50, group_pieces: int = 2048
+    docs: DataFrame, min_words: int = 50, group_pieces: int = 256
 ) -> DataFrame:
     """Remove every word in a run of `min_words` that a document with a smaller `doc_id` holds too.
 

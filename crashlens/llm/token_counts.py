@@ -58,7 +58,8 @@ class _TokenCounter:
         lengths_of, separators = self._tokenizer
         pieces, first_pieces = [], []
         for text in texts.to_pylist():
-            first, *later = split_safely(text.decode(errors="replace"), separators, self.piece_chars)
+            text = text.decode(errors="replace")
+            first, *later = split_safely(text, separators, self.piece_chars)
             first_pieces.append(len(pieces))
             pieces += [first, *(_STAND_IN + piece for piece in later)]
 

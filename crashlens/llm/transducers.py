@@ -33,7 +33,7 @@ def sufficient_lookahead(merges: Sequence[tuple[str, str]]) -> int:
     used: set[str] = set()
     for left, right in merges:
         if left + right in used:
-            raise ValueError(f"{left + right!r} is used before its merge: no lookahead is sufficient")
+            raise ValueError(f"{left + right!r} is used before its merge: no lookahead suffices")
         used.update((left, right))
         behind = max(reach.get(right[:length], 0) for length in range(1, len(right) + 1))
         reach[left] = max(reach.get(left, 0), len(left) + behind)

@@ -44,7 +44,8 @@ class Walk:
         while start < 3 * longest_item:
             sampled.append(0 if from_start and not start else start + int(random.integers(width)))
             start, width = start + width, round(width * _STRATUM_GROWTH)
-        return cls(random.integers(1 << 32, size=sampled[-1] + 1, dtype=np.uint32) | 1, frozenset(sampled))
+        coins = random.integers(1 << 32, size=sampled[-1] + 1, dtype=np.uint32) | 1
+        return cls(coins, frozenset(sampled))
 
     def moves(self, step: int, symbols: np.ndarray) -> np.ndarray:
         """1 where the walk moves on. It never does at the end of a text, which pads the output."""

@@ -74,11 +74,9 @@ def mark_revisits(records: DataFrame, precedence: Column, min_bytes: int = 0) ->
         "truncated": F.lit("length"),
         "payload": F.lit(b""),
     }
-    return (
-        records.join(originals, F.expr("payload_digest = shared_digest"), "left")
-        .withColumns({name: F.when(is_revisit, to).otherwise(F.col(name)) for name, to in changes.items()})
-        .select(*records.columns)
-    )
+    revised = {name: F.when(is_revisit, to).otherwise(F.col(name)) for name, to in changes.items()}
+    joined = records.join(originals, F.expr("payload_digest = shared_digest"), "left")
+    return joined.withColumns(revised).select(*records.columns)
 
 
 def write_warc(records: DataFrame, folder: str, file_bytes: int = 1 << 30) -> DataFrame:
@@ -97,7 +95,8 @@ def read_warc(archives: DataFrame) -> DataFrame:
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Add `original`: these columns of the record that a revisit refers to, and otherwise null."""
-    originals = records.select(F.col("record_id").alias("refers_to"), F.struct(*columns).alias("original"))
+    original = F.struct(*columns).alias("original")
+    originals = records.select(F.col("record_id").alias("refers_to"), original)
     return records.drop("original").join(originals, "refers_to", "left")
 
 
@@ -105,7 +104,7 @@ def _serialize(record: dict) -> bytes:
     block = (record["http_head"] or b"") + (record["payload"] or b"")
     fields = {field: record[name] for name, field in FIELDS.items() if record[name] is not None}
     fields |= {"WARC-Block-Digest": digest(block), "Content-Length": str(len(block))}
-    header = "".join(f"{field}: {_LINE_BREAK.sub(' ', value)}\r\n" for field, value in fields.items())
+    header = "".join(f"{name}: {_LINE_BREAK.sub(' ', text)}\r\n" for name, text in fields.items())
     return b"".join((b"WARC/1.1\r\n", header.encode(), b"\r\n", block, b"\r\n\r\n"))
 
 

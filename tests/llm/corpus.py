@@ -48,7 +48,7 @@ def odd_documents() -> list[Document]:
         (2**62, f"{prose(4, 30)}\n\n{prose(2)}  {prose(5, 30)}"),
         (6, "one"),
         (7, "Two  WORDS"),
-        (8, "ΟΔΟΣ İstanbul é ﬁ 日本語，文。 😀  \x00\x1f it's <s> <|endoftext|>x ▁a"),
+        (8, "ΟΔΟΣ İz e\u0301 ﬁ 日本語，文。 😀\xa0\u2003\x00\x1f it's <s> <|endoftext|>x ▁a"),
         (9, prose(6, 70_000)),
         (10, "ab" * 3000),
         (11, "da " * 400),

@@ -19,7 +19,7 @@ from tests.llm import corpus
 from tests.llm.corpus import bag
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
-LOOKS_LIKE_RECORDS = b"\nhttp://x.example/ 1.1.1.1 19990101000000 a/b 1\n\r\n\r\nWARC/1.1\r\n\xff\x00"
+LOOKS_LIKE_RECORDS = b"\nhttp://x.example/ 0 19990101000000 a/b 1\n\r\n\r\nWARC/1.1\r\n\xff\x00"
 
 
 def record(version, url, block, date="19961104142103", content_type="text/html"):
@@ -55,11 +55,13 @@ def test_declared_lengths_end_records_whatever_they_hold(version):
 
 def test_concatenated_files_switch_versions():
     content = b"".join(description(v) + record(v, "http://a.example/", HEAD) for v in (2, 1, 2))
-    assert [(r.version, r.content_type) for r in parsed(content)[1::2]] == [(v, "text/html") for v in (2, 1, 2)]
+    found = [(each.version, each.content_type) for each in parsed(content)[1::2]]
+    assert found == [(version, "text/html") for version in (2, 1, 2)]
 
 
 def test_damage_is_reported_and_reading_resumes(spark):
-    good, no_such_day = (record(1, "http://a.example/", HEAD, f"199602{day}000000") for day in (29, 30))
+    good = record(1, "http://a.example/", HEAD, "19960229000000")
+    no_such_day = record(1, "http://a.example/", HEAD, "19960230000000")
     content = description(1) + b"stray\nlines\n" + good + no_such_day + good + good[:-9]
     problems = [None, "bad header", None, "bad header", None, "truncated"]
     assert [each.problem for each in parsed(content)] == problems
@@ -85,7 +87,8 @@ def test_files_convert_to_standard_records(spark, tmp_path):
     (listed,) = convert_arc(list_archives(spark, str(inbox)), str(folder)).collect()
 
     info, page, dns, resource = records = read_back(spark, folder).collect()
-    assert [each.record_type for each in records] == ["warcinfo", "response", "response", "resource"]
+    types = [each.record_type for each in records]
+    assert types == ["warcinfo", "response", "response", "resource"]
     assert all(each.intact and each.date == "1996-11-04T14:21:03Z" for each in records)
     assert b"arc-origin: Some Crawler\r\n" in info.payload
     assert (page.url, page.warcinfo_id) == ("http://a.example/a%20b", info.record_id)
@@ -100,12 +103,13 @@ def test_files_convert_to_standard_records(spark, tmp_path):
     first_member = zlib.decompressobj(wbits=31).decompress(file.read_bytes())
     head = rb"WARC/1.1\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:[-0-9a-f]{36}>\r\n"
     assert re.match(head, first_member)
-    assert first_member.endswith(b"Length: %d\r\n\r\n%s\r\n\r\n" % (len(info.payload), info.payload))
+    tail = b"Content-Length: %d\r\n\r\n%s\r\n\r\n" % (len(info.payload), info.payload)
+    assert first_member.endswith(tail)
 
 
 @pytest.mark.parametrize("min_bytes", [0, 4])
 def test_equal_payloads_revisit_the_latest_capture(spark, tmp_path, min_bytes):
-    captures = [(1, b"same"), (3, b"same"), (2, b"same"), (3, b"same"), (1, b""), (2, b""), (1, b"once")]
+    captures = [*((year, b"same") for year in (1, 3, 2, 3)), (1, b""), (2, b""), (1, b"once")]
     files = (
         description(1) + record(1, "http://a.example/", HEAD + payload, f"200{year}0101000000")
         for year, payload in captures
@@ -116,12 +120,15 @@ def test_equal_payloads_revisit_the_latest_capture(spark, tmp_path, min_bytes):
     found = warc.resolve_revisits(records, "date", "payload").selectExpr(
         "record_type", "left(date, 4)", "payload", "left(original.date, 4)", "original.payload"
     )
+    earlier_empty = ("revisit", "2001", b"", "2002", b"")
+    if min_bytes:
+        earlier_empty = ("response", "2001", b"", None, None)
     assert bag(found) == bag(
         [
             ("response", "2003", b"same", None, None),
             *(("revisit", year, b"", "2003", b"same") for year in ("2001", "2002", "2003")),
             ("response", "2002", b"", None, None),
-            ("response", "2001", b"", None, None) if min_bytes else ("revisit", "2001", b"", "2002", b""),
+            earlier_empty,
             ("response", "2001", b"once", None, None),
         ]
     )

@@ -59,7 +59,8 @@ def test_edited_items_are_found_at_the_target_recall_and_none_beyond_the_limit(s
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 5000])
 def test_copies_are_always_found_among_odd_rows(spark, block_bytes):
-    copies = [(100 + i, f"{prose(i, i % 3)} «{',  '.join(item).upper()}»") for i, item in ITEMS.items()]
+    shouted = {i: ",  ".join(item).upper() for i, item in ITEMS.items()}
+    copies = [(100 + i, f"{prose(i, i % 3)} «{item}»") for i, item in shouted.items()]
     far_apart = (200, f"{' '.join(ITEMS[1])} {prose(7, 50_000)}\n{' '.join(ITEMS[2])}")
     halves = [(201, " ".join(ITEMS[50][:30])), (202, " ".join(ITEMS[50][30:]))]
     documents = [*corpus.odd_documents(), *copies, copies[0], far_apart, *halves]

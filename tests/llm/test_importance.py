@@ -39,7 +39,8 @@ def test_the_top_key_falls_to_each_row_in_proportion_to_its_weight(spark):
     rows = spark.range(30_000).selectExpr("id AS doc_id", "'' AS text", "id % 3 + 1 AS weight")
     winner = F.max_by("weight", F.log("weight") + gumbel_noise(rows, seed=0))
     wins = bag(rows.groupBy(F.expr("doc_id div 3")).agg(winner.alias("winner")).select("winner"))
-    assert [wins[(w,)] / 10_000 for w in (1, 2, 3)] == pytest.approx([1 / 6, 2 / 6, 3 / 6], abs=0.02)
+    shares = [wins[(weight,)] / 10_000 for weight in (1, 2, 3)]
+    assert shares == pytest.approx([1 / 6, 2 / 6, 3 / 6], abs=0.02)
 
 
 @pytest.mark.parametrize(("k", "expected"), [(0, math.inf), (3, 9), (4, 8), (99, 0)])

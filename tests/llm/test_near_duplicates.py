@@ -68,7 +68,9 @@ def near_copies():
     return [(100 + i, " ".join([*base[: i * 9], "x", *base[i * 9 + i % 7 :]])) for i in range(40)]
 
 
-@pytest.mark.parametrize(("distance", "n_parts", "tile"), [(3, None, 16), (3, 2, 1024), (4, 3, 50), (0, None, 8)])
+@pytest.mark.parametrize(
+    ("distance", "n_parts", "tile"), [(3, None, 16), (3, 2, 1024), (4, 3, 50), (0, None, 8)]
+)
 def test_links_connect_what_all_pairs_connect(spark, distance, n_parts, tile):
     values = wandering_fingerprints(distance)
     with Scratch(spark, "test") as scratch:
@@ -96,7 +98,8 @@ def test_a_fingerprint_passes_over_the_part_where_its_value_is_common():
 
 def test_correlated_bits_share_a_part():
     correlations = np.equal.outer(np.arange(64) % 4, np.arange(64) % 4) * -0.5
-    assert sorted(map(sorted, group_bits(correlations, 4))) == [list(range(i, 64, 4)) for i in range(4)]
+    parts = sorted(map(sorted, group_bits(correlations, 4)))
+    assert parts == [list(range(first, 64, 4)) for first in range(4)]
 
 
 def test_parts_widen_as_the_table_grows():
@@ -116,7 +119,8 @@ def test_components_are_whole_when_no_task_sees_them(spark):
 def test_odd_rows_and_near_copies_are_grouped_as_by_brute_force(spark):
     documents = corpus.odd_documents() + near_copies()
     groups = near_duplicate_groups(corpus.with_clashing_columns(table(spark, documents))).collect()
-    assert bag((i, own % 2**64, first) for i, own, first in groups) == bag(expected_groups(documents))
+    unsigned = [(doc_id, own % 2**64, first) for doc_id, own, first in groups]
+    assert bag(unsigned) == bag(expected_groups(documents))
 
 
 def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):

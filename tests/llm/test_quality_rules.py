@@ -22,7 +22,7 @@ def base_counts(text):
     lines = [line for line in text.split("\n") if re.search(WORD, line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeats = {at + step for at, each in enumerate(windows) if counts[each] > 1 for step in range(3)}
+    repeats = {at + i for at, each in enumerate(windows) if counts[each] > 1 for i in range(3)}
     return (
         len(words),
         sum(map(len, words)),
@@ -35,7 +35,8 @@ def base_counts(text):
 
 def test_odd_rows_without_labels_are_judged_by_the_base_rules(spark):
     half_repeated = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
-    edges = ["a a a", "a a a a", prose(1, 49), prose(1, 50), half_repeated, f"{half_repeated} a a a a"]
+    edges = ["a a a", "a a a a", prose(1, 49), prose(1, 50)]
+    edges += [half_repeated, f"{half_repeated} a a a a"]
     documents = corpus.odd_documents() + list(enumerate(edges, 20))
     docs = corpus.with_clashing_columns(table(spark, documents)).withColumn("lang", F.lit(None))
     judged = apply_quality_rules(docs, local_table(spark, [(None, 1), (4, None)], LABELS))
@@ -79,7 +80,8 @@ def test_a_stratum_whose_good_documents_look_like_junk_elsewhere_is_spared(spark
         return doc_id, f"{prose(doc_id, 80)} {'#' * n_symbols}", lang
 
     # Made-up junk has some symbols, and so do all the good documents of the stratum "code".
-    good = [document(i, None, 0) for i in range(300)] + [document(i, "code", 100) for i in range(300, 500)]
+    good = [document(i, None, 0) for i in range(300)]
+    good += [document(i, "code", 100) for i in range(300, 500)]
     junk = [document(i, None, 100) for i in range(500, 2500)]
     labels = [(doc_id, int(doc_id < 500)) for doc_id in range(2500) if doc_id % 10]
     docs = local_table(spark, good + junk, "doc_id long, text string, lang string")

@@ -81,7 +81,7 @@ def test_padding_is_never_taken_for_zero_bytes(texts):
 
 def test_deep_nodes_give_the_maximal_repeats():
     texts = [text.split() for text in (b"a b X c d e", b"z b X c d e", b"a b X c y", b"q X r")]
-    found = [(before, after, sorted(leaves)) for before, after, leaves in maximal_repeats(texts, [2, 2, 2, 1], 4)]
+    found = maximal_repeats(texts, anchors=[2, 2, 2, 1], min_words=4)
     assert sorted(found) == [(1, 4, [0, 1]), (2, 2, [0, 2])]
 
 
