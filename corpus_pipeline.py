@@ -42,7 +42,8 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     if "n_chars" in docs.columns:
         n_chars = F.when(F.col("n_removed") > 0, F.length(text)).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", n_chars)
-    return cut.where("n_removed = 0 OR n_removed < n_bytes").select(row.alias("row")).select("row.*")
+    not_emptied = cut.where("n_removed = 0 OR n_removed < n_bytes")
+    return not_emptied.select(row.alias("row")).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
