@@ -3,8 +3,7 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from crashlens.datasets.joined import join_reports, labelled_casualties
 from crashlens.design import (
@@ -44,21 +43,24 @@ def balanced_casualties(reports: Reports, design: StudyDesign = STANDARD) -> Dat
 def counted_sample(reports: Reports, design: StudyDesign = STANDARD) -> tuple[DataFrame, int]:
     """Store `balanced_casualties`, and count all joined rows, labelled or not, in the same joins.
 
-    The rows that are only counted go into the second join with nothing but their keys.
+    The rows that are only counted go into the second join with nothing but their keys, and into the
+    table as runs of nulls, which take next to no space. An `Observation` would spare those, but in
+    Spark 4.1 it leaves the session unable to send MLlib's forests to tasks.
     """
     sampled = is_sampled("label", _fractions(design), JOINED_KEY, design.sample_seed)
     details = {*reports.accidents.columns, *reports.casualties.columns} - {*JOINED_KEY, SEVERITY}
 
-    def blank_unsampled(rows: DataFrame) -> DataFrame:
-        marked = rows.selectExpr("*", f"{sampled} AS _sampled")
-        return rewrite(marked, {name: f"IF(_sampled, {quote(name)}, NULL)" for name in details})
+    def blank(rows: DataFrame, columns: set[str]) -> DataFrame:
+        return rewrite(rows, {name: f"IF(_sampled, {quote(name)}, NULL)" for name in columns})
 
     recoded = reports._replace(accidents=recode_label(reports.accidents, SEVERITY, SEVERITY_LABELS))
-    joined = join_reports(recoded, accidents_first=True, between=blank_unsampled)
-    all_rows = Observation()
-    observed = joined.observe(all_rows, F.count("*").alias("n_rows"))
-    sample = materialize(observed.where("_sampled").drop("_sampled"), "balanced-sample")
-    return sample, all_rows.get.get("n_rows", 0)
+    joined = join_reports(
+        recoded,
+        accidents_first=True,
+        between=lambda rows: blank(rows.selectExpr("*", f"{sampled} AS _sampled"), details),
+    )
+    stored = materialize(blank(joined, set(joined.columns)), "balanced-sample")
+    return stored.where("_sampled").drop("_sampled"), stored.count()
 
 
 def _fractions(design: StudyDesign) -> dict[int, float]:
