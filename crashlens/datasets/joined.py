@@ -17,10 +17,18 @@ from crashlens.operators.joins import (
     with_place,
     without_places,
 )
-from crashlens.schema import ACCIDENT_KEY, ACCIDENTS, JOINED_KEY, VEHICLE_KEY, Reports
+from crashlens.operators.versions import latest_versions
+from crashlens.schema import ACCIDENT_KEY, ACCIDENTS, CASUALTIES, JOINED_KEY, VEHICLE_KEY, Reports
 from crashlens.session import run_concurrently
+from crashlens.sources.storage import materialize
 
 ACCIDENT_FEATURES = tuple(name for name in FEATURES if name in ACCIDENTS.fields)
+VEHICLE_FEATURES = tuple(name for name in FEATURES if name not in ACCIDENTS.fields)
+
+# The values that decide between simultaneous versions of an accident, in that order.
+_ACCIDENT_TIE_ORDER = tuple(
+    dict.fromkeys((SEVERITY, "speed_limit", "light_conditions", *ACCIDENT_FEATURES))
+)
 
 # What identifies a joined casualty and what is needed to label and score it.
 CASUALTY_RECORD = (*JOINED_KEY, SEVERITY, *FEATURES)
@@ -113,3 +121,20 @@ def labelled_casualties(
     """The joined casualties of `labelled_accidents`."""
     labelled = reports._replace(accidents=labelled_accidents(reports.accidents))
     return join_reports(labelled, accidents_first, skew)
+
+
+def join_current_versions(reports: Reports) -> DataFrame:
+    """`CASUALTY_RECORD` and the three times, joined from only the latest version of each report.
+
+    Casualties without a reference cannot be told apart, so they are all current.
+    """
+    accidents = latest_versions(reports.accidents, ACCIDENT_KEY, _ACCIDENT_TIE_ORDER)
+    vehicles = latest_versions(reports.vehicles, VEHICLE_KEY, VEHICLE_FEATURES)
+    numbered = reports.casualties.where("casualty_reference IS NOT NULL")
+    numbered = latest_versions(numbered, CASUALTIES.key, ["vehicle_reference"])
+    others = reports.casualties.where("casualty_reference IS NULL").select(numbered.columns)
+    # Stored, so that the probe for hot keys does not choose the versions a second time.
+    casualties = materialize(numbered.union(others), "current-casualties")
+    # With one row per key, the parents cannot crowd or multiply anything.
+    no_skew = ParentSkew(*(HotKeys((), {}) for _ in ParentSkew._fields))
+    return join_reports(Reports(accidents, vehicles, casualties), skew=no_skew)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.datasets.joined import (
     ACCIDENT_FEATURES,
     CASUALTY_RECORD,
+    join_current_versions,
     join_reports,
     join_vehicles,
     labelled_casualties,
@@ -41,6 +42,16 @@ def casualty_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_reports(read_reports(spark, data_dir)).selectExpr(*CASUALTY_RECORD)
 
 
+def current_casualty_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join only the latest version of each report, so that resent reports do not multiply rows."""
+    return join_current_versions(read_reports(spark, data_dir)).selectExpr(
+        *CASUALTY_RECORD,
+        "accident_received_at",
+        "vehicle_received_at",
+        "received_at AS casualty_received_at",
+    )
+
+
 def severity_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recode each accident's severity to the label and keep only its key and numeric columns.
 

@@ -8,7 +8,8 @@ which keeps the total work in proportion to the reports received.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.operators.frames import summarize, union_all
+from crashlens.operators.frames import union_all
+from crashlens.operators.versions import latest_versions
 from crashlens.schema import ACCIDENT_KEY, ACCIDENTS
 from crashlens.sources.storage import new_folder, size_in_bytes
 from crashlens.streaming.feeds import table_feed
@@ -27,23 +28,8 @@ _VERSIONS_DDL = (
 
 
 def current_versions(versions: DataFrame) -> DataFrame:
-    """Per accident, the latest version and the sum of `n_reports`.
-
-    Ties go to the smallest tracked values, null last. The choice is an aggregate, so it does not
-    matter in which order or in how many steps versions are merged.
-    """
-    precedence = ", ".join(f"-bigint({name}) AS {name}" for name in TRACKED)
-    return summarize(
-        versions,
-        ACCIDENT_KEY,
-        f"max(struct(received_at, {precedence})) AS latest",
-        "sum(n_reports) AS n_reports",
-    ).selectExpr(
-        *ACCIDENT_KEY,
-        "latest.received_at",
-        *(f"int(-latest.{name}) AS {name}" for name in TRACKED),
-        "n_reports",
-    )
+    """Per accident, the latest version and the sum of `n_reports`."""
+    return latest_versions(versions, ACCIDENT_KEY, TRACKED, "sum(n_reports) AS n_reports")
 
 
 class CurrentAccidents:
