@@ -11,6 +11,10 @@ from crashlens.functions.statistics import counted_pearson, entropy_mass, point_
 from crashlens.functions.vectors import pack
 from crashlens.operators.frames import compress, local_table, numeric_columns, summarize
 from crashlens.operators.profiling import label_counts, with_every_feature
+from crashlens.sources.storage import checkpoint
+
+_CODE_GROUPS_DDL = "feature string, code int, fatal_share double, flag int, correlation double"
+_EQUALLY_GOOD = 1e-12
 
 
 def target_correlation(
@@ -111,3 +115,41 @@ def information_gain(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ).selectExpr(
         "feature", "n_categories", "IF(n_categories > 1, greatest(gain, 0D), 0D) AS gain_bits"
     )
+
+
+def group_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, `flag` the codes that together correlate most strongly with label 0.
+
+    The best group is always that of the codes above some `fatal_share`, so only those cuts are
+    tried, on counts per share. Among equally good ones the highest wins. A column whose codes all
+    have the same share has no flags and no `correlation`.
+    """
+    if not columns:
+        return local_table(df.sparkSession, [], _CODE_GROUPS_DDL)
+    codes = checkpoint(label_counts(df, columns)).selectExpr(
+        "*", "fatal_rows / (fatal_rows + nonfatal_rows) AS fatal_share"
+    )
+    feature = "PARTITION BY feature"
+    above = f"{feature} ORDER BY fatal_share DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    shares = summarize(
+        codes,
+        ["feature", "fatal_share"],
+        "double(sum(fatal_rows)) AS rows_0",
+        "double(sum(nonfatal_rows)) AS rows_1",
+    )
+    cuts = shares.selectExpr(
+        "feature",
+        "fatal_share AS cut",
+        *(f"sum(rows_{label}) OVER ({above}) AS in_{label}" for label in (0, 1)),
+        *(f"sum(rows_{label}) OVER ({feature}) AS all_{label}" for label in (0, 1)),
+    )
+    variances = "(in_0 + in_1) * (all_0 + all_1 - in_0 - in_1) * all_0 * all_1"
+    best = (
+        cuts.selectExpr("*", f"try_divide(in_1 * all_0 - in_0 * all_1, sqrt({variances})) AS r")
+        .selectExpr("*", f"min(r) OVER ({feature}) AS lowest")
+        .where(f"r <= lowest + {literal(_EQUALLY_GOOD)}")
+    )
+    chosen = summarize(best, ["feature"], "max(cut) AS cut", "max_by(r, cut) AS correlation")
+    return codes.join(chosen, "feature", "left").selectExpr(
+        "feature", "code", "fatal_share", "IF(fatal_share > cut, 1, 0) AS flag", "correlation"
+    )

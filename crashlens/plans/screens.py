@@ -27,6 +27,7 @@ from crashlens.plans.inputs import (
 )
 from crashlens.schema import JOINED_KEY, MISSING, report_columns
 from crashlens.sources.storage import checkpoint, materialize
+from crashlens.sources.tables import read_codebook
 
 
 def _screen(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -86,6 +87,14 @@ def information_gain_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.information_gain(read_labelled(spark, data_dir), coded)
 
 
+def learned_code_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn for each column of the codebook which codes to collapse into a flag for fatal risk."""
+    coded = [name for name in report_columns("int") if name != SEVERITY]
+    listed = read_codebook(spark, data_dir).where(F.col("field_name").isin(coded))
+    (columns,) = listed.agg(F.collect_set("field_name")).first()
+    return screening.group_codes(read_labelled(spark, data_dir), sorted(columns))
+
+
 def screened_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a logistic regression on the columns that the screen selects from the train rows."""
     schema = "term string, correlation double, coefficient double"
