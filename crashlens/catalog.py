@@ -12,6 +12,7 @@ from crashlens.plans import (
     population_models,
     preparation,
     profiles,
+    promotion,
     quality,
     sample_models,
     scoring,
@@ -28,6 +29,7 @@ _JOB_MODULES = (
     sample_models,
     population_models,
     scoring,
+    promotion,
     quality,
     clusters,
     intake,

@@ -1,7 +1,7 @@
-"""The deployable model: cleaning rules and naive Bayes weights, learned and stored together."""
+"""The deployable model: cleaning rules and a classifier, learned and stored together."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,22 +9,29 @@ from crashlens.design import LABELS, STANDARD, StudyDesign
 from crashlens.functions.codes import collapse
 from crashlens.functions.sql import array, switch
 from crashlens.functions.statistics import most_frequent, total
+from crashlens.models.classifiers import Classifier
 from crashlens.models.naive_bayes import PARAMETERS_DDL, ClassTotals, NaiveBayes
+from crashlens.models.persistence import load_classifier, save_classifier
 from crashlens.operators.cleaning import collapse_codes, fill_invalid
 from crashlens.operators.frames import local_table, summarize
 from crashlens.operators.profiling import label_counts, with_every_feature
-from crashlens.sources.storage import write_once
+from crashlens.sources.storage import create_once, exists
 
 _STORED_DDL = f"{PARAMETERS_DDL}, slot int, fill_value int, presence_codes array<int>"
 
 
 @dataclass(frozen=True)
 class Scorer:
-    """Scores raw joined reports. Equal priors keep the rare fatal class from being ignored."""
+    """Scores raw joined reports.
+
+    Without another `classifier` it uses naive Bayes on its own `totals`, where equal priors keep
+    the rare fatal class from being ignored.
+    """
 
     fills: dict[str, int]
     presence_codes: Mapping[str, Sequence[int]]
     totals: ClassTotals
+    classifier: Classifier | None = None
 
     @classmethod
     def fit(cls, train: DataFrame, weight: str = "1", design: StudyDesign = STANDARD) -> "Scorer":
@@ -57,34 +64,57 @@ class Scorer:
         return cls({name: found[name].fill for name in features}, codes, totals)
 
     @property
-    def model(self) -> NaiveBayes:
+    def model(self) -> Classifier:
+        return self.classifier or self._naive_bayes
+
+    @property
+    def _naive_bayes(self) -> NaiveBayes:
         return NaiveBayes(self.totals, equal_priors=True)
 
+    def using(self, classifier: Classifier) -> "Scorer":
+        """The same cleaning, with a classifier that was fitted on rows cleaned by it."""
+        return replace(self, classifier=classifier)
+
     def clean(self, df: DataFrame) -> DataFrame:
         """Fill the features' nulls and negative codes, then reduce detail codes to presence."""
         return collapse_codes(fill_invalid(df, self.fills), self.presence_codes)
 
     def score(self, df: DataFrame) -> DataFrame:
-        """Clean the features and add `p_nonfatal` and `prediction`. Nothing is shuffled."""
-        return self.model.score(self.clean(df))
+        """Clean the features and add `p_nonfatal` and `prediction`. Nothing is shuffled.
+
+        A support vector machine has no probability, so its `p_nonfatal` is null.
+        """
+        scored = self.model.score(self.clean(df))
+        if "p_nonfatal" in scored.columns:
+            return scored
+        return scored.selectExpr("*", "double(NULL) AS p_nonfatal")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the scorer as a small Parquet table; `path` must not exist yet."""
+        """Write the scorer to the folder `path`, which must not exist yet."""
         slots = {feature: slot for slot, feature in enumerate(self.totals.features)}
         rows = [
             (label, name, *figures, slots[name], self.fills[name], self.presence_codes.get(name))
-            for label, name, *figures in self.model.parameters()
+            for label, name, *figures in self._naive_bayes.parameters()
         ]
-        if not write_once(local_table(spark, rows, _STORED_DDL).coalesce(1), path):
+
+        def write(folder: str) -> None:
+            local_table(spark, rows, _STORED_DDL).coalesce(1).write.parquet(f"{folder}/features")
+            if self.classifier:
+                save_classifier(spark, self.classifier, f"{folder}/classifier")
+
+        if not create_once(spark, path, write):
             raise FileExistsError(path)
 
     @staticmethod
     def stored(spark: SparkSession, path: str) -> DataFrame:
-        return spark.read.schema(_STORED_DDL).parquet(path)
+        return spark.read.schema(_STORED_DDL).parquet(f"{path}/features")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scorer":
         rows = sorted(cls.stored(spark, path).collect(), key=lambda row: row.slot)
         fills = {row.feature: row.fill_value for row in rows}
         codes = {row.feature: row.presence_codes for row in rows if row.presence_codes is not None}
-        return cls(fills, codes, ClassTotals.from_parameters(list(fills), rows))
+        scorer = cls(fills, codes, ClassTotals.from_parameters(list(fills), rows))
+        if exists(spark, f"{path}/classifier"):
+            return scorer.using(load_classifier(spark, f"{path}/classifier"))
+        return scorer

@@ -7,7 +7,8 @@ deletes, and only the folder that it made.
 import hashlib
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,18 +107,23 @@ def publish(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
-    """Write `path` as Parquet unless an earlier attempt did; tell whether this one wrote it.
+    """`create_once` for a Parquet table."""
+    write = partial(df.write.parquet, partitionBy=list(partition_by) or None)
+    return create_once(df.sparkSession, path, write)
 
-    The rows go to a hidden sibling folder that takes its final name when it is complete, so readers
+
+def create_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
+    """Make the folder `path` with `write` unless an earlier attempt did; tell whether this one did.
+
+    `write` gets a hidden sibling folder that takes its final name when it is complete, so readers
     never see half a write and a restarted job repeats nothing.
     """
-    spark = df.sparkSession
     files, target = locate(spark, path)
     if files.exists(target):
         log.info("Keeping %s, which an earlier run wrote", path)
         return False
     incoming = f"{target.getParent().toString()}/_incoming-{uuid.uuid4().hex}"
-    df.write.parquet(incoming, partitionBy=list(partition_by) or None)
+    write(incoming)
     if not files.rename(locate(spark, incoming)[1], target):
         raise OSError(f"could not publish {incoming} as {path}")
     log.info("Wrote %s", path)
