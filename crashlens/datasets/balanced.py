@@ -45,7 +45,7 @@ def counted_sample(reports: Reports, design: StudyDesign = STANDARD) -> tuple[Da
 
     The rows that are only counted go into the second join with nothing but their keys, and into the
     table as runs of nulls, which take next to no space. An `Observation` would spare those, but in
-    Spark 4.1 it leaves the session unable to send MLlib's forests to tasks.
+    Spark 4.1 it leaves the session unable to send some MLlib models to tasks.
     """
     sampled = is_sampled("label", _fractions(design), JOINED_KEY, design.sample_seed)
     details = {*reports.accidents.columns, *reports.casualties.columns} - {*JOINED_KEY, SEVERITY}

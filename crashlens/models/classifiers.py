@@ -9,11 +9,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from crashlens.functions.sql import literal, once, quote, unfold
+from crashlens.models.forest import fit_random_forest
 from crashlens.models.linear import LinearModel, fit_logistic_regression
 from crashlens.models.naive_bayes import NaiveBayes
 from crashlens.models.svm import fit_linear_svm
 from crashlens.models.training import TrainingSet
-from crashlens.models.trees import TreeModel, fit_decision_tree, fit_random_forest
+from crashlens.models.trees import TreeModel, fit_decision_tree
 from crashlens.operators.evaluation import CELLS, METRICS, confusion_counts
 from crashlens.operators.frames import local_table
 from crashlens.session import map_concurrently

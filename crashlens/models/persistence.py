@@ -3,38 +3,26 @@
 import json
 from dataclasses import asdict
 
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
-    RandomForestClassificationModel,
-)
+from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import SparkSession
 
 from crashlens.models.classifiers import Classifier
+from crashlens.models.forest import Forest
 from crashlens.models.linear import LinearModel, LogisticModel
 from crashlens.models.naive_bayes import ClassTotals, NaiveBayes
-from crashlens.models.trees import TreeModel
+from crashlens.models.trees import DecisionTree
 from crashlens.operators.frames import local_table
 
 _KINDS = {
-    kind.__name__: kind
-    for kind in (
-        DecisionTreeClassificationModel,
-        LinearModel,
-        LogisticModel,
-        NaiveBayes,
-        RandomForestClassificationModel,
-        TreeModel,
-    )
+    kind.__name__: kind for kind in (DecisionTree, Forest, LinearModel, LogisticModel, NaiveBayes)
 }
 
 
 def save_classifier(spark: SparkSession, classifier: Classifier, folder: str) -> None:
-    """Write the classifier's fields as JSON, and its MLlib models, if any, in their own format."""
-    if isinstance(classifier, TreeModel):
-        for number, voter in enumerate(classifier.voters):
-            voter.save(f"{folder}/voter-{number}")
-        kinds = [type(voter).__name__ for voter in classifier.voters]
-        fields = {"voters": kinds, "features": classifier.features}
+    """Write the classifier's fields as JSON, and an MLlib model in its own format."""
+    if isinstance(classifier, DecisionTree):
+        classifier.fitted.save(f"{folder}/fitted")
+        fields = {"features": classifier.features}
     else:
         fields = asdict(classifier)
     description = json.dumps([type(classifier).__name__, fields])
@@ -43,9 +31,8 @@ def save_classifier(spark: SparkSession, classifier: Classifier, folder: str) ->
 
 def load_classifier(spark: SparkSession, folder: str) -> Classifier:
     kind, fields = json.loads(spark.read.text(f"{folder}/fields").first().value)
-    if "voters" in fields:
-        voters = enumerate(fields["voters"])
-        fields["voters"] = [_KINDS[name].load(f"{folder}/voter-{n}") for n, name in voters]
-    if "totals" in fields:
+    if _KINDS[kind] is DecisionTree:
+        fields["fitted"] = DecisionTreeClassificationModel.load(f"{folder}/fitted")
+    elif _KINDS[kind] is NaiveBayes:
         fields["totals"] = ClassTotals(**fields["totals"])
     return _KINDS[kind](**fields)

@@ -1,21 +1,12 @@
 """Fitted trees and forests as tables of rules, with the rows that each rule covers."""
 
-import math
-import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-
-from pyspark.ml.classification import DecisionTreeClassificationModel
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from crashlens.functions.statistics import total
 from crashlens.models.trees import TreeModel
 from crashlens.operators.frames import local_table, summarize
 from crashlens.operators.sampling import IS_TEST, IS_TRAIN
 
-Bounds = tuple[float | None, ...]
-
 _LEAVES_DDL = (
     "tree_id int, leaf_id int, node_id int, depth int, rule string, "
     "lower_bounds array<double>, upper_bounds array<double>, prediction int"
@@ -28,71 +19,13 @@ _COVERED_ROWS = {
 }
 RULES_DDL = ", ".join([_LEAVES_DDL, *(f"{name} bigint" for name in _COVERED_ROWS)])
 
-_SPLIT_LINE = re.compile(r"\s*If \(feature (\d+) <= (\S+)\)")
-_LEAF_LINE = re.compile(r"\s*Predict: (\S+)")
-
-
-@dataclass(frozen=True)
-class Leaf:
-    """The box of vectors above `lower` and at most `upper`, where None is unbounded.
-
-    The root is node 1 and the children of node i are 2i and 2i + 1.
-    """
-
-    node_id: int
-    lower: Bounds
-    upper: Bounds
-    prediction: int
-
-    @property
-    def depth(self) -> int:
-        return self.node_id.bit_length() - 1
-
-    def rule(self, features: Sequence[str]) -> str:
-        """The box as a SQL condition."""
-        conditions = [
-            f"{feature} {comparison} {bound}"
-            for feature, low, high in zip(features, self.lower, self.upper)
-            for comparison, bound in ((">", low), ("<=", high))
-            if bound is not None
-        ]
-        return " AND ".join(conditions) or "true"
-
-    def inner_point(self) -> list[float]:
-        above = (0.0 if low is None else math.nextafter(low, math.inf) for low in self.lower)
-        return [inside if high is None else high for inside, high in zip(above, self.upper)]
-
-
-def leaves(tree: DecisionTreeClassificationModel) -> list[Leaf]:
-    """A tree's leaves from left to right, the order in which MLlib numbers them.
-
-    The printed outline is the only view of a tree's nodes that PySpark offers.
-    """
-    outline = iter(tree.toDebugString.splitlines()[1:])
-
-    def descend(node_id: int, lower: Bounds, upper: Bounds) -> Iterator[Leaf]:
-        line = next(outline)
-        if leaf := _LEAF_LINE.fullmatch(line):
-            yield Leaf(node_id, lower, upper, int(float(leaf[1])))
-            return
-        split = _SPLIT_LINE.fullmatch(line)
-        if not split:
-            raise ValueError(f"not a threshold split: {line.strip()}")
-        slot, threshold = int(split[1]), float(split[2])
-        yield from descend(2 * node_id, lower, (*upper[:slot], threshold, *upper[slot + 1 :]))
-        next(outline)
-        yield from descend(2 * node_id + 1, (*lower[:slot], threshold, *lower[slot + 1 :]), upper)
-
-    unbounded = (None,) * tree.numFeatures
-    return list(descend(1, unbounded, unbounded))
-
 
 def describe_rules(classifier: TreeModel) -> str:
     """One line of text per leaf."""
     return "\n".join(
         f"tree {tree_id}: predict {leaf.prediction} if {leaf.rule(classifier.features)}"
         for tree_id, tree in enumerate(classifier.trees)
-        for leaf in leaves(tree)
+        for leaf in tree.leaves()
     )
 
 
@@ -107,22 +40,12 @@ def rule_table(classifier: TreeModel, rows: DataFrame) -> DataFrame:
         (tree_id, leaf_id, leaf.node_id, leaf.depth, leaf.rule(classifier.features))
         + (leaf.lower, leaf.upper, leaf.prediction)
         for tree_id, tree in enumerate(classifier.trees)
-        for leaf_id, leaf in enumerate(leaves(tree))
+        for leaf_id, leaf in enumerate(tree.leaves())
     ]
     rules = local_table(rows.sparkSession, described, _LEAVES_DDL)
     return rules.join(counts, ["tree_id", "leaf_id"], "left").fillna(0, list(_COVERED_ROWS))
 
 
-def leaf_shares(spark: SparkSession, classifier: TreeModel) -> DataFrame:
-    """Per leaf, `p_nonfatal`: the share of label 1 in the sample that its tree was grown on."""
-    shares = [
-        (tree_id, leaf_id, float(tree.predictProbability(Vectors.dense(leaf.inner_point()))[1]))
-        for tree_id, tree in enumerate(classifier.trees)
-        for leaf_id, leaf in enumerate(leaves(tree))
-    ]
-    return local_table(spark, shares, "tree_id int, leaf_id int, p_nonfatal double")
-
-
 def accuracy_by_depth(rules: DataFrame, max_depth: int) -> DataFrame:
     """From one tree's `rule_table`, how it does when cut off at each depth up to `max_depth`.
 

@@ -17,8 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.draws import poisson
-from crashlens.functions.sql import literal, once, quote
+from crashlens.functions.sql import literal, quote
 from crashlens.functions.vectors import pack
 from crashlens.models.naive_bayes import ClassTotals
 from crashlens.operators.frames import compress, summarize
@@ -58,12 +57,16 @@ class TrainingSet:
     @cached_property
     def patterns(self) -> DataFrame:
         """`counted` in its fixed layout, stored for fits to iterate over."""
-        partitions = max(1, math.ceil(self.n_patterns / PATTERNS_PER_PARTITION))
+        partitions = self.n_partitions
         identity = F.expr(f"struct({', '.join(map(quote, (*self.features, 'label')))})")
         arranged = self.counted.repartition(partitions, identity).sortWithinPartitions(identity)
         # Coalescing moves nothing here; it lets Spark skip the shuffles if there is one partition.
         return checkpoint(arranged).coalesce(partitions)
 
+    @property
+    def n_partitions(self) -> int:
+        return max(1, math.ceil(self.n_patterns / PATTERNS_PER_PARTITION))
+
     @property
     def features(self) -> tuple[str, ...]:
         return self.totals.features
@@ -85,17 +88,4 @@ class TrainingSet:
 
     def weighted_patterns(self, balanced: bool = False) -> DataFrame:
         """The patterns with the `WEIGHT` of their rows; the weights add up to `n_rows`."""
-        return self._weigh(self.patterns, "n_rows", balanced)
-
-    def bootstrap(self, seed: int, balanced: bool = False) -> DataFrame:
-        """`weighted_patterns` of a resample of the rows with replacement.
-
-        Such a resample holds each row a Poisson(1) number of times, and so a pattern of n rows a
-        Poisson(n) number of times.
-        """
-        count = poisson("n_rows", f"bootstrap:{seed}", [*self.features, "label"])
-        drawn = self.patterns.selectExpr("*", f"{once(count)} AS n_drawn").where("n_drawn > 0")
-        return checkpoint(self._weigh(drawn, "n_drawn", balanced))
-
-    def _weigh(self, examples: DataFrame, count: str, balanced: bool) -> DataFrame:
-        return examples.selectExpr("*", f"{count} * {self.class_weight(balanced)} AS {WEIGHT}")
+        return self.patterns.selectExpr("*", f"n_rows * {self.class_weight(balanced)} AS {WEIGHT}")

@@ -1,117 +1,141 @@
-"""The study's decision tree and random forest. Keywords override MLlib's parameters."""
+"""Decision trees as plain data, and the study's single tree, which MLlib fits."""
 
-from collections.abc import Callable, Sequence
+import re
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
-    DecisionTreeClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from crashlens.functions.sql import quote
 from crashlens.models.training import VECTOR, WEIGHT, TrainingSet, with_vector
 from crashlens.operators.frames import rewrite
-from crashlens.session import map_concurrently
 
-MllibTrees = DecisionTreeClassificationModel | RandomForestClassificationModel
+Bounds = tuple[float | None, ...]
 
 # PySpark's default seed changes from process to process, so the trees always get one.
 SEED = 7
+MAX_BINS = 100
 
-_SHARED_PARAMS = {
-    "featuresCol": VECTOR,
-    "weightCol": WEIGHT,
-    "leafCol": "_leaf",
-    "impurity": "entropy",
-    "maxBins": 100,
-    "seed": SEED,
-}
+_SPLIT_LINE = re.compile(r"\s*If \(feature (\d+) <= (\S+)\)")
+_LEAF_LINE = re.compile(r"\s*Predict: (\S+)")
 
 
 @dataclass(frozen=True)
-class TreeModel:
-    """MLlib models of one tree each that vote together, and the columns that they read."""
+class Leaf:
+    """The box of vectors above `lower` and at most `upper`, where None is unbounded."""
 
-    voters: Sequence[MllibTrees]
-    features: Sequence[str]
+    node_id: int
+    lower: Bounds
+    upper: Bounds
+    prediction: int
 
-    @cached_property
-    def trees(self) -> list[DecisionTreeClassificationModel]:
-        return [tree for v in self.voters for tree in (v.trees if _is_forest(v) else [v])]
+    @property
+    def depth(self) -> int:
+        return self.node_id.bit_length() - 1
+
+    def rule(self, features: Sequence[str]) -> str:
+        """The box as a SQL condition."""
+        conditions = [
+            f"{feature} {comparison} {bound}"
+            for feature, low, high in zip(features, self.lower, self.upper)
+            for comparison, bound in ((">", low), ("<=", high))
+            if bound is not None
+        ]
+        return " AND ".join(conditions) or "true"
+
+
+@dataclass(frozen=True)
+class Tree:
+    """The feature slot and threshold of each inner node, and the prediction of each leaf.
+
+    The root is node 1; node i sends values up to its threshold to 2i and the others to 2i + 1.
+    """
+
+    splits: Mapping[int, tuple[int, float]]
+    predictions: Mapping[int, int]
+    n_features: int
+
+    def leaves(self) -> list[Leaf]:
+        """From left to right, the order in which they are numbered."""
+
+        def descend(node: int, lower: Bounds, upper: Bounds) -> Iterator[Leaf]:
+            if node not in self.splits:
+                yield Leaf(node, lower, upper, self.predictions[node])
+                return
+            slot, threshold = self.splits[node]
+            yield from descend(2 * node, lower, (*upper[:slot], threshold, *upper[slot + 1 :]))
+            yield from descend(2 * node + 1, (*lower[:slot], threshold, *lower[slot + 1 :]), upper)
+
+        unbounded = (None,) * self.n_features
+        return list(descend(1, unbounded, unbounded))
 
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the entropy that a tree's splits remove, averaged over trees."""
-        shares = sum(voter.featureImportances.toArray() for voter in self.voters)
-        return dict(zip(self.features, (shares / (shares.sum() or 1)).tolist()))
 
+class TreeModel(ABC):
+    """A classifier that is made of trees."""
+
+    features: Sequence[str]
+    trees: Sequence[Tree]
+
+    @abstractmethod
     def score(self, df: DataFrame) -> DataFrame:
         """Add `p_nonfatal`, the mean share of label 1 in the row's leaves, and `prediction`."""
-        asked, shares = self._ask_each(df, lambda _: vector_to_array("probability")[1])
-        mean = f"({' + '.join(shares)}) / {len(shares)}"
-        scored = asked.selectExpr("*", f"{mean} AS p_nonfatal", f"int({mean} > 0.5D) AS prediction")
-        return scored.drop(*shares)
 
+    @abstractmethod
     def visit_leaves(self, df: DataFrame) -> DataFrame:
         """Each row once per tree, with the `tree_id` and the `leaf_id` that the row ends in."""
-        asked, leaves = self._ask_each(
-            df, lambda voter: vector_to_array("_leaf") if _is_forest(voter) else F.array("_leaf")
-        )
-        per_tree = f"CAST(concat({', '.join(leaves)}) AS array<int>)"
-        return asked.selectExpr("*", f"posexplode({per_tree}) AS (tree_id, leaf_id)").drop(*leaves)
-
-    def _ask_each(
-        self, df: DataFrame, answer: Callable[[MllibTrees], Column]
-    ) -> tuple[DataFrame, list[str]]:
-        """`df` with one more column per voter, and the names of those columns."""
-        names = [f"_answer_{number}" for number in range(len(self.voters))]
-        df = with_vector(df, self.features)
-        for name, voter in zip(names, self.voters):
-            answered = voter.transform(df).withColumn(name, answer(voter))
-            df = answered.drop("rawPrediction", "probability", "prediction", "_leaf")
-        return df.drop(VECTOR), names
-
-
-def fit_decision_tree(training: TrainingSet, balanced: bool = False, **params) -> TreeModel:
-    tree = DecisionTreeClassifier(**_SHARED_PARAMS | {"maxDepth": 10} | params)
-    features = training.features
-    return TreeModel([_fit(tree, training.weighted_patterns(balanced), features)], features)
-
-
-def fit_random_forest(
-    training: TrainingSet, balanced: bool = False, n_trees: int = 10, seed: int = SEED, **params
-) -> TreeModel:
-    """Trees that each see a bootstrap of the rows, and a random few features at each node.
-
-    MLlib would resample a weighted pattern as a whole, so each tree is a fit of its own, on the
-    patterns with counts that are resampled beforehand.
-    """
-    features = training.features
-    one_tree = {"numTrees": 1, "bootstrap": False, "featureSubsetStrategy": "sqrt"}
 
-    def grow(tree_seed: int) -> MllibTrees:
-        tree = RandomForestClassifier(**_SHARED_PARAMS | one_tree | {"seed": tree_seed} | params)
-        return _fit(tree, training.bootstrap(tree_seed, balanced), features)
 
-    spark = training.patterns.sparkSession
-    return TreeModel(map_concurrently(spark, grow, range(seed, seed + n_trees)), features)
+@dataclass(frozen=True)
+class DecisionTree(TreeModel):
+    fitted: DecisionTreeClassificationModel
+    features: Sequence[str]
 
+    @cached_property
+    def trees(self) -> list[Tree]:
+        """Read from the printed outline, the only view of a tree's nodes that PySpark offers."""
+        outline = iter(self.fitted.toDebugString.splitlines()[1:])
+        splits, predictions = {}, {}
+
+        def read(node: int) -> None:
+            line = next(outline)
+            if leaf := _LEAF_LINE.fullmatch(line):
+                predictions[node] = int(float(leaf[1]))
+            elif split := _SPLIT_LINE.fullmatch(line):
+                splits[node] = int(split[1]), float(split[2])
+                read(2 * node)
+                next(outline)
+                read(2 * node + 1)
+            else:
+                raise ValueError(f"not a threshold split: {line.strip()}")
+
+        read(1)
+        return [Tree(splits, predictions, len(self.features))]
+
+    def score(self, df: DataFrame) -> DataFrame:
+        share = vector_to_array("probability")[1].alias("p_nonfatal")
+        scored = self._transform(df).select(*map(quote, df.columns), share)
+        return scored.selectExpr("*", "int(p_nonfatal > 0.5D) AS prediction")
+
+    def visit_leaves(self, df: DataFrame) -> DataFrame:
+        place = ("0 AS tree_id", "int(_leaf) AS leaf_id")
+        return self._transform(df).selectExpr(*map(quote, df.columns), *place)
 
-def _is_forest(voter: MllibTrees) -> bool:
-    return isinstance(voter, RandomForestClassificationModel)
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return self.fitted.transform(with_vector(df, self.features))
 
 
-def _fit(learner: Estimator, examples: DataFrame, features: Sequence[str]) -> MllibTrees:
+def fit_decision_tree(training: TrainingSet, balanced: bool = False, **params) -> DecisionTree:
+    """An entropy tree of depth 10 at most. Keywords override MLlib's parameters."""
+    columns = {"featuresCol": VECTOR, "weightCol": WEIGHT, "leafCol": "_leaf"}
+    settings = {"impurity": "entropy", "maxDepth": 10, "maxBins": MAX_BINS, "seed": SEED}
+    features, examples = training.features, training.weighted_patterns(balanced)
     # MLlib samples rows to find thresholds, and infers a feature's zeros from the weight that the
     # other values leave over. Uneven weights can leave none, and a flag is then never split on.
     # This addition makes zero an ordinary value and is too small to move any other.
     without_zeros = rewrite(examples, {name: f"{quote(name)} + 1e-300D" for name in features})
-    # A bootstrap can miss a rare label, which MLlib would then not know about.
-    two_labels = without_zeros.withMetadata("label", {"ml_attr": {"type": "binary"}})
-    return learner.fit(with_vector(two_labels, features))
+    learner = DecisionTreeClassifier(**columns | settings | params)
+    return DecisionTree(learner.fit(with_vector(without_zeros, features)), features)

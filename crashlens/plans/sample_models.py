@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.models import rules
 from crashlens.models.classifiers import LEARNERS, fit_all, predict_all
-from crashlens.models.trees import TreeModel, fit_decision_tree, fit_random_forest
+from crashlens.models.forest import fit_random_forest
+from crashlens.models.trees import TreeModel, fit_decision_tree
 from crashlens.operators.evaluation import (
     STUDY_METRICS,
     confusion_counts,
@@ -112,8 +113,9 @@ def forest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     table = read_model_table(spark, data_dir)
     if table.training.has_both_labels:
         forest = fit_random_forest(table.training)
-        shares = rules.leaf_shares(spark, forest)
-        leaves = rules.rule_table(forest, table.rows).join(shares, ["tree_id", "leaf_id"])
+        rows = [(tree, *leaf) for tree, shares in enumerate(forest.shares) for leaf in shares]
+        shares = local_table(spark, rows, "tree_id int, node_id int, p_nonfatal double")
+        leaves = rules.rule_table(forest, table.rows).join(shares, ["tree_id", "node_id"])
     else:
         leaves = local_table(spark, [], f"{rules.RULES_DDL}, p_nonfatal double")
     return leaves.selectExpr(

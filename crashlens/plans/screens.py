@@ -10,9 +10,9 @@ from crashlens.design import FEATURES, PRESENCE_CODES, SEVERITY, STANDARD
 from crashlens.functions.codes import collapse, finite, replace_code
 from crashlens.functions.sql import switch
 from crashlens.functions.statistics import counted_pearson, most_frequent
+from crashlens.models.forest import fit_random_forest
 from crashlens.models.linear import TO_CONVERGENCE, fit_logistic_regression
 from crashlens.models.training import TrainingSet
-from crashlens.models.trees import fit_random_forest
 from crashlens.operators import screening
 from crashlens.operators.frames import local_table, summarize
 from crashlens.operators.profiling import label_counts, with_every_feature

@@ -10,7 +10,7 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.classification import NaiveBayes as MllibNaiveBayes
 
 from crashlens.design import FEATURES
-from crashlens.models import classifiers, linear, rules, svm, trees
+from crashlens.models import classifiers, forest, linear, rules, svm, trees
 from crashlens.models.training import VECTOR, WEIGHT, TrainingSet, with_vector
 from crashlens.plans import sample_models, screens
 from crashlens.plans.inputs import CIRCUMSTANCES, read_model_table
@@ -223,19 +223,36 @@ def test_trees_ignore_row_order_and_partitioning(table, name):
     assert rules.describe_rules(fit(TrainingSet.of(reordered, FEATURES))) == expected
 
 
-@pytest.mark.parametrize(
-    ("name", "n_trees", "expected"),
-    [
-        ("decision_tree", 1, {"maxDepth": 10}),
-        ("random_forest", 10, {"maxDepth": 5, "featureSubsetStrategy": "sqrt"}),
-    ],
-)
-def test_tree_parameters(table, name, n_trees, expected):
-    model = classifiers.LEARNERS[name](table.training)
-    assert len({tuple(rules.leaves(tree)) for tree in model.trees}) == n_trees
-    expected = expected | {"impurity": "entropy", "maxBins": 100}
-    for voter in model.voters:
-        assert {param: voter.getOrDefault(param) for param in expected} == expected
+def test_tree_parameters(table):
+    fitted = trees.fit_decision_tree(table.training).fitted
+    expected = {"impurity": "entropy", "maxDepth": 10, "maxBins": 100}
+    assert {param: fitted.getOrDefault(param) for param in expected} == expected
+
+
+def test_each_forest_tree_is_the_greedy_entropy_tree_of_its_bootstrap(spark):
+    label = "int(hash(id) % 100 < 60 * sin(id % 90 / 4)) AS label"
+    training = TrainingSet.of(spark.range(9000).selectExpr("id % 90 AS x", label), ["x"])
+    fitted = forest.fit_random_forest(training)
+    drawn = forest.bootstrap(training, [range(90)], 10, trees.SEED, False).collect()
+    assert len({tuple(tree.leaves()) for tree in fitted.trees}) == 10
+    for number, (tree, shares) in enumerate(zip(fitted.trees, fitted.shares)):
+        rows = [(*r.bins, r.label) for r in drawn if r.tree == number for _ in range(int(r.weight))]
+        nodes = brute_force.entropy_tree(np.array(rows)[:, :1], np.array(rows)[:, 1], max_depth=5)
+        assert tree.splits == {n: split[:2] for n, split in nodes.items() if split[0] is not None}
+        assert all(share == nodes[leaf][3] / sum(nodes[leaf][2:]) for leaf, share in shares)
+
+
+def test_a_forest_node_chooses_among_four_of_eleven_features(spark):
+    others = (f"0 AS {name}" for name in FEATURES[1:])
+    rows = spark.range(200).selectExpr(f"id % 2 AS {FEATURES[0]}", *others, "int(id % 2) AS label")
+    fitted = forest.fit_random_forest(TrainingSet.of(rows, FEATURES), n_trees=2000, max_depth=1)
+    assert np.mean(list(map(len, fitted.splits))) == pytest.approx(4 / 11, abs=0.03)
+
+
+def test_thresholds_make_at_most_a_hundred_bins_and_keep_frequent_values(spark):
+    rows = spark.range(5000).selectExpr("IF(id < 2500, 7, id) AS x", "id % 3 AS y", "0 AS label")
+    many, few = forest.candidate_thresholds(TrainingSet.of(rows, ["x", "y"]), seed=0)
+    assert (len(many), many[0], few) == (99, 7, [0, 1, 2])
 
 
 @pytest.mark.parametrize("seed", range(4))
@@ -247,7 +264,7 @@ def test_tree_splits_on_a_flag_among_many_unevenly_counted_patterns(spark, seed)
         "IF(id % 1000 = 1, 100000, 1) AS n",
     )
     tree = trees.fit_decision_tree(TrainingSet.of(patterns, ["flag", "other"], "n"), seed=seed)
-    found = [(leaf.rule(tree.features), leaf.prediction) for leaf in rules.leaves(*tree.trees)]
+    found = [(leaf.rule(tree.features), leaf.prediction) for leaf in tree.trees[0].leaves()]
     assert found == [("flag <= 0.5", 0), ("flag > 0.5", 1)]
 
 
@@ -267,18 +284,19 @@ def test_balancing_gives_each_label_half_of_the_weight(spark):
 def test_a_forest_on_a_trillion_rows_never_unrolls_them(spark):
     rows = [(1, 1, 10**12), (2, 0, 10**10)]
     training = TrainingSet.of(spark.createDataFrame(rows, "x int, label int, n bigint"), ["x"], "n")
-    scored = trees.fit_random_forest(training, balanced=True).score(training.patterns)
+    scored = forest.fit_random_forest(training, balanced=True).score(training.patterns)
     assert_same_rows(scored.select("x", "p_nonfatal").collect(), [(1, 1.0), (2, 0.0)])
 
 
 @pytest.mark.parametrize("n", [1, 7, 49, 50, 10**9])
 def test_bootstrap_counts_are_poisson(spark, n):
     size = 20_000
-    training = TrainingSet.of(spark.range(size).selectExpr("id", "0 AS label"), ["id"], str(n))
-    first, second = np.zeros((2, size))
-    for seed, counts in enumerate((first, second)):
-        for pattern, weight in training.bootstrap(seed).select("id", WEIGHT).collect():
-            counts[pattern] = weight
+    patterns = spark.range(size).selectExpr("id div 100 AS a", "id % 100 AS b", "0 AS label")
+    training = TrainingSet.of(patterns, ["a", "b"], str(n))
+    first, second = counts = np.zeros((2, size))
+    drawn = forest.bootstrap(training, [range(200), range(100)], n_trees=2, seed=0, balanced=False)
+    for tree, (a, b), _, weight in drawn.collect():
+        counts[tree, 100 * a + b] = weight
     z = (first - n) / math.sqrt(n)
     assert (z.mean(), z.var()) == pytest.approx((0, 1), abs=0.05)
     assert (z**3).mean() == pytest.approx(1 / math.sqrt(n), abs=0.15)

@@ -68,8 +68,7 @@ def test_the_best_model_on_the_delivery_is_stored_and_predicts_as_judged(
 @pytest.mark.parametrize("name", LEARNERS)
 def test_every_kind_of_classifier_scores_the_same_from_storage(spark, small_dir, tmp_path, name):
     population = read_patterns(spark, small_dir)
-    options = {"n_trees": 2} if name == "random_forest" else {}
-    scorer = population.scorer.using(LEARNERS[name](population.training(), True, **options))
+    scorer = population.scorer.using(LEARNERS[name](population.training(), balanced=True))
     scorer.save(spark, f"{tmp_path}/scorer")
     stored = Scorer.load(spark, f"{tmp_path}/scorer")
     assert_same_rows(*(each.score(population.raw).collect() for each in (stored, scorer)))
