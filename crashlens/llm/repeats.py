@@ -14,6 +14,7 @@ thus always meet in one group, at the same distance from the anchor.
    split it. At a reach of 1 the prefix is the whole window, and no group is left to split.
 
 Stretches count as identical if two 64-bit hashes agree; the index compares the symbols themselves.
+Every aggregate is written before it is joined, which leaves Spark free to split a join's hot keys.
 """
 
 import math
@@ -132,11 +133,10 @@ def _search(
     pieces: DataFrame, texts: DataFrame, index: RepeatIndex, reach: int, scratch: Scratch
 ) -> DataFrame:
     """What the other pieces of its group cover of each piece."""
-    if pieces.isEmpty():
+    listed = F.expr("collect_list(struct(prefix, digest, lead, start, length)) AS pieces")
+    wanted = scratch.table(pieces.groupBy(*ROW_KEY).agg(listed))
+    if wanted.isEmpty():
         return local_table(pieces.sparkSession, [], _COVERED)
-    wanted = pieces.groupBy(*ROW_KEY).agg(
-        F.expr("collect_list(struct(prefix, digest, lead, start, length)) AS pieces")
-    )
     pieces = scratch.table(
         map_batches(texts.join(wanted, ROW_KEY), partial(_with_text, index), _PIECE)
     )
