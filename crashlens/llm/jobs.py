@@ -89,3 +89,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and whether the rules calibrated for its language keep it."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return apply_quality_rules(docs, labels)
+
+
+JOBS = (
+    token_counts,
+    language_model_scores,
+    bpe_round_trip,
+    repeated_bytes,
+    benchmark_contamination,
+    importance_selection,
+    repeated_passages,
+    near_duplicates,
+    quality_verdicts,
+)
