@@ -52,7 +52,7 @@ def mark_revisits(records: DataFrame, precedence: Column, min_bytes: int = 0) ->
 
     The response with the highest `precedence` stays; null is lowest, and the record id breaks ties.
     A revisit keeps its HTTP head and the payload's digest, and names the response that it repeats.
-    The records are read twice, first for their digests alone.
+    The records are read twice, first for their digests alone, and must keep their ids.
     """
     eligible = F.expr("record_type = 'response' AND truncated IS NULL")
     eligible &= F.length("payload") >= min_bytes
