@@ -10,7 +10,7 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.classification import NaiveBayes as MllibNaiveBayes
 
 from crashlens.design import FEATURES
-from crashlens.models import classifiers, forest, linear, rules, svm, trees
+from crashlens.models import classifiers, forest, linear, newton, rules, svm, trees
 from crashlens.models.training import VECTOR, WEIGHT, TrainingSet, with_vector
 from crashlens.plans import sample_models, screens
 from crashlens.plans.inputs import CIRCUMSTANCES, read_model_table
@@ -209,7 +209,7 @@ def test_svm_ends_soon_when_the_features_tell_nothing(spark):
     # These counts give class weights that differ in the last bit, so the gradient is only noise.
     rows = [(30, 0, 2), (30, 1, 13)]
     training = TrainingSet.of(spark.createDataFrame(rows, "x int, label int, n int"), ["x"], "n")
-    with mock.patch.object(svm, "summarize", wraps=svm.summarize) as aggregation:
+    with mock.patch.object(newton, "summarize", wraps=newton.summarize) as aggregation:
         model = svm.fit_linear_svm(training, balanced=True)
     assert aggregation.call_count < 15
     assert model.mean_loss(training, balanced=True) == pytest.approx(1)
