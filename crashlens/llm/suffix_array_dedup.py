@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from crashlens.llm.repeats import RepeatIndex, between, cut_repeats
 from crashlens.llm.tasks import expand_ranges
 
-_BLOCK = 8
+_BLOCKS_PER_WINDOW = 8
 _RESULT = "n_bytes long, n_removed long, spans array<struct<start: int, end: int>>, kept binary"
 
 
@@ -30,8 +30,8 @@ def remove_repeated_bytes(
     whatever their ids. No suffix array takes more than `group_pieces` pieces with one prefix; the
     setting changes the work, never the result.
     """
-    if min_bytes < _BLOCK:
-        raise ValueError(f"min_bytes must be at least {_BLOCK}")
+    if min_bytes < 1:
+        raise ValueError("min_bytes must be positive")
     index = _SuffixArrayIndex(min_bytes, keep_first=False, group_pieces=group_pieces)
     return cut_repeats(docs, index, partial(_cut, whole_characters), _RESULT)
 
@@ -99,7 +99,7 @@ def _order_within_groups(group: list[int], previous_smaller: list[int]) -> list[
 
 
 class _SuffixArrayIndex(RepeatIndex):
-    """A suffix array over blocks of eight bytes, counted from each piece's anchor.
+    """A suffix array over blocks of bytes, counted from each piece's anchor.
 
     Equal windows lie alike on that grid: they are the same few bytes before two suffixes that agree
     on all the rest, and such suffixes are neighbours in the array.
@@ -112,51 +112,62 @@ class _SuffixArrayIndex(RepeatIndex):
         return np.frombuffer(text, np.uint8)[offsets[0] : offsets[-1]].astype(np.uint32)
 
     def search(self, pieces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        size = max(1, self.window // _BLOCKS_PER_WINDOW)
         texts = pieces["text"].to_pylist()
         lengths = np.array(list(map(len, texts)))
-        indents = -pieces["lead"].to_numpy() % _BLOCK
-        n_blocks = (indents + lengths) // _BLOCK + 1
-        content = b"".join(
-            (bytes(indent) + text).ljust(size, b"\0")
-            for text, indent, size in zip(texts, indents.tolist(), (n_blocks * _BLOCK).tolist())
-        )
-        blocks = np.frombuffer(content, ">u8").astype(np.uint64)
-        owners, numbers = expand_ranges(np.zeros_like(n_blocks), n_blocks)
-        places = numbers * _BLOCK - indents[owners]
+        blocks, owners, places = _on_grid(texts, pieces["lead"].to_numpy(), size)
         remaining = lengths[owners] - places
 
         # A piece's last block is padded with zeros, and sorts before blocks that really hold them.
-        _, block_ranks = np.unique(blocks, return_inverse=True)
-        suffixes = suffix_array(block_ranks * (_BLOCK + 1) + np.minimum(remaining, _BLOCK))
-        suffixes = suffixes[remaining[suffixes] > self.window - _BLOCK]
-        agreement = self._agreement(content, suffixes, remaining[suffixes])
+        suffixes = suffix_array(_row_ranks(blocks) * (size + 1) + np.minimum(remaining, size))
+        suffixes = suffixes[remaining[suffixes] > self.window - size]
+        owners, places, remaining = owners[suffixes], places[suffixes], remaining[suffixes]
+        content = np.append(blocks, np.zeros(self.window, np.uint8))
+        shared_ahead = _shared_bytes(sliding_window_view(content, self.window)[suffixes * size])
+        shared_ahead = np.minimum.reduce([shared_ahead, remaining, np.roll(remaining, 1)])
+        behind = blocks[suffixes - 1, ::-1]
+        by_behind = np.argsort(_row_ranks(behind))
+        shared_behind = _shared_bytes(behind[by_behind])
 
         starts, ends = lengths.copy(), np.zeros_like(lengths)
-        for head in range(_BLOCK):
-            runs = np.cumsum(agreement < self.window - head)
-            fits = places[suffixes] >= head
-            heads = blocks[suffixes[fits] - 1] & np.uint64((1 << 8 * head) - 1)
-            repeated = suffixes[fits][_occur_again(runs[fits], heads)]
+        for head in range(size):
+            # A name for the window that starts `head` bytes before each suffix.
+            names = np.cumsum(shared_ahead < self.window - head) * (len(suffixes) + 1)
+            names[by_behind] += np.cumsum(shared_behind < head)
+            fitting = np.flatnonzero(places >= head)
+            _, named, counts = np.unique(names[fitting], return_inverse=True, return_counts=True)
+            repeated = fitting[counts[named] > 1]
             np.minimum.at(starts, owners[repeated], places[repeated] - head)
             np.maximum.at(ends, owners[repeated], places[repeated] - head + self.window)
         return starts, ends
 
-    def _agreement(self, content: bytes, suffixes: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-        """How many bytes, up to a window, each sorted suffix shares with the one before it."""
-        padded = np.frombuffer(content + bytes(self.window), np.uint8)
-        beginnings = sliding_window_view(padded, self.window + 1)[suffixes * _BLOCK]
-        differs = beginnings[1:] != beginnings[:-1]
-        differs[:, -1] = True
-        shared = np.minimum.reduce([differs.argmax(axis=1), remaining[1:], remaining[:-1]])
-        return np.append(0, shared)
-
-
-def _occur_again(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The places whose pair of values stands at another place too."""
-    order = np.lexsort((second, first))
-    first, second = first[order], second[order]
-    same = (first[1:] == first[:-1]) & (second[1:] == second[:-1])
-    return np.concatenate((order[1:][same], order[:-1][same]))
+
+def _on_grid(texts: list[bytes], leads: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """The texts as rows of `size` bytes, and each row's text and place in it.
+
+    A row starts at each anchor. Zeros fill a text's first row, and end its last one.
+    """
+    indents = -leads % size
+    padded = [
+        bytes(indent) + text + bytes(size - (indent + len(text)) % size)
+        for text, indent in zip(texts, indents.tolist())
+    ]
+    n_blocks = np.array(list(map(len, padded))) // size
+    owners, numbers = expand_ranges(np.zeros_like(n_blocks), n_blocks)
+    blocks = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, size)
+    return blocks, owners, numbers * size - indents[owners]
+
+
+def _row_ranks(rows: np.ndarray) -> np.ndarray:
+    strings = np.frombuffer(rows.tobytes(), f"S{rows.shape[1]}")
+    return np.unique(strings, return_inverse=True)[1]
+
+
+def _shared_bytes(rows: np.ndarray) -> np.ndarray:
+    """How many leading bytes each row shares with the one before it."""
+    differs = np.ones((len(rows), rows.shape[1] + 1), bool)
+    differs[1:, :-1] = rows[1:] != rows[:-1]
+    return differs.argmax(axis=1)
 
 
 def _cut(whole_characters: bool, text: bytes, spans: list[tuple[int, int]]) -> tuple:

@@ -69,14 +69,15 @@ def test_grouping_sorts_suffixes(symbols):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text("\0a", min_size=10, max_size=17), min_size=2, max_size=12))
-def test_padding_is_never_taken_for_zero_bytes(texts):
-    pieces = pa.record_batch({"text": list(map(utf8, texts)), "lead": [len(t) - 10 for t in texts]})
-    starts, ends = _SuffixArrayIndex(10, False, 100).search(pieces)
-    aligned = Counter((w, len(t) - at) for t in texts for at, w in enumerate(windows(t, 10)))
+@given(st.lists(st.tuples(st.text("\0a", max_size=6), st.text("\0a", max_size=6)), min_size=2))
+def test_padding_is_never_taken_for_zero_bytes(contexts):
+    texts = [utf8(f"{before}{'x' * 20}#{'y' * 19}{after}") for before, after in contexts]
+    pieces = pa.record_batch({"text": texts, "lead": [text.index(b"#") for text in texts]})
+    starts, ends = _SuffixArrayIndex(40, False, 100).search(pieces)
+    counts = Counter(window for text in texts for window in windows(text, 40))
     for text, start, end in zip(texts, starts, ends):
-        repeated = [at for at, w in enumerate(windows(text, 10)) if aligned[w, len(text) - at] > 1]
-        assert (start, end) == (repeated[0], repeated[-1] + 10) if repeated else end == 0
+        spans, _ = cover(text, 40, lambda window: counts[window] > 1)
+        assert [(start, end)] == spans
 
 
 def test_deep_nodes_give_the_maximal_repeats():
@@ -85,7 +86,7 @@ def test_deep_nodes_give_the_maximal_repeats():
     assert sorted(found) == [(1, 4, [0, 1]), (2, 2, [0, 2])]
 
 
-@pytest.mark.parametrize(("width", "group_pieces"), [(43, 2048), (24, 3)])
+@pytest.mark.parametrize(("width", "group_pieces"), [(7, 2048), (43, 2048), (24, 3)])
 def test_repeated_bytes_equal_brute_force_however_groups_are_split(spark, width, group_pieces):
     documents = list(patchwork(width, "\0aé", "", 45))
     result = remove_repeated_bytes(table(spark, documents), width, group_pieces=group_pieces)
