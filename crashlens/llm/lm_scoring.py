@@ -94,15 +94,13 @@ def _byte_model(texts: DataFrame, order: int, scratch: Scratch) -> Lookup:
     return Lookup(grams_of, scratch.table(table), ["score"])
 
 
-def _tokens(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     tokens = [[*text.lower().split(), _END_TOKEN] for text in texts]
-    in_a_row = pa.array(list(chain.from_iterable(tokens)), pa.binary())
-    return in_a_row, np.array(list(map(len, tokens)))
+    return np.fromiter(chain.from_iterable(tokens), object), np.array(list(map(len, tokens)))
 
 
-def _grams(order: int, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    grams, n_grams = pack_grams([text.lower() for text in texts], order)
-    return pa.array(grams), n_grams
+def _grams(order: int, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return pack_grams([text.lower() for text in texts], order)
 
 
 def _predict(top: ContextTrie, order: int, subtrees: pa.RecordBatch) -> list[Columns]:

@@ -6,11 +6,11 @@ looked up in place. Only the rare keys of each text are joined, so the join meet
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +19,9 @@ from crashlens.llm.tasks import Columns, annotate, map_batches, text_batches
 from crashlens.operators.frames import union_all
 
 # From texts to all their keys in a row, and how many of those each text has: at least one.
-KeysOf = Callable[[list[bytes]], tuple[pa.Array, np.ndarray]]
+KeysOf = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 
-_HELD_KEYS = 1 << 19
+_HELD_KEYS = 400_000
 _BROADCAST_KEY_BYTES = 32
 
 
@@ -48,7 +48,7 @@ def sum_lookups(
     texts: DataFrame, lookups: Sequence[Lookup], broadcast_keys: int, scratch: Scratch
 ) -> DataFrame:
     """Replace `text` by the sum of each lookup value over the text's keys."""
-    heads = [(lookup.keys_of, _most_frequent(lookup, broadcast_keys)) for lookup in lookups]
+    heads = [_Head(lookup.keys_of, _most_frequent(lookup, broadcast_keys)) for lookup in lookups]
     fields = []
     for number, lookup in enumerate(lookups):
         key_type = lookup.table.schema["key"].dataType.simpleString()
@@ -78,7 +78,7 @@ def _task_counts(keys_of: KeysOf, batches: Iterator[pa.RecordBatch]) -> Iterator
     for batch in text_batches(batches):
         keys, n_keys = keys_of(batch["text"].to_pylist())
         learned = np.repeat(batch["learn"].to_numpy(zero_copy_only=False), n_keys)
-        held.append(_totals_by_key(keys, None, learned))
+        held.append(_totals_by_key(pa.array(keys), None, learned))
         if sum(len(counts[0]) for counts in held) > 2 * _HELD_KEYS:
             held = [_combine(held)]
             if len(held[0][0]) > _HELD_KEYS:
@@ -110,15 +110,33 @@ def _most_frequent(lookup: Lookup, limit: int) -> pa.Table:
     return head.toArrow().combine_chunks()
 
 
-def _look_up(heads: Sequence[tuple[KeysOf, pa.Table]], texts: pa.Array) -> Columns:
-    columns = []
-    for keys_of, head in heads:
-        keys, n_keys = keys_of(texts.to_pylist())
+@dataclass
+class _Head:
+    """The broadcast part of a lookup."""
+
+    keys_of: KeysOf
+    table: pa.Table
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.table["key"].to_numpy())
+
+    @cached_property
+    def _values(self) -> list[np.ndarray]:
+        # The last value is for place -1, which rare keys get.
+        return [np.append(column, 0.0) for column in self.table.columns[1:]]
+
+    def look_up(self, texts: list[bytes]) -> Columns:
+        """Per text, each value's sum over its frequent keys, and the list of its rare ones."""
+        keys, n_keys = self.keys_of(texts)
         bounds = np.append(0, np.cumsum(n_keys))
-        places = pc.index_in(keys, head["key"]).fill_null(len(head)).to_numpy()
-        for values in head.columns[1:]:
-            columns.append(np.add.reduceat(np.append(values, 0.0).take(places), bounds[:-1]))
-        rare = np.flatnonzero(places == len(head))
+        places = self._index.get_indexer(keys)
+        sums = [np.add.reduceat(values.take(places), bounds[:-1]) for values in self._values]
+        rare = np.flatnonzero(places < 0)
         offsets = pa.array(np.searchsorted(rare, bounds), pa.int32())
-        columns.append(pa.ListArray.from_arrays(offsets, keys.take(rare)))
-    return columns
+        rare_keys = pa.array(keys[rare], self.table["key"].type)
+        return *sums, pa.ListArray.from_arrays(offsets, rare_keys)
+
+
+def _look_up(heads: Sequence[_Head], texts: pa.Array) -> Columns:
+    return [column for head in heads for column in head.look_up(texts.to_pylist())]
