@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.documents import row_key, text_of, utf8_of
+from crashlens.llm.documents import row_key, utf8_of
 from crashlens.llm.scratch import Scratch
 from crashlens.llm.tasks import Columns, annotate, sum_vectors, text_batches
 from crashlens.llm.terms import Terms
@@ -48,7 +48,7 @@ def resample_by_importance(
     is all of `docs`, and each further one narrows the target before it. Every step has its own
     ratio, so that fluent prose cannot outweigh a few insults, and a document's lowest ratio counts.
 
-    A quarter of the labelled texts is held out to set each ratio's zero point: where losing a
+    A quarter of the labelled ids is held out to set each ratio's zero point: where losing a
     wanted document, at `loss_cost`, and keeping an unwanted one, at 1, cost least. By default `k`
     is the number of documents above those points. At most `max_labels` labelled ids, chosen by
     hash, are used and broadcast. The documents are not shuffled.
@@ -62,7 +62,8 @@ def resample_by_importance(
         texts = docs.select(
             "doc_id",
             utf8_of(docs).alias("text"),
-            (F.pmod(F.xxhash64(text_of(docs)), F.lit(_FOLDS)) == 0).alias("held_out"),
+            # By id: were all copies of a good text held out, the target would seem to shun it.
+            (F.pmod(F.xxhash64("doc_id"), F.lit(_FOLDS)) == 0).alias("held_out"),
             gumbel_noise(docs, seed).alias("noise"),
         ).join(F.broadcast(verdicts), "doc_id", "left")
 

@@ -69,6 +69,15 @@ def test_odd_rows_get_one_verdict_each(spark):
     assert all(row.kept == ("#" not in row.text) for row in prose_rows)
 
 
+def test_large_groups_of_good_copies_are_kept_and_let_no_junk_through(spark):
+    copies = [(i, prose(i % 12)) for i in range(600)]
+    # Made-up junk: prose with a marker after some of its words.
+    junk = [(i, prose(i).replace(" ", "### ", 30)) for i in range(600, 700)]
+    labels = local_table(spark, [(i, int(i < 600), 0) for i in range(700) if i % 5], LABELS)
+    selection = resample_by_importance(table(spark, copies + junk), labels)
+    assert bag(selection.where("kept").select("doc_id", "text")) == bag(copies)
+
+
 def test_without_labels_everything_is_kept_and_without_documents_nothing(spark):
     no_labels = local_table(spark, [], LABELS)
     selection = resample_by_importance(table(spark, corpus.odd_documents()), no_labels)
