@@ -11,6 +11,7 @@ would look up row by row.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -30,22 +31,36 @@ PARTNER_WAIT_DAYS = 30
 
 _DAY_MICROS = 24 * 3600 * 10**6
 _PERIOD_DAYS = 15
+_PERIODS_PER_FOLDER = 12
 
 
 @dataclass(frozen=True)
 class PeriodIndex:
-    """Which batches hold reports of which periods, as one empty file for each such pair."""
+    """Which batches hold reports of which periods.
+
+    There is a folder per run of periods, and in it an empty file per batch, whose name has a bit
+    for each of those periods. Finding batches thus lists a few folders and opens nothing.
+    """
 
     spark: SparkSession
     path: str
 
     def add(self, batch_id: int, periods: Iterable[int]) -> None:
-        for period in periods:
-            touch(self.spark, f"{self.path}/{period}/{batch_id}")
+        for folder, bits in self._by_folder(periods).items():
+            touch(self.spark, f"{folder}/{batch_id}-{bits}")
 
     def batches(self, periods: Iterable[int]) -> set[int]:
-        listings = (list_names(self.spark, f"{self.path}/{period}/*") for period in periods)
-        return {int(name) for names in listings for name in names}
+        found = set()
+        for folder, wanted in self._by_folder(periods).items():
+            entries = (map(int, name.split("-")) for name in list_names(self.spark, f"{folder}/*"))
+            found.update(batch_id for batch_id, bits in entries if bits & wanted)
+        return found
+
+    def _by_folder(self, periods: Iterable[int]) -> dict[str, int]:
+        bits = defaultdict(int)
+        for run, place in (divmod(period, _PERIODS_PER_FOLDER) for period in periods):
+            bits[f"{self.path}/{run}"] |= 1 << place
+        return bits
 
 
 def casualty_join_job(feeds: Reports, folder: str, wait_days: int = PARTNER_WAIT_DAYS) -> StreamJob:
