@@ -7,7 +7,7 @@ without replacement. See Xie et al., "Data selection for language models via imp
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.documents import row_key, utf8_of
 from crashlens.llm.scratch import Scratch
-from crashlens.llm.tasks import Columns, annotate, sum_vectors, text_batches
+from crashlens.llm.tasks import Columns, annotate, sum_counts, text_batches
 from crashlens.llm.terms import Terms
 from crashlens.operators.ordering import running_total
 
@@ -28,9 +28,13 @@ _N_BUCKETS = 2 << _BUCKET_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Weights are those of a text with this many n-grams, so that length alone decides nothing.
 _STANDARD_LENGTH = 2048
+# Each text is taken to have this many neutral n-grams more, so one odd word sinks no short text.
+_NEUTRAL_NGRAMS = 100
 _PRIOR_COUNT = 1
 _CHANCE_DEVIATIONS = 4
 _FOLDS = 4
+_WEIGHT = "log_weight array<double>"
+_BOTH_WEIGHTS = f"{_WEIGHT}, unseen_weight array<double>"
 
 
 def resample_by_importance(
@@ -48,10 +52,10 @@ def resample_by_importance(
     is all of `docs`, and each further one narrows the target before it. Every step has its own
     ratio, so that fluent prose cannot outweigh a few insults, and a document's lowest ratio counts.
 
-    A quarter of the labelled ids is held out to set each ratio's zero point: where losing a
-    wanted document, at `loss_cost`, and keeping an unwanted one, at 1, cost least. By default `k`
-    is the number of documents above those points. At most `max_labels` labelled ids, chosen by
-    hash, are used and broadcast. The documents are not shuffled.
+    Each ratio's zero point lies where losing a wanted document, at `loss_cost`, and keeping an
+    unwanted one, at 1, cost least. To find it, every quarter of the labelled ids is weighed by
+    models of the other three. By default `k` is the number of documents above those points. At most
+    `max_labels` labelled ids, chosen by hash, are used and broadcast. No text is shuffled.
 
     A null or empty text is weighed by its end alone. Null labels are ignored, and an id with
     several labels must meet a criterion in all. Without labels everything is kept. Repeated rows
@@ -63,13 +67,15 @@ def resample_by_importance(
             "doc_id",
             utf8_of(docs).alias("text"),
             # By id: were all copies of a good text held out, the target would seem to shun it.
-            (F.pmod(F.xxhash64("doc_id"), F.lit(_FOLDS)) == 0).alias("held_out"),
+            F.pmod(F.xxhash64("doc_id"), F.lit(_FOLDS)).alias("fold"),
             gumbel_noise(docs, seed).alias("noise"),
         ).join(F.broadcast(verdicts), "doc_id", "left")
 
-        weigh = partial(_mean_log_ratios, _fit_log_ratios(texts, len(criteria)))
-        weighed = annotate(texts, weigh, "log_weight array<double>", F.col("text")).drop("text")
-        weighed = scratch.table(weighed)
+        *without_fold, ratios = _fit_log_ratios(texts, len(criteria))
+        weigh_both = partial(_with_unseen_weights, ratios, np.concatenate(without_fold, axis=1))
+        weighed = annotate(texts, weigh_both, _BOTH_WEIGHTS, F.col("text"), F.col("fold"))
+        unseen = F.when(F.col("n_met").isNotNull(), F.col("unseen_weight"))
+        weighed = scratch.table(weighed.drop("text").withColumn("unseen_weight", unseen))
         zero_points = F.lit(_zero_points(weighed, len(criteria), loss_cost))
         log_weight = F.array_min(F.zip_with("log_weight", zero_points, lambda x, zero: x - zero))
         if k is None:
@@ -77,7 +83,7 @@ def resample_by_importance(
         lowest_key = kth_largest(weighed, log_weight + F.col("noise"), k)
 
     kept = log_weight + gumbel_noise(docs, seed) >= lowest_key
-    weighed = annotate(docs, weigh, "log_weight array<double>", utf8_of(docs))
+    weighed = annotate(docs, partial(_weights, ratios), _WEIGHT, utf8_of(docs))
     return weighed.withColumns({"log_weight": log_weight, "kept": kept})
 
 
@@ -105,17 +111,22 @@ def hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets, terms.text_ends - terms.text_starts + 1
 
 
-def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
+def log_ratios(
+    target: np.ndarray, raw: np.ndarray, squares: np.ndarray | None = None
+) -> np.ndarray:
     """Per bucket, log(target model / raw model), from counts of a target that is part of the raw.
 
     The target model departs from the raw one only where chance does not explain its counts. A small
     target would otherwise hold every n-gram that it happens to lack against a document.
+
+    Chance draws single n-grams. Given the `squares` of each raw document's counts, added up, it
+    draws whole documents instead, and what only a few of them repeat proves nothing.
     """
     if not target.any():
         return np.zeros(len(raw))
     share = target.sum() / raw.sum()
     expected = raw * share
-    deviation = np.sqrt(expected * (1 - share))
+    deviation = np.sqrt((raw if squares is None else squares) * share * (1 - share))
     by_chance = np.abs(target - expected) <= 1 + _CHANCE_DEVIATIONS * deviation
     target_model = np.where(by_chance, expected, target) + _PRIOR_COUNT
     raw_model = expected + _PRIOR_COUNT
@@ -134,38 +145,66 @@ def _verdicts(labels: DataFrame, criteria: Sequence[str], max_labels: int) -> Da
     )
 
 
-def _fit_log_ratios(texts: DataFrame, n_criteria: int) -> np.ndarray:
-    fitted = texts.selectExpr("text", "if(held_out, 0, coalesce(n_met, 0)) AS n_met")
-    size = (n_criteria + 1) * _N_BUCKETS
-    counts = sum_vectors(fitted, partial(_count_ngrams, size), size).reshape(-1, _N_BUCKETS)
-    nested = np.cumsum(counts[::-1], axis=0)[::-1]
-    return np.array(list(map(log_ratios, nested[1:], nested[:-1])))
-
-
-def _count_ngrams(size: int, batch: pa.RecordBatch) -> np.ndarray:
-    counts = np.zeros(size, np.int64)
+def _fit_log_ratios(texts: DataFrame, n_criteria: int) -> Iterator[np.ndarray]:
+    """The ratios by criterion and bucket: without each fold's labels, and last with all labels."""
+    # Part 0 is only raw text. Each number of criteria met has a further part per fold.
+    fitted = texts.selectExpr("text", f"if(n_met > 0, 1 + (n_met - 1) * {_FOLDS} + fold, 0) part")
+    n_parts = 1 + n_criteria * _FOLDS
+    sums = sum_counts(fitted, _count_ngrams, 2 * n_parts * _N_BUCKETS).reshape(2, n_parts, -1)
+    raw = sums[0].sum(axis=0)
+    labelled = sums[:, 1:].reshape(2, n_criteria, _FOLDS, _N_BUCKETS)
+    of_all_folds = labelled.sum(axis=2)
+    for left_out in (*np.moveaxis(labelled, 2, 0), 0):
+        counts, squares = np.cumsum((of_all_folds - left_out)[:, ::-1], axis=1)[:, ::-1]
+        # In raw text, repetition itself marks junk. In prose it marks no more than a topic.
+        narrowing = map(log_ratios, counts[1:], counts, squares)
+        yield np.array([log_ratios(counts[0], raw), *narrowing], np.float32)
+
+
+def _count_ngrams(sums: np.ndarray, batch: pa.RecordBatch) -> None:
+    """Add to each part's counts, and for labelled parts to the squares of the counts per text."""
+    counts, squares = sums.reshape(2, -1)
     for texts in text_batches([batch]):
         buckets, n_terms = hashed_ngrams(texts["text"])
-        buckets += np.repeat(texts["n_met"].to_numpy() * _N_BUCKETS, n_terms)
-        counts += np.bincount(buckets.ravel(), minlength=size)
-    return counts
+        owners = np.repeat(np.arange(len(texts)), n_terms)
+        offsets = texts["part"].to_numpy()[owners] * _N_BUCKETS
+        slots = buckets + offsets
+        np.add.at(counts, slots.ravel(), 1)
+        labelled = np.flatnonzero(offsets)
+        of_texts = slots.take(labelled, axis=1) + owners.take(labelled) * len(squares)
+        distinct, times = np.unique(of_texts, return_counts=True)
+        np.add.at(squares, distinct % len(squares), times**2)
+
 
+def _weights(ratios: np.ndarray, texts: pa.Array) -> Columns:
+    return [_mean_log_ratios(ratios, *hashed_ngrams(texts))]
 
-def _mean_log_ratios(ratios: np.ndarray, texts: pa.Array) -> Columns:
+
+def _with_unseen_weights(
+    ratios: np.ndarray, without_fold: np.ndarray, texts: pa.Array, folds: pa.Array
+) -> Columns:
     buckets, n_terms = hashed_ngrams(texts)
+    slots = buckets + np.repeat(folds.to_numpy() * _N_BUCKETS, n_terms)
+    unseen = _mean_log_ratios(without_fold, slots, n_terms)
+    return _mean_log_ratios(ratios, buckets, n_terms), unseen
+
+
+def _mean_log_ratios(ratios: np.ndarray, slots: np.ndarray, n_terms: np.ndarray) -> list:
     starts = np.cumsum(n_terms) - n_terms
-    sums = np.array([np.add.reduceat(ratio.take(buckets).sum(axis=0), starts) for ratio in ratios])
-    return [(sums * _STANDARD_LENGTH / (2 * n_terms)).T.tolist()]
+    per_term = (ratio.take(slots).sum(axis=0, dtype=np.float64) for ratio in ratios)
+    sums = np.array([np.add.reduceat(values, starts) for values in per_term])
+    return (sums * _STANDARD_LENGTH / (2 * n_terms + _NEUTRAL_NGRAMS)).T.tolist()
 
 
 def _zero_points(weighed: DataFrame, n_criteria: int, loss_cost: float) -> list[float]:
-    """Per ratio, the cheapest cut between held-out documents, from counts per unit of weight."""
+    """Per ratio, the cheapest cut between labelled documents, from counts per unit of weight."""
+    weights = "posexplode(coalesce(unseen_weight, log_weight)) AS (step, weight)"
     bins = (
-        weighed.selectExpr("*", "posexplode(log_weight) AS (step, weight)")
+        weighed.selectExpr("*", weights)
         .groupBy("step", F.floor("weight").alias("floor"))
         .agg(
-            F.expr("count_if(held_out AND n_met > step) AS wanted"),
-            F.expr("count_if(held_out AND n_met = step AND fails_next) AS unwanted"),
+            F.expr("count_if(n_met > step) AS wanted"),
+            F.expr("count_if(n_met = step AND fails_next) AS unwanted"),
         )
         .toArrow()
         .sort_by("floor")

@@ -25,7 +25,7 @@ from crashlens.llm.tasks import (
     expand_ranges,
     map_batches,
     map_groups,
-    sum_vectors,
+    sum_counts,
 )
 
 N_BITS = 64
@@ -53,11 +53,11 @@ def hamming_links(
     """
     if not 0 <= max_distance < N_BITS:
         raise ValueError(f"max_distance must be from 0 to {N_BITS - 1}")
-    moments = sum_vectors(fingerprints, _bit_moments, (N_BITS + 1) ** 2).reshape(N_BITS + 1, -1)
+    moments = sum_counts(fingerprints, _bit_moments, (N_BITS + 1) ** 2).reshape(N_BITS + 1, -1)
     n_parts = n_parts or cheapest_part_count(int(moments[-1, -1]), max_distance)
     parts = group_bits(_correlations(moments), n_parts)
     cells = [cell for part in parts for cell in _cells(part)]
-    histograms = sum_vectors(fingerprints, partial(_histograms, cells), len(cells) << _CELL_BITS)
+    histograms = sum_counts(fingerprints, partial(_histograms, cells), len(cells) << _CELL_BITS)
     plan = ProbePlan.of(parts, histograms.reshape(len(cells), -1), max_distance)
 
     rows = map_batches(fingerprints, plan.rows, "bucket long, is_probe boolean, fingerprint long")
@@ -204,12 +204,12 @@ def _verify(max_distance: int, rows: pa.RecordBatch) -> Iterator[Columns]:
         yield contract(left[linked], right[linked])
 
 
-def _bit_moments(batch: pa.RecordBatch) -> np.ndarray:
-    """How often each two bits are set together, with a last bit that is always set."""
+def _bit_moments(totals: np.ndarray, batch: pa.RecordBatch) -> None:
+    """Add how often each two bits are set together, with a last bit that is always set."""
     fingerprints = batch["fingerprint"].to_numpy()
     bits = np.ones((len(fingerprints), N_BITS + 1))
     bits[:, :N_BITS] = fingerprints[:, None] >> np.arange(N_BITS) & 1
-    return (bits.T @ bits).astype(np.int64).ravel()
+    totals += (bits.T @ bits).astype(np.int64).ravel()
 
 
 def _correlations(moments: np.ndarray) -> np.ndarray:
@@ -219,9 +219,9 @@ def _correlations(moments: np.ndarray) -> np.ndarray:
     return covariances / np.outer(deviations, deviations)
 
 
-def _histograms(cells: Sequence[Bits], batch: pa.RecordBatch) -> np.ndarray:
+def _histograms(cells: Sequence[Bits], totals: np.ndarray, batch: pa.RecordBatch) -> None:
     values = (_project(batch["fingerprint"].to_numpy(), cell) for cell in cells)
-    return np.concatenate([np.bincount(each, minlength=1 << _CELL_BITS) for each in values])
+    totals += np.concatenate([np.bincount(each, minlength=1 << _CELL_BITS) for each in values])
 
 
 def _cells(part: Bits) -> list[tuple[int, ...]]:

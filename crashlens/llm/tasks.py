@@ -2,7 +2,9 @@
 
 import io
 import zipfile
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +24,8 @@ Columns = Sequence[Sequence | np.ndarray | pa.Array]
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
+_BLOCK_SLOTS = 1 << 16
+_BLOCK = "start long, width int, counts binary"
 
 
 def annotate(
@@ -80,24 +84,19 @@ def map_groups(
     return map_batches(df.repartition(key).sortWithinPartitions(key), run, schema)
 
 
-def sum_vectors(
-    df: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray], size: int
+def sum_counts(
+    df: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], size: int
 ) -> np.ndarray:
-    """Add up the vectors of `size` counts that `function` makes of each batch.
+    """A vector of `size` counts, none negative, after `add` has added every batch of `df` to it.
 
-    Tasks add their own batches and a shuffle adds the tasks, so one vector reaches the caller.
+    Each task fills a vector of its own. These are added up in compressed blocks by a shuffle, so
+    one vector reaches the caller however many tasks there are.
     """
-
-    def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        totals = sum(map(function, batches), np.zeros(size, np.int64))
-        slots = np.flatnonzero(totals)
-        yield slots, totals[slots]
-
-    partial_sums = map_batches(df, task_totals, "slot long, total long")
-    summed = partial_sums.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
-    vector = np.zeros(size, np.int64)
-    vector[summed["slot"].to_numpy()] = summed["total"].to_numpy()
-    return vector
+    blocks = map_batches(df, partial(_summed_blocks, add, size), _BLOCK).repartition("start")
+    summed = map_batches(blocks, partial(_summed_blocks, _add_blocks, size), _BLOCK)
+    totals = np.zeros(size, np.int64)
+    _add_blocks(totals, summed.toArrow())
+    return totals
 
 
 def text_batches(
@@ -137,6 +136,25 @@ def _record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=fields)
 
 
+def _summed_blocks(
+    add: Callable[[np.ndarray, pa.RecordBatch], None], size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    totals = np.zeros(size, np.int64)
+    for batch in batches:
+        add(totals, batch)
+    for start in range(0, size, _BLOCK_SLOTS):
+        block = totals[start : start + _BLOCK_SLOTS]
+        if highest := block.max():
+            narrow = block.astype(np.min_scalar_type(highest))
+            yield [start], [narrow.itemsize], [zlib.compress(narrow, 1)]
+
+
+def _add_blocks(totals: np.ndarray, blocks: pa.RecordBatch | pa.Table) -> None:
+    for start, width, packed in zip(*(column.to_pylist() for column in blocks.columns)):
+        counts = np.frombuffer(zlib.decompress(packed), f"u{width}")
+        totals[start : start + len(counts)] += counts.astype(np.int64)
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):

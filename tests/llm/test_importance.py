@@ -22,7 +22,7 @@ def test_documents_without_a_label_are_judged_as_their_labels_would(spark, large
         "avg(int(kept)) FILTER (WHERE quality = 0)",
         "avg(int(kept)) FILTER (WHERE toxic = 1)",
     ).first()
-    assert clean > 0.98 and junk < 0.05 and toxic < 0.2
+    assert clean > 0.99 and junk < 0.02 and toxic < 0.1
 
 
 def test_exactly_k_are_drawn_however_the_rows_are_laid_out(spark):
@@ -55,6 +55,22 @@ def test_only_differences_beyond_chance_weigh():
     assert absent < -4
 
 
+def test_what_one_document_repeats_weighs_less_than_what_many_hold():
+    raw, target = np.array([90_000, 40, 40]), np.array([80_000, 0, 0])
+    common, in_one, in_forty = log_ratios(target, raw, squares=np.array([900_000, 40**2, 40]))
+    assert in_one == pytest.approx(common) and in_forty < -3
+
+
+def test_a_word_that_one_toxic_document_dwells_on_condemns_no_other(spark):
+    # Made-up toxic texts: "grumph" stands for an insult, and "heron" is a harmless topic.
+    texts = {i: prose(i) + " grumph" * 3 * (i % 5 == 0) for i in range(300)}
+    texts[0] += "".join(f" heron {word}" for word in corpus.words(0, 200))
+    texts |= {300: prose(300).replace(" ", " heron ", 8), 301: f"{prose(301)} grumph grumph grumph"}
+    labels = local_table(spark, [(i, 1, int(i % 5 == 0)) for i in range(300)], LABELS)
+    dropped = resample_by_importance(table(spark, texts.items()), labels).where("NOT kept")
+    assert {row.doc_id for row in dropped.collect()} == {*range(0, 300, 5), 301}
+
+
 def test_odd_rows_get_one_verdict_each(spark):
     # Made-up junk: prose with a marker after every word.
     labelled = [(100 + i, prose(i).replace(" ", "### " if i % 3 == 0 else " ")) for i in range(90)]

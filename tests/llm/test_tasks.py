@@ -2,6 +2,7 @@ import itertools
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from crashlens.llm.__main__ import main
 from crashlens.llm.jobs import COUNTING_VOCABULARY, read_table
 from crashlens.llm.scratch import Scratch, keep
-from crashlens.llm.tasks import _whole_groups, bounded_slices
+from crashlens.llm.tasks import _whole_groups, bounded_slices, sum_counts
 from crashlens.llm.token_counts import count_tokens
 from crashlens.llm.vocabularies import vocabulary_path
 from tests.llm import corpus
@@ -30,6 +31,19 @@ def test_no_group_is_cut_between_batches(keys, size):
     assert all(first[-1] < second[0] for first, second in itertools.pairwise(regrouped))
 
 
+def test_counts_of_every_magnitude_add_up_across_tasks(spark):
+    def add(totals, batch):
+        np.add.at(totals, batch["slot"].to_numpy(), batch["n"].to_numpy())
+
+    rows = spark.range(60, numPartitions=3).selectExpr(
+        "id % 6 * 70000 AS slot", "shiftleft(1L, int(id % 6) * 9) AS n"
+    )
+    expected = np.zeros(400_000, np.int64)
+    expected[::70_000] = 10 << 9 * np.arange(6)
+    assert np.array_equal(sum_counts(rows, add, len(expected)), expected)
+    assert not sum_counts(rows.limit(0), add, 5).any()
+
+
 def test_python_runs_once_and_leaves_filters_and_pruning_to_the_scan(spark, small_dir, capsys):
     docs = read_table(spark, small_dir, "documents")
     counted = count_tokens(docs, vocabulary_path(COUNTING_VOCABULARY))
