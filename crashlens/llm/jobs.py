@@ -13,18 +13,32 @@ from crashlens.llm.substring_dedup import remove_repeated_passages
 from crashlens.llm.suffix_array_dedup import remove_repeated_bytes
 from crashlens.llm.token_counts import count_tokens
 from crashlens.llm.vocabularies import vocabulary_path
+from crashlens.operators.joins import estimated_bytes
 
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 ENCODING_VOCABULARY = "word_bpe_49k.json"
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt over all cores if they are one file of no more than a row group's size.
+
+    Spark cannot split a row group, so a single task would do all the work on such a file.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    if estimated_bytes(docs) <= _ROW_GROUP_BYTES and len(docs.inputFiles()) == 1:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
+
+
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 4096) -> DataFrame:
     """Each document's length in bytes and tokens, and whether it exceeds a model's context."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     counted = count_tokens(docs, vocabulary_path(COUNTING_VOCABULARY))
     over_limit = F.col("n_tokens") > limit
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
@@ -33,12 +47,12 @@ def token_counts(spark: SparkSession, data_dir: str, limit: int = 4096) -> DataF
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability under models that are trained on four fifths of them."""
     held_out = F.expr("crc32(string(doc_id)) % 5 = 1")
-    return score_documents(read_table(spark, data_dir, "documents"), held_out)
+    return score_documents(read_documents(spark, data_dir), held_out)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return bpe.round_trip(docs, vocabulary_path(ENCODING_VOCABULARY), packed=True).select(
         "doc_id",
         "n_tokens",
@@ -49,7 +63,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 200-byte strings that occur twice, and what is left."""
-    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+    return remove_repeated_bytes(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -60,7 +74,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, and which."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     return find_contamination(docs, benchmark).select(
         "doc_id", "contaminated", F.size("matches").cast("long").alias("n_matches"), "matches"
     )
@@ -68,26 +82,26 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def importance_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeness to the good, harmless ones, and whether resampling keeps it."""
-    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
     return resample_by_importance(docs, labels).select("doc_id", "log_weight", "kept")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 50-word passages of earlier ones, and what is left."""
-    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+    return remove_repeated_passages(read_documents(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the first document of its group of near copies."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and whether the rules calibrated for its language keep it."""
-    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
     return apply_quality_rules(docs, labels)
 
 
