@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crashlens.llm import bpe
 from crashlens.llm.decontamination import find_contamination
 from crashlens.llm.importance import resample_by_importance
-from crashlens.llm.jobs import ENCODING_VOCABULARY, read_table
+from crashlens.llm.jobs import ENCODING_VOCABULARY, read_documents, read_table
 from crashlens.llm.scratch import Scratch, keep
 from crashlens.llm.simhash import drop_near_duplicates
 from crashlens.llm.suffix_array_dedup import remove_repeated_bytes
@@ -70,7 +70,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each is written as Parquet, and the next one reads that."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     *filters, (last_name, last_stage) = STAGES
     with Scratch(spark, "corpus-stages") as scratch:
         for _, stage in filters:
